@@ -78,7 +78,7 @@ def _holders(edges: Iterable[Edge]) -> Iterator[tuple[str, str]]:
             work += [(outer, pivot), *((nested, acyclic_from) for nested in inner)]
 
 
-def _victims(edges: Iterator[Edge]) -> Iterator[tuple[str, int, str]]:
+def victims_in_task(edges: Iterator[Edge]) -> Iterator[tuple[str, int, str]]:
     pairs = list(_holders(edges))
     holder = {node: victim for node, victim in pairs if node != victim}
     found = {}
@@ -90,7 +90,7 @@ def _victims(edges: Iterator[Edge]) -> Iterator[tuple[str, int, str]]:
 
 def _solve_each(edges: DataFrame, keys: list[str]) -> DataFrame:
     added = "path string, dropped_in_round int, component string"
-    victims = map_groups(edges.select(*keys, "path", "dep_path"), keys, _victims, added)
+    victims = map_groups(edges.select(*keys, "path", "dep_path"), keys, victims_in_task, added)
     return victims.select(*FILE, "dropped_in_round", "component")
 
 

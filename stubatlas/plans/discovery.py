@@ -58,6 +58,12 @@ def library_files(spark: SparkSession, data_dir: str, *, exclusions: Exclusions
     return discovery.in_libraries(_file_paths(spark, data_dir), libraries).select(*LIBRARY, "path", "rel_path")
 
 
+def relative_path(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
+    """Every file of any kind with its outermost library and its path as seen from there."""
+    libraries = Corpus.read(spark, data_dir, exclusions).libraries
+    return discovery.in_owning_library(_file_paths(spark, data_dir), libraries).select(*FILE, "library_path", "rel_path")
+
+
 def python_files(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """Each library's Python files, tests included, after the exclusions."""
     corpus = Corpus.read(spark, data_dir, exclusions)

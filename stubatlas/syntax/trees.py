@@ -10,13 +10,13 @@ DEFS = (ast.FunctionDef, ast.AsyncFunctionDef)
 # The fields that hold nested statements, in the order of the grammar, and those that never hold a subtree.
 _BLOCK_FIELDS = ("body", "handlers", "cases", "orelse", "finalbody")
 _LEAF_FIELDS = {"ctx", "op", "ops", "id", "attr", "arg", "module", "names", "level", "type_comment"}
-_NODE_TYPES = [kind for kind in vars(ast).values() if isinstance(kind, type) and issubclass(kind, ast.AST)]
+_NODE_TYPES = [
+    kind
+    for kind in vars(ast).values()
+    if isinstance(kind, type) and issubclass(kind, ast.AST) and not issubclass(kind, ast.Constant)
+]
 _BLOCKS = {kind: [field for field in _BLOCK_FIELDS if field in kind._fields] for kind in _NODE_TYPES}
-_SUBTREES = {
-    kind: [field for field in kind._fields if field not in _LEAF_FIELDS]
-    for kind in _NODE_TYPES
-    if kind is not ast.Constant
-}
+_SUBTREES = {kind: [field for field in kind._fields if field not in _LEAF_FIELDS] for kind in _NODE_TYPES}
 
 
 class Parsed(NamedTuple):
