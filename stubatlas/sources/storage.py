@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,16 @@ def file_size(spark: SparkSession, location: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def reads_from(rows: DataFrame, location: str) -> bool:
+    """Whether computing ``rows`` reads the file or folder ``location``."""
+    file_system, path = _resolve(rows.sparkSession, location)
+    if not file_system.exists(path):
+        return False
+    target = urlsplit(file_system.makeQualified(path).toUri().toString())
+    sources = map(urlsplit, rows.inputFiles())
+    return any(source[:2] == target[:2] and f"{source.path}/".startswith(f"{target.path}/") for source in sources)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

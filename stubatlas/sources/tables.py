@@ -77,6 +77,8 @@ class Output:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table, replacing the one from an earlier run, and return the stored copy."""
         location = table_location(self.folder, name)
+        if storage.reads_from(rows, location):
+            raise ValueError(f"{location} is an input of this job; choose another output folder")
         rows.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
