@@ -34,13 +34,13 @@ def summary_line(stdout: Column | str, stderr: Column | str) -> Column:
 
 def summary_count(summary: Column, word: str) -> Column:
     """The first number before ``word``: 0 if there is none, and null if the summary is empty."""
-    number = F.regexp_extract(summary, f"({_NUMBER}) {word}", 1).try_cast("long")
+    number = F.regexp_substr(summary, F.lit(f"{_NUMBER}(?= {word})")).cast("long")
     return F.when(summary != "", F.coalesce(number, F.lit(0)))
 
 
 def summary_seconds(summary: Column) -> Column:
     """The duration in ``... in 0.31s``; null if there is none."""
-    return F.regexp_extract(summary, rf" in ({_NUMBER}(?:\.[0-9]+)?)s", 1).try_cast("double")
+    return F.regexp_substr(summary, F.lit(rf"(?<= in ){_NUMBER}(?:\.[0-9]+)?(?=s)")).cast("double")
 
 
 def failure_reason(line: Column) -> Column:

@@ -30,8 +30,8 @@ Edge = tuple[str, str]
 def cycle_victims(graph: Graph) -> DataFrame:
     """The nodes that lose their dependencies: root_id, path, dropped_in_round, and the component they began in."""
     found = [_solve_each(graph.in_small_roots(graph.edges), ROOT)]
-    if graph.large_roots is not None:
-        tangles = materialize(cycle_edges(graph.large_part()))
+    if not graph.fits:
+        tangles = materialize(cycle_edges(graph.large_part()).drop("component_size"))
         small, large = split_by_size(tangles, COMPONENT, GRAPH_ROWS_PER_TASK.of(tangles.sparkSession))
         found.append(_solve_each(small.withColumnRenamed("component", "tangle"), ["root_id", "tangle"]))
         if large is not None:
@@ -128,7 +128,7 @@ def _holders_of_large(tangles: DataFrame) -> DataFrame:
 def _divide_large(tangles: DataFrame) -> DataFrame:
     """What ``_divide`` does, for stored tangles that each have a ``pivot``."""
     upper = tangles.filter(F.least("path", "dep_path") >= F.col("pivot"))
-    members = cyclic_components(Graph.from_edges(upper)).select(*FILE, F.col("component").alias("nested"))
+    members = cyclic_components(Graph.from_edges(upper.select(*EDGE))).select(*FILE, F.col("component").alias("nested"))
     edges = with_both_ends(tangles, materialize(members), "left")
     # A tangle's smallest node also stands for the whole tangle in the one around it, where it may be a member.
     near = F.when(F.col("path") >= F.col("pivot"), F.col("nested"))

@@ -23,7 +23,7 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
     graph = graph.with_edges(graph.edges.filter(F.col("path") != F.col("dep_path")).select(*EDGE))
     small = graph.in_small_roots(union_all([graph.edges, graph.nodes]))
     scores = map_groups(small, ROOT, partial(_rank_in_task, iterations, damping), "path string, score double", ["path"])
-    if graph.large_roots is None:
+    if graph.fits:
         return scores
     return scores.unionByName(_rank_by_joins(graph.large_part(), iterations, damping))
 

@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from itertools import cycle
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.frames import union_all
+from stubatlas.graph.blocks import Blocks
 from stubatlas.graph.model import Graph, flipped, with_both_ends
 from stubatlas.graph.propagation import SMALLEST, propagate
 from stubatlas.keys import EDGE, FILE, ROOT
@@ -18,7 +20,8 @@ from stubatlas.settings import GRAPH_ROWS_PER_TASK
 from stubatlas.sources.storage import materialize
 
 COMPONENT = ["root_id", "component"]
-_PART = ["root_id", "upstream", "downstream"]
+# A set of edges that no cycle leaves. It ``is_component`` if it is known to be exactly one component.
+_PART = ["root_id", "part"]
 
 
 def components_in_task(edges: Iterable[tuple[str, str]]) -> dict[str, str]:
@@ -47,16 +50,25 @@ def components_in_task(edges: Iterable[tuple[str, str]]) -> dict[str, str]:
     return component
 
 
-def _members(edges: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, int]]:
+def _inner_edges(edges: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str, int]]:
+    edges = list(edges)
     component = components_in_task(edges)
     sizes = Counter(component.values())
-    return ((path, name, sizes[name]) for path, name in component.items())
+    for path, dep_path in edges:
+        if path in component and component[path] == component.get(dep_path):
+            yield path, dep_path, component[path], sizes[component[path]]
 
 
 def _solve_each(edges: DataFrame, keys: list[str]) -> DataFrame:
-    added = "path string, component string, component_size bigint"
-    members = map_groups(edges.select(*keys, "path", "dep_path"), keys, _members, added)
-    return members.select(*FILE, "component", "component_size")
+    added = "path string, dep_path string, component string, component_size bigint"
+    return map_groups(edges.select(*keys, "path", "dep_path"), keys, _inner_edges, added).drop("part")
+
+
+def _split_by_blocks(graph: Graph) -> DataFrame:
+    """A cycle lies within one block or else uses only transit edges. With locality, those are few."""
+    edges = Blocks.cut(graph.weighted_edges()).with_transit()
+    part = F.when(F.col("is_transit"), -1).otherwise(F.col("block"))
+    return edges.select(*EDGE, part.alias("part"), F.lit(False).alias("is_component"))
 
 
 def _split_by_landmarks(graph: Graph) -> DataFrame:
@@ -70,43 +82,35 @@ def _split_by_landmarks(graph: Graph) -> DataFrame:
     downstream = propagate(graph.reversed(), labels, SMALLEST).withColumnRenamed("value", "downstream")
     edges = with_both_ends(graph.edges, materialize(upstream.join(downstream, FILE)))
     agree = (F.col("upstream") == F.col("dep_upstream")) & (F.col("downstream") == F.col("dep_downstream"))
-    return materialize(edges.filter(agree).select(*_PART, "path", "dep_path"))
+    part, is_component = F.array("upstream", "downstream"), F.col("upstream") == F.col("downstream")
+    return edges.filter(agree).select(*EDGE, part.alias("part"), is_component.alias("is_component"))
 
 
-def cyclic_components(graph: Graph) -> DataFrame:
-    """One row per node on a cycle, self-edges included: root_id, path, component, component_size."""
+def _named(components: DataFrame) -> DataFrame:
+    """Add component and component_size to the edges of parts that are components."""
+    names = components.groupBy(*_PART).agg(F.min("path").alias("component"), F.count_distinct("path").alias("component_size"))
+    return lookup_join(components, names, _PART).drop("part", "is_component")
+
+
+def cycle_edges(graph: Graph) -> DataFrame:
+    """The edges that lie on a cycle, self-edges included: root_id, path, dep_path, component, component_size.
+
+    Large graphs are split, in the cheap way and the sure way by turns, until each part fits a task or is a component.
+    """
     found = [_solve_each(graph.in_small_roots(graph.edges), ROOT)]
-    pending = None if graph.large_roots is None else graph.large_part()
+    pending = None if graph.fits else graph.large_part()
+    splitters, limit = cycle([_split_by_blocks, _split_by_landmarks]), GRAPH_ROWS_PER_TASK.of(graph.edges.sparkSession)
     while pending is not None:
-        parts = _split_by_landmarks(pending)
-        is_component = F.col("upstream") == F.col("downstream")
-        members = parts.filter(is_component).select(*_PART, "path").distinct()
-        names = members.groupBy(*_PART).agg(F.min("path").alias("component"), F.count("*").alias("component_size"))
-        found.append(lookup_join(members, names, _PART).drop("upstream", "downstream"))
-        small, large = split_by_size(parts.filter(~is_component), _PART, GRAPH_ROWS_PER_TASK.of(parts.sparkSession))
-        found.append(_solve_each(small, _PART))
-        pending = None if large is None else Graph.from_edges(large)
+        parts = materialize(next(splitters)(pending))
+        small, large = split_by_size(parts.filter(~F.col("is_component")), _PART, limit)
+        found += [_solve_each(small, _PART), _named(parts.filter("is_component"))]
+        pending = None if large is None else Graph.from_edges(large.select(*EDGE))
     return union_all(found)
 
 
-def _inner_edges(edges: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str]]:
-    edges = list(edges)
-    component = components_in_task(edges)
-    for path, dep_path in edges:
-        if path in component and component[path] == component.get(dep_path):
-            yield path, dep_path, component[path]
-
-
-def cycle_edges(graph: Graph) -> DataFrame:
-    """The edges that lie on a cycle: root_id, path, dep_path, component."""
-    added = "path string, dep_path string, component string"
-    inner = map_groups(graph.in_small_roots(graph.edges).select(*EDGE), ROOT, _inner_edges, added)
-    if graph.large_roots is None:
-        return inner
-    large = graph.large_part()
-    members = materialize(cyclic_components(large).drop("component_size"))
-    within = with_both_ends(large.edges.select(*EDGE), members).filter(F.col("component") == F.col("dep_component"))
-    return inner.unionByName(within.drop("dep_component"))
+def cyclic_components(graph: Graph) -> DataFrame:
+    """One row per node on a cycle: root_id, path, component, component_size."""
+    return cycle_edges(graph).drop("dep_path").distinct()
 
 
 class Condensation(NamedTuple):

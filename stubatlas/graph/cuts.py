@@ -47,7 +47,7 @@ def minimal_cycle_cuts(graph: Graph) -> DataFrame:
     none of the edges into it could be put back.
     """
     tangles = cycle_edges(graph).withColumns({"origin": F.col("component"), "is_entry": F.lit(True)})
-    if graph.large_roots is None:
+    if graph.fits:
         return _search_each(tangles)
     decided = []
     while True:
@@ -65,7 +65,8 @@ def _cut_into_entry(tangles: DataFrame) -> tuple[DataFrame, DataFrame]:
     chosen = entries.groupBy(*COMPONENT).agg(F.max(F.struct("count", "dep_path"))["dep_path"].alias("entry"))
     edges = lookup_join(tangles, chosen, COMPONENT)
     edges = materialize(edges.select(*EDGE, "origin", (F.col("dep_path") == F.col("entry")).alias("cut")))
-    edges = materialize(edges.join(cycle_edges(Graph.from_edges(edges.filter(~F.col("cut")))), EDGE, "left"))
+    kept = Graph.from_edges(edges.filter(~F.col("cut")).select(*EDGE))
+    edges = materialize(edges.join(cycle_edges(kept), EDGE, "left"))
     settled, remaining = edges.filter(F.isnull("component")), edges.filter(F.isnotnull("component")).drop("cut")
     entered = settled.select(*DEPENDENCY, F.lit(True).alias("is_entry")).distinct()
     remaining = lookup_join(remaining, entered, DEPENDENCY, "left").fillna({"is_entry": False})

@@ -42,7 +42,7 @@ class Graph:
     @classmethod
     def of(cls, nodes: DataFrame, edges: DataFrame) -> Self:
         """Store distinct nodes and the distinct edges between them, and measure each root."""
-        rows = materialize(union_all([edges.select(*EDGE), nodes.select(*FILE)]))
+        rows = materialize(union_all([edges, nodes.select(*FILE)]))
         large_roots = groups_over(rows, ROOT, GRAPH_ROWS_PER_TASK.of(rows.sparkSession))
         return cls(
             nodes=rows.filter(F.isnull("dep_path")).select(*FILE),
@@ -61,16 +61,25 @@ class Graph:
         """The graph of distinct edges and the nodes that they touch."""
         return cls.of(edges.select("root_id", F.explode(F.array("path", "dep_path")).alias("path")).distinct(), edges)
 
+    @property
+    def fits(self) -> bool:
+        """Whether every root is known to be small enough for one task."""
+        return self.large_roots is None
+
     def with_edges(self, edges: DataFrame) -> Self:
         """The same nodes with other edges, of about the same number or fewer."""
         return replace(self, edges=edges)
 
+    def weighted_edges(self) -> DataFrame:
+        """The edges with their ``weight``, which is 1 unless they have such a column."""
+        return self.edges.select(*EDGE, "weight" if "weight" in self.edges.columns else F.lit(1).alias("weight"))
+
     def reversed(self) -> Self:
         """The graph whose edges lead from a node to the nodes that depend on it."""
         return self.with_edges(flipped(self.edges))
 
     def in_small_roots(self, rows: DataFrame) -> DataFrame:
-        return rows if self.large_roots is None else rows.join(self.large_roots, ROOT, "left_anti")
+        return rows if self.fits else rows.join(self.large_roots, ROOT, "left_anti")
 
     def in_large_roots(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.large_roots, ROOT, "left_semi")

@@ -25,7 +25,7 @@ def topological_order(graph: Graph, victims: DataFrame | None = None) -> DataFra
     ``victims`` is a stored result of ``cycle_victims``, for callers that already have one.
     """
     victims = materialize(cycle_victims(graph)) if victims is None else victims
-    ordered = with_position(levels(without_victims(graph, victims)), ROOT, ["level", "path"])
+    ordered = with_position(levels(without_victims(graph, victims)), ROOT, ["level", "path"], fits=graph.fits)
     cycle_broken = F.isnotnull("dropped_in_round").alias("cycle_broken")
     return ordered.join(victims, FILE, "left").select(*FILE, "level", "position", cycle_broken)
 

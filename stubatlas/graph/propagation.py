@@ -1,14 +1,13 @@
-"""Spread values along edges until they settle: the one loop behind distances, levels, groups and reach.
+"""Spread values along edges until they settle: the one operator behind distances, levels, groups and reach.
 
 A task settles a whole block of edges at a time, so a shuffle is needed only where a chain leaves its block, not
-at every step. Blocks are ranges of paths, which keeps most of a package, and so most of its imports, in one block.
-This is the block-centric model of Tian et al., "From 'think like a vertex' to 'think like a graph'" (VLDB 2013).
+at every step. This is the block-centric model of Tian et al., "From 'think like a vertex' to 'think like a graph'"
+(VLDB 2013). A root that fits in a task is a single block.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from graphlib import TopologicalSorter
 from heapq import heapify, heappop, heappush
 from itertools import groupby
 from operator import itemgetter
@@ -18,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.frames import union_all
+from stubatlas.graph.blocks import BLOCK, Blocks, reachable
 from stubatlas.graph.model import Graph
-from stubatlas.keys import EDGE, FILE, ROOT
+from stubatlas.keys import FILE, ROOT
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.tasks import map_groups
-from stubatlas.settings import GRAPH_ROWS_PER_TASK
 from stubatlas.sources.storage import materialize
 
-_BLOCK = ["root_id", "block"]
 _SLOT = ["root_id", "path", "channel"]
 # The kinds of row that a block receives, in the order in which it reads them.
 _EDGE_ROW, _TARGET_ROW, _SEED_ROW = range(3)
@@ -62,51 +60,51 @@ def propagate(graph: Graph, seeds: DataFrame, rule: Rule, targets: DataFrame | N
     ``seeds``, with one row for each node reached, seeds included, or only for those among ``targets``.
     """
     columns = seeds.columns
-    edges = graph.edges if "weight" in graph.edges.columns else graph.edges.withColumn("weight", F.lit(1))
     seeds = seeds if "channel" in columns else seeds.withColumn("channel", F.lit(0))
-    inputs = [edges.select(*EDGE, "weight"), seeds] + ([] if targets is None else [targets.select(*FILE)])
+    inputs = [graph.weighted_edges(), seeds] + ([] if targets is None else [targets.select(*FILE)])
     settled = _settle(ROOT, rule, *map(graph.in_small_roots, inputs))
-    if graph.large_roots is not None:
+    if not graph.fits:
         settled = settled.unionByName(_settle_across_blocks(rule, *map(graph.in_large_roots, inputs)))
     return settled.select(*columns)
 
 
-def _settle_across_blocks(rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """Exchange the values of the nodes that blocks share until they are final, then fill in each block once."""
-    blocks, members = _cut_into_blocks(edges)
-    border, interior = members.filter("is_shared"), members.filter(~F.col("is_shared")).select(*FILE, "block")
-    senders = border.filter("sends").select(*FILE, "block")
-    seeds = materialize(seeds)
-    interior_seeds = lookup_join(seeds, interior, FILE)
-
-    known = lookup_join(seeds, border.select(*FILE).distinct(), FILE, "left_semi")
-    arriving = interior_seeds.unionByName(lookup_join(known, senders, FILE))
-    while not (active := materialize(arriving.select(*_BLOCK).distinct())).isEmpty():
-        active_edges, active_border = (rows.join(active, _BLOCK, "left_semi") for rows in (blocks, border))
-        offers = _settle(_BLOCK, rule, active_edges, arriving, active_border)
-        merged = union_all([known.withColumn("previous", F.col("value")), offers]).groupBy(*_SLOT)
-        merged = merged.agg(rule.aggregate("value").alias("value"), F.max("previous").alias("previous"))
-        state = materialize(merged.select(*_SLOT, "value", (~F.equal_null("value", "previous")).alias("is_new")))
-        known = state.drop("is_new")
-        arriving = lookup_join(state.filter("is_new").drop("is_new"), senders, FILE)
-
-    outside = known.unionByName(lookup_join(seeds, members.select(*FILE).distinct(), FILE, "left_anti"))
-    if targets is not None:
-        interior, outside = (lookup_join(rows, targets, FILE, "left_semi") for rows in (interior, outside))
-    final_seeds = interior_seeds.unionByName(lookup_join(known, senders, FILE))
-    return _settle(_BLOCK, rule, blocks, final_seeds, interior).unionByName(outside)
+def _merge(rule: Rule, values: DataFrame) -> DataFrame:
+    return values.groupBy(*_SLOT).agg(rule.aggregate("value").alias("value"))
 
 
-def _cut_into_blocks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each edge a block, and list each block's nodes. A hub's edges are spread over many blocks."""
-    edges = materialize(edges)
-    # An edge brings up to two nodes with it, and sampled ranges are not quite even.
-    n_blocks = 1 + 3 * edges.count() // GRAPH_ROWS_PER_TASK.of(edges.sparkSession)
-    blocks = materialize(edges.repartitionByRange(n_blocks, *EDGE).withColumn("block", F.spark_partition_id()))
-    ends = blocks.select(*_BLOCK, F.posexplode(F.array("path", "dep_path")).alias("end", "path"))
-    members = ends.groupBy(*FILE, "block").agg(F.bool_or(F.col("end") == 0).alias("sends"))
-    sharing = members.groupBy(*FILE).agg((F.count("*") > 1).alias("is_shared"))
-    return blocks, materialize(members.join(sharing, FILE))
+def _settle_across_blocks(rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Find what each block's own seeds send out, then all that comes into each block, then settle each once more."""
+    blocks, seeds = Blocks.cut(edges), materialize(seeds)
+    own_seeds = blocks.route(seeds, "sends")
+    sent = materialize(_merge(rule, _settle(BLOCK, rule, blocks.edges, own_seeds, blocks.nodes_that("is_exit"))))
+    received = blocks.route(_pass_through(rule, blocks, sent), "is_entry")
+    if targets is not None:
+        seeds, targets = (lookup_join(rows, targets, FILE, "left_semi") for rows in (seeds, blocks.nodes_that("receives")))
+    return _merge(rule, _settle(BLOCK, rule, blocks.edges, own_seeds.unionByName(received), targets).unionByName(seeds))
+
+
+def _pass_through(rule: Rule, blocks: Blocks, sent: DataFrame) -> DataFrame:
+    """Follow the values that leave their blocks through any number of other blocks."""
+    transit = materialize(blocks.with_transit().filter("is_transit").drop("is_transit"))
+    if 2 * transit.count() > blocks.n_edges:
+        return _exchange_until_stable(rule, blocks, transit, sent)
+    smaller = Graph.from_edges(transit.drop("block"))
+    return sent.unionByName(propagate(smaller, lookup_join(sent, smaller.nodes, FILE, "left_semi"), rule))
+
+
+def _exchange_until_stable(rule: Rule, blocks: Blocks, transit: DataFrame, sent: DataFrame) -> DataFrame:
+    """For graphs without locality: one step per block boundary crossed, in which only blocks with news take part."""
+    known = news = sent
+    while not news.isEmpty():
+        arriving = blocks.route(news, "is_entry")
+        active = arriving.select(*BLOCK).distinct()
+        edges, exits = (rows.join(active, BLOCK, "left_semi") for rows in (transit, blocks.nodes_that("is_exit")))
+        offers = union_all([known.withColumn("previous", F.col("value")), _settle(BLOCK, rule, edges, arriving, exits)])
+        merged = rule.aggregate("value")
+        is_new = ~F.equal_null(merged, F.max("previous"))
+        state = materialize(offers.groupBy(*_SLOT).agg(merged.alias("value"), is_new.alias("is_new")))
+        known, news = state.drop("is_new"), state.filter("is_new").drop("is_new")
+    return known
 
 
 def _settle(keys: list[str], rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None) -> DataFrame:
@@ -145,16 +143,8 @@ def _settle_block(rule: Rule, has_targets: bool, rows: Iterator[tuple]) -> Itera
 
 def _leading_to(targets: set[str], successors: Successors) -> Successors:
     """The edges from which a target can be reached; no channel needs to explore the others."""
-    predecessors, useful = defaultdict(list), defaultdict(list)
-    for path, edges in successors.items():
-        for dep_path, weight in edges:
-            predecessors[dep_path].append((path, weight))
-    queue = list(targets)
-    for node in queue:
-        for path, weight in predecessors.pop(node, ()):
-            useful[path].append((node, weight))
-            queue.append(path)
-    return useful
+    useful = reachable(targets, ((dep_path, path) for path, edges in successors.items() for dep_path, _ in edges))
+    return {path: [edge for edge in successors[path] if edge[0] in useful] for path in useful}
 
 
 def _smallest_first(rule: Rule, successors: Successors, seeds: Iterable[tuple]) -> Iterator[tuple]:
@@ -171,12 +161,22 @@ def _smallest_first(rule: Rule, successors: Successors, seeds: Iterable[tuple])
 
 
 def _topological_rank(successors: Successors) -> dict[str, int]:
-    sinks_first = TopologicalSorter({node: map(itemgetter(0), edges) for node, edges in successors.items()})
-    return {node: -index for index, node in enumerate(sinks_first.static_order())}
+    unranked_senders = Counter(successor for edges in successors.values() for successor, _ in edges)
+    order = [node for node in successors if node not in unranked_senders]
+    for node in order:
+        for successor, _ in successors.get(node, ()):
+            unranked_senders[successor] -= 1
+            if not unranked_senders[successor]:
+                order.append(successor)
+    if unranked_senders.total():
+        raise ValueError("this rule needs an acyclic graph; break or condense its cycles first")
+    return {node: index for index, node in enumerate(order)}
 
 
 def _in_rank_order(rule: Rule, successors: Successors, seeds: Iterable[tuple], rank: dict[str, int]) -> Iterator[tuple]:
-    offers = {node: [value] for node, value in seeds}
+    offers = defaultdict(list)
+    for node, value in seeds:
+        offers[node].append(value)
     waiting = sorted((rank.get(node, 0), node) for node in offers)
     while waiting:
         _, node = heappop(waiting)
@@ -186,4 +186,4 @@ def _in_rank_order(rule: Rule, successors: Successors, seeds: Iterable[tuple], r
         for successor, weight in successors.get(node, ()):
             if successor not in offers:
                 heappush(waiting, (rank[successor], successor))
-            offers.setdefault(successor, []).append(rule.extend(value, weight))
+            offers[successor].append(rule.extend(value, weight))

@@ -50,7 +50,7 @@ def _own_bits(condensed: Condensation) -> DataFrame:
     Bits follow path order, which puts the modules of a package, and so most of what one reaches, in one bitmap.
     """
     components = condensed.members.filter(F.col("path") == F.col("component")).drop("component")
-    numbered = with_position(components, ["root_id", "component_size"], ["path"])
+    numbered = with_position(components, ["root_id", "component_size"], ["path"], fits=condensed.graph.fits)
     bit = (F.col("position") % BITMAP_BITS).cast("int")
     own_byte = F.lpad(F.hex(F.call_function("shiftleft", F.lit(1), bit % 8)), 2, "0")
     bitmap = F.unhex(F.concat(F.repeat(F.lit("00"), F.shiftright(bit, 3)), own_byte))

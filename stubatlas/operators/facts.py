@@ -1,22 +1,30 @@
 """Turn source text into a table of facts. Every other analysis is a Spark query over that table."""
 
-from functools import partial
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.functions.definitions import count_tests, stub_names
 from stubatlas.functions.modules import dependency_names
 from stubatlas.keys import FILE
-from stubatlas.scaling.tasks import map_rows, spread
-from stubatlas.syntax.outline import PARTS
+from stubatlas.scaling.tasks import map_partitions, spread
+from stubatlas.syntax.outline import Field, outline_column
 from stubatlas.syntax.trees import parse, statements
 
+# Vendored and generated files repeat, so a task keeps the facts of the texts that it parsed last.
+_REMEMBERED_TEXTS = 256
 
-def _describe(parts: tuple[str, ...], content: str | None) -> tuple:
-    tree, status, error = parse(content)
-    parents = statements(tree) if tree and parts else {}
-    return status, error, *(PARTS[part].extract(tree, parents) if tree else [] for part in parts)
+
+def _describe_files(columns: list[Field], records: Iterator[tuple]) -> Iterator[tuple]:
+    @lru_cache(_REMEMBERED_TEXTS)
+    def describe(content: str | None) -> tuple:
+        tree, status, error = parse(content)
+        parents = statements(tree) if tree and columns else {}
+        return status, error, *[column.extract(tree, parents) if tree else [] for column in columns]
+
+    return (record[:-1] + describe(record[-1]) for record in records)
 
 
 def parse_sources(files: DataFrame, *parts: str, keep: list[str] = FILE) -> DataFrame:
@@ -26,9 +34,10 @@ def parse_sources(files: DataFrame, *parts: str, keep: list[str] = FILE) -> Data
     are described in ``syntax.outline``. Spark cannot push filters or pruning through this step, so pass only
     the rows and parts that are needed. The text is parsed where it is read and never leaves that task.
     """
-    added = ["status string", "error string", *(f"{part} array<{PARTS[part].element_type}>" for part in parts)]
+    columns = dict(map(outline_column, parts))
+    added = ["status string", "error string", *(f"{name} {column.spark_type}" for name, column in columns.items())]
     texts = spread(files.select(*keep, "content")).withColumn("content", F.try_validate_utf8("content"))
-    return map_rows(texts, ["content"], partial(_describe, parts), ", ".join(added))
+    return map_partitions(texts, partial(_describe_files, list(columns.values())), ", ".join(added), kept=keep)
 
 
 def each(facts: DataFrame, part: str, alias: str) -> DataFrame:
@@ -36,22 +45,6 @@ def each(facts: DataFrame, part: str, alias: str) -> DataFrame:
     return facts.select(*FILE, F.explode(part).alias(alias))
 
 
-def _with_fields(part: str, *fields: str) -> Column:
-    return F.transform(part, lambda item: F.struct(*(item[field].alias(field) for field in fields))).alias(part)
-
-
-def published_facts(facts: DataFrame) -> DataFrame:
-    """The stable form of the facts for outside readers, one row per distinct file."""
-    return facts.select(
-        *FILE,
-        "status",
-        _with_fields("functions", "name", "line", "is_top_level", "is_async", "raised_calls"),
-        _with_fields("classes", "name", "line", "bases"),
-        _with_fields("imports", "is_from", "module", "level"),
-        "refs",
-    ).distinct()
-
-
 def summarize(facts: DataFrame) -> DataFrame:
     """Reduce the parsed parts to what planning needs, keeping all other columns.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stubatlas.functions.definitions import is_stub
+from stubatlas.functions.definitions import stub_names
 from stubatlas.graph.model import Graph, with_both_ends
 from stubatlas.graph.propagation import FEWEST_HOPS, propagate
 from stubatlas.graph.reach import dependent_counts, nearest_dependency
@@ -58,11 +58,10 @@ def change_impact(graph: Graph, edits: DataFrame, test_files: DataFrame) -> Data
 
 
 def with_module_functions(facts: DataFrame) -> DataFrame:
-    """Replace ``usages`` by what ``blocked_functions`` needs to know of the non-async defs at module level."""
-    defs = F.filter("usages", lambda item: item["is_top_level"] & ~item["is_async"])
-    stubs = F.filter("functions", lambda item: item["is_top_level"] & is_stub(item))
+    """Add what ``blocked_functions`` needs to know of the non-async defs at module level."""
+    defs = F.filter("functions", lambda item: item["is_top_level"] & ~item["is_async"])
     callers = F.transform(defs, lambda item: F.struct(item["name"].alias("function"), item["calls"].alias("calls")))
-    return facts.withColumns({"callers": callers, "module_stubs": F.array_distinct(stubs["name"])}).drop("usages")
+    return facts.withColumns({"callers": callers, "module_stubs": stub_names(defs)})
 
 
 def _function_node(path: str, function: str) -> Column:

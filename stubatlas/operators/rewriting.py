@@ -32,7 +32,7 @@ def circular_import_audit(risky: DataFrame, components: DataFrame) -> DataFrame:
 
 def symbol_users(facts: DataFrame, symbol: str) -> DataFrame:
     """The names of the non-async defs that mention ``symbol`` anywhere, as a name or an attribute."""
-    defs = each(facts, "usages", "def").filter(~F.col("def.is_async") & F.array_contains("def.mentions", symbol))
+    defs = each(facts, "functions", "def").filter(~F.col("def.is_async") & F.array_contains("def.mentions", symbol))
     return defs.select(*FILE, F.col("def.name").alias("function")).distinct()
 
 

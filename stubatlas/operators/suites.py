@@ -16,6 +16,9 @@ from stubatlas.scaling.windows import sum_before, with_running
 from stubatlas.settings import Exclusions
 from stubatlas.sources.storage import materialize
 
+# What has to be parsed for tests to be listed in order.
+TEST_PART = "functions+owner+depth"
+
 
 def named_like_tests(files: DataFrame, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The files in which tests are looked for: ``test_*`` anywhere, not only below ``tests``."""
@@ -52,10 +55,10 @@ def _listed_tests(functions: str) -> Column:
             class_name = test["owner"]["name"] if kind == "class" else F.lit(None).cast("string")
             return F.struct(
                 F.lit(kind).alias("kind"),
-                test["walk_index"].alias("walk_index"),
+                test["depth"].alias("depth"),
+                test["line"].alias("line"),
                 class_name.alias("class_name"),
                 test["name"].alias("test_name"),
-                test["line"].alias("line"),
                 test["is_top_level"].alias("is_top_level"),
             )
 
@@ -145,7 +148,7 @@ def inherited_testcases(facts: DataFrame, libraries: DataFrame) -> DataFrame:
 
 def stub_test_mentions(stub_files: DataFrame, test_facts: DataFrame, libraries: DataFrame) -> DataFrame:
     """For each stub, how many tests and test files of its library mention its name."""
-    mentions = F.flatten(F.filter("usages", is_test)["mentions"])
+    mentions = F.flatten(F.filter("functions", is_test)["mentions"])
     files = in_owning_library(test_facts.select(*FILE, mentions.alias("mentions")), libraries)
     per_file = files.select(*LIBRARY, "path", F.explode("mentions").alias("function"))
     per_file = per_file.groupBy(*per_file.columns).count()

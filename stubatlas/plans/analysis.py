@@ -13,7 +13,7 @@ from stubatlas.operators.discovery import find_libraries, python_sources
 from stubatlas.operators.facts import file_errors, parse_sources, summarize
 from stubatlas.operators.ingestion import decode_entries
 from stubatlas.operators.progress import count_per_root
-from stubatlas.plans.corpus import PLANNING_PARTS
+from stubatlas.plans.corpus import NAME_PARTS, PLANNING_PARTS
 from stubatlas.plans.ingestion import unpack_and_scan
 from stubatlas.settings import TASK_TEMPLATE, Exclusions, ImportLine, RiskRule
 from stubatlas.sources.folders import scan_folders
@@ -38,7 +38,7 @@ def analyze_folders(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _analyze(files: DataFrame, roots: DataFrame, output: Output, exclusions: Exclusions, rule: RiskRule, line: ImportLine, template: str) -> DataFrame:
     stage, sources = output.write_once, python_sources(files)
     libraries = stage("libraries", lambda: find_libraries(files, exclusions))
-    facts = stage("parsed_files", lambda: parse_sources(sources, *PLANNING_PARTS, keep=[*FILE, "read_error"]))
+    facts = stage("parsed_files", lambda: parse_sources(sources, suites.TEST_PART, *NAME_PARTS, keep=[*FILE, "read_error"]))
     modules = summarize(facts.drop("read_error"))
 
     tests = suites.collect_tests(suites.named_like_tests(facts, exclusions), libraries)

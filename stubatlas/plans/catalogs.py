@@ -7,7 +7,7 @@ from stubatlas.functions.definitions import TEST_PREFIX
 from stubatlas.functions.text import may_mention
 from stubatlas.keys import FILE, LIBRARY, TEST
 from stubatlas.operators import discovery, progress, stubs, suites
-from stubatlas.operators.facts import parse_sources, published_facts
+from stubatlas.operators.facts import parse_sources
 from stubatlas.plans.corpus import Corpus
 from stubatlas.settings import Exclusions
 from stubatlas.sources.tables import Output, read_table
@@ -16,19 +16,19 @@ from stubatlas.sources.tables import Output, read_table
 def source_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the corpus once into a stored table of each file's functions, classes, imports and used names."""
     facts = parse_sources(Corpus.read(spark, data_dir).sources, "functions", "classes", "imports", "refs")
-    return Output(spark, output_dir).write("source_facts", published_facts(facts))
+    return Output(spark, output_dir).write("source_facts", facts.drop("error").distinct())
 
 
 def stub_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unimplemented function definition, with its line and class. No path is excluded."""
     candidates = Corpus.read(spark, data_dir).sources.filter(stubs.may_hold_stubs())
-    return stubs.stub_functions(parse_sources(candidates, "functions"))
+    return stubs.stub_functions(parse_sources(candidates, "functions+owner"))
 
 
 def placeholder_functions(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The functions in libraries that look unfinished although the stub rule misses them."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    found = stubs.placeholder_functions(parse_sources(corpus.included, "functions"))
+    found = stubs.placeholder_functions(parse_sources(corpus.included, "functions+raised_names+has_empty_body"))
     return discovery.in_owning_library(found, corpus.libraries).select(*found.columns)
 
 
@@ -68,14 +68,14 @@ def files_with_tests(spark: SparkSession, data_dir: str, *, exclusions: Exclusio
 def testcase_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class declared as a TestCase, with its number of test methods. No path is excluded."""
     candidates = Corpus.read(spark, data_dir).sources.filter(may_mention(F.col("content"), "TestCase"))
-    return suites.declared_testcases(parse_sources(candidates, "functions", "classes"))
+    return suites.declared_testcases(parse_sources(candidates, "functions+owner", "classes"))
 
 
 def inherited_testcases(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The classes that descend from TestCase directly or through other classes of their library."""
     corpus = Corpus.read(spark, data_dir, exclusions)
     candidates = corpus.included.filter(F.col("content").contains("class"))
-    return suites.inherited_testcases(parse_sources(candidates, "classes"), corpus.libraries)
+    return suites.inherited_testcases(parse_sources(candidates, "classes+base_names"), corpus.libraries)
 
 
 def _tests(spark: SparkSession, data_dir: str, exclusions: Exclusions) -> DataFrame:
@@ -121,7 +121,7 @@ def uncollected_tests(spark: SparkSession, data_dir: str, *, exclusions: Exclusi
 def stub_test_mentions(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """How many of its library's tests name each stub; 0 marks a stub that no test would check."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    return suites.stub_test_mentions(corpus.stub_files(), corpus.parse_tests("usages"), corpus.libraries)
+    return suites.stub_test_mentions(corpus.stub_files(), corpus.parse_tests("functions+mentions"), corpus.libraries)
 
 
 def library_progress(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:

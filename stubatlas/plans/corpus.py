@@ -48,7 +48,7 @@ class Corpus:
         return parse_sources(suites.named_like_tests(self.sources, self.exclusions), *parts)
 
     def collected_tests(self) -> DataFrame:
-        return suites.collect_tests(self.parse_tests("functions"), self.libraries)
+        return suites.collect_tests(self.parse_tests(suites.TEST_PART), self.libraries)
 
     def stubs_by_library(self) -> DataFrame:
         return stubs.stubs_by_library(self._stub_candidates("functions"), self.libraries, self.exclusions)

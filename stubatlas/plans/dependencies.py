@@ -97,6 +97,6 @@ def external_packages(spark: SparkSession, data_dir: str, *, exclusions: Exclusi
 def missed_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The imports between files that matching by exact module name does not see."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    facts = materialize(parse_sources(corpus.sources.filter(F.col("content").contains("import")), *NAME_PARTS))
+    facts = materialize(parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports+names", "refs"))
     targets = dependencies.import_targets(facts, corpus.sources, corpus.libraries)
     return dependencies.missed_dependencies(targets, dependencies.dependency_edges(summarize(facts), corpus.sources))

@@ -36,7 +36,7 @@ def circular_import_audit(spark: SparkSession, data_dir: str, *, rule: RiskRule
 def symbol_users(spark: SparkSession, data_dir: str, *, symbol: str = ImportLine.symbol) -> DataFrame:
     """The functions that mention a symbol."""
     candidates = Corpus.read(spark, data_dir).sources.filter(may_mention(F.col("content"), symbol))
-    return rewriting.symbol_users(parse_sources(candidates, "usages"), symbol)
+    return rewriting.symbol_users(parse_sources(candidates, "functions+mentions"), symbol)
 
 
 def strip_import(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, line: ImportLine = ImportLine()) -> DataFrame:
@@ -101,7 +101,7 @@ def untangle_import_cycles(spark: SparkSession, data_dir: str, output_dir: str |
     The result has one row per file that was on a cycle: what was moved, or why it is still on one, and its text.
     """
     corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir)
-    parsed = materialize(parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports"))
+    parsed = materialize(parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports+names+line+runs_on_load"))
     targets = materialize(import_targets(parsed, corpus.sources, corpus.libraries))
     untangled = output.write("untangled_files", untangle(corpus.sources, targets))
     output.write("source_files", rewriting.apply_rewrites(corpus.files, untangled).select(*corpus.files.columns))

@@ -34,14 +34,14 @@ def _values(column: pa.Array) -> list:
     """A column as Python values. Structs become tuples, so they compare as they do in Spark."""
     if pa.types.is_struct(column.type):
         return list(zip(*map(_values, column.flatten())))
-    if pa.types.is_string(column.type):
+    if pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()
 
 
-def map_partitions(rows: DataFrame, func: RecordFunction, schema: StructType | str) -> DataFrame:
-    """Stream each partition through ``func``, which takes and yields rows as tuples."""
-    schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+def map_partitions(rows: DataFrame, func: RecordFunction, added: str, kept: Sequence[str] = ()) -> DataFrame:
+    """Stream each partition through ``func``, which takes tuples and yields the columns ``kept``, then ``added``."""
+    schema = StructType([rows.schema[name] for name in kept] + StructType.fromDDL(added).fields).toNullable()
     large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(schema, prefers_large_types=large_types)
 
@@ -53,10 +53,6 @@ def map_partitions(rows: DataFrame, func: RecordFunction, schema: StructType | s
     return rows.mapInArrow(run, schema)
 
 
-def _extended(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
-    return StructType([rows.schema[name] for name in kept] + StructType.fromDDL(added).fields)
-
-
 def map_rows(rows: DataFrame, inputs: list[str], func: Callable[..., tuple], added: str) -> DataFrame:
     """Replace the columns ``inputs`` by the columns ``added``, which ``func`` computes from them row by row."""
     kept = [name for name in rows.columns if name not in inputs]
@@ -65,7 +61,7 @@ def map_rows(rows: DataFrame, inputs: list[str], func: Callable[..., tuple], add
     def run(records: Iterator[tuple]) -> Iterator[tuple]:
         return (record[:n_kept] + func(*record[n_kept:]) for record in records)
 
-    return map_partitions(rows.select(*kept, *inputs), run, _extended(rows, kept, added))
+    return map_partitions(rows.select(*kept, *inputs), run, added, kept)
 
 
 def map_groups(
@@ -87,4 +83,4 @@ def map_groups(
         return (key + result for key, group in groupby(records, key_of) for result in func(map(rest_of, group)))
 
     grouped = rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_partitions(grouped, run, _extended(rows, keys, added))
+    return map_partitions(grouped, run, added, keys)

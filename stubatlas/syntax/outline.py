@@ -1,24 +1,53 @@
 """Flatten a syntax tree into plain records. What the records mean is decided later, by Spark expressions."""
 
 import ast
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from types import EllipsisType
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from stubatlas.syntax.trees import DEFS, after_docstring, descendants, is_constant, last_name
 
 Parents = dict[ast.AST, ast.AST]
 
 
-def _in_source_order(parents: Parents, kinds: type | tuple[type, ...]) -> list:
-    nodes = [node for node in parents if isinstance(node, kinds)]
-    return sorted(nodes, key=lambda node: (node.lineno, node.col_offset))
+class Field(NamedTuple):
+    """One field of a record. A field ``on_request`` costs extra time, and is computed only if it is asked for."""
+
+    spark_type: str
+    extract: Callable[[Any, Parents], Any]
+    on_request: bool = False
+
+
+def _in_source_order(parents: Parents, *kinds: type) -> list:
+    return sorted((node for node in parents if type(node) in kinds), key=lambda node: (node.lineno, node.col_offset))
+
+
+def _enclosing(node: ast.AST, parents: Parents) -> Iterator[tuple[ast.AST, ast.AST]]:
+    """Each step from a statement up to the module, as (child, parent)."""
+    while node in parents:
+        yield node, (node := parents[node])
 
 
 def _last_names(nodes: list) -> list[str]:
     return list(filter(None, map(last_name, nodes)))
 
 
+def _bare_names(nodes: list) -> list[str]:
+    return sorted({node.id for node in nodes if type(node) is ast.Name})
+
+
+def _callees(nodes: list) -> list:
+    return [node.func for node in nodes if type(node) is ast.Call]
+
+
+def _raised(function: ast.AST) -> list:
+    return [statement.exc for statement in function.body if type(statement) is ast.Raise]
+
+
+def _has_empty_body(function: ast.AST, _: Parents) -> bool:
+    return all(type(item) is ast.Pass or is_constant(item, EllipsisType) for item in after_docstring(function.body))
+
+
 def _short_bases(node: ast.ClassDef) -> list[str]:
     """The bases that are written ``A`` or ``a.B``."""
     bases = []
@@ -31,111 +60,89 @@ def _short_bases(node: ast.ClassDef) -> list[str]:
     return bases
 
 
-def _bare_names(nodes: list) -> list[str]:
-    return sorted({node.id for node in nodes if type(node) is ast.Name})
+def _owner(function: ast.AST, parents: Parents) -> tuple | None:
+    parent = parents[function]
+    return (parent.name, parent.lineno, _short_bases(parent)) if type(parent) is ast.ClassDef else None
 
 
-def _callees(nodes: list) -> list:
-    return [node.func for node in nodes if type(node) is ast.Call]
+def _single_imports(parents: Parents) -> Iterator[tuple[ast.stmt, str | None]]:
+    """Each from-import, and each module of a plain import, as (statement, module)."""
+    for node in _in_source_order(parents, ast.Import, ast.ImportFrom):
+        for module in [node.module] if type(node) is ast.ImportFrom else [alias.name for alias in node.names]:
+            yield node, module
+
+
+def _imported_names(statement: ast.stmt) -> list[str]:
+    return [alias.name for alias in statement.names] if type(statement) is ast.ImportFrom else []
 
 
-def _functions(tree: ast.Module, parents: Parents) -> list[tuple]:
-    walk_order = {node: index for index, node in enumerate(parents)}
-    records = []
-    for node in _in_source_order(parents, DEFS):
-        parent = parents[node]
-        in_class = isinstance(parent, ast.ClassDef)
-        raised = [statement.exc for statement in node.body if type(statement) is ast.Raise]
-        body = after_docstring(node.body)
-        records.append(
-            (
-                node.name,
-                node.lineno,
-                walk_order[node],
-                parent is tree,
-                isinstance(node, ast.AsyncFunctionDef),
-                (parent.name, parent.lineno, _short_bases(parent)) if in_class else None,
-                _last_names(_callees(raised)),
-                _last_names(raised),
-                all(type(statement) is ast.Pass or is_constant(statement, EllipsisType) for statement in body),
-            )
-        )
-    return records
-
-
-def _classes(tree: ast.Module, parents: Parents) -> list[tuple]:
-    return [
-        (node.name, node.lineno, _short_bases(node), _last_names(node.bases))
-        for node in _in_source_order(parents, ast.ClassDef)
-    ]
-
-
-def _runs_on_load(node: ast.AST, parents: Parents) -> bool:
-    while (parent := parents.get(node)) is not None:
-        if isinstance(parent, DEFS):
-            return False
-        if isinstance(parent, ast.If) and last_name(parent.test) == "TYPE_CHECKING" and node in parent.body:
-            return False
-        node = parent
-    return True
-
-
-def _imports(tree: ast.Module, parents: Parents) -> list[tuple]:
-    records = []
-    for node in _in_source_order(parents, (ast.Import, ast.ImportFrom)):
-        names = [alias.name for alias in node.names]
-        place = (node.lineno, _runs_on_load(node, parents))
-        if isinstance(node, ast.ImportFrom):
-            records.append((True, node.module, node.level, names, *place))
-        else:
-            records += [(False, name, 0, [], *place) for name in names]
-    return records
-
-
-def _refs(tree: ast.Module, parents: Parents) -> list[str]:
+def _runs_on_load(statement: ast.stmt, parents: Parents) -> bool:
+    return not any(
+        type(parent) in DEFS or (type(parent) is ast.If and last_name(parent.test) == "TYPE_CHECKING" and child in parent.body)
+        for child, parent in _enclosing(statement, parents)
+    )
+
+
+_FUNCTION_FIELDS = {
+    "name": Field("string", lambda node, _: node.name),
+    "line": Field("int", lambda node, _: node.lineno),
+    "is_top_level": Field("boolean", lambda node, parents: type(parents[node]) is ast.Module),
+    "is_async": Field("boolean", lambda node, _: type(node) is ast.AsyncFunctionDef),
+    # F for each "raise F(...)", and then for each "raise F", directly in the body.
+    "raised_calls": Field("array<string>", lambda node, _: _last_names(_callees(_raised(node)))),
+    "raised_names": Field("array<string>", lambda node, _: _last_names(_raised(node)), on_request=True),
+    "has_empty_body": Field("boolean", _has_empty_body, on_request=True),
+    "depth": Field("int", lambda node, parents: len(list(_enclosing(node, parents))), on_request=True),
+    # The class that directly holds the def.
+    "owner": Field("struct<name:string, line:int, bases:array<string>>", _owner, on_request=True),
+    # The bare names called, and the names and attributes mentioned, anywhere in the def, its signature included.
+    "calls": Field("array<string>", lambda node, _: _bare_names(_callees(descendants([node]))), on_request=True),
+    "mentions": Field("array<string>", lambda node, _: sorted({*_last_names(descendants([node]))}), on_request=True),
+}
+_CLASS_FIELDS = {
+    "name": Field("string", lambda node, _: node.name),
+    "line": Field("int", lambda node, _: node.lineno),
+    "bases": Field("array<string>", lambda node, _: _short_bases(node)),
+    # The last name of each base, however long its dotted path.
+    "base_names": Field("array<string>", lambda node, _: _last_names(node.bases), on_request=True),
+}
+_IMPORT_FIELDS = {
+    "is_from": Field("boolean", lambda item, _: type(item[0]) is ast.ImportFrom),
+    "module": Field("string", lambda item, _: item[1]),
+    "level": Field("int", lambda item, _: getattr(item[0], "level", 0)),
+    "names": Field("array<string>", lambda item, _: _imported_names(item[0]), on_request=True),
+    "line": Field("int", lambda item, _: item[0].lineno, on_request=True),
+    # False inside a def, and under "if TYPE_CHECKING".
+    "runs_on_load": Field("boolean", lambda item, parents: _runs_on_load(item[0], parents), on_request=True),
+}
+_RECORD_LISTS = {
+    "functions": (lambda parents: _in_source_order(parents, *DEFS), _FUNCTION_FIELDS),
+    "classes": (lambda parents: _in_source_order(parents, ast.ClassDef), _CLASS_FIELDS),
+    "imports": (_single_imports, _IMPORT_FIELDS),
+}
+
+
+def _refs(tree: ast.Module, _: Parents) -> list[str]:
     nodes = descendants([tree])
     return _bare_names(_callees(nodes) + [node.value for node in nodes if type(node) is ast.Attribute])
 
 
-def _usages(tree: ast.Module, parents: Parents) -> list[tuple]:
-    records = []
-    for node in _in_source_order(parents, DEFS):
-        inside = descendants([node])
-        is_async = isinstance(node, ast.AsyncFunctionDef)
-        calls, mentions = _bare_names(_callees(inside)), sorted(set(_last_names(inside)))
-        records.append((node.name, parents[node] is tree, is_async, calls, mentions))
-    return records
-
-
-class Part(NamedTuple):
-    """One array column of the facts table: its element type and the function that fills it."""
-
-    element_type: str
-    extract: Callable[[ast.Module, Parents], list]
-
-
-PARTS = {
-    # Every def. walk_index is its breadth-first position, and owner the class that directly holds it.
-    # raised_calls and raised_names come from "raise F(...)" and "raise F" directly in its body.
-    "functions": Part(
-        "struct<name:string, line:int, walk_index:int, is_top_level:boolean, is_async:boolean, "
-        "owner:struct<name:string, line:int, bases:array<string>>, raised_calls:array<string>, "
-        "raised_names:array<string>, has_empty_body:boolean>",
-        _functions,
-    ),
-    # Every class. base_names holds the last name of each base, however long its dotted path.
-    "classes": Part("struct<name:string, line:int, bases:array<string>, base_names:array<string>>", _classes),
-    # Every from-import, and every module of a plain import. runs_on_load is false inside defs and type checks.
-    "imports": Part(
-        "struct<is_from:boolean, module:string, level:int, names:array<string>, line:int, runs_on_load:boolean>",
-        _imports,
-    ),
-    # The sorted bare names that are called or have an attribute taken.
-    "refs": Part("string", _refs),
-    # For every def, the bare names it calls and the names and attributes it mentions, its signature included.
-    "usages": Part(
-        "struct<name:string, is_top_level:boolean, is_async:boolean, calls:array<string>, "
-        "mentions:array<string>>",
-        _usages,
-    ),
-}
+def outline_column(part: str) -> tuple[str, Field]:
+    """The name of an array column and how to fill it from a tree.
+
+    ``part`` is ``refs``, the sorted bare names that are called or have an attribute taken, or else ``functions``,
+    ``classes`` or ``imports`` followed by any fields on request, as in ``functions+owner+depth``.
+    """
+    name, *requested = part.split("+")
+    if name == "refs":
+        return name, Field("array<string>", _refs)
+    find_items, available = _RECORD_LISTS[name]
+    fields = {key: field for key, field in available.items() if not field.on_request}
+    fields |= {key: available[key] for key in requested}
+    extractors = [field.extract for field in fields.values()]
+
+    def records(_: ast.Module, parents: Parents) -> list[tuple]:
+        return [tuple([extract(item, parents) for extract in extractors]) for item in find_items(parents)]
+
+    struct = ", ".join(f"{key}:{field.spark_type}" for key, field in fields.items())
+    return name, Field(f"array<struct<{struct}>>", records)

@@ -54,7 +54,7 @@ def mixed_graph() -> tuple[list, list]:
 def mixed(request, spark):
     with tiny_tasks(spark) if request.param == "in blocks" else nullcontext():
         graph = to_spark(spark, *mixed_graph())
-        assert (graph.large_roots is not None) == (request.param == "in blocks")
+        assert graph.fits == (request.param == "in one task")
         yield graph, graphs.GraphAnswers(*mixed_graph())
 
 
