@@ -33,7 +33,9 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
             _add_option(parser, f"{name}_{field}", value)
         return
     kind = {tuple: {"nargs": "*"}, int: {"type": int}, datetime: {"type": _instant}}.get(type(default), {})
-    parser.add_argument(f"--{name.replace('_', '-')}", default=default, metavar="X", help="default: %(default)s", **kind)
+    parser.add_argument(
+        f"--{name.replace('_', '-')}", default=default, metavar="X", help="default: %(default)s", **kind
+    )
 
 
 def _option_value(arguments: argparse.Namespace, name: str, default: object) -> object:

@@ -8,6 +8,7 @@ use on its way through a block matter to the other blocks, and they form a much
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,14 +26,9 @@ BLOCK = ["root_id", "block"]
 
 @dataclass(frozen=True)
 class Blocks:
-    """Stored ``edges`` with their block and weight, and one row of ``members`` per block and node in it.
-
-    A member ``sends`` if an edge of the block starts at it. It ``is_entry`` if a chain can come to it through
-    another block and go on in this one, and ``is_exit`` if a chain can come through this block and go on in another.
-    """
+    """Stored ``edges``, each with the number of its ``block``."""
 
     edges: DataFrame
-    members: DataFrame
     n_edges: int
 
     @classmethod
@@ -43,7 +39,24 @@ class Blocks:
         needed = 1 + 3 * n_edges // GRAPH_ROWS_PER_TASK.of(spark)
         n_blocks = max(needed, min(4 * needed, spark.sparkContext.defaultParallelism))
         edges = materialize(edges.repartitionByRange(n_blocks, *EDGE).withColumn("block", F.spark_partition_id()))
-        return cls(edges, materialize(_members(edges)), n_edges)
+        return cls(edges, n_edges)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """One row per block and node in it, with the node's roles there.
+
+        A node ``sends`` or ``receives`` if an edge of the block starts or ends at it. It ``is_entry`` if a chain can
+        come to it through another block and go on in this one, and ``is_exit`` if it is the other way round.
+        """
+
+        def elsewhere(role: str) -> Column:
+            # A node has at most one row per block, so even a hub's window is small.
+            return F.count_if(role).over(Window.partitionBy(*FILE)) > F.col(role).cast("int")
+
+        ends = self.edges.select(*BLOCK, F.posexplode(F.array("path", "dep_path")).alias("end", "path"))
+        sends, receives = (F.min("end") == 0).alias("sends"), (F.max("end") == 1).alias("receives")
+        doors = {"is_entry": F.col("sends") & elsewhere("receives"), "is_exit": F.col("receives") & elsewhere("sends")}
+        return materialize(ends.groupBy(*FILE, "block").agg(sends, receives).withColumns(doors))
 
     def nodes_that(self, role: str) -> DataFrame:
         return self.members.filter(role).select(*FILE, "block")
@@ -53,23 +66,12 @@ class Blocks:
         return lookup_join(per_node, self.nodes_that(role), FILE)
 
     def with_transit(self) -> DataFrame:
-        """The edges with ``is_transit``: whether they lie on a chain from an entry of their block to an exit."""
+        """The weighted edges with ``is_transit``: whether they lie on a chain from an entry to an exit."""
         doors = self.members.filter(F.col("is_entry") | F.col("is_exit"))
         rows = union_all([self.edges, doors]).select(*BLOCK, "path", "dep_path", "weight", "is_entry", "is_exit")
         return map_groups(rows, BLOCK, _mark_transit, "path string, dep_path string, weight bigint, is_transit boolean")
 
 
-def _members(edges: DataFrame) -> DataFrame:
-    ends = edges.select(*BLOCK, F.posexplode(F.array("path", "dep_path")).alias("end", "path"))
-    members = ends.groupBy(*FILE, "block").agg((F.min("end") == 0).alias("sends"), (F.max("end") == 1).alias("receives"))
-
-    def elsewhere(role: str) -> Column:
-        """A node has at most one row per block, so even a hub's window is small."""
-        return F.count_if(role).over(Window.partitionBy(*FILE)) > F.col(role).cast("int")
-
-    return members.withColumns({"is_entry": F.col("sends") & elsewhere("receives"), "is_exit": F.col("receives") & elsewhere("sends")})
-
-
 def reachable(starts: Iterable[str], links: Iterable[tuple[str, str]]) -> set[str]:
     """The starts and all nodes that the links lead to from them, within one task."""
     successors = defaultdict(list)

@@ -98,7 +98,9 @@ def _solve_large(tangles: DataFrame) -> DataFrame:
     holders = materialize(_holders_of_large(tangles))
     victims = holders.filter(F.col("path") == F.col("victim")).select(*FILE)
     nesting = holders.filter(F.col("path") != F.col("victim")).join(victims, FILE, "left_semi")
-    forest = Graph.of(victims, nesting.select("root_id", F.col("path").alias("dep_path"), F.col("victim").alias("path")))
+    forest = Graph.of(
+        victims, nesting.select("root_id", F.col("path").alias("dep_path"), F.col("victim").alias("path"))
+    )
     depths = propagate(forest, forest.nodes.withColumn("value", F.lit(1)), LONGEST_CHAIN)
     members = tangles.select(*FILE, "component").distinct()
     return depths.withColumnRenamed("value", "dropped_in_round").join(members, FILE)
@@ -109,7 +111,9 @@ def _holders_of_large(tangles: DataFrame) -> DataFrame:
     limit = GRAPH_ROWS_PER_TASK.of(tangles.sparkSession)
     large, found = tangles.withColumn("acyclic_from", F.lit(None).cast("string")), []
     for step in count():
-        is_candidate = (F.col("path") > F.col("component")) & F.coalesce(F.col("path") < F.col("acyclic_from"), F.lit(True))
+        is_candidate = (F.col("path") > F.col("component")) & F.coalesce(
+            F.col("path") < F.col("acyclic_from"), F.lit(True)
+        )
         # A random pivot halves the candidates on average; the smallest one finishes a simple ring at once.
         pivot = F.min_by("path", F.xxhash64("path", F.lit(step))) if step % 2 else F.min("path")
         pivots = materialize(large.filter(is_candidate).groupBy(*COMPONENT).agg(pivot.alias("pivot")))
@@ -118,7 +122,9 @@ def _holders_of_large(tangles: DataFrame) -> DataFrame:
         if pivots.isEmpty():
             break
         small, large = split_by_size(_divide_large(lookup_join(large, pivots, COMPONENT)), COMPONENT, limit)
-        pairs = map_groups(small.select(*COMPONENT, "path", "dep_path"), COMPONENT, _holders, "path string, victim string")
+        pairs = map_groups(
+            small.select(*COMPONENT, "path", "dep_path"), COMPONENT, _holders, "path string, victim string"
+        )
         found.append(pairs.drop("component"))
         if large is None:
             break

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.frames import union_all
-from stubatlas.graph.blocks import Blocks
-from stubatlas.graph.model import Graph, flipped, with_both_ends
+from stubatlas.graph.blocks import BLOCK, Blocks
+from stubatlas.graph.model import Graph, with_both_ends
 from stubatlas.graph.propagation import SMALLEST, propagate
 from stubatlas.keys import EDGE, FILE, ROOT
 from stubatlas.scaling.skew import lookup_join, split_by_size
@@ -88,7 +88,9 @@ def _split_by_landmarks(graph: Graph) -> DataFrame:
 
 def _named(components: DataFrame) -> DataFrame:
     """Add component and component_size to the edges of parts that are components."""
-    names = components.groupBy(*_PART).agg(F.min("path").alias("component"), F.count_distinct("path").alias("component_size"))
+    names = components.groupBy(*_PART).agg(
+        F.min("path").alias("component"), F.count_distinct("path").alias("component_size")
+    )
     return lookup_join(components, names, _PART).drop("part", "is_component")
 
 
@@ -130,10 +132,34 @@ def condense(graph: Graph) -> Condensation:
     return Condensation(replace(graph, nodes=nodes, edges=edges.filter(F.col("path") != F.col("dep_path"))), members)
 
 
+def _groups_in_task(edges: Iterator[tuple[str, str]]) -> Iterable[tuple[str, str]]:
+    return components_in_task(pair for edge in edges for pair in (edge, edge[::-1])).items()
+
+
+def _connect_each(edges: DataFrame, keys: list[str]) -> DataFrame:
+    return map_groups(edges.select(*keys, "path", "dep_path"), keys, _groups_in_task, "path string, group_path string")
+
+
+def _connect(graph: Graph) -> DataFrame:
+    """The group_path of every node that has an edge.
+
+    In a large graph each block finds its own groups, and groups that share a node form the next, smaller graph.
+    So the number of steps grows only slowly with the length of the chains.
+    """
+    small = _connect_each(graph.in_small_roots(graph.edges), ROOT)
+    if graph.fits:
+        return small
+    local = materialize(_connect_each(Blocks.cut(graph.large_part().edges).edges, BLOCK))
+    leaders = materialize(local.groupBy(*FILE).agg(F.min("group_path").alias("leader")))
+    links = local.join(leaders, FILE).filter(F.col("group_path") != F.col("leader"))
+    merged = _connect(Graph.from_edges(links.select("root_id", "leader", "group_path").distinct().toDF(*EDGE)))
+    large = lookup_join(leaders, merged.withColumnRenamed("path", "leader"), ["root_id", "leader"], "left")
+    return small.unionByName(large.select(*FILE, F.coalesce("group_path", "leader").alias("group_path")))
+
+
 def independent_groups(graph: Graph) -> DataFrame:
     """Every node with the group that edges of either direction tie it to: group_path and group_size."""
-    both_ways = graph.with_edges(graph.edges.unionByName(flipped(graph.edges)))
-    groups = propagate(both_ways, graph.nodes.withColumn("value", F.col("path")), SMALLEST)
-    groups = materialize(groups.withColumnRenamed("value", "group_path"))
+    groups = graph.nodes.join(_connect(graph), FILE, "left")
+    groups = materialize(groups.withColumn("group_path", F.coalesce("group_path", "path")))
     sizes = groups.groupBy("root_id", "group_path").agg(F.count("*").alias("group_size"))
     return lookup_join(groups, sizes, ["root_id", "group_path"]).select(*FILE, "group_path", "group_size")

@@ -72,14 +72,18 @@ def _merge(rule: Rule, values: DataFrame) -> DataFrame:
     return values.groupBy(*_SLOT).agg(rule.aggregate("value").alias("value"))
 
 
-def _settle_across_blocks(rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+def _settle_across_blocks(
+    rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None
+) -> DataFrame:
     """Find what each block's own seeds send out, then all that comes into each block, then settle each once more."""
     blocks, seeds = Blocks.cut(edges), materialize(seeds)
     own_seeds = blocks.route(seeds, "sends")
     sent = materialize(_merge(rule, _settle(BLOCK, rule, blocks.edges, own_seeds, blocks.nodes_that("is_exit"))))
     received = blocks.route(_pass_through(rule, blocks, sent), "is_entry")
     if targets is not None:
-        seeds, targets = (lookup_join(rows, targets, FILE, "left_semi") for rows in (seeds, blocks.nodes_that("receives")))
+        seeds, targets = (
+            lookup_join(rows, targets, FILE, "left_semi") for rows in (seeds, blocks.nodes_that("receives"))
+        )
     return _merge(rule, _settle(BLOCK, rule, blocks.edges, own_seeds.unionByName(received), targets).unionByName(seeds))
 
 
@@ -107,7 +111,9 @@ def _exchange_until_stable(rule: Rule, blocks: Blocks, transit: DataFrame, sent:
     return known
 
 
-def _settle(keys: list[str], rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+def _settle(
+    keys: list[str], rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None
+) -> DataFrame:
     """Settle every group of ``keys`` on its own."""
     parts = {_EDGE_ROW: edges, _SEED_ROW: seeds, _TARGET_ROW: targets}
     rows = union_all([part.withColumn("kind", F.lit(kind)) for kind, part in parts.items() if part is not None])

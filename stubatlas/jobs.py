@@ -21,7 +21,21 @@ from stubatlas.plans import (
     streams,
 )
 
-_MODULES = (analysis, ingestion, discovery, catalogs, dependencies, graphs, planning, impact, rewriting, incremental, logs, learning, streams)
+_MODULES = (
+    analysis,
+    ingestion,
+    discovery,
+    catalogs,
+    dependencies,
+    graphs,
+    planning,
+    impact,
+    rewriting,
+    incremental,
+    logs,
+    learning,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

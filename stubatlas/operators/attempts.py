@@ -28,7 +28,8 @@ def judge_assignments(attempts: DataFrame) -> DataFrame:
     number = F.row_number().over(Window.partitionBy(*ASSIGNMENT).orderBy("started_at", "attempt_id"))
     first = distinct_attempts(attempts).withColumn("number", number).filter(F.col("number") <= MAX_ATTEMPTS)
     first_success = F.min(F.when(succeeded("exit_code"), F.col("number")))
-    outcome = F.when(first_success.isNotNull(), "done").when(F.max("number") < MAX_ATTEMPTS, "retry").otherwise("failed")
+    unsuccessful = F.when(F.max("number") < MAX_ATTEMPTS, "retry").otherwise("failed")
+    outcome = F.when(first_success.isNotNull(), "done").otherwise(unsuccessful)
     judged = first.groupBy(*ASSIGNMENT).agg(
         F.sort_array(F.collect_list(F.struct(*ATTEMPT))).alias("first_attempts"),
         F.coalesce(first_success, F.max("number")).alias("attempts_used"),

@@ -8,7 +8,7 @@ from stubatlas.functions.modules import dotted, imported_modules, module_name, r
 from stubatlas.functions.paths import segments
 from stubatlas.graph.model import with_both_ends
 from stubatlas.keys import EDGE, FILE, LIBRARY, ROOT
-from stubatlas.operators.discovery import in_libraries, in_owning_library
+from stubatlas.operators.discovery import in_any_library, in_libraries
 from stubatlas.scaling.skew import lookup_join
 
 _MODULE = ["root_id", "fqn"]
@@ -69,7 +69,7 @@ def external_packages(facts: DataFrame, files: DataFrame, libraries: DataFrame)
     """How many library files and roots import each package that no path of their own root is named after."""
     absolute = F.filter("imports", lambda item: item["level"] == 0)["module"]
     packages = F.array_distinct(F.transform(absolute, top_package)).alias("packages")
-    importers = in_owning_library(facts.select(*FILE, packages), libraries)
+    importers = in_any_library(facts.select(*FILE, packages), libraries)
     per_root = importers.select(*ROOT, F.explode("packages").alias("package")).groupBy(*ROOT, "package").count()
     parts = files.select("root_id", F.explode(segments("path")).alias("segment"))
     local = parts.select("root_id", F.regexp_replace("segment", r"\.py\z", "").alias("package")).distinct()

@@ -63,10 +63,15 @@ def in_libraries(rows: DataFrame, libraries: DataFrame) -> DataFrame:
     return _with_library_names(lookup_join(under_each_ancestor(rows), libraries.select(*LIBRARY), LIBRARY))
 
 
+def in_any_library(rows: DataFrame, libraries: DataFrame) -> DataFrame:
+    """The distinct rows whose path lies in a library."""
+    return in_libraries(rows, libraries).select(*rows.columns).distinct()
+
+
 def in_owning_library(rows: DataFrame, libraries: DataFrame) -> DataFrame:
     """Each distinct row once, with the outermost library that contains it and ``n_libraries``, how many do."""
-    containing = in_libraries(rows.distinct(), libraries).groupBy(*rows.columns)
-    owned = containing.agg(F.min(F.length("library_path")).alias("length"), F.count("*").alias("n_libraries"))
+    containing, length = in_libraries(rows, libraries).groupBy(*rows.columns), F.length("library_path")
+    owned = containing.agg(F.min(length).alias("length"), F.count_distinct(length).alias("n_libraries"))
     return _with_library_names(owned.withColumn("library_path", F.left("path", "length")).drop("length"))
 
 

@@ -74,5 +74,7 @@ def _compiled(rules: DataFrame) -> DataFrame:
     """The usable rules with the text to look them up by; a glob has the empty text and a ``regex``."""
     usable = rules.filter(F.isnotnull("match_text")).select("rule_id", "rule_set", "kind", "match_text")
     is_glob = F.col("kind") == "glob"
-    globs = map_rows(usable.filter(is_glob), ["match_text"], lambda glob: ("", glob_to_regex(glob)), "text string, regex string")
+    globs = map_rows(
+        usable.filter(is_glob), ["match_text"], lambda glob: ("", glob_to_regex(glob)), "text string, regex string"
+    )
     return union_all([usable.filter(~is_glob).withColumnRenamed("match_text", "text"), globs])

@@ -35,7 +35,9 @@ def combined_logs(attempts: DataFrame, runs: DataFrame) -> DataFrame:
         identity = F.lit(source).alias("source"), F.col(f"{source}_id").alias("log_id")
         return rows.select(*identity, "root_id", "exit_code", text.alias("text"))
 
-    return logs(attempts, "attempt", F.col("log_text")).unionByName(logs(runs, "run", F.concat_ws("\n", "stdout", "stderr")))
+    return logs(attempts, "attempt", F.col("log_text")).unionByName(
+        logs(runs, "run", F.concat_ws("\n", "stdout", "stderr"))
+    )
 
 
 def _messages(logs: DataFrame) -> DataFrame:
@@ -67,7 +69,9 @@ def _telling(messages: DataFrame) -> DataFrame:
     leads = messages.filter(F.isnotnull("message")).select(*_LOG, "lead").distinct()
     leads = lookup_join(leads.groupBy("source", "lead").agg(good.alias("good"), bad.alias("bad")), totals, ["source"])
     good_share, bad_share = F.zeroifnull(F.try_divide("good", "n_good")), F.try_divide("bad", "n_bad")
-    unusual = leads.filter(good_share < ROUTINE_RATIO * bad_share).select("source", "lead", F.col("bad").alias("support"))
+    unusual = leads.filter(good_share < ROUTINE_RATIO * bad_share).select(
+        "source", "lead", F.col("bad").alias("support")
+    )
     return lookup_join(messages.filter(~succeeded("exit_code")), unusual, ["source", "lead"])
 
 
@@ -85,7 +89,9 @@ def _templates(messages: DataFrame) -> DataFrame:
     usage = lookup_join(usage, words.groupBy(*place).agg(F.sum("count").alias("n_lines")), place)
     # In a small family a word needs a second witness, unless all of its lines agree.
     needed = F.least(F.greatest(F.col("n_lines") * MIN_WORD_SHARE, F.lit(3)), "n_lines")
-    usage = usage.select(*place, "word", F.when(F.col("n_uses") >= needed, F.col("word")).otherwise(WILDCARD).alias("kept"))
+    usage = usage.select(
+        *place, "word", F.when(F.col("n_uses") >= needed, F.col("word")).otherwise(WILDCARD).alias("kept")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("place", "kept")))["kept"]
     return lookup_join(words, usage, [*place, "word"]).groupBy("digest").agg(F.array_join(in_order, " ").alias("cause"))
 

@@ -76,7 +76,9 @@ def call_edges(modules: DataFrame, file_edges: DataFrame) -> DataFrame:
     calls = calls.join(defined.withColumn("is_local", F.lit(True)), [*FILE, "callee"], "left")
     local = calls.filter("is_local").withColumn("dep_path", F.col("path"))
     imported = calls.filter(F.isnull("is_local")).join(file_edges, FILE)
-    imported = lookup_join(imported, defined.withColumnRenamed("path", "dep_path"), [*DEPENDENCY, "callee"], "left_semi")
+    imported = lookup_join(
+        imported, defined.withColumnRenamed("path", "dep_path"), [*DEPENDENCY, "callee"], "left_semi"
+    )
     ends = _function_node("path", "function").alias("path"), _function_node("dep_path", "callee").alias("dep_path")
     return local.unionByName(imported).select("root_id", *ends).distinct()
 
@@ -84,8 +86,12 @@ def call_edges(modules: DataFrame, file_edges: DataFrame) -> DataFrame:
 def blocked_functions(modules: DataFrame, file_edges: DataFrame) -> DataFrame:
     """The finished module-level functions that reach a stub through calls, each with the nearest stub."""
     graph = Graph.from_edges(materialize(call_edges(modules, file_edges)))
-    stubs = modules.select("root_id", F.col("path").alias("stub_path"), F.explode("module_stubs").alias("stub_function"))
+    stubs = modules.select(
+        "root_id", F.col("path").alias("stub_path"), F.explode("module_stubs").alias("stub_function")
+    )
     stubs = stubs.withColumn("path", _function_node("stub_path", "stub_function")).join(graph.nodes, FILE, "left_semi")
     blocked = nearest_dependency(graph, stubs, ["stub_path", "stub_function"]).filter(F.col("hops") > 0)
     node = F.split("path", "/", 2)
-    return blocked.select("root_id", node[1].alias("path"), node[0].alias("function"), "hops", "stub_path", "stub_function")
+    return blocked.select(
+        "root_id", node[1].alias("path"), node[0].alias("function"), "hops", "stub_path", "stub_function"
+    )

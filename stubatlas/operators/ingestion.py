@@ -8,6 +8,7 @@ from stubatlas.functions.paths import ancestors, is_bad_path
 from stubatlas.functions.text import decode_source
 from stubatlas.keys import FILE
 from stubatlas.scaling.skew import lookup_join
+from stubatlas.sources.storage import materialize
 
 
 def decode_entries(entries: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def find_problems(entries: DataFrame) -> DataFrame:
 
 def quarantined_rows(entries: DataFrame) -> DataFrame:
     """The faulty rows in full, each once, with ``problems`` and ``n_copies``."""
-    return lookup_join(entries, find_problems(entries), FILE).distinct()
+    # Once the problems are stored Spark knows how few they are, and need not shuffle the text to join them.
+    return lookup_join(entries, materialize(find_problems(entries)), FILE).distinct()
 
 
 def sound_rows(entries: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def train(examples: DataFrame, n_features: int) -> LogisticRegressionModel:
     """Fit a model. One neutral example of each outcome is added, so it exists even without any history."""
     cells = examples.groupBy("features", "failed").count()
     neutral = examples.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), n_features).alias("features"), (F.col("id") == 1).alias("failed"), F.lit(1).alias("count")
+        F.array_repeat(F.lit(0.0), n_features).alias("features"),
+        (F.col("id") == 1).alias("failed"),
+        F.lit(1).alias("count"),
     )
     # The combinations are bounded in number whatever the input; one fixed order makes the sums reproducible.
     cells = materialize(cells.unionByName(neutral).repartition(1).sortWithinPartitions("features", "failed"))
@@ -101,14 +103,17 @@ def quality(scored: DataFrame) -> DataFrame:
     """One row: n_examples, n_failed, the Brier score, and the area under the ROC curve to about four decimals."""
     squared_error = (F.col("p_fail") - F.col("failed").cast("double")) ** 2
     bands = scored.groupBy(F.round("p_fail", 4).alias("band")).agg(
-        F.count_if("failed").alias("bad"), F.count_if(~F.col("failed")).alias("good"), F.sum(squared_error).alias("error")
+        F.count_if("failed").alias("bad"),
+        F.count_if(~F.col("failed")).alias("good"),
+        F.sum(squared_error).alias("error"),
     )
     # At most 10,001 bands, so one window over all of them is small.
     good_below = F.sum("good").over(Window.partitionBy(F.isnull("band")).orderBy("band")) - F.col("good") / 2
     n_examples = F.zeroifnull(F.sum(F.col("good") + F.col("bad")))
+    n_pairs = F.sum("bad").cast("double") * F.sum("good")
     return bands.withColumn("good_below", good_below).agg(
         n_examples.alias("n_examples"),
         F.zeroifnull(F.sum("bad")).alias("n_failed"),
         F.try_divide(F.sum("error"), n_examples).alias("brier_score"),
-        F.try_divide(F.sum(F.col("bad") * F.col("good_below")), F.sum("bad").cast("double") * F.sum("good")).alias("roc_auc"),
+        F.try_divide(F.sum(F.col("bad") * F.col("good_below")), n_pairs).alias("roc_auc"),
     )

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stubatlas.functions.definitions import stub_names
+from stubatlas.functions.definitions import is_stub
 from stubatlas.functions.modules import is_risky, modules_under
 from stubatlas.functions.text import count_statement, without_statement
 from stubatlas.keys import FILE
+from stubatlas.operators.discovery import in_any_library
+from stubatlas.operators.exclusions import without_excluded
 from stubatlas.operators.facts import each, parse_sources
-from stubatlas.operators.stubs import stub_files
 from stubatlas.scaling.tasks import map_rows, spread
 from stubatlas.settings import Exclusions, ImportLine, RiskRule
 from stubatlas.syntax.imports import UnsafeMove, import_in_users
@@ -60,14 +61,18 @@ def _with_line(sources: DataFrame, line: ImportLine) -> DataFrame:
     return sources.filter(has_line & F.is_valid_utf8("content")).select(*FILE, "content")
 
 
+def _localize_each(texts: DataFrame, line: ImportLine) -> DataFrame:
+    texts = texts.withColumn("stripped", without_statement(F.col("content"), line.text))
+    added = "new_content string, rewrite_status string, refusal string"
+    return map_rows(texts, ["content", "stripped"], partial(_localize, line), added)
+
+
 def localize_import(sources: DataFrame, line: ImportLine = ImportLine()) -> DataFrame:
     """Rewrites for the distinct files that have the line: root_id, path, new_content, rewrite_status, refusal.
 
     A file is refused if it needs the symbol while loading or in an async def, or if the result does not parse.
     """
-    texts = spread(_with_line(sources, line)).withColumn("stripped", without_statement(F.col("content"), line.text))
-    added = "new_content string, rewrite_status string, refusal string"
-    return map_rows(texts, ["content", "stripped"], partial(_localize, line), added).distinct()
+    return _localize_each(spread(_with_line(sources, line)), line).distinct()
 
 
 def localize_in_risky_stub_files(
@@ -78,9 +83,11 @@ def localize_in_risky_stub_files(
     exclusions: Exclusions = Exclusions(),
 ) -> DataFrame:
     """``localize_import`` for the unfinished files that the rule flags. Only files with the line are parsed."""
-    facts = parse_sources(_with_line(sources, line), "functions", "imports").filter(is_risky("imports", rule))
-    targets = stub_files(facts.select(*FILE, stub_names("functions").alias("stubs")), libraries, exclusions)
-    return localize_import(sources, line).join(targets.select(*FILE), FILE)
+    candidates = _with_line(without_excluded(sources, exclusions), line).withColumn("text", F.col("content"))
+    facts = parse_sources(candidates, "functions", "imports", keep=[*FILE, "text"])
+    targets = facts.filter(is_risky("imports", rule) & F.exists("functions", is_stub))
+    rewrites = _localize_each(targets.select(*FILE, F.col("text").alias("content")), line)
+    return in_any_library(rewrites, libraries)
 
 
 def apply_rewrites(files: DataFrame, rewrites: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _unfinished(modules: DataFrame, exclusions: Exclusions) -> DataFrame:
 
 def stub_files(modules: DataFrame, libraries: DataFrame, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The summarized modules that have stubs and belong to a library, each once, with their outermost library."""
-    return in_owning_library(_unfinished(modules, exclusions), libraries)
+    return in_owning_library(_unfinished(modules, exclusions), libraries).drop("library", "n_libraries")
 
 
 def stubs_by_library(modules: DataFrame, libraries: DataFrame, exclusions: Exclusions = Exclusions()) -> DataFrame:

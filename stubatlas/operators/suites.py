@@ -8,9 +8,8 @@ from stubatlas.functions.paths import has_segment, is_test_path, join_path
 from stubatlas.graph.model import Graph, as_dependency
 from stubatlas.graph.propagation import FEWEST_HOPS, propagate
 from stubatlas.keys import DEPENDENCY, EDGE, FILE, LIBRARY
-from stubatlas.operators.discovery import in_libraries, in_owning_library, mark_in_library
+from stubatlas.operators.discovery import in_any_library, in_libraries, in_owning_library, mark_in_library
 from stubatlas.operators.exclusions import is_excluded_name, without_excluded
-from stubatlas.operators.facts import each
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.windows import sum_before, with_running
 from stubatlas.settings import Exclusions
@@ -28,7 +27,7 @@ def named_like_tests(files: DataFrame, exclusions: Exclusions = Exclusions()) ->
 def cataloged_files(modules: DataFrame, libraries: DataFrame, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The summarized modules that appear in the test report, each once, with ``n_tests``."""
     with_tests = named_like_tests(modules, exclusions).filter(F.col("n_tests") > 0).select(*FILE, "n_tests")
-    return in_libraries(with_tests, libraries).select(*with_tests.columns).distinct()
+    return in_any_library(with_tests, libraries)
 
 
 def candidate_test_files(facts: DataFrame, libraries: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ _RUN_ORDER = ["started_at", "run_id"]
 
 def _on_timeline(runs: DataFrame, events: DataFrame, **neighbours: Running) -> DataFrame:
     """Merge runs with events, whose time is in ``at``, and add the running columns within each library."""
-    return with_running(union_all([runs, events.withColumnRenamed("at", "started_at")]), LIBRARY, _RUN_ORDER, **neighbours)
+    return with_running(
+        union_all([runs, events.withColumnRenamed("at", "started_at")]), LIBRARY, _RUN_ORDER, **neighbours
+    )
 
 
 def _edits_by_library(edits: DataFrame, runs: DataFrame) -> DataFrame:
@@ -32,7 +34,9 @@ def _edits_by_library(edits: DataFrame, runs: DataFrame) -> DataFrame:
 def flaky_tests(runs: DataFrame, edits: DataFrame) -> DataFrame:
     """The tests whose verdict flipped between two runs with no edit to their library in between."""
     conclusive = single_tests(runs).filter(F.col("exit_code").isin(0, 1))
-    history = with_running(verdicts(conclusive), TEST, _RUN_ORDER, previous=last_before(F.struct("started_at", "passed")))
+    history = with_running(
+        verdicts(conclusive), TEST, _RUN_ORDER, previous=last_before(F.struct("started_at", "passed"))
+    )
     flips = history.filter(F.col("passed") != F.col("previous.passed"))
     edit_times = _edits_by_library(edits, conclusive).drop("path").distinct()
     timeline = _on_timeline(flips, edit_times, last_edit=last_before(F.when(F.isnull("run_id"), F.col("started_at"))))
@@ -40,7 +44,9 @@ def flaky_tests(runs: DataFrame, edits: DataFrame) -> DataFrame:
     counts = timeline.filter(F.isnotnull("run_id")).groupBy(*TEST).agg(
         F.count("*").alias("n_flips"), F.count_if(is_unexplained).alias("n_unexplained")
     )
-    return history.groupBy(*TEST).agg(F.count("*").alias("n_runs")).join(counts.filter(F.col("n_unexplained") > 0), TEST)
+    return history.groupBy(*TEST).agg(F.count("*").alias("n_runs")).join(
+        counts.filter(F.col("n_unexplained") > 0), TEST
+    )
 
 
 def suite_regressions(runs: DataFrame, edits: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def untangle(sources: DataFrame, targets: DataFrame) -> DataFrame:
     statements = materialize(statements.join(cycle_edges(graph), EDGE))
     files = materialize(_files_on_cycles(statements, sources, targets))
 
-    checked = map_rows(files, ["content", "exported", "lines"], _obstacles, "obstacles array<struct<line:int, obstacle:string>>")
+    checked = map_rows(
+        files, ["content", "exported", "lines"], _obstacles, "obstacles array<struct<line:int, obstacle:string>>"
+    )
     statements = statements.join(checked.select(*FILE, F.inline("obstacles")), _STATEMENT)
     edges = statements.groupBy(*EDGE).agg(F.collect_set("line").alias("lines"), F.min("obstacle").alias("obstacle"))
     edges = materialize(_mark_moves(graph, materialize(edges)))
@@ -52,10 +54,13 @@ def untangle(sources: DataFrame, targets: DataFrame) -> DataFrame:
         F.bool_or("is_stuck").alias("still_on_cycle"),
         F.min(F.when(F.col("is_stuck"), F.col("obstacle"))).alias("refusal"),
     )
-    status = F.when(F.size("moved_lines") > 0, "rewritten").when(F.col("still_on_cycle"), "refused").otherwise("unchanged")
+    untouched = F.when(F.col("still_on_cycle"), "refused").otherwise("unchanged")
+    status = F.when(F.size("moved_lines") > 0, "rewritten").otherwise(untouched)
     files = files.join(decisions, FILE).withColumns({"lines": F.col("moved_lines"), "rewrite_status": status})
     rewritten = map_rows(files, ["content", "exported", "lines"], _rewrite, "new_content string")
-    return rewritten.select(*FILE, "component", "rewrite_status", "moved_lines", "still_on_cycle", "refusal", "new_content")
+    return rewritten.select(
+        *FILE, "component", "rewrite_status", "moved_lines", "still_on_cycle", "refusal", "new_content"
+    )
 
 
 def _files_on_cycles(statements: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:

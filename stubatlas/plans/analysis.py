@@ -21,24 +21,52 @@ from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import Output, read_table
 
 
-def analyze_workspaces(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions(), rule: RiskRule = RiskRule(), line: ImportLine = ImportLine(), template: str = TASK_TEMPLATE) -> DataFrame:
+def analyze_workspaces(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    exclusions: Exclusions = Exclusions(),
+    rule: RiskRule = RiskRule(),
+    line: ImportLine = ImportLine(),
+    template: str = TASK_TEMPLATE,
+) -> DataFrame:
     """Unpack the uploaded workspaces and run the whole analysis; the result counts what each one yielded."""
     entries, output = read_table(spark, data_dir, "tree_entries"), Output(spark, output_dir)
     files = output.write_once("source_files", lambda: decode_entries(unpack_and_scan(entries, output)))
     return _analyze(files, entries, output, exclusions, rule, line, template)
 
 
-def analyze_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions(), rule: RiskRule = RiskRule(), line: ImportLine = ImportLine(), template: str = TASK_TEMPLATE) -> DataFrame:
+def analyze_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    exclusions: Exclusions = Exclusions(),
+    rule: RiskRule = RiskRule(),
+    line: ImportLine = ImportLine(),
+    template: str = TASK_TEMPLATE,
+) -> DataFrame:
     """Run the whole analysis on existing folders. Here the input holds one folder per workspace, not tables."""
     output = Output(spark, output_dir)
     files = output.write_once("source_files", lambda: decode_entries(scan_folders(spark, data_dir)))
     return _analyze(files, files, output, exclusions, rule, line, template)
 
 
-def _analyze(files: DataFrame, roots: DataFrame, output: Output, exclusions: Exclusions, rule: RiskRule, line: ImportLine, template: str) -> DataFrame:
+def _analyze(
+    files: DataFrame,
+    roots: DataFrame,
+    output: Output,
+    exclusions: Exclusions,
+    rule: RiskRule,
+    line: ImportLine,
+    template: str,
+) -> DataFrame:
     stage, sources = output.write_once, python_sources(files)
     libraries = stage("libraries", lambda: find_libraries(files, exclusions))
-    facts = stage("parsed_files", lambda: parse_sources(sources, suites.TEST_PART, *NAME_PARTS, keep=[*FILE, "read_error"]))
+    facts = stage(
+        "parsed_files", lambda: parse_sources(sources, suites.TEST_PART, *NAME_PARTS, keep=[*FILE, "read_error"])
+    )
     modules = summarize(facts.drop("read_error"))
 
     tests = suites.collect_tests(suites.named_like_tests(facts, exclusions), libraries)
@@ -49,7 +77,9 @@ def _analyze(files: DataFrame, roots: DataFrame, output: Output, exclusions: Exc
     stub_report = stage("stub_report", lambda: stubs.stub_report(unfinished))
     stage("stub_catalog", lambda: stubs.stub_catalog(unfinished))
 
-    rewrites = stage("rewrites", lambda: rewriting.localize_in_risky_stub_files(sources, libraries, rule, line, exclusions))
+    rewrites = stage(
+        "rewrites", lambda: rewriting.localize_in_risky_stub_files(sources, libraries, rule, line, exclusions)
+    )
     new_files = stage("rewritten/source_files", lambda: rewriting.apply_rewrites(files, rewrites))
     rewritten = new_files.filter(F.col("rewrite_status") == "rewritten")
 

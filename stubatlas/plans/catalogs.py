@@ -29,7 +29,7 @@ def placeholder_functions(spark: SparkSession, data_dir: str, *, exclusions: Exc
     """The functions in libraries that look unfinished although the stub rule misses them."""
     corpus = Corpus.read(spark, data_dir, exclusions)
     found = stubs.placeholder_functions(parse_sources(corpus.included, "functions+raised_names+has_empty_body"))
-    return discovery.in_owning_library(found, corpus.libraries).select(*found.columns)
+    return discovery.in_any_library(found, corpus.libraries)
 
 
 def stubs_by_file(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
@@ -42,13 +42,17 @@ def all_stub_files(spark: SparkSession, data_dir: str, *, exclusions: Exclusions
     return Corpus.read(spark, data_dir, exclusions).stub_files().select(*FILE, "library_path")
 
 
-def stub_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def stub_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
     """Store the unimplemented functions of every library and file."""
     report = stubs.stub_report(Corpus.read(spark, data_dir, exclusions).stubs_by_library())
     return Output(spark, output_dir).write("stub_report", report)
 
 
-def stub_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def stub_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
     """Store one nested record per library of its unfinished files and their stubs."""
     catalog = stubs.stub_catalog(Corpus.read(spark, data_dir, exclusions).stubs_by_library())
     return Output(spark, output_dir).write("stub_catalog", catalog)
@@ -99,13 +103,17 @@ def test_identifier(spark: SparkSession, data_dir: str, *, exclusions: Exclusion
     return _tests(spark, data_dir, exclusions).select(*TEST).distinct()
 
 
-def test_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def test_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
     """Store every library's tests as a numbered list."""
     report = suites.number_tests(Corpus.read(spark, data_dir, exclusions).collected_tests())
     return Output(spark, output_dir).write("test_report", report)
 
 
-def test_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def test_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
     """Store the tests nested by library, file and class, for tools that pick tests to run."""
     catalog = suites.nest_tests(Corpus.read(spark, data_dir, exclusions).collected_tests())
     return Output(spark, output_dir).write("test_catalog", catalog)

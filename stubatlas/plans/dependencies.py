@@ -69,7 +69,9 @@ def dependency_order(spark: SparkSession, data_dir: str, output_dir: str | None
     graph, output = Corpus.read(spark, data_dir).graph(), Output(spark, output_dir)
     cycles = cyclic_components(graph).join(cycle_victims(graph).drop("component"), FILE, "left")
     victims = output.write("import_cycles", cycles).filter(F.isnotnull("dropped_in_round"))
-    return output.write("dependency_order", dependencies.with_dependency_lists(topological_order(graph, victims), graph.edges))
+    return output.write(
+        "dependency_order", dependencies.with_dependency_lists(topological_order(graph, victims), graph.edges)
+    )
 
 
 def library_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
@@ -97,6 +99,8 @@ def external_packages(spark: SparkSession, data_dir: str, *, exclusions: Exclusi
 def missed_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The imports between files that matching by exact module name does not see."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    facts = materialize(parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports+names", "refs"))
+    facts = materialize(
+        parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports+names", "refs")
+    )
     targets = dependencies.import_targets(facts, corpus.sources, corpus.libraries)
     return dependencies.missed_dependencies(targets, dependencies.dependency_edges(summarize(facts), corpus.sources))

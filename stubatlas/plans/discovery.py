@@ -61,7 +61,8 @@ def library_files(spark: SparkSession, data_dir: str, *, exclusions: Exclusions
 def relative_path(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """Every file of any kind with its outermost library and its path as seen from there."""
     libraries = Corpus.read(spark, data_dir, exclusions).libraries
-    return discovery.in_owning_library(_file_paths(spark, data_dir), libraries).select(*FILE, "library_path", "rel_path")
+    files = discovery.in_owning_library(_file_paths(spark, data_dir), libraries)
+    return files.select(*FILE, "library_path", "rel_path")
 
 
 def python_files(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:

@@ -27,7 +27,9 @@ from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import Output, read_tables
 
 
-def merge_file_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3) -> DataFrame:
+def merge_file_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
+) -> DataFrame:
     """Merge the saved, new and deleted files into the stored corpus, in batches by order of arrival."""
     files, edits = read_tables(spark, data_dir, "source_files", "file_edits")
     corpus = KeyedTable(spark, Output(spark, output_dir).location("current_files"), FILE, VERSION)
@@ -71,7 +73,9 @@ class _DerivedTable:
         fresh = latest_versions(edit_versions(edits)).join(applied, "edit_id", "left_anti")
         self.summaries.upsert(delivery, self._summarize(fresh))
         changes = self.output.write_once(f"{self.name}_changes/{delivery}", lambda: self._compare(edits))
-        self.table.upsert(delivery, changes.select(*self.table.columns, (F.col("change") == "removed").alias("is_delete")))
+        self.table.upsert(
+            delivery, changes.select(*self.table.columns, (F.col("change") == "removed").alias("is_delete"))
+        )
         return changes
 
     def _summarize(self, versions: DataFrame) -> DataFrame:
@@ -84,14 +88,18 @@ class _DerivedTable:
         return differences(self.table.read(roots), self.derive(materialize(self.summaries.read(roots))), self.keys)
 
 
-def refresh_stub_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def refresh_stub_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
     """Update the stored stub report, parsing only the edited files, and show what moved."""
 
     def report(summaries: DataFrame) -> DataFrame:
         return stubs.stub_report(stubs.stubs_by_library(summaries, find_libraries(summaries, exclusions), exclusions))
 
     keys = [*LIBRARY, "rel_path"]
-    stored = _DerivedTable(Output(spark, output_dir), "current_stub_report", keys, ("functions",), stubs.may_hold_stubs(), report)
+    stored = _DerivedTable(
+        Output(spark, output_dir), "current_stub_report", keys, ("functions",), stubs.may_hold_stubs(), report
+    )
     changes = stored.refresh(*read_tables(spark, data_dir, "source_files", "file_edits"))
     return changes.select(*keys, "change", "old_functions", F.col("functions").alias("new_functions"))
 
@@ -108,7 +116,14 @@ def refresh_dependency_edges(spark: SparkSession, data_dir: str, output_dir: str
     return stored.refresh(files, edits).join(edited, FILE, "left").fillna({"importer_edited": False})
 
 
-def replan_after_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions(), template: str = TASK_TEMPLATE) -> DataFrame:
+def replan_after_edits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    exclusions: Exclusions = Exclusions(),
+    template: str = TASK_TEMPLATE,
+) -> DataFrame:
     """Plan the edited workspaces again, keep the others' plans, and show how each file moved against the first."""
 
     def plan(summaries: DataFrame) -> DataFrame:
@@ -117,6 +132,8 @@ def replan_after_edits(spark: SparkSession, data_dir: str, output_dir: str | Non
         return planning.work_plan(materialize(files), template)
 
     keys = [*LIBRARY, "rel_path"]
-    stored = _DerivedTable(Output(spark, output_dir), "current_plan", keys, PLANNING_PARTS, stubs.may_hold_stubs(), plan)
+    stored = _DerivedTable(
+        Output(spark, output_dir), "current_plan", keys, PLANNING_PARTS, stubs.may_hold_stubs(), plan
+    )
     stored.refresh(*read_tables(spark, data_dir, "source_files", "file_edits"))
     return planning.compare_plans(stored.table.read(), stored.table.read_as_created())

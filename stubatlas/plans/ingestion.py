@@ -18,7 +18,7 @@ def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check a delivered corpus, store its sound rows and its quarantine, and list each problem found."""
     check_schema(spark, data_dir, "source_files")
-    files, output = read_table(spark, data_dir, "source_files"), Output(spark, output_dir)
+    files, output = read_table(spark, data_dir, "source_files"), Output(spark, output_dir).apart_from(data_dir)
     quarantine = output.write("quarantine", quarantined_rows(files))
     output.write("source_files", sound_rows(files, quarantine))
     return quarantine.select(*FILE, F.explode("problems").alias("problem"), "n_copies")
@@ -43,7 +43,9 @@ def scan_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def ingest_source_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the uploads into real folders, scan and decode them, and store the result as the corpus."""
     output = Output(spark, output_dir)
-    return output.write("source_files", decode_entries(unpack_and_scan(read_table(spark, data_dir, "tree_entries"), output)))
+    return output.write(
+        "source_files", decode_entries(unpack_and_scan(read_table(spark, data_dir, "tree_entries"), output))
+    )
 
 
 def ingest_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

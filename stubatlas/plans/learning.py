@@ -24,13 +24,19 @@ def _learn_and_score(examples: DataFrame, n_features: int, cutoff: datetime, out
     return scored
 
 
-def predict_attempt_failure(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def predict_attempt_failure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """How likely the coding assistant was to fail in each attempt since the cut-off, learned from those before."""
     examples = prediction.attempt_examples(*read_tables(spark, data_dir, "fill_attempts", "source_files"))
-    return _learn_and_score(examples, prediction.N_ATTEMPT_FEATURES, cutoff, Output(spark, output_dir), "attempt_failure")
+    return _learn_and_score(
+        examples, prediction.N_ATTEMPT_FEATURES, cutoff, Output(spark, output_dir), "attempt_failure"
+    )
 
 
-def predict_test_failure(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def predict_test_failure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """How likely each single-test run since the cut-off was to fail, given the runs that started before it."""
     examples = prediction.run_examples(read_table(spark, data_dir, "test_runs"))
     return _learn_and_score(examples, prediction.N_RUN_FEATURES, cutoff, Output(spark, output_dir), "test_failure")

@@ -36,7 +36,9 @@ def approx_run_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.approx_run_seconds(read_table(spark, data_dir, "test_runs"))
 
 
-def suite_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def suite_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
     """Store the final evaluation: every library with the summary and verdict of its latest whole-suite run."""
     libraries = Corpus.read(spark, data_dir, exclusions).libraries
     evaluation = runs.suite_evaluation(libraries, read_table(spark, data_dir, "test_runs"))

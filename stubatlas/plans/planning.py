@@ -14,13 +14,27 @@ from stubatlas.settings import TASK_TEMPLATE, Exclusions
 from stubatlas.sources.tables import Output, read_table
 
 
-def work_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions(), template: str = TASK_TEMPLATE) -> DataFrame:
+def work_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    exclusions: Exclusions = Exclusions(),
+    template: str = TASK_TEMPLATE,
+) -> DataFrame:
     """Store the plan: every unfinished file with its stubs, dependencies and task sentence, dependencies first."""
     plan = planning.work_plan(Corpus.read(spark, data_dir, exclusions).files_to_plan(), template)
     return Output(spark, output_dir).write("work_plan", plan)
 
 
-def resume_work_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions(), template: str = TASK_TEMPLATE) -> DataFrame:
+def resume_work_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    exclusions: Exclusions = Exclusions(),
+    template: str = TASK_TEMPLATE,
+) -> DataFrame:
     """Store the steps still to do and what each waits for. A plan already in the output folder is reused."""
     corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir)
     plan = output.write_once("work_plan", lambda: planning.work_plan(corpus.files_to_plan(), template))
@@ -46,7 +60,9 @@ def number_steps(spark: SparkSession, data_dir: str, *, exclusions: Exclusions =
     return planning.with_step_count(ordered, files).select(*FILE, "step", "n_steps")
 
 
-def task_text(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions(), template: str = TASK_TEMPLATE) -> DataFrame:
+def task_text(
+    spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions(), template: str = TASK_TEMPLATE
+) -> DataFrame:
     """The sentence that asks for each unfinished file to be filled in, without ordering the files."""
     files = Corpus.read(spark, data_dir, exclusions).stub_files()
     return files.select(*FILE, definitions.task_text("rel_path", "stubs", template).alias("task_text"))

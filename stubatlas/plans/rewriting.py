@@ -21,7 +21,9 @@ from stubatlas.sources.tables import Output
 
 def risky_imports(spark: SparkSession, data_dir: str, *, rule: RiskRule = RiskRule()) -> DataFrame:
     """The files whose imports suggest a circular dependency, by a prefix and substring rule."""
-    candidates = Corpus.read(spark, data_dir).sources.filter(may_mention(F.col("content"), rule.prefix.partition(".")[0]))
+    candidates = Corpus.read(spark, data_dir).sources.filter(
+        may_mention(F.col("content"), rule.prefix.partition(".")[0])
+    )
     return rewriting.risky_imports(parse_sources(candidates, "imports"), rule)
 
 
@@ -39,13 +41,17 @@ def symbol_users(spark: SparkSession, data_dir: str, *, symbol: str = ImportLine
     return rewriting.symbol_users(parse_sources(candidates, "functions+mentions"), symbol)
 
 
-def strip_import(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, line: ImportLine = ImportLine()) -> DataFrame:
+def strip_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, line: ImportLine = ImportLine()
+) -> DataFrame:
     """Store every Python file without one top-level import line."""
     stripped = rewriting.strip_import(Corpus.read(spark, data_dir).sources, line)
     return Output(spark, output_dir).write("stripped_files", stripped)
 
 
-def localize_import(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, line: ImportLine = ImportLine()) -> DataFrame:
+def localize_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, line: ImportLine = ImportLine()
+) -> DataFrame:
     """Store every Python file with one top-level import moved into the functions that use it, where that is safe."""
     sources = Corpus.read(spark, data_dir).sources.select(*FILE, "content")
     localized = rewriting.apply_rewrites(sources, rewriting.localize_import(sources, line))
@@ -56,24 +62,42 @@ def _risky_rewrites(corpus: Corpus, rule: RiskRule, line: ImportLine) -> DataFra
     return rewriting.localize_in_risky_stub_files(corpus.sources, corpus.libraries, rule, line, corpus.exclusions)
 
 
-def rewrite_risky_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rule: RiskRule = RiskRule(), line: ImportLine = ImportLine(), exclusions: Exclusions = Exclusions()) -> DataFrame:
+def rewrite_risky_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rule: RiskRule = RiskRule(),
+    line: ImportLine = ImportLine(),
+    exclusions: Exclusions = Exclusions(),
+) -> DataFrame:
     """Store a new corpus in which risky unfinished files have the import moved into their functions.
 
     The table ``rewrites`` has every file that was tried, with the reason for each refusal.
     """
-    corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir)
+    corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir).apart_from(data_dir)
     rewrites = output.write("rewrites", _risky_rewrites(corpus, rule, line))
     return output.write("source_files", rewriting.apply_rewrites(corpus.files, rewrites))
 
 
-def write_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, line: ImportLine = ImportLine()) -> DataFrame:
+def write_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, line: ImportLine = ImportLine()
+) -> DataFrame:
     """Store a drop-in copy of the corpus, in exactly its schema, with the import moved wherever that is safe."""
     corpus = Corpus.read(spark, data_dir)
     rewritten = rewriting.apply_rewrites(corpus.files, rewriting.localize_import(corpus.sources, line))
-    return Output(spark, output_dir).write("source_files", rewritten.select(*corpus.files.columns))
-
-
-def write_rewritten_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rule: RiskRule = RiskRule(), line: ImportLine = ImportLine(), exclusions: Exclusions = Exclusions()) -> DataFrame:
+    return Output(spark, output_dir).apart_from(data_dir).write("source_files", rewritten.select(*corpus.files.columns))
+
+
+def write_rewritten_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rule: RiskRule = RiskRule(),
+    line: ImportLine = ImportLine(),
+    exclusions: Exclusions = Exclusions(),
+) -> DataFrame:
     """Write the rewritten risky files as real files below ``overlay``, and list what those folders then hold.
 
     Files whose paths cannot be written safely are listed in the table ``skipped_files``.
@@ -85,23 +109,39 @@ def write_rewritten_files(spark: SparkSession, data_dir: str, output_dir: str |
     as_files = {"is_dir": F.lit(False), "raw_bytes": F.col("new_content").cast("binary")}
     write_folders(checked.filter(F.isnull("problems")).withColumns(as_files), output.location("overlay"))
     written = scan_folders(spark, output.location("overlay"), roots=checked).filter(~F.col("is_dir"))
-    return written.select(*FILE, F.length("raw_bytes").cast("long").alias("n_bytes"), F.sha2("raw_bytes", 256).alias("sha256"))
-
-
-def file_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rule: RiskRule = RiskRule(), line: ImportLine = ImportLine(), exclusions: Exclusions = Exclusions()) -> DataFrame:
+    return written.select(
+        *FILE, F.length("raw_bytes").cast("long").alias("n_bytes"), F.sha2("raw_bytes", 256).alias("sha256")
+    )
+
+
+def file_errors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rule: RiskRule = RiskRule(),
+    line: ImportLine = ImportLine(),
+    exclusions: Exclusions = Exclusions(),
+) -> DataFrame:
     """Store every Python file that could not be read, parsed or safely rewritten, with the reason."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    errors = facts.file_errors(parse_sources(corpus.sources, keep=[*FILE, "read_error"]), _risky_rewrites(corpus, rule, line))
+    errors = facts.file_errors(
+        parse_sources(corpus.sources, keep=[*FILE, "read_error"]), _risky_rewrites(corpus, rule, line)
+    )
     return Output(spark, output_dir).write("file_errors", errors)
 
 
-def untangle_import_cycles(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def untangle_import_cycles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()
+) -> DataFrame:
     """Store a new corpus in which the imports that close real cycles are moved into the functions that need them.
 
     The result has one row per file that was on a cycle: what was moved, or why it is still on one, and its text.
     """
-    corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir)
-    parsed = materialize(parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports+names+line+runs_on_load"))
+    corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir).apart_from(data_dir)
+    parsed = materialize(
+        parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports+names+line+runs_on_load")
+    )
     targets = materialize(import_targets(parsed, corpus.sources, corpus.libraries))
     untangled = output.write("untangled_files", untangle(corpus.sources, targets))
     output.write("source_files", rewriting.apply_rewrites(corpus.files, untangled).select(*corpus.files.columns))

@@ -5,7 +5,7 @@ WITH history AS (
     WINDOW same_test AS (PARTITION BY root_id, library_path, test_id ORDER BY started_at, run_id)
 ), judged AS (
     SELECT *, EXISTS (
-        FROM file_edits e
+        FROM {{_edits}} e
         WHERE e.root_id = h.root_id AND starts_with(e.path, h.library_path || '/')
           AND e.edited_at > h.previous_start AND e.edited_at <= h.started_at
     ) AS is_explained

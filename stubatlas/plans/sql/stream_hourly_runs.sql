@@ -1,4 +1,4 @@
-SELECT root_id, date_trunc('hour', started_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
+SELECT root_id, date_trunc('hour', started_at) AS hour_start,
        count(*) AS n_runs,
        count(*) FILTER (passed) AS n_passed,
        count(*) FILTER (NOT passed) AS n_failed,

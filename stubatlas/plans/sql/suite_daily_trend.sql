@@ -1,6 +1,6 @@
 SELECT *, sum(n_passed) OVER last_week / sum(n_runs) OVER last_week AS pass_rate_7d
 FROM (
-    SELECT root_id, library_path, (started_at AT TIME ZONE 'UTC')::DATE AS day,
+    SELECT root_id, library_path, started_at::DATE AS day,
            count(*) AS n_runs,
            count(*) FILTER (passed) AS n_passed,
            last(passed ORDER BY started_at, run_id) AS last_passed

@@ -13,7 +13,7 @@ WITH suites AS (
 SELECT run_id, root_id, library_path, started_at, good_run_id,
        coalesce((
            SELECT list_sort(list(DISTINCT e.path))
-           FROM file_edits e
+           FROM {{_edits}} e
            WHERE e.root_id = o.root_id AND starts_with(e.path, o.library_path || '/')
              AND e.edited_at > o.good_start AND e.edited_at <= o.started_at
        ), []) AS suspects,

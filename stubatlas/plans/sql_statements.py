@@ -1,7 +1,7 @@
 """What some jobs return, stated independently as DuckDB SQL over views named after the input tables.
 
 Each statement is a file in ``sql/``. In it, ``{{name}}`` stands for the statement in the file of that name, and
-files that start with ``_`` serve only that purpose.
+files that start with ``_`` serve only that purpose. Times are returned in UTC, without a zone.
 """
 
 import re

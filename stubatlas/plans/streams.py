@@ -11,49 +11,63 @@ from stubatlas.streaming import attempts, edits, runs
 from stubatlas.streaming.inbox import Replay, replay
 
 
-def stream_run_results(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3) -> DataFrame:
+def stream_run_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
+) -> DataFrame:
     """Summarise test runs as they arrive, and append each one once."""
     output = Output(spark, output_dir).subfolder("stream_run_results")
     log = Replay(output, data_dir, "test_runs", n_batches)
     return replay(runs.run_results(log.stream, output), log)
 
 
-def stream_library_status(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3) -> DataFrame:
+def stream_library_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
+) -> DataFrame:
     """Keep each library's latest whole-suite verdict."""
     output = Output(spark, output_dir).subfolder("stream_library_status")
     log = Replay(output, data_dir, "test_runs", n_batches)
     return replay(runs.library_status(log.stream, output), log)
 
 
-def stream_hourly_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3) -> DataFrame:
+def stream_hourly_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
+) -> DataFrame:
     """Count runs and failures per workspace and hour, setting very late runs aside."""
     output = Output(spark, output_dir).subfolder("stream_hourly_runs")
     log = Replay(output, data_dir, "test_runs", n_batches)
     return replay(runs.hourly_runs(log.stream, output), log)
 
 
-def stream_stub_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3) -> DataFrame:
+def stream_stub_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
+) -> DataFrame:
     """Keep the files that still have unimplemented functions while edits arrive."""
     output = Output(spark, output_dir).subfolder("stream_stub_files")
     log = Replay(output, data_dir, "file_edits", n_batches)
     return replay(edits.stub_files(read_table(spark, data_dir, "source_files"), log.stream, output), log)
 
 
-def stream_broken_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3) -> DataFrame:
+def stream_broken_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
+) -> DataFrame:
     """Raise an alert whenever an edit leaves a library's Python file unreadable or unparsable."""
     output = Output(spark, output_dir).subfolder("stream_broken_edits")
     log = Replay(output, data_dir, "file_edits", n_batches)
     return replay(edits.broken_edits(Corpus.read(spark, data_dir).libraries, log.stream, output), log)
 
 
-def stream_retry_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3) -> DataFrame:
+def stream_retry_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
+) -> DataFrame:
     """Keep the files that need a second attempt or have used up both."""
     output = Output(spark, output_dir).subfolder("stream_retry_queue")
     log = Replay(output, data_dir, "fill_attempts", n_batches)
     return replay(attempts.retry_queue(log.stream, output), log)
 
 
-def stream_attempt_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3) -> DataFrame:
+def stream_attempt_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
+) -> DataFrame:
     """Pair each successful attempt with the suite runs of the next hour, as both logs arrive."""
     output = Output(spark, output_dir).subfolder("stream_attempt_checks")
     attempt_log, run_log = (Replay(output, data_dir, name, n_batches) for name in ("fill_attempts", "test_runs"))

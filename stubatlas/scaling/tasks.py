@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stubatlas.sources import storage
-
 # Output rows can hold whole files, so batches are kept short.
 _ROWS_PER_BATCH = 1024
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
@@ -20,14 +18,12 @@ RecordFunction = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of a few small files among all cores ahead of heavy per-row work. Large scans are not shuffled."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(files) < cores:
-        if sum(storage.file_size(spark, file) for file in files) < cores * _SMALL_SCAN_BYTES_PER_CORE:
-            return rows.repartition(cores)
-    return rows
+    """Share a small scan among all cores ahead of heavy per-row work. Large scans are not shuffled."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_SCAN_BYTES_PER_CORE else rows
 
 
 def _values(column: pa.Array) -> list:

@@ -66,7 +66,9 @@ def with_running(rows: DataFrame, keys: list[str], order: list[str], **columns:
     return _by_ranges(rows, keys, order, columns)
 
 
-def with_position(rows: DataFrame, keys: list[str], order: list[str], name: str = "position", fits: bool = False) -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: list[str], order: list[str], name: str = "position", fits: bool = False
+) -> DataFrame:
     """Number each group's rows from 1. A caller that has checked that every group ``fits`` a task saves a pass."""
     if fits:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))

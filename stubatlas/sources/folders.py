@@ -92,7 +92,9 @@ def scan_folders(spark: SparkSession, location: str, roots: DataFrame | None = N
         entries = entries.withColumn("root_id", F.col("folder"))
     else:
         renamed = roots.select("root_id", folder_name(F.col("root_id")).alias("folder"))
-        entries = lookup_join(entries, renamed.filter(F.col("folder") != F.col("root_id")).distinct(), ["folder"], "left")
+        entries = lookup_join(
+            entries, renamed.filter(F.col("folder") != F.col("root_id")).distinct(), ["folder"], "left"
+        )
     entries = entries.select(F.coalesce("root_id", "folder").alias("root_id"), "path", "is_dir", "file")
     entries = entries.repartition(n_tasks, "root_id", "path")
     return map_rows(entries, ["file"], partial(_read_file, base), "raw_bytes binary, read_error string")

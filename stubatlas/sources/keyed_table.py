@@ -100,5 +100,7 @@ class KeyedTable:
         if self._schema is None:
             self._schema = self.spark.read.parquet(locations[0]).schema
         rows = self.spark.read.schema(self._schema).parquet(*locations)
-        rows = rows.withColumn("_sequence", F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1))
+        rows = rows.withColumn(
+            "_sequence", F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
+        )
         return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)

@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,19 +46,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getLen()
-
-
-def reads_from(rows: DataFrame, location: str) -> bool:
-    """Whether computing ``rows`` reads the file or folder ``location``."""
-    file_system, path = _resolve(rows.sparkSession, location)
-    if not file_system.exists(path):
-        return False
-    target = urlsplit(file_system.makeQualified(path).toUri().toString())
-    sources = map(urlsplit, rows.inputFiles())
-    return any(source[:2] == target[:2] and f"{source.path}/".startswith(f"{target.path}/") for source in sources)
+def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
+    (first_system, first_path), (second_system, second_path) = _resolve(spark, first), _resolve(spark, second)
+    return first_system.makeQualified(first_path).equals(second_system.makeQualified(second_path))
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -67,6 +67,12 @@ class Output:
         self.spark = spark
         self.folder = folder or storage.scratch_folder(spark)
 
+    def apart_from(self, data_dir: str) -> "Output":
+        """For jobs that write a table named like their input: refuse a folder in which it would replace that."""
+        if storage.is_same_place(self.spark, self.folder, data_dir):
+            raise ValueError(f"{data_dir} holds the input of this job; choose another output folder")
+        return self
+
     def location(self, name: str) -> str:
         """A place for something other than a plain table, such as a stream's saved position."""
         return f"{self.folder}/{name}"
@@ -77,8 +83,6 @@ class Output:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table, replacing the one from an earlier run, and return the stored copy."""
         location = table_location(self.folder, name)
-        if storage.reads_from(rows, location):
-            raise ValueError(f"{location} is an input of this job; choose another output folder")
         rows.write.mode("overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 

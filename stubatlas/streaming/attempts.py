@@ -61,5 +61,7 @@ def attempt_checks(attempts: DataFrame, runs: DataFrame, output: Output) -> Live
         .dropDuplicates(["run_id"])
         .withColumn("hour", utc_hour("started_at"))
     )
-    pairs = successes.join(suites, [*LIBRARY, "hour"]).filter(F.col("started_at").between(F.col("ended_at"), F.col("deadline")))
+    pairs = successes.join(suites, [*LIBRARY, "hour"]).filter(
+        F.col("started_at").between(F.col("ended_at"), F.col("deadline"))
+    )
     return append_to(pairs.select("attempt_id", "run_id", *LIBRARY, "rel_path", "passed"), output, "attempt_checks")

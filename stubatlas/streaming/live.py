@@ -23,9 +23,11 @@ _STATE_SETTINGS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
-    open_keys = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    # Adaptive execution cannot resize the partitions that hold state, so their number starts from the cluster's size.
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in open_keys:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

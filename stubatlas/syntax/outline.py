@@ -78,7 +78,9 @@ def _imported_names(statement: ast.stmt) -> list[str]:
 
 def _runs_on_load(statement: ast.stmt, parents: Parents) -> bool:
     return not any(
-        type(parent) in DEFS or (type(parent) is ast.If and last_name(parent.test) == "TYPE_CHECKING" and child in parent.body)
+        type(parent) in DEFS or (
+            type(parent) is ast.If and last_name(parent.test) == "TYPE_CHECKING" and child in parent.body
+        )
         for child, parent in _enclosing(statement, parents)
     )
 

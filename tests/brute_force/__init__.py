@@ -20,7 +20,13 @@ class Answers:
         self.corpus = CorpusAnswers(tables["source_files"], tables)
         self.graphs = GraphAnswers(tables["module_nodes"], tables["module_edges"])
         self.logs = LogAnswers(tables, self.corpus)
-        self._all = (self.corpus, UploadAnswers(tables["tree_entries"]), self.graphs, self.logs, EditAnswers(tables, self.corpus))
+        self._all = (
+            self.corpus,
+            UploadAnswers(tables["tree_entries"]),
+            self.graphs,
+            self.logs,
+            EditAnswers(tables, self.corpus),
+        )
 
     def of(self, job: str) -> list[tuple]:
         (answers,) = [answers for answers in self._all if hasattr(answers, job)]

@@ -50,7 +50,9 @@ class CatalogAnswers:
     def library_dirs(self):
         directories = {(row.root_id, parent) for row in self.copies for parent in parents_of(row.path)}
         directories |= {row[:2] for row in self.copies if row.is_dir}
-        return [(root, path, base(path)) for root, path in directories if path and (root, f"{path}/tests") in directories]
+        return [
+            (root, path, base(path)) for root, path in directories if path and (root, f"{path}/tests") in directories
+        ]
 
     def find_libraries(self):
         return [(root, path, base(path)) for root, path in self.libraries]
@@ -86,14 +88,18 @@ class CatalogAnswers:
             yield root, path, rule_set, *next(hits, (None, None))
 
     def library_files(self):
-        return [(root, lib, path, inside(path, lib)) for root, path in self.file_keys for lib in self.containing(root, path)]
+        return [
+            (root, lib, path, inside(path, lib)) for root, path in self.file_keys for lib in self.containing(root, path)
+        ]
 
     def python_files(self):
         kept = self.text.keys() & set(self.exclude_dirs())
         return [row for row in self.library_files() if (row[0], row[2]) in kept and base(row[2]) not in SKIPPED_SOURCES]
 
     def owning_library(self):
-        return [(*key, lib, base(lib), inside(key[1], lib), len(self.containing(*key))) for key, lib in self.owner.items()]
+        return [
+            (*key, lib, base(lib), inside(key[1], lib), len(self.containing(*key))) for key, lib in self.owner.items()
+        ]
 
     def relative_path(self):
         return [(*key, lib, inside(key[1], lib)) for key in self.file_keys for lib in self.containing(*key)[:1]]
@@ -117,7 +123,9 @@ class CatalogAnswers:
                 (f.name, f.lineno, f in top_level, isinstance(f, ast.AsyncFunctionDef), syntax.raised_calls(f))
                 for f in syntax.by_position(syntax.nodes(text, syntax.DEFS))
             ]
-            classes = [(c.name, c.lineno, syntax.short_bases(c)) for c in syntax.by_position(syntax.nodes(text, ast.ClassDef))]
+            classes = [
+                (c.name, c.lineno, syntax.short_bases(c)) for c in syntax.by_position(syntax.nodes(text, ast.ClassDef))
+            ]
             imports = [item[:3] for item in syntax.imports(text)]
             yield *key, syntax.status(text), functions, classes, imports, sorted(syntax.used_names(text))
 
@@ -175,7 +183,9 @@ class CatalogAnswers:
             yield from ((root, lib, rel_path, t.lineno, t.name, t in top_level) for t in syntax.all_tests(text))
 
     def test_report(self):
-        rows = [(r, lib, rel, "class", case, t, f"{rel}::{case}::{t}") for r, lib, rel, _, case, t in self.class_tests()]
+        rows = [
+            (r, lib, rel, "class", case, t, f"{rel}::{case}::{t}") for r, lib, rel, _, case, t in self.class_tests()
+        ]
         rows += [(r, lib, rel, "function", None, t, f"{rel}::{t}") for r, lib, rel, _, t, _ in self.function_tests()]
         for (root, lib), tests in grouped(rows, lambda row: row[:2]).items():
             for position, row in enumerate(sorted(tests, key=lambda row: row[2]), 1):
@@ -233,7 +243,9 @@ class CatalogAnswers:
             yield *library, len(texts), n_bad, n_defs, sum(stubs), sum(map(bool, stubs)), n_tests[library], share
 
     def team_backlog(self):
-        teams = {row.root_id: None for row in self.copies} | {row.root_id: row.team for row in self.tables["workspaces"]}
+        teams = {row.root_id: None for row in self.copies} | {
+            row.root_id: row.team for row in self.tables["workspaces"]
+        }
         grains = [("root", team, root, {root}) for root, team in teams.items()] + [("all", None, None, set(teams))]
         grains += [("team", team, None, set(roots)) for team, roots in grouped(teams, teams.get).items()]
         for *label, roots in grains:
@@ -254,7 +266,10 @@ class CatalogAnswers:
         return [(*key, *syntax.localized(text)) for key, text in self.text.items()]
 
     def write_sources(self):
-        return [row._replace(content=syntax.localized(row.content)[0]) if row[:2] in self.text else row for row in self.copies]
+        return [
+            row._replace(content=syntax.localized(row.content)[0]) if row[:2] in self.text else row
+            for row in self.copies
+        ]
 
     def rewrite_risky_files(self):
         for row in self.copies:
@@ -269,5 +284,9 @@ class CatalogAnswers:
                 yield root, path, len(content.encode()), hashlib.sha256(content.encode()).hexdigest()
 
     def file_errors(self):
-        unusable = [(*key, syntax.status(text), "why") for key, text in self.text.items() if syntax.status(text) != "ok"]
-        return unusable + [(*row[:2], "rewrite_refused", "why") for row in self.rewrite_risky_files() if row[5] == "refused"]
+        unusable = [
+            (*key, syntax.status(text), "why") for key, text in self.text.items() if syntax.status(text) != "ok"
+        ]
+        return unusable + [
+            (*row[:2], "rewrite_refused", "why") for row in self.rewrite_risky_files() if row[5] == "refused"
+        ]

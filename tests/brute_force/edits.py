@@ -35,7 +35,8 @@ class EditAnswers:
         old, new = ({row[:3]: row[4] for row in corpus.stub_report()} for corpus in (self.old, self.new))
         for key in old | new:
             if old.get(key) != new.get(key):
-                yield *key, "added" if key not in old else "removed" if key not in new else "changed", old.get(key), new.get(key)
+                change = "added" if key not in old else "removed" if key not in new else "changed"
+                yield *key, change, old.get(key), new.get(key)
 
     def refresh_dependency_edges(self):
         old, new = set(self.old.dependency_edges()), set(self.new.dependency_edges())
@@ -68,7 +69,8 @@ class EditAnswers:
     def _audit(edit):
         if syntax.status(text_after(edit)) == "ok":
             return edit.edit_id, "stubs_left" if syntax.stubs(edit.content) else "complete", syntax.stubs(edit.content)
-        return edit.edit_id, "deleted" if edit.is_delete else "unreadable" if edit.content is None else "unparsable", None
+        finding = "deleted" if edit.is_delete else "unreadable" if edit.content is None else "unparsable"
+        return edit.edit_id, finding, None
 
     def stub_lifetimes(self):
         for key in self.old.text.keys() | {key for key in self.by_file if key[1].endswith(".py")}:
@@ -88,6 +90,8 @@ class EditAnswers:
         for root, day in {(edit.root_id, day_of(edit.edited_at)) for edit in self.edits}:
             spells = [(day_of(opened), day_of(closed), how) for *_, opened, closed, how in by_root[root]]
             endings = [how for _, closed, how in spells if closed == day]
-            n_open = sum((opened is None or opened <= day) and (closed is None or closed > day) for opened, closed, _ in spells)
+            n_open = sum(
+                (opened is None or opened <= day) and (closed is None or closed > day) for opened, closed, _ in spells
+            )
             n_opened, n_resolved = sum(opened == day for opened, _, _ in spells), endings.count("resolved")
             yield root, day, n_opened, n_resolved, len(endings) - n_resolved, n_open

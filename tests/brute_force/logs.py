@@ -50,7 +50,9 @@ class LogAnswers:
         self.assignments = grouped(self.attempts, lambda row: (row.launch_id, *library(row), row.rel_path))
 
     def edited_between(self, earlier, later) -> list[str]:
-        in_time = [edit for edit in self.edits[later.root_id] if earlier.started_at < edit.edited_at <= later.started_at]
+        in_time = [
+            edit for edit in self.edits[later.root_id] if earlier.started_at < edit.edited_at <= later.started_at
+        ]
         return sorted({edit.path for edit in in_time if edit.path.startswith(f"{later.library_path}/")})
 
     def run_results(self):
@@ -73,7 +75,8 @@ class LogAnswers:
         for key in self.corpus.libraries:
             if runs := self.suites.get(key):
                 last = runs[-1]
-                yield *key, base(key[1]), len(runs), last.run_id, last.started_at, summary(last), "passed" if passed(last) else "failed"
+                verdict = "passed" if passed(last) else "failed"
+                yield *key, base(key[1]), len(runs), last.run_id, last.started_at, summary(last), verdict
             else:
                 yield *key, base(key[1]), 0, None, None, None, "not_run"
 
@@ -111,7 +114,8 @@ class LogAnswers:
                 failing = {run for run, *_ in rows}
                 by_stub = {run for run, *_, reason in rows if reason.startswith("NotImplementedError")}
                 if test:
-                    yield *key, test, len(failing), len(by_stub), rows[0][0].started_at, rows[-1][0].started_at, runs[-1] in failing
+                    first, last = rows[0][0].started_at, rows[-1][0].started_at
+                    yield *key, test, len(failing), len(by_stub), first, last, runs[-1] in failing
 
     def flaky_tests(self):
         conclusive = [run for run in self.singles if run.exit_code in (0, 1)]
@@ -126,7 +130,8 @@ class LogAnswers:
                 if passed(good) and not passed(bad):
                     n_failing = len(list(takewhile(lambda run: not passed(run), runs[at:])))
                     recovered_at = next((run.started_at for run in runs[at:] if passed(run)), None)
-                    yield bad.run_id, *key, bad.started_at, good.run_id, self.edited_between(good, bad), n_failing, recovered_at
+                    suspects = self.edited_between(good, bad)
+                    yield bad.run_id, *key, bad.started_at, good.run_id, suspects, n_failing, recovered_at
 
     def attempt_outcomes(self):
         for key, attempts in self.assignments.items():
@@ -145,13 +150,21 @@ class LogAnswers:
             earlier = set()
             for _, step, _, _, lib, rel_path, _, deps, text in plan:
                 if (root, path := f"{lib}/{rel_path}") not in done:
-                    yield root, path, step, len(earlier) + 1, text, failed[root, path], sorted(earlier.intersection(deps))
+                    waiting_on = sorted(earlier.intersection(deps))
+                    yield root, path, step, len(earlier) + 1, text, failed[root, path], waiting_on
                     earlier.add(path)
 
     def attempt_effect(self):
-        effects = {(False, True): "fixed", (True, False): "broke", (True, True): "still_passing", (False, False): "still_failing"}
+        effects = {
+            (False, True): "fixed",
+            (True, False): "broke",
+            (True, True): "still_passing",
+            (False, False): "still_failing",
+        }
         for attempt in self.attempts:
-            runs, end = self.suites.get(library(attempt), []), max(attempt.started_at, attempt.ended_at or attempt.started_at)
+            runs, end = self.suites.get(library(attempt), []), max(
+                attempt.started_at, attempt.ended_at or attempt.started_at
+            )
             before = next((run for run in reversed(runs) if run.started_at < attempt.started_at), None)
             after = next((run for run in runs if run.started_at >= end), None)
             effect = effects[passed(before), passed(after)] if before and after else "unknown"

@@ -47,7 +47,9 @@ class CorpusAnswers(CatalogAnswers):
         return [(*key, name) for key, text in self.text.items() for name in syntax.imported_names(key[1], text)]
 
     def resolve_relative(self):
-        found = [(key, module, level) for key, text in self.text.items() for _, module, level, _ in syntax.imports(text)]
+        found = [
+            (key, module, level) for key, text in self.text.items() for _, module, level, _ in syntax.imports(text)
+        ]
         return {(*key, level, module, syntax.absolute(key[1], module, level)) for key, module, level in found if level}
 
     def name_references(self):
@@ -87,7 +89,8 @@ class CorpusAnswers(CatalogAnswers):
         for root, path, step, n_steps in self.number_steps():
             key, lib = (root, path), self.owner[root, path]
             deps = sorted(dep_path for _, dep_path in self.stub_graph[key])
-            yield root, step, n_steps, self.places[key][0], lib, inside(path, lib), self.unfinished[key], deps, texts[key]
+            level, names = self.places[key][0], self.unfinished[key]
+            yield root, step, n_steps, level, lib, inside(path, lib), names, deps, texts[key]
 
     def plan_waves(self):
         for root, plan in grouped(self.work_plan(), lambda row: row[0]).items():
@@ -102,7 +105,9 @@ class CorpusAnswers(CatalogAnswers):
         needed_by, effort = graphs.reverse(needs), {key: len(names) for key, names in self.unfinished.items()}
         earliest = cache(lambda key: effort[key] + max(map(earliest, needs[key]), default=0))
         length = {root: max(map(earliest, keys)) for root, keys in grouped(needs, lambda key: key[0]).items()}
-        latest = cache(lambda key: min((latest(other) - effort[other] for other in needed_by[key]), default=length[key[0]]))
+        latest = cache(
+            lambda key: min((latest(other) - effort[other] for other in needed_by[key]), default=length[key[0]])
+        )
         return [(*key, effort[key], earliest(key), latest(key) - earliest(key)) for key in needs]
 
     def circular_import_audit(self):
@@ -133,7 +138,8 @@ class CorpusAnswers(CatalogAnswers):
     def change_impact(self):
         changed = {(edit.root_id, edit.path) for edit in self.tables["file_edits"]}
         for key in self.graph:
-            if hits := [(hops, other[1]) for other, hops in graphs.distances(self.graph, key).items() if other in changed]:
+            reached = graphs.distances(self.graph, key).items()
+            if hits := [(hops, other[1]) for other, hops in reached if other in changed]:
                 yield *key, *min(hits), key in self.suite_files
 
     def blocked_functions(self):
@@ -147,7 +153,8 @@ class CorpusAnswers(CatalogAnswers):
                     files = [key] if (*key, call.func.id) in calls else self.graph[key]
                     calls[*key, node.name] |= {(*file, call.func.id) for file in files} & calls.keys()
         for function in calls.keys() - stubs:
-            if hits := [(hops, *other[1:]) for other, hops in graphs.distances(calls, function).items() if other in stubs]:
+            reached = graphs.distances(calls, function).items()
+            if hits := [(hops, *other[1:]) for other, hops in reached if other in stubs]:
                 yield *function, *min(hits)
 
     def library_dependencies(self):
@@ -167,10 +174,15 @@ class CorpusAnswers(CatalogAnswers):
 
     def external_packages(self):
         local = {(row.root_id, part) for row in self.copies for part in row.path.split("/")}
-        imports = [(key, module) for key in self.owner for _, module, level, _ in syntax.imports(self.text[key]) if not level]
+        imports = [
+            (key, module) for key in self.owner for _, module, level, _ in syntax.imports(self.text[key]) if not level
+        ]
         uses = {(module.split(".")[0], *key) for key, module in imports}
         external = [use for use in uses if not {(use[1], use[0]), (use[1], f"{use[0]}.py")} & local]
-        return [(name, len(rows), len({row[1] for row in rows})) for name, rows in grouped(external, lambda use: use[0]).items()]
+        return [
+            (name, len(rows), len({row[1] for row in rows}))
+            for name, rows in grouped(external, lambda use: use[0]).items()
+        ]
 
     def files_loaded_by(self, key: tuple, imports: list) -> set[tuple]:
         root, path = key

@@ -105,7 +105,10 @@ def absolute(path, module, level):
 
 
 def imported_names(path, content):
-    names = {absolute(path, module, level) if is_from else module.split(".")[0] for is_from, module, level, _ in imports(content)}
+    names = {
+        absolute(path, module, level) if is_from else module.split(".")[0]
+        for is_from, module, level, _ in imports(content)
+    }
     return names - {None}
 
 

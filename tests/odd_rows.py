@@ -88,7 +88,9 @@ REWRITE_CASES = {
     "in string": RISKY.split("\n")[0] + "\nx = '''\nfrom .tensor import Tensor\n'''\n",
     "other name": RISKY.replace("import Tensor", "import TensorData") + USER,
     "two names": RISKY.replace("import Tensor", "import Tensor, Other") + USER,
-    "not risky": "from minitorch.tensor import T\nimport minitorch.tensor_functions\nfrom .tensor import Tensor\n" + USER,
+    "not risky": (
+        "from minitorch.tensor import T\nimport minitorch.tensor_functions\nfrom .tensor import Tensor\n" + USER
+    ),
     "unparsable": RISKY + "def f(:\n",
 }
 
@@ -168,7 +170,15 @@ SOURCE_FILES = [
     *source_files("", {"loose.py": "import numpy\n" + STUB}),
 ]
 
-_BYTES = [b"a\r\nb\r\r\nc\r", b"\xffA", b"\xc0\x80", b"\xed\xa0\x80", b"\xe2\x82", "\ufffd\0".encode(), "x".encode("utf-16")]
+_BYTES = [
+    b"a\r\nb\r\r\nc\r",
+    b"\xffA",
+    b"\xc0\x80",
+    b"\xed\xa0\x80",
+    b"\xe2\x82",
+    "\ufffd\0".encode(),
+    "x".encode("utf-16"),
+]
 TREE_ENTRIES = [
     *((root, path, is_dir, None if text is None else text.encode()) for root, path, is_dir, text, _ in SOURCE_FILES),
     *(("bytes", f"lib/f{number}.py", False, raw) for number, raw in enumerate(_BYTES)),
@@ -217,7 +227,9 @@ def edit(edit_id, minute, path, content, attempt_id=None, is_delete=False, root=
     return (edit_id, root, path, is_delete, content, None, attempt_id, at(minute), at(minute + delay))
 
 
-_FAILURES = "FAILED t::a - NotImplementedError: x - y\r\nFAILED t::a - other\nFAILED  - x\nFAILED - x\nFAILED t::b \r\r\n"
+_FAILURES = (
+    "FAILED t::a - NotImplementedError: x - y\r\nFAILED t::a - other\nFAILED  - x\nFAILED - x\nFAILED t::b \r\r\n"
+)
 _ONE_TEST = "tests/test_x.py::A::test_one"
 TEST_RUNS = [
     run(1, 0, 1, _FAILURES + "2 failed, 1 passed in 0.31s\n"),
@@ -232,7 +244,10 @@ TEST_RUNS = [
     run(10, 5, 0, "\U00011f50 passed", library="a/core"),
     run(11, 5, 1, "x𝒵" * 50_000 + " 1 failed", library="a/core"),
     run(12, 5, 0, library="unknown", root="nowhere"),
-    *(run(20 + n, minute, code, test=_ONE_TEST) for n, (minute, code) in enumerate([(0, 0), (10, 1), (10, 0), (11, 2), (12, 1), (20, 0)])),
+    *(
+        run(20 + n, minute, code, test=_ONE_TEST)
+        for n, (minute, code) in enumerate([(0, 0), (10, 1), (10, 0), (11, 2), (12, 1), (20, 0)])
+    ),
     run(30, 30, None, test=f"{_ONE_TEST}[1-a]"),
     run(31, 30, 0, "1 passed in 3s", test=f"{_ONE_TEST}[a[0]]"),
     run(32, 30, 0, test=f"{_ONE_TEST}[a][b]"),
@@ -296,4 +311,6 @@ GRAPHS = {
     "equal cycles": "ac ab bd be cd ea da ee",
 }
 TABLES["module_nodes"] = [(root, node) for root in [*GRAPHS, "no edges"] for node in "abcdea"]
-TABLES["module_edges"] = [(root, *edge) for root, edges in (GRAPHS | {"no nodes": "ab ba"}).items() for edge in edges.split()]
+TABLES["module_edges"] = [
+    (root, *edge) for root, edges in (GRAPHS | {"no nodes": "ab ba"}).items() for edge in edges.split()
+]

@@ -57,6 +57,8 @@ def source_files(root_id: str, contents: dict[str, str]) -> list[tuple]:
 
 
 def _frozen(value):
+    if isinstance(value, datetime):
+        return value if value.tzinfo else value.replace(tzinfo=UTC)
     if isinstance(value, dict):
         value = list(value.values())
     return tuple(map(_frozen, value)) if isinstance(value, (list, tuple)) else value
@@ -71,7 +73,9 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """The result has exactly these rows, in any order; floating-point values may differ in the last digits."""
 
     def split(rows: Iterable[tuple]) -> tuple[Counter, list]:
-        rows = [[bool(v) if name in _FREE_TEXT_COLUMNS else v for name, v in zip(columns, row, strict=True)] for row in rows]
+        rows = [
+            [bool(v) if name in _FREE_TEXT_COLUMNS else v for name, v in zip(columns, row, strict=True)] for row in rows
+        ]
         exact = [tuple("float" if isinstance(value, float) else value for value in row) for row in rows]
         floats = [[value for value in row if isinstance(value, float)] for row in rows]
         return Counter(exact), [value for _, values in sorted(zip(map(repr, exact), floats)) for value in values]

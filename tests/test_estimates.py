@@ -44,7 +44,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, request, tables):
 
 
 def held_out(log: list) -> dict[int, bool]:
-    later = [row for row in log if row.started_at >= learning.DEFAULT_CUTOFF and getattr(row, "test_id", "") is not None]
+    later = [
+        row for row in log if row.started_at >= learning.DEFAULT_CUTOFF and getattr(row, "test_id", "") is not None
+    ]
     return {row[0]: row.exit_code != 0 for row in later}
 
 
@@ -65,8 +67,13 @@ def test_predictions_ignore_their_own_outcome_the_future_and_row_order(spark, sa
     starts = {row[0]: row.started_at for row in sample.tables[log]}
     first = sorted(rows_of(job(spark, sample.folder)), key=lambda row: starts[row[0]])
     moment = starts[first[len(first) // 2][0]]
-    flipped = [row._replace(exit_code=int(row.exit_code == 0)) if row.started_at >= moment else row for row in sample.tables[log]]
-    second = {row[0]: row[2] for row in rows_of(job(spark, make_dataset(**sample.tables | {log: flipped[::-1]}).folder))}
+    flipped = [
+        row._replace(exit_code=int(row.exit_code == 0)) if row.started_at >= moment else row
+        for row in sample.tables[log]
+    ]
+    second = {
+        row[0]: row[2] for row in rows_of(job(spark, make_dataset(**sample.tables | {log: flipped[::-1]}).folder))
+    }
     assert all(second[row_id] == p_fail for row_id, _, p_fail in first if starts[row_id] <= moment)
 
 

@@ -23,10 +23,18 @@ def test_planted_causes_are_recovered(spark, make_dataset, tmp_path):
 
     attempts = [attempt(n, 0, 1, log=filled("reading {w}.py\n" + ATTEMPT_CAUSES[n % 4])) for n in range(80)]
     attempts += [attempt(n, 0, 0, log=filled("reading {w}.py\ndone")) for n in range(80, 100)]
-    runs = [run(n, 0, 1, filled(".F [100%]\nFAILED t.py::test_{w} - " + RUN_CAUSES[n % 4] + "\n1 failed in {n}s")) for n in range(80)]
+    runs = [
+        run(n, 0, 1, filled(".F [100%]\nFAILED t.py::test_{w} - " + RUN_CAUSES[n % 4] + "\n1 failed in {n}s"))
+        for n in range(80)
+    ]
     folder = make_dataset(fill_attempts=attempts * 2, test_runs=runs).folder
-    found = rows_of(logs.cluster_failure_logs(spark, folder, str(tmp_path)).select("cluster_id", "source", "log_id", "cluster_size"))
-    clusters = [{(source, log_id % 4, size) for _, source, log_id, size in rows} for rows in grouped(found, lambda row: row[0]).values()]
+    found = rows_of(
+        logs.cluster_failure_logs(spark, folder, str(tmp_path)).select("cluster_id", "source", "log_id", "cluster_size")
+    )
+    clusters = [
+        {(source, log_id % 4, size) for _, source, log_id, size in rows}
+        for rows in grouped(found, lambda row: row[0]).values()
+    ]
     assert sorted(map(list, clusters)) == [[(source, cause, 20)] for source in ("attempt", "run") for cause in range(4)]
     causes = {cause for (cause,) in rows_of(spark.read.parquet(f"{tmp_path}/failure_causes.parquet").select("cause"))}
     assert {"lost the <*> connection", "crash in <*>", "NotImplementedError", "no message, exit code 1"} <= causes

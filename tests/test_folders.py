@@ -69,7 +69,9 @@ def test_folders_need_a_mounted_file_system():
 def test_a_rerun_replaces_the_corpus_and_unsafe_uploads_are_quarantined(spark, make_dataset, tmp_path):
     output = f"{tmp_path}/env"
     first = make_dataset(tree_entries=[("r", "old.py", False, b"")])
-    second = make_dataset(tree_entries=[("r", "a", False, b""), ("r", "a/new.py", False, b""), ("r", "../x", False, b"")])
+    second = make_dataset(
+        tree_entries=[("r", "a", False, b""), ("r", "a/new.py", False, b""), ("r", "../x", False, b"")]
+    )
     for upload in (first, second, second):
         corpus = ingestion.ingest_source_trees(spark, upload.folder, output)
     assert_rows(corpus.select("path", "is_dir"), [("a", True), ("a/new.py", False)])

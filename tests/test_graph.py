@@ -37,7 +37,9 @@ def nodes_of(edges: list[tuple]) -> list[tuple]:
 
 
 def to_spark(spark, nodes: list[tuple], edges: list[tuple]) -> Graph:
-    frames = (spark.createDataFrame(arrow_table(*table)) for table in [("module_nodes", nodes), ("module_edges", edges)])
+    frames = (
+        spark.createDataFrame(arrow_table(*table)) for table in [("module_nodes", nodes), ("module_edges", edges)]
+    )
     return Graph.cleaned(*frames)
 
 
@@ -45,7 +47,15 @@ def mixed_graph() -> tuple[list, list]:
     """One root with a hub, a chain, loose nodes and a tangle that is itself too large for a tiny task; one small."""
     dice = random.Random(7)
     tangle = [*pairwise([*range(10, 24), 10]), *((dice.randrange(10, 24), dice.randrange(10, 24)) for _ in range(26))]
-    rest = [*((node, 0) for node in range(1, 34, 2)), *pairwise(range(23, 30)), (29, 27), (5, 12), (4, 5), (5, 4), (8, 8)]
+    rest = [
+        *((node, 0) for node in range(1, 34, 2)),
+        *pairwise(range(23, 30)),
+        (29, 27),
+        (5, 12),
+        (4, 5),
+        (5, 4),
+        (8, 8),
+    ]
     edges = named("large", tangle + rest) + named("small", [(0, 1), (1, 0), (2, 1)])
     return nodes_of(edges) + [("large", "loose"), ("small", "loose")], edges
 
@@ -68,7 +78,11 @@ def test_channels_stay_apart_and_only_targets_are_returned(mixed):
     graph, answers = mixed
     seeds = graph.nodes.withColumns({"channel": F.col("path"), "value": F.lit(0)})
     found = propagate(graph, seeds, FEWEST_HOPS, targets=graph.nodes.filter(F.col("path").rlike("[05e]$")))
-    pairs = [(*end, start[1], hops) for start in answers.graph for end, hops in graphs.distances(answers.graph, start).items()]
+    pairs = [
+        (*end, start[1], hops)
+        for start in answers.graph
+        for end, hops in graphs.distances(answers.graph, start).items()
+    ]
     assert_rows(found, [pair for pair in pairs if pair[1][-1] in "05e"])
 
 

@@ -17,7 +17,8 @@ def in_first_root(result, **values):
 def test_libraries_nest_and_environments_are_skipped(spark, odd):
     found = {path for path, _ in rows_of(in_first_root(discovery.find_libraries(spark, odd.folder)))}
     assert found == {"a", "a/core", "a/build/e", "b/core", "d/"}
-    assert {path for path, _ in rows_of(in_first_root(discovery.library_dirs(spark, odd.folder)))} - found == {"a/venv/d"}
+    unfiltered = {path for path, _ in rows_of(in_first_root(discovery.library_dirs(spark, odd.folder)))}
+    assert unfiltered - found == {"a/venv/d"}
 
 
 def test_only_a_direct_raise_of_a_call_makes_a_stub(spark, odd):
@@ -26,7 +27,9 @@ def test_only_a_direct_raise_of_a_call_makes_a_stub(spark, odd):
 
 
 def test_identifiers_are_read_as_python_reads_them(spark, odd):
-    assert_rows(in_first_root(catalogs.stub_functions(spark, odd.folder), path="a/pkg/_wide.py"), [(1, "test_fi", None)])
+    assert_rows(
+        in_first_root(catalogs.stub_functions(spark, odd.folder), path="a/pkg/_wide.py"), [(1, "test_fi", None)]
+    )
 
 
 def test_methods_are_listed_twice_and_breadth_first(spark, odd):
@@ -53,10 +56,26 @@ def test_names_resolve_only_by_exact_module_name(spark, odd):
     def of_importer(job):
         return {value for (value,) in rows_of(in_first_root(job(spark, odd.folder), path="a/pkg/m.py"))}
 
-    assert of_importer(dependencies.module_imports) == {"a", "os", "numpy", "a.pkg.x", "pkg.p", "a.y.z", "a.pkg", "t", "", "s"}
+    assert of_importer(dependencies.module_imports) == {
+        "a",
+        "os",
+        "numpy",
+        "a.pkg.x",
+        "pkg.p",
+        "a.y.z",
+        "a.pkg",
+        "t",
+        "",
+        "s",
+    }
     # The file ".py" has the empty module name, which is what "from ... import t" resolves to.
     assert of_importer(dependencies.dependency_edges) == {"a/pkg/x.py", "a/y/z.py", "t.py", ".py"}
-    assert of_importer(dependencies.missed_dependencies) == {"a/pkg/p.py", "a/pkg/q.py", "a/pkg/__init__.py", "a/src/s/inner.py"}
+    assert of_importer(dependencies.missed_dependencies) == {
+        "a/pkg/p.py",
+        "a/pkg/q.py",
+        "a/pkg/__init__.py",
+        "a/src/s/inner.py",
+    }
 
 
 def test_the_smallest_path_of_a_tangle_loses_all_its_dependencies(spark, odd):
@@ -72,10 +91,14 @@ def test_the_smallest_path_of_a_tangle_loses_all_its_dependencies(spark, odd):
 
 
 def test_an_import_moves_only_where_that_is_safe(spark, odd):
-    results = {path: (text, status) for path, text, status in rows_of(in_first_root(rewriting.localize_import(spark, odd.folder)))}
+    results = {
+        path: (text, status)
+        for path, text, status in rows_of(in_first_root(rewriting.localize_import(spark, odd.folder)))
+    }
     refused = {path[6:-3] for path, (_, status) in results.items() if status == "refused"}
     assert refused == {"annotation", "base", "lambda", "coroutine", "one line", "semicolon", "continued"}
-    assert '"""Doc."""\n        # note\n        from .tensor import Tensor\n        return' in results["a/pkg/method.py"][0]
+    method, _ = results["a/pkg/method.py"]
+    assert '"""Doc."""\n        # note\n        from .tensor import Tensor\n        return' in method
     assert "):\n\tfrom .tensor import Tensor\n\treturn" in results["a/pkg/signature.py"][0]
     assert "def f():\n    from .tensor import Tensor\n    @(" in results["a/pkg/nested.py"][0]
     assert results["a/pkg/two names.py"][1] == results["a/pkg/other name.py"][1] == "unchanged"
@@ -98,7 +121,10 @@ def test_the_summary_is_the_last_counted_line_and_the_verdict_ignores_it(spark,
         run(4, 0, None, "2 passed", "boom"),
     ]
     results = logs.run_results(spark, make_dataset(test_runs=runs).folder).select("run_id", "summary", "passed")
-    assert_rows(results, [(1, "2 passed in 0.1s", True), (2, "3 warnings emitted", True), (3, "", False), (4, "2 passedboom", False)])
+    assert_rows(
+        results,
+        [(1, "2 passed in 0.1s", True), (2, "3 warnings emitted", True), (3, "", False), (4, "2 passedboom", False)],
+    )
 
 
 def test_exclusions_and_the_sentence_are_arguments(spark, make_dataset):
@@ -112,7 +138,12 @@ def test_exclusions_and_the_sentence_are_arguments(spark, make_dataset):
 
 def test_the_risk_rule_and_the_import_are_arguments(spark, make_dataset):
     head, line = "from app.db import x\nfrom app.views import y\n", "from app.models import User\n"
-    contents = {"lib/tests/both.py": f"{head}{line}def f():\n    User\n{STUB}", "lib/one.py": f"from app.db import x\n{line}{STUB}"}
+    contents = {
+        "lib/tests/both.py": f"{head}{line}def f():\n    User\n{STUB}",
+        "lib/one.py": f"from app.db import x\n{line}{STUB}",
+    }
     folder = make_dataset(source_files=source_files("one", contents)).folder
-    result = rewriting.rewrite_risky_files(spark, folder, rule=RiskRule("app.", ("db", "views")), line=ImportLine("app.models", "User"))
+    result = rewriting.rewrite_risky_files(
+        spark, folder, rule=RiskRule("app.", ("db", "views")), line=ImportLine("app.models", "User")
+    )
     assert_rows(result.select("content"), [(f"{head}def f():\n    {line}    User\n{STUB}",), (contents["lib/one.py"],)])

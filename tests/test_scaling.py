@@ -24,7 +24,8 @@ def final_plan(result: DataFrame) -> str:
 @pytest.mark.parametrize("split", [False, True])
 def test_running_columns_match_a_plain_loop(spark, split):
     dice = random.Random(3)
-    rows = [(dice.choice("aaaaaabcd"), time, dice.choice([time] + [None] * 60)) for time in range(400)] + [("a", None, 7)]
+    rows = [(dice.choice("aaaaaabcd"), time, dice.choice([time] + [None] * 60)) for time in range(400)]
+    rows.append(("a", None, 7))
     expected = []
     for group in grouped(sorted(rows, key=lambda row: -1 if row[1] is None else row[1]), lambda row: row[0]).values():
         for index, row in enumerate(group):
@@ -33,18 +34,25 @@ def test_running_columns_match_a_plain_loop(spark, split):
     value = F.col("value")
     with tiny_tasks(spark) if split else nullcontext(), settings(spark, {"spark.sql.shuffle.partitions": 16}):
         table = spark.createDataFrame(rows, "key string, time int, value int")
-        result = with_running(table, ["key"], ["time"], total=sum_before(value), last=last_before(value), next=first_after(value))
+        result = with_running(
+            table, ["key"], ["time"], total=sum_before(value), last=last_before(value), next=first_after(value)
+        )
         assert_rows(result, expected)
         assert ("_range" in final_plan(result)) == split
 
 
-@pytest.mark.parametrize("job", ["test_report", "flaky_tests", "suite_regressions", "attempt_effect", "stub_lifetimes", "ingest_source_trees"])
+@pytest.mark.parametrize(
+    "job",
+    ["test_report", "flaky_tests", "suite_regressions", "attempt_effect", "stub_lifetimes", "ingest_source_trees"],
+)
 def test_splitting_large_groups_changes_no_result(spark, sample, job):
     with tiny_tasks(spark):
         assert_rows(JOBS[job](spark, sample.folder), sample.answers.of(job))
 
 
-@pytest.mark.parametrize("job", ["work_plan", "relevant_tests", "change_impact", "blocked_functions", "inherited_testcases"])
+@pytest.mark.parametrize(
+    "job", ["work_plan", "relevant_tests", "change_impact", "blocked_functions", "inherited_testcases"]
+)
 def test_splitting_the_largest_graphs_changes_no_result(spark, sample, job):
     with tiny_tasks(spark, graph_rows=90):
         assert_rows(JOBS[job](spark, sample.folder), sample.answers.of(job))
@@ -58,7 +66,9 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, how)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    rows = spark.range(90_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(90_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    )
     with settings(spark, small_scale):
         assert "skew=true" in final_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"], how))
 
@@ -70,13 +80,25 @@ def test_split_by_size_keeps_every_row(spark):
     assert split_by_size(rows, ["key"], 3)[1] is None
 
 
-@pytest.mark.parametrize("job", ["find_libraries", "python_files", "owning_library", "module_index", "apply_exclusion_rules"])
+@pytest.mark.parametrize(
+    "job", ["find_libraries", "python_files", "owning_library", "module_index", "apply_exclusion_rules"]
+)
 def test_path_jobs_do_not_read_the_text(spark, sample, job):
     plan = final_plan(JOBS[job](spark, sample.folder))
     assert not re.search("content|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("job", ["stub_functions", "stubs_by_file", "library_progress", "dependency_lists", "uncollected_tests", "library_dependencies"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stub_functions",
+        "stubs_by_file",
+        "library_progress",
+        "dependency_lists",
+        "uncollected_tests",
+        "library_dependencies",
+    ],
+)
 def test_text_is_parsed_once_and_never_shuffled_by_key(spark, sample, job):
     plan = final_plan(JOBS[job](spark, sample.folder))
     assert plan.count("MapInArrow") == 1

@@ -98,7 +98,9 @@ def test_a_growing_log_keeps_the_stored_report_equal_to_a_fresh_one(spark, odd,
     assert_rows(stored.read(), merged.answers.of("stub_report"))
 
 
-@pytest.mark.parametrize(("job", "n_stops"), [("merge_file_edits", 3), ("refresh_dependency_edges", 4), ("resume_work_plan", 1)])
+@pytest.mark.parametrize(
+    ("job", "n_stops"), [("merge_file_edits", 3), ("refresh_dependency_edges", 4), ("resume_work_plan", 1)]
+)
 def test_a_job_that_is_stopped_after_every_write_still_gets_there(spark, odd, tmp_path, job, n_stops):
     for _ in range(n_stops):
         with stopping_at_write(2, tmp_path):

@@ -26,7 +26,10 @@ LIVE_TABLES = {
 
 def forget_commit(output_folder, batch: int) -> None:
     """Make it look as if the streams died after writing a batch but before recording that they had."""
-    records = [*output_folder.glob(f"positions/*/commits/{batch}"), *output_folder.glob(f"positions/*/commits/.{batch}.crc")]
+    records = [
+        *output_folder.glob(f"positions/*/commits/{batch}"),
+        *output_folder.glob(f"positions/*/commits/.{batch}.crc"),
+    ]
     assert records
     for record in records:
         record.unlink()

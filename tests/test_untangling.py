@@ -14,7 +14,9 @@ from tests.support import assert_rows, rows_of, source_files
 # A made-up package that cannot be imported: "base" needs "shapes" only in a function, but "shapes" extends "base".
 CIRCULAR_PACKAGE = {
     "pkg/__init__.py": "",
-    "pkg/base.py": "from .shapes import (\n    Square as S,\n)\nclass Shape:\n    def unit(self):\n        return S().name\n",
+    "pkg/base.py": (
+        "from .shapes import (\n    Square as S,\n)\nclass Shape:\n    def unit(self):\n        return S().name\n"
+    ),
     "pkg/shapes.py": "from pkg.base import Shape\nclass Square(Shape):\n    name = 'square'\n",
     "pkg/bystander.py": "from .base import Shape\ndef f():\n    return Shape\n",
 }
@@ -42,7 +44,9 @@ def without_imports(content: str) -> str:
     tree = ast.parse(content)
     for node in ast.walk(tree):
         if isinstance(node, (ast.Module, *syntax.DEFS)):
-            node.body = [statement for statement in node.body if not isinstance(statement, (ast.Import, ast.ImportFrom))]
+            node.body = [
+                statement for statement in node.body if not isinstance(statement, (ast.Import, ast.ImportFrom))
+            ]
     return ast.dump(tree)
 
 
@@ -50,10 +54,13 @@ def without_imports(content: str) -> str:
 def test_only_imports_move_and_only_the_reported_cycles_remain(spark, request, tmp_path, tables):
     dataset = request.getfixturevalue(tables)
     report = rewriting.untangle_import_cycles(spark, dataset.folder, str(tmp_path))
-    for root, path, content in rows_of(report.filter("rewrite_status = 'rewritten'").select("root_id", "path", "new_content")):
+    rewritten = report.filter("rewrite_status = 'rewritten'").select("root_id", "path", "new_content")
+    for root, path, content in rows_of(rewritten):
         assert without_imports(content) == without_imports(dataset.answers.corpus.text[root, path])
     again = rewriting.untangle_import_cycles(spark, str(tmp_path)).select("root_id", "path", "rewrite_status")
-    assert_rows(again, [(*key, "refused") for key in rows_of(report.filter("still_on_cycle").select("root_id", "path"))])
+    assert_rows(
+        again, [(*key, "refused") for key in rows_of(report.filter("still_on_cycle").select("root_id", "path"))]
+    )
 
 
 @pytest.mark.parametrize(
