@@ -29,14 +29,14 @@ Edge = tuple[str, str]
 
 def cycle_victims(graph: Graph) -> DataFrame:
     """The nodes that lose their dependencies: root_id, path, dropped_in_round, and the component they began in."""
-    found = [_solve_each(graph.in_small_roots(graph.edges), ROOT)]
-    if not graph.fits:
-        tangles = materialize(cycle_edges(graph.large_part()).drop("component_size"))
-        small, large = split_by_size(tangles, COMPONENT, GRAPH_ROWS_PER_TASK.of(tangles.sparkSession))
-        found.append(_solve_each(small.withColumnRenamed("component", "tangle"), ["root_id", "tangle"]))
-        if large is not None:
-            found.append(_solve_large(large))
-    return union_all(found)
+    victims = _solve_each(graph.in_small_roots(graph.edges), ROOT)
+    return victims if graph.fits else victims.unionByName(_victims_of(materialize(cycle_edges(graph.large_part()))))
+
+
+def cycle_report(graph: Graph) -> DataFrame:
+    """Every node on a cycle with component and component_size; ``dropped_in_round`` is set for the victims."""
+    tangles = materialize(cycle_edges(graph))
+    return tangles.drop("dep_path").distinct().join(_victims_of(tangles).drop("component"), FILE, "left")
 
 
 def break_cycles(graph: Graph) -> DataFrame:
@@ -94,6 +94,13 @@ def _solve_each(edges: DataFrame, keys: list[str]) -> DataFrame:
     return victims.select(*FILE, "dropped_in_round", "component")
 
 
+def _victims_of(tangles: DataFrame) -> DataFrame:
+    limit = GRAPH_ROWS_PER_TASK.of(tangles.sparkSession)
+    small, large = split_by_size(tangles.drop("component_size"), COMPONENT, limit)
+    victims = _solve_each(small.withColumnRenamed("component", "tangle"), ["root_id", "tangle"])
+    return victims if large is None else victims.unionByName(_solve_large(large))
+
+
 def _solve_large(tangles: DataFrame) -> DataFrame:
     holders = materialize(_holders_of_large(tangles))
     victims = holders.filter(F.col("path") == F.col("victim")).select(*FILE)

@@ -128,8 +128,9 @@ def condense(graph: Graph) -> Condensation:
     members = materialize(members.withColumn("component", F.coalesce("component", "path")))
     edges = with_both_ends(graph.edges, members.drop("component_size"))
     edges = edges.select("root_id", F.col("component").alias("path"), F.col("dep_component").alias("dep_path"))
+    edges = edges.filter(F.col("path") != F.col("dep_path")).distinct()
     nodes = members.filter(F.col("path") == F.col("component")).select(*FILE)
-    return Condensation(replace(graph, nodes=nodes, edges=edges.filter(F.col("path") != F.col("dep_path"))), members)
+    return Condensation(replace(graph, nodes=nodes, edges=edges), members)
 
 
 def _groups_in_task(edges: Iterator[tuple[str, str]]) -> Iterable[tuple[str, str]]:

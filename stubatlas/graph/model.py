@@ -53,8 +53,8 @@ class Graph:
     @classmethod
     def cleaned(cls, nodes: DataFrame, edges: DataFrame) -> Self:
         """Build a graph from tables as delivered, dropping repeated rows and edges with an end that is no node."""
-        nodes = nodes.select(*FILE)
-        return cls.of(nodes.distinct(), with_both_ends(edges.select(*EDGE), nodes, "left_semi").distinct())
+        nodes = nodes.select(*FILE).distinct()
+        return cls.of(nodes, with_both_ends(edges.select(*EDGE), nodes, "left_semi").distinct())
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> Self:

@@ -90,9 +90,9 @@ def _settle_across_blocks(
 def _pass_through(rule: Rule, blocks: Blocks, sent: DataFrame) -> DataFrame:
     """Follow the values that leave their blocks through any number of other blocks."""
     transit = materialize(blocks.with_transit().filter("is_transit").drop("is_transit"))
-    if 2 * transit.count() > blocks.n_edges:
-        return _exchange_until_stable(rule, blocks, transit, sent)
     smaller = Graph.from_edges(transit.drop("block"))
+    if not smaller.fits and 2 * transit.count() > blocks.n_edges:
+        return _exchange_until_stable(rule, blocks, transit, sent)
     return sent.unionByName(propagate(smaller, lookup_join(sent, smaller.nodes, FILE, "left_semi"), rule))
 
 

@@ -82,14 +82,17 @@ def import_targets(facts: DataFrame, sources: DataFrame, libraries: DataFrame) -
 
     This is wider than ``dependency_edges``. It also tries the whole name of a plain import, imported names as
     submodules, packages' ``__init__`` files, and each containing library and its ``src`` as the search path.
+    The import's ``names`` are those that it takes from that file, so none if it binds the file as a module.
     """
     item = F.col("import")
     module = resolve_relative("path", item["module"], item["level"])
     submodules = F.transform(item["names"], lambda name: F.concat_ws(".", F.nullif("module", F.lit("")), name))
     imports = facts.select(*FILE, F.explode("imports").alias("import")).withColumn("module", module)
     written = imports.filter(F.isnotnull("module")).select(
-        *FILE, "import", F.explode(F.array_append(submodules, F.col("module"))).alias("name")
+        *FILE, "import", F.posexplode(F.array_prepend(submodules, F.col("module"))).alias("index", "name")
     )
+    taken = F.when(F.col("index") == 0, item["names"]).otherwise(F.array())
+    written = written.select(*FILE, item.withField("names", taken).alias("import"), "name")
     search_paths = F.array(*(F.concat(dotted("library_path"), F.lit(infix), "name") for infix in (".", ".src.")))
     searched = in_libraries(written.filter(item["level"] == 0), libraries)
     names = written.unionByName(searched.select(*FILE, "import", F.explode(search_paths).alias("name")))

@@ -40,6 +40,11 @@ def parse_sources(files: DataFrame, *parts: str, keep: list[str] = FILE) -> Data
     return map_partitions(texts, partial(_describe_files, list(columns.values())), ", ".join(added), kept=keep)
 
 
+def parse_importers(files: DataFrame, *parts: str) -> DataFrame:
+    """``parse_sources`` for only those files that can have an import statement."""
+    return parse_sources(files.filter(F.col("content").contains("import")), *parts)
+
+
 def each(facts: DataFrame, part: str, alias: str) -> DataFrame:
     """One row per element of a part: root_id, path and the element."""
     return facts.select(*FILE, F.explode(part).alias(alias))

@@ -49,13 +49,15 @@ def _messages(logs: DataFrame) -> DataFrame:
     # Whatever text a stub raises with, the cause is the same.
     text = F.when(reason.startswith(STUB_EXCEPTION), STUB_EXCEPTION).otherwise(F.coalesce(reason, line))
     is_noise = reason.isNull() & (line.rlike(_PROGRESS_LINE) | ((F.col("source") == "run") & is_summary_line(line)))
-    weight = F.when(reason.isNotNull(), 2).when(line.startswith(FAILURE_PREFIX), 1).otherwise(0)
+    clarity = F.when(reason.isNotNull(), 2).when(line.startswith(FAILURE_PREFIX), 1).otherwise(0)
     message = F.when(~is_noise, F.regexp_replace(text, _VARIABLE_TEXT, WILDCARD))
     messages = lines.groupBy(*_LOG, message.alias("message")).agg(
-        F.max(weight).alias("weight"), F.min(F.struct("line_number", line.alias("evidence"))).alias("first")
+        F.max(clarity).alias("clarity"),
+        F.count("*").alias("n_lines"),
+        F.min(F.struct("line_number", line.alias("evidence"))).alias("first"),
     )
     lead = F.get(F.array_remove(_words("message"), WILDCARD), 0)
-    return messages.select(*_LOG, "message", F.coalesce(lead, "message").alias("lead"), "weight", "first.*")
+    return messages.select(*_LOG, "message", F.coalesce(lead, "message").alias("lead"), "clarity", "n_lines", "first.*")
 
 
 def _words(message: str) -> Column:
@@ -87,7 +89,7 @@ def _templates(messages: DataFrame) -> DataFrame:
     place = ["family", "place"]
     usage = words.groupBy(*place, "word").agg(F.sum("count").alias("n_uses"))
     usage = lookup_join(usage, words.groupBy(*place).agg(F.sum("count").alias("n_lines")), place)
-    # In a small family a word needs a second witness, unless all of its lines agree.
+    # In a small family a word has to occur three times, unless all of its lines agree.
     needed = F.least(F.greatest(F.col("n_lines") * MIN_WORD_SHARE, F.lit(3)), "n_lines")
     usage = usage.select(
         *place, "word", F.when(F.col("n_uses") >= needed, F.col("word")).otherwise(WILDCARD).alias("kept")
@@ -100,9 +102,13 @@ def cluster_failures(logs: DataFrame) -> DataFrame:
     """Each distinct failed log with cluster_id, the template as ``cause``, and its own line as ``evidence``."""
     messages = materialize(_messages(logs))
     telling = lookup_join(_telling(messages).withColumn("digest", F.md5("message")), _templates(messages), ["digest"])
-    # A stated reason beats other lines; then the kind of line that most failures have; then the earliest.
-    preference = F.struct("weight", "support", -F.col("line_number"))
-    chosen = telling.groupBy("source", "log_id").agg(F.max_by(F.struct("cause", "evidence"), preference).alias("line"))
+    candidates = telling.groupBy("source", "log_id", "cause", "clarity", "support").agg(
+        F.sum("n_lines").alias("n_lines"), F.min(F.struct("line_number", "evidence")).alias("first")
+    )
+    # A stated reason beats other lines; then the log's commonest cause; then the commonest overall; then the earliest.
+    preference = F.struct("clarity", "n_lines", "support", -F.col("first.line_number"))
+    best = F.max_by(F.struct("cause", "first.evidence"), preference)
+    chosen = candidates.groupBy("source", "log_id").agg(best.alias("line"))
     failed = messages.filter(~succeeded("exit_code") & F.isnull("message")).select(*_LOG)
     silent = F.coalesce(F.concat(F.lit("no message, exit code "), "exit_code"), F.lit("no message, did not start"))
     cause = F.coalesce("line.cause", silent)

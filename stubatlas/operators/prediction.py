@@ -5,14 +5,14 @@ combination, and then fits those counts. Counts do not depend on how rows are pa
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubatlas.functions.definitions import stub_names
+from stubatlas.functions.definitions import STUB_EXCEPTION
 from stubatlas.functions.run_output import succeeded
 from stubatlas.keys import FILE, LIBRARY, TEST
-from stubatlas.operators.facts import parse_sources
 from stubatlas.operators.planning import with_path
 from stubatlas.operators.runs import single_tests, verdicts
 from stubatlas.scaling.skew import lookup_join
@@ -34,15 +34,15 @@ def attempt_examples(attempts: DataFrame, files: DataFrame) -> DataFrame:
     failed = (~succeeded("exit_code")).alias("failed")
     tries = with_path(attempts).select("attempt_id", *FILE, "started_at", "assistant", failed).distinct()
     tries = with_running(tries, FILE, ["started_at", "attempt_id"], earlier_tries=sum_before(F.lit(1)))
-    texts = lookup_join(files.filter(~F.col("is_dir")), tries.select(*FILE).distinct(), FILE, "left_semi")
-    facts = parse_sources(texts.withColumn("n_chars", F.length("content")), "functions", keep=[*FILE, "n_chars"])
-    sizes = facts.select(*FILE, "status", "n_chars", F.size(stub_names("functions")).alias("n_stubs")).distinct()
+    # Counting the word is nearly as good a predictor as parsing for stubs, and far cheaper.
+    n_stubs = F.regexp_count("content", F.lit(rf"{STUB_EXCEPTION}\(")).alias("n_stubs")
+    sizes = files.filter(~F.col("is_dir")).select(*FILE, F.length("content").alias("n_chars"), n_stubs).distinct()
     slot = F.pmod(F.xxhash64("assistant"), F.lit(_ASSISTANT_SLOTS))
     measures = F.array(
         _rounded(F.log1p(F.zeroifnull("n_chars")), 0.25),
         _rounded(F.log1p(F.zeroifnull("n_stubs")), 0.25),
         F.least("earlier_tries", F.lit(3)),
-        F.equal_null("status", F.lit("ok")).cast("int"),
+        F.isnull("n_chars").cast("int"),
     )
     indicators = F.transform(F.sequence(F.lit(0), F.lit(_ASSISTANT_SLOTS - 1)), lambda at: (at == slot).cast("double"))
     features = F.concat(measures, indicators).alias("features")
@@ -100,20 +100,12 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row: n_examples, n_failed, the Brier score, and the area under the ROC curve to about four decimals."""
-    squared_error = (F.col("p_fail") - F.col("failed").cast("double")) ** 2
-    bands = scored.groupBy(F.round("p_fail", 4).alias("band")).agg(
-        F.count_if("failed").alias("bad"),
-        F.count_if(~F.col("failed")).alias("good"),
-        F.sum(squared_error).alias("error"),
-    )
-    # At most 10,001 bands, so one window over all of them is small.
-    good_below = F.sum("good").over(Window.partitionBy(F.isnull("band")).orderBy("band")) - F.col("good") / 2
-    n_examples = F.zeroifnull(F.sum(F.col("good") + F.col("bad")))
-    n_pairs = F.sum("bad").cast("double") * F.sum("good")
-    return bands.withColumn("good_below", good_below).agg(
-        n_examples.alias("n_examples"),
-        F.zeroifnull(F.sum("bad")).alias("n_failed"),
-        F.try_divide(F.sum("error"), n_examples).alias("brier_score"),
-        F.try_divide(F.sum(F.col("bad") * F.col("good_below")), n_pairs).alias("roc_auc"),
+    """One row: n_examples, n_failed, the Brier score, and the area under the ROC curve if both outcomes occur."""
+    labelled = scored.withColumn("label", F.col("failed").cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="p_fail").evaluate(labelled)
+    return labelled.agg(
+        F.count("*").alias("n_examples"),
+        F.count_if("failed").alias("n_failed"),
+        F.avg((F.col("p_fail") - F.col("label")) ** 2).alias("brier_score"),
+        F.when(F.min("label") < F.max("label"), area).alias("roc_auc"),
     )

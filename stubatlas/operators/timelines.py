@@ -20,9 +20,9 @@ _RUN_ORDER = ["started_at", "run_id"]
 
 def _on_timeline(runs: DataFrame, events: DataFrame, **neighbours: Running) -> DataFrame:
     """Merge runs with events, whose time is in ``at``, and add the running columns within each library."""
-    return with_running(
-        union_all([runs, events.withColumnRenamed("at", "started_at")]), LIBRARY, _RUN_ORDER, **neighbours
-    )
+    # Ordering by the events' own columns too lets a burst of them at one instant be split among tasks.
+    order = [*_RUN_ORDER, *events.drop(*LIBRARY, "at").columns]
+    return with_running(union_all([runs, events.withColumnRenamed("at", "started_at")]), LIBRARY, order, **neighbours)
 
 
 def _edits_by_library(edits: DataFrame, runs: DataFrame) -> DataFrame:

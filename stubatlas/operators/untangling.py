@@ -15,84 +15,80 @@ from stubatlas.graph.model import Graph, with_both_ends
 from stubatlas.graph.ordering import levels
 from stubatlas.keys import EDGE, FILE
 from stubatlas.scaling.skew import lookup_join
-from stubatlas.scaling.tasks import map_rows
+from stubatlas.scaling.tasks import map_rows, spread
 from stubatlas.sources.storage import materialize
-from stubatlas.syntax.imports import UnsafeMove, defer_imports
+from stubatlas.syntax.imports import MovableImports
 
-_STATEMENT = [*FILE, "line"]
-
-
-def load_time_graph(targets: DataFrame) -> Graph:
-    """The graph of the ``import_targets`` that run while their module loads."""
-    # A package that imports from itself is only fetching its own submodules.
-    own_package = (F.col("path") == F.col("dep_path")) & (base_name("path") == "__init__.py")
-    return Graph.from_edges(targets.filter(F.col("import.runs_on_load") & ~own_package).select(*EDGE).distinct())
+# What has to be parsed for the ``import_targets`` that ``untangle`` takes.
+IMPORTS_PART = "imports+names+line+runs_on_load"
 
 
 def untangle(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per file on a load-time cycle, given stored ``import_targets``.
 
-    ``rewrite_status`` is rewritten if imports were moved (``moved_lines`` are their lines in the old text),
-    refused if the file stays on a cycle without a change, and otherwise unchanged. ``refusal`` says why
-    a file that is ``still_on_cycle`` could not be taken off it.
+    ``rewrite_status`` is rewritten if imports were moved (``moved_lines`` are their lines in the old text, and
+    ``new_content`` is the new one), refused if the file stays on a cycle without a change, and otherwise unchanged.
+    ``refusal`` says why a file that is ``still_on_cycle`` could not be taken off it.
     """
-    graph = load_time_graph(targets)
-    statements = targets.filter("import.runs_on_load").select(*EDGE, "import.line").distinct()
-    statements = materialize(statements.join(cycle_edges(graph), EDGE))
-    files = materialize(_files_on_cycles(statements, sources, targets))
-
-    checked = map_rows(
-        files, ["content", "exported", "lines"], _obstacles, "obstacles array<struct<line:int, obstacle:string>>"
+    from_itself, binds_module = F.col("path") == F.col("dep_path"), F.size("import.names") == 0
+    # A package that imports from itself is only fetching its own submodules.
+    on_load = targets.filter(F.col("import.runs_on_load") & ~(from_itself & (base_name("path") == "__init__.py")))
+    graph = Graph.from_edges(on_load.select(*EDGE).distinct())
+    statements = on_load.select(
+        *EDGE, "import.line", binds_module.alias("binds_module"), from_itself.alias("from_itself")
     )
-    statements = statements.join(checked.select(*FILE, F.inline("obstacles")), _STATEMENT)
-    edges = statements.groupBy(*EDGE).agg(F.collect_set("line").alias("lines"), F.min("obstacle").alias("obstacle"))
-    edges = materialize(_mark_moves(graph, materialize(edges)))
-
-    lines = F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.when(F.col("is_moved"), F.col("lines"))))))
-    decisions = edges.groupBy(*FILE).agg(
-        lines.alias("moved_lines"),
-        F.bool_or("is_stuck").alias("still_on_cycle"),
-        F.min(F.when(F.col("is_stuck"), F.col("obstacle"))).alias("refusal"),
+    statements = materialize(statements.join(cycle_edges(graph), EDGE))
+    files = spread(materialize(_files_on_cycles(statements, sources, targets)))
+
+    added = "obstacles array<struct<line:int, obstacle:string>>"
+    obstacles = map_rows(files, ["content", "exported", "imports"], _find_obstacles, added)
+    edges = (
+        statements.join(obstacles.select(*FILE, F.inline("obstacles")), [*FILE, "line"])
+        .groupBy(*EDGE)
+        .agg(F.collect_set("line").alias("lines"), F.min("obstacle").alias("obstacle"))
     )
-    untouched = F.when(F.col("still_on_cycle"), "refused").otherwise("unchanged")
-    status = F.when(F.size("moved_lines") > 0, "rewritten").otherwise(untouched)
-    files = files.join(decisions, FILE).withColumns({"lines": F.col("moved_lines"), "rewrite_status": status})
-    rewritten = map_rows(files, ["content", "exported", "lines"], _rewrite, "new_content string")
-    return rewritten.select(
-        *FILE, "component", "rewrite_status", "moved_lines", "still_on_cycle", "refusal", "new_content"
+    decided = files.select(*FILE, "component", "content").join(_decide(graph, materialize(edges)), FILE)
+    return map_rows(
+        decided.withColumn("lines", F.col("moved_lines")), ["content", "lines"], _rewrite, "new_content string"
     )
 
 
 def _files_on_cycles(statements: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each such file with its text, the ``lines`` of its imports on cycles, and the names others take from it."""
-    files = statements.groupBy(*FILE, "component").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    files = lookup_join(sources.select(*FILE, "content"), files, FILE).distinct()
+    """Each such file with its text, its ``imports`` on cycles, and the names that others take from it."""
+    imports = F.collect_set(F.struct("line", "binds_module", "from_itself")).alias("imports")
+    files = statements.groupBy(*FILE, "component").agg(imports)
+    files = lookup_join(sources.select(*FILE, "content"), files, FILE).dropDuplicates(FILE)
     taken = targets.select("root_id", F.col("dep_path").alias("path"), F.explode("import.names").alias("name"))
     taken = lookup_join(taken, statements.select(*FILE), FILE, "left_semi")
-    return files.join(taken.groupBy(*FILE).agg(F.collect_set("name").alias("exported")), FILE, "left")
+    files = files.join(taken.groupBy(*FILE).agg(F.collect_set("name").alias("exported")), FILE, "left")
+    # What a package's __init__ imports is its public face, whether or not this workspace uses it.
+    exported = F.when(base_name("path") == "__init__.py", F.lit(["*"])).otherwise(F.coalesce("exported", F.array()))
+    return files.withColumn("exported", exported)
 
 
-def _mark_moves(graph: Graph, edges: DataFrame) -> DataFrame:
-    """Mark the edges that go against the load order, and those on a cycle of imports that cannot move."""
-    fixed = condense(graph.with_edges(edges.filter(F.isnotnull("obstacle")).select(*EDGE)))
+def _decide(graph: Graph, edges: DataFrame) -> DataFrame:
+    """Move the imports that go against the load order, and find the files on cycles of imports that cannot move."""
+    is_movable = F.isnull("obstacle")
+    fixed = condense(graph.with_edges(edges.filter(~is_movable).select(*EDGE)))
     places = lookup_join(fixed.members, levels(fixed.graph).withColumnRenamed("path", "component"), COMPONENT)
     placed = with_both_ends(edges, materialize(places.select(*FILE, F.struct("level", "component").alias("place"))))
-    is_movable = F.isnull("obstacle")
-    goes_against = (F.col("place") < F.col("dep_place")) | (F.col("path") == F.col("dep_path"))
-    is_stuck = ~is_movable & (F.col("place") == F.col("dep_place"))
-    return placed.withColumns({"is_moved": is_movable & goes_against, "is_stuck": is_stuck})
 
+    goes_against = (F.col("place") < F.col("dep_place")) | (F.col("path") == F.col("dep_path"))
+    moved = F.collect_list(F.when(is_movable & goes_against, F.col("lines")))
+    refusal = F.min(F.when(F.col("place") == F.col("dep_place"), F.col("obstacle")))
+    status = F.when(F.size(moved) > 0, "rewritten").when(refusal.isNotNull(), "refused").otherwise("unchanged")
+    return placed.groupBy(*FILE).agg(
+        status.alias("rewrite_status"),
+        F.sort_array(F.array_distinct(F.flatten(moved))).alias("moved_lines"),
+        refusal.isNotNull().alias("still_on_cycle"),
+        refusal.alias("refusal"),
+    )
 
-def _obstacles(content: str, exported: list[str] | None, lines: list[int]) -> tuple[list]:
-    def obstacle(line: int) -> str | None:
-        try:
-            defer_imports(content, [line], exported or ())
-        except UnsafeMove as refusal:
-            return f"line {line}: {refusal}"
-        return None
 
-    return ([(line, obstacle(line)) for line in lines],)
+def _find_obstacles(content: str, exported: list[str], imports: list[dict]) -> tuple[list]:
+    movable = MovableImports(content, exported)
+    return ([(item["line"], movable.obstacle(**item)) for item in imports],)
 
 
-def _rewrite(content: str, exported: list[str] | None, lines: list[int]) -> tuple[str | None]:
-    return (defer_imports(content, lines, exported or ()) if lines else None,)
+def _rewrite(content: str, lines: list[int]) -> tuple[str | None]:
+    return (MovableImports(content).moved(lines) if lines else None,)

@@ -15,7 +15,7 @@ from stubatlas.operators.ingestion import decode_entries
 from stubatlas.operators.progress import count_per_root
 from stubatlas.plans.corpus import NAME_PARTS, PLANNING_PARTS
 from stubatlas.plans.ingestion import unpack_and_scan
-from stubatlas.settings import TASK_TEMPLATE, Exclusions, ImportLine, RiskRule
+from stubatlas.settings import TASK_TEMPLATE, Exclusions, ImportLine, RiskRule, ScanScope
 from stubatlas.sources.folders import scan_folders
 from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import Output, read_table
@@ -46,10 +46,11 @@ def analyze_folders(
     rule: RiskRule = RiskRule(),
     line: ImportLine = ImportLine(),
     template: str = TASK_TEMPLATE,
+    scope: ScanScope = ScanScope(),
 ) -> DataFrame:
     """Run the whole analysis on existing folders. Here the input holds one folder per workspace, not tables."""
     output = Output(spark, output_dir)
-    files = output.write_once("source_files", lambda: decode_entries(scan_folders(spark, data_dir)))
+    files = output.write_once("source_files", lambda: decode_entries(scan_folders(spark, data_dir, scope=scope)))
     return _analyze(files, files, output, exclusions, rule, line, template)
 
 

@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubatlas.functions import modules
-from stubatlas.graph.breaking import cycle_victims
-from stubatlas.graph.components import cyclic_components
+from stubatlas.graph.breaking import cycle_report
 from stubatlas.graph.model import Graph
 from stubatlas.graph.ordering import topological_order
 from stubatlas.keys import EDGE, FILE, LIBRARY
 from stubatlas.operators import dependencies, discovery
-from stubatlas.operators.facts import parse_sources, summarize
+from stubatlas.operators.facts import parse_importers, parse_sources, summarize
 from stubatlas.plans.corpus import NAME_PARTS, Corpus
 from stubatlas.settings import Exclusions
 from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import Output
 
 
-def _parse_imports(sources: DataFrame) -> DataFrame:
-    return parse_sources(sources.filter(F.col("content").contains("import")), "imports")
-
-
 def module_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The module names that each file imports, with relative imports resolved."""
-    return dependencies.module_imports(_parse_imports(Corpus.read(spark, data_dir).sources))
+    return dependencies.module_imports(parse_importers(Corpus.read(spark, data_dir).sources, "imports"))
 
 
 def resolve_relative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct relative import with its absolute name, which is null if it climbs out of the workspace."""
-    imports = _parse_imports(Corpus.read(spark, data_dir).sources).select(*FILE, F.inline("imports"))
+    imports = parse_importers(Corpus.read(spark, data_dir).sources, "imports").select(*FILE, F.inline("imports"))
     relative = imports.filter(F.col("level") > 0).select(*FILE, "level", "module").distinct()
     return relative.withColumn("name", modules.resolve_relative("path", F.col("module"), F.col("level")))
 
@@ -67,8 +62,7 @@ def dependency_order(spark: SparkSession, data_dir: str, output_dir: str | None
     The table ``import_cycles`` lists the files on each cycle; ``dropped_in_round`` marks those chosen to break it.
     """
     graph, output = Corpus.read(spark, data_dir).graph(), Output(spark, output_dir)
-    cycles = cyclic_components(graph).join(cycle_victims(graph).drop("component"), FILE, "left")
-    victims = output.write("import_cycles", cycles).filter(F.isnotnull("dropped_in_round"))
+    victims = output.write("import_cycles", cycle_report(graph)).filter(F.isnotnull("dropped_in_round"))
     return output.write(
         "dependency_order", dependencies.with_dependency_lists(topological_order(graph, victims), graph.edges)
     )
@@ -93,14 +87,12 @@ def library_order(spark: SparkSession, data_dir: str, *, exclusions: Exclusions
 def external_packages(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """How widely libraries import each package that is not part of their own workspace."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    return dependencies.external_packages(_parse_imports(corpus.included), corpus.files, corpus.libraries)
+    return dependencies.external_packages(parse_importers(corpus.included, "imports"), corpus.files, corpus.libraries)
 
 
 def missed_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The imports between files that matching by exact module name does not see."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    facts = materialize(
-        parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports+names", "refs")
-    )
+    facts = materialize(parse_importers(corpus.sources, "imports+names", "refs").distinct())
     targets = dependencies.import_targets(facts, corpus.sources, corpus.libraries)
     return dependencies.missed_dependencies(targets, dependencies.dependency_edges(summarize(facts), corpus.sources))

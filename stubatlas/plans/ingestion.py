@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stubatlas.frames import fingerprint
 from stubatlas.keys import FILE
 from stubatlas.operators.ingestion import decode_entries, quarantined_rows, sound_rows
+from stubatlas.settings import ScanScope
 from stubatlas.sources.folders import scan_folders, write_folders
 from stubatlas.sources.tables import Output, check_schema, read_table
 
@@ -48,6 +49,8 @@ def ingest_source_trees(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def ingest_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: ScanScope = ScanScope()
+) -> DataFrame:
     """Store existing folders as the corpus. Here the input holds one folder per workspace instead of tables."""
-    return Output(spark, output_dir).write("source_files", decode_entries(scan_folders(spark, data_dir)))
+    return Output(spark, output_dir).write("source_files", decode_entries(scan_folders(spark, data_dir, scope=scope)))

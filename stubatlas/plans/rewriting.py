@@ -9,9 +9,8 @@ from stubatlas.graph.model import Graph
 from stubatlas.keys import FILE
 from stubatlas.operators import facts, rewriting
 from stubatlas.operators.dependencies import dependency_edges, import_targets
-from stubatlas.operators.facts import parse_sources
 from stubatlas.operators.ingestion import find_problems
-from stubatlas.operators.untangling import untangle
+from stubatlas.operators.untangling import IMPORTS_PART, untangle
 from stubatlas.plans.corpus import NAME_PARTS, Corpus
 from stubatlas.settings import Exclusions, ImportLine, RiskRule
 from stubatlas.sources.folders import scan_folders, write_folders
@@ -24,21 +23,21 @@ def risky_imports(spark: SparkSession, data_dir: str, *, rule: RiskRule = RiskRu
     candidates = Corpus.read(spark, data_dir).sources.filter(
         may_mention(F.col("content"), rule.prefix.partition(".")[0])
     )
-    return rewriting.risky_imports(parse_sources(candidates, "imports"), rule)
+    return rewriting.risky_imports(facts.parse_sources(candidates, "imports"), rule)
 
 
 def circular_import_audit(spark: SparkSession, data_dir: str, *, rule: RiskRule = RiskRule()) -> DataFrame:
     """The files that the rule flags against those that really lie on a cycle."""
     sources = Corpus.read(spark, data_dir).sources
-    parsed = materialize(parse_sources(sources, *NAME_PARTS))
-    graph = Graph.of(parsed.select(*FILE).distinct(), dependency_edges(facts.summarize(parsed)).distinct())
+    parsed = materialize(facts.parse_sources(sources, *NAME_PARTS).distinct())
+    graph = Graph.of(parsed, dependency_edges(facts.summarize(parsed)))
     return rewriting.circular_import_audit(rewriting.risky_imports(parsed, rule), cyclic_components(graph))
 
 
 def symbol_users(spark: SparkSession, data_dir: str, *, symbol: str = ImportLine.symbol) -> DataFrame:
     """The functions that mention a symbol."""
     candidates = Corpus.read(spark, data_dir).sources.filter(may_mention(F.col("content"), symbol))
-    return rewriting.symbol_users(parse_sources(candidates, "functions+mentions"), symbol)
+    return rewriting.symbol_users(facts.parse_sources(candidates, "functions+mentions"), symbol)
 
 
 def strip_import(
@@ -126,7 +125,7 @@ def file_errors(
     """Store every Python file that could not be read, parsed or safely rewritten, with the reason."""
     corpus = Corpus.read(spark, data_dir, exclusions)
     errors = facts.file_errors(
-        parse_sources(corpus.sources, keep=[*FILE, "read_error"]), _risky_rewrites(corpus, rule, line)
+        facts.parse_sources(corpus.sources, keep=[*FILE, "read_error"]), _risky_rewrites(corpus, rule, line)
     )
     return Output(spark, output_dir).write("file_errors", errors)
 
@@ -139,9 +138,7 @@ def untangle_import_cycles(
     The result has one row per file that was on a cycle: what was moved, or why it is still on one, and its text.
     """
     corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir).apart_from(data_dir)
-    parsed = materialize(
-        parse_sources(corpus.sources.filter(F.col("content").contains("import")), "imports+names+line+runs_on_load")
-    )
+    parsed = materialize(facts.parse_importers(corpus.sources, IMPORTS_PART).distinct())
     targets = materialize(import_targets(parsed, corpus.sources, corpus.libraries))
     untangled = output.write("untangled_files", untangle(corpus.sources, targets))
     output.write("source_files", rewriting.apply_rewrites(corpus.files, untangled).select(*corpus.files.columns))

@@ -1,7 +1,8 @@
 """Running small Python helpers inside Spark tasks, with rows travelling as Arrow batches."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Output rows can hold whole files, so batches are kept short.
-_ROWS_PER_BATCH = 1024
+# Output rows can hold whole files, so batches are cut by size rather than by count.
+_BYTES_PER_BATCH = 1024 * 1024
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
 _SMALL_SCAN_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -35,6 +36,18 @@ def _values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
+def _chunks(records: Iterable[tuple]) -> Iterator[list[tuple]]:
+    chunk, n_bytes = [], 0
+    for record in records:
+        chunk.append(record)
+        n_bytes += sum(map(sys.getsizeof, record))
+        if n_bytes >= _BYTES_PER_BATCH:
+            yield chunk
+            chunk, n_bytes = [], 0
+    if chunk:
+        yield chunk
+
+
 def map_partitions(rows: DataFrame, func: RecordFunction, added: str, kept: Sequence[str] = ()) -> DataFrame:
     """Stream each partition through ``func``, which takes tuples and yields the columns ``kept``, then ``added``."""
     schema = StructType([rows.schema[name] for name in kept] + StructType.fromDDL(added).fields).toNullable()
@@ -43,7 +56,7 @@ def map_partitions(rows: DataFrame, func: RecordFunction, added: str, kept: Sequ
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in zip(*map(_values, batch.columns)))
-        for chunk in batched(func(records), _ROWS_PER_BATCH):
+        for chunk in _chunks(func(records)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)

@@ -9,7 +9,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows hold whole source files and logs, so the default batch of 4,096 can take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Iterative jobs run the same few hundred stages again and again; the default keeps the code of only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

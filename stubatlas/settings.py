@@ -29,6 +29,16 @@ class Exclusions:
     globs: tuple[str, ...] = ("*.egg-info", "build", "dist", "__pycache__", "venv", ".venv", "env", ".env")
 
 
+@dataclass(frozen=True)
+class ScanScope:
+    """Which real folders are scanned. By default, all."""
+
+    # The names of the workspace folders to take; none means all of them.
+    workspaces: tuple[str, ...] = ()
+    # Directories of these names are listed but not entered, which saves reading, say, .git or .venv.
+    skip_dirs: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class RiskRule:
     """A file risks a circular import if its ``from`` imports under ``prefix`` contain every substring."""

@@ -9,6 +9,7 @@ import stat
 import uuid
 from collections import deque
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 from urllib.parse import urlparse
 
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from stubatlas.frames import union_all
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.tasks import map_partitions, map_rows
-from stubatlas.settings import LISTED_ENTRIES_PER_TASK
+from stubatlas.settings import LISTED_ENTRIES_PER_TASK, ScanScope
 from stubatlas.sources.storage import materialize
 
 _DIRECTORIES_PER_LIST_TASK = 100
 _FILES_PER_READ_TASK = 10_000
+# A Spark row holds less than 2 GiB, and a file is in it twice while it is decoded.
+_MAX_VALUE_BYTES = 1_000_000_000
 
 
 def mounted_path(location: str) -> bytes:
@@ -73,7 +76,9 @@ def _write_entry(base: bytes, staging: bytes, target: str, is_dir: bool, raw_byt
     return (True,)
 
 
-def scan_folders(spark: SparkSession, location: str, roots: DataFrame | None = None) -> DataFrame:
+def scan_folders(
+    spark: SparkSession, location: str, roots: DataFrame | None = None, scope: ScanScope = ScanScope()
+) -> DataFrame:
     """List and read all below the folders in ``location``: root_id, path, is_dir, raw_bytes, read_error.
 
     A folder's name is its root_id; for folders made by ``write_folders``, a table of ``roots`` restores the ids
@@ -82,27 +87,26 @@ def scan_folders(spark: SparkSession, location: str, roots: DataFrame | None = N
     base = mounted_path(location)
     if not os.path.isdir(base):
         raise NotADirectoryError(location)
-    listing, n_entries = _list_folders(spark, base)
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_entries // _FILES_PER_READ_TASK)
+    listing, n_entries = _list_folders(spark, base, scope)
     name = F.split(F.make_valid_utf8(F.col("entry").cast("string")), "/", 2)
-    entries = listing.filter(F.size(name) == 2).select(
-        name[0].alias("folder"), name[1].alias("path"), "is_dir", F.when(~F.col("is_dir"), F.col("entry")).alias("file")
-    )
-    if roots is None:
-        entries = entries.withColumn("root_id", F.col("folder"))
-    else:
-        renamed = roots.select("root_id", folder_name(F.col("root_id")).alias("folder"))
-        entries = lookup_join(
-            entries, renamed.filter(F.col("folder") != F.col("root_id")).distinct(), ["folder"], "left"
-        )
-    entries = entries.select(F.coalesce("root_id", "folder").alias("root_id"), "path", "is_dir", "file")
-    entries = entries.repartition(n_tasks, "root_id", "path")
-    return map_rows(entries, ["file"], partial(_read_file, base), "raw_bytes binary, read_error string")
-
-
-def _list_folders(spark: SparkSession, base: bytes) -> tuple[DataFrame, int]:
+    file = F.when(~F.col("is_dir"), F.col("entry")).alias("file")
+    entries = listing.filter(F.size(name) == 2).select(name[0].alias("root_id"), name[1].alias("path"), "is_dir", file)
+    if roots is not None:
+        entries = _with_original_ids(entries, roots)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_entries // _FILES_PER_READ_TASK)
+    shared_out = entries.repartition(n_tasks, "root_id", "path")
+    return map_rows(shared_out, ["file"], partial(_read_file, base), "raw_bytes binary, read_error string")
+
+
+def _with_original_ids(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    names = roots.select(F.col("root_id").alias("original_id"), folder_name(F.col("root_id")).alias("root_id"))
+    named = lookup_join(entries, names.filter(F.col("root_id") != F.col("original_id")).distinct(), ["root_id"], "left")
+    return named.withColumn("root_id", F.coalesce("original_id", "root_id")).drop("original_id")
+
+
+def _list_folders(spark: SparkSession, base: bytes, scope: ScanScope) -> tuple[DataFrame, int]:
     """Walk in waves. A task lists a bounded number of entries and leaves its other directories to the next wave."""
-    walk = partial(_walk, base, LISTED_ENTRIES_PER_TASK.of(spark))
+    walk = partial(_walk, base, scope, LISTED_ENTRIES_PER_TASK.of(spark))
     pending = spark.range(1, numPartitions=1).select(F.lit(b"").alias("entry"))
     waves, n_entries = [], 0
     while True:
@@ -116,31 +120,31 @@ def _list_folders(spark: SparkSession, base: bytes) -> tuple[DataFrame, int]:
         pending = wave.filter("is_pending").select("entry").repartition(n_tasks, "entry")
 
 
-def _walk(base: bytes, budget: int, directories: Iterator[tuple[bytes]]) -> Iterator[tuple[bytes, bool, bool]]:
-    unvisited = deque()
-
-    def visit(directory: bytes) -> Iterator[tuple[bytes, bool, bool]]:
-        nonlocal budget
-        try:
-            children = os.scandir(os.path.join(base, directory))
-        except (PermissionError, FileNotFoundError):
-            return
-        with children:
-            for child in children:
-                budget -= 1
-                entry = os.path.join(directory, child.name)
-                if child.is_dir(follow_symlinks=False):
-                    unvisited.append(entry)
-                else:
-                    yield entry, child.is_symlink() and os.path.isdir(child.path), False
-
-    for (directory,) in directories:
-        yield from visit(directory)
-    while unvisited:
-        directory, is_pending = unvisited.popleft(), budget <= 0
-        yield directory, True, is_pending
-        if not is_pending:
-            yield from visit(directory)
+def _walk(base: bytes, scope: ScanScope, budget: int, directories: Iterator[tuple[bytes]]) -> Iterator[tuple]:
+    """List the given directories, and then those found below them for as long as the budget lasts."""
+    queue = deque((directory, False) for (directory,) in directories)
+    while queue:
+        directory, is_new = queue.popleft()
+        if is_new:
+            yield directory, True, budget <= 0
+            if budget <= 0:
+                continue
+        for child in _children(base, directory, scope):
+            budget -= 1
+            entry = os.path.join(directory, child.name)
+            if child.is_dir(follow_symlinks=False):
+                queue.append((entry, True))
+            else:
+                yield entry, child.is_symlink() and os.path.isdir(child.path), False
+
+
+def _children(base: bytes, directory: bytes, scope: ScanScope) -> Iterator[os.DirEntry]:
+    """A directory that is skipped, forbidden or gone counts as empty. Other errors fail the task, which is retried."""
+    if os.fsdecode(os.path.basename(directory)) in scope.skip_dirs and b"/" in directory:
+        return
+    takes_all = directory or not scope.workspaces
+    with suppress(PermissionError, FileNotFoundError), os.scandir(os.path.join(base, directory)) as children:
+        yield from (child for child in children if takes_all or os.fsdecode(child.name) in scope.workspaces)
 
 
 def _read_file(base: bytes, entry: bytes | None) -> tuple[bytes | None, str | None]:
@@ -151,8 +155,11 @@ def _read_file(base: bytes, entry: bytes | None) -> tuple[bytes | None, str | No
     try:
         if os.path.islink(path) and not os.path.realpath(path).startswith(root):
             return None, "the link leads out of its workspace"
-        if not stat.S_ISREG(os.stat(path).st_mode):
+        status = os.stat(path)
+        if not stat.S_ISREG(status.st_mode):
             return None, "not a regular file"
+        if status.st_size > _MAX_VALUE_BYTES:
+            return None, f"{status.st_size} bytes are too many for one value"
         with open(path, "rb") as file:
             return file.read(), None
     except OSError as error:

@@ -91,7 +91,7 @@ class KeyedTable:
         rows = rows if "is_delete" in rows.columns else rows.withColumn("is_delete", F.lit(False))
         # Numbering past unfinished folders too means that nothing is ever overwritten.
         taken = [int(folder.split("-")[0]) for folder in storage.child_names(self.spark, self.location)]
-        rows.write.parquet(f"{self.location}/{max(taken, default=0) + 1:09d}-{kind}-{name}")
+        storage.marking_writer(rows).parquet(f"{self.location}/{max(taken, default=0) + 1:09d}-{kind}-{name}")
         if kind == "base":
             self._schema = rows.schema
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Makes the scratch folder's name unique to this process, so that it can hold nobody else's files.
 _PROCESS_TOKEN = uuid.uuid4().hex
@@ -19,6 +19,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def marking_writer(rows: DataFrame, mode: str = "error") -> DataFrameWriter:
+    """A writer that leaves the marker which ``is_complete`` looks for, even where the cluster turns markers off."""
+    return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, location: str) -> bool:
     """Whether a Spark write to ``location`` ran to its end."""
     return exists(spark, f"{location}/_SUCCESS")

@@ -83,7 +83,7 @@ class Output:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table, replacing the one from an earlier run, and return the stored copy."""
         location = table_location(self.folder, name)
-        rows.write.mode("overwrite").parquet(location)
+        storage.marking_writer(rows, "overwrite").parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -8,9 +8,13 @@ from stubatlas.sources.tables import SCHEMAS, Output, read_table
 from stubatlas.streaming.live import LiveTable
 
 
-def read_inbox(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream with the schema of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, as a stream with the schema of the table ``name``.
+
+    A backlog is worked off in batches of about ``batch_bytes``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(folder)
 
 
 class Replay:
@@ -23,7 +27,7 @@ class Replay:
         self._waiting = output.location(f"replay/{name}/{extent.fingerprint}of{n_batches}")
         if not storage.is_complete(self.spark, self._waiting):
             batches = log.withColumn("batch", extent.batch_number(n_batches))
-            batches.write.mode("overwrite").partitionBy("batch").parquet(self._waiting)
+            storage.marking_writer(batches, "overwrite").partitionBy("batch").parquet(self._waiting)
         inbox = output.location(f"inbox/{name}")
         storage.make_folder(self.spark, inbox)
         self._delivered = f"{inbox}/{extent.fingerprint}of{n_batches}"

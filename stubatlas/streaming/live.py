@@ -11,11 +11,11 @@ from stubatlas.frames import empty_like
 from stubatlas.sources.keyed_table import KeyedTable
 from stubatlas.sources.tables import Output, table_location
 
-# State on local disk rather than on the heap, with only each batch's changes copied to shared storage.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on local disk rather than on the heap, one store per join, and only each batch's changes copied away.
+_ROCKSDB_SETTINGS = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -24,7 +24,9 @@ _STATE_SETTINGS = {
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
     # Adaptive execution cannot resize the partitions that hold state, so their number starts from the cluster's size.
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
+        defaults |= _ROCKSDB_SETTINGS
     open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, defaults[key])

@@ -1,8 +1,11 @@
 import os
 from functools import cached_property
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
+from stubatlas.jobs import JOBS
 from stubatlas.session import build_session
 from tests import odd_rows
 from tests.brute_force import Answers
@@ -11,7 +14,13 @@ from tests.support import load_tables, write_tables
 
 class Dataset:
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder, self._results = folder, {}
+
+    def result_of(self, spark: SparkSession, job: str) -> pa.Table:
+        """Run a job once, however many tests compare its result."""
+        if job not in self._results:
+            self._results[job] = JOBS[job](spark, self.folder).toArrow()
+        return self._results[job]
 
     @cached_property
     def tables(self) -> dict[str, list]:

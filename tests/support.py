@@ -69,7 +69,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(map(_frozen, table.to_pylist()))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The result has exactly these rows, in any order; floating-point values may differ in the last digits."""
 
     def split(rows: Iterable[tuple]) -> tuple[Counter, list]:
@@ -80,7 +80,7 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
         floats = [[value for value in row if isinstance(value, float)] for row in rows]
         return Counter(exact), [value for _, values in sorted(zip(map(repr, exact), floats)) for value in values]
 
-    columns = result.columns
+    columns = result.schema.names
     (found, found_floats), (wanted, wanted_floats) = split(rows_of(result)), split(map(_frozen, expected))
     assert {"surplus": list(found - wanted)[:3], "missing": list(wanted - found)[:3]} == {"surplus": [], "missing": []}
     assert found_floats == pytest.approx(wanted_floats, rel=1e-9)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from stubatlas.plans import ingestion, rewriting
+from stubatlas.settings import ScanScope
 from stubatlas.sources.folders import mounted_path, scan_folders, write_folders
 from tests.support import arrow_table, assert_rows, rows_of
 
@@ -61,6 +62,14 @@ def test_nothing_is_written_outside_the_target(spark, tmp_path, path):
     assert not os.listdir(tmp_path / "elsewhere")
 
 
+def test_a_scan_can_be_limited_to_some_workspaces_and_skip_directories(spark, tmp_path):
+    for path in ("mine/.git/objects/x", "mine/a.py", "other/b.py"):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).touch()
+    found = scan_folders(spark, str(tmp_path), scope=ScanScope(workspaces=("mine",), skip_dirs=(".git",)))
+    assert_rows(found.select("root_id", "path"), [("mine", ".git"), ("mine", "a.py")])
+
+
 def test_folders_need_a_mounted_file_system():
     with pytest.raises(ValueError, match="mounted"):
         mounted_path("hdfs://cluster/trees")

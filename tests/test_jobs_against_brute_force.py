@@ -13,7 +13,7 @@ EXACT_JOBS = [name for name in JOBS if has_answer(name)]
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
 def test_job_matches_brute_force(spark, request, tables, job):
     dataset = request.getfixturevalue(tables)
-    assert_rows(JOBS[job](spark, dataset.folder), dataset.answers.of(job))
+    assert_rows(dataset.result_of(spark, job), dataset.answers.of(job))
 
 
 def test_the_other_jobs_are_those_with_tests_of_their_own():

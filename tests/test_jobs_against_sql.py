@@ -3,7 +3,6 @@
 import duckdb
 import pytest
 
-from stubatlas.jobs import JOBS
 from stubatlas.plans.sql_statements import sql_statements
 from stubatlas.sources.tables import SCHEMAS, table_location
 from tests.support import assert_rows, rows_of
@@ -14,11 +13,11 @@ STATEMENTS = sql_statements()
 @pytest.mark.parametrize("job", STATEMENTS)
 @pytest.mark.parametrize("tables", ["odd", "sample"])
 def test_job_matches_its_sql(spark, request, tables, job):
-    folder = request.getfixturevalue(tables).folder
+    dataset = request.getfixturevalue(tables)
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.read_parquet(table_location(folder, name)).create_view(name)
+            database.read_parquet(table_location(dataset.folder, name)).create_view(name)
         expected = database.sql(STATEMENTS[job]).to_arrow_table()
-    result = JOBS[job](spark, folder)
-    assert result.columns == expected.column_names
+    result = dataset.result_of(spark, job)
+    assert result.column_names == expected.column_names
     assert_rows(result, rows_of(expected))

@@ -7,7 +7,7 @@ import sys
 import pytest
 
 from stubatlas.plans import rewriting
-from stubatlas.syntax.imports import UnsafeMove, defer_imports
+from stubatlas.syntax.imports import MovableImports
 from tests.brute_force import syntax
 from tests.support import assert_rows, rows_of, source_files
 
@@ -18,6 +18,7 @@ CIRCULAR_PACKAGE = {
         "from .shapes import (\n    Square as S,\n)\nclass Shape:\n    def unit(self):\n        return S().name\n"
     ),
     "pkg/shapes.py": "from pkg.base import Shape\nclass Square(Shape):\n    name = 'square'\n",
+    "pkg/vain.py": "from .vain import f\ndef f():\n    return f\n",
     "pkg/bystander.py": "from .base import Shape\ndef f():\n    return Shape\n",
 }
 
@@ -26,7 +27,7 @@ def try_package(folder, contents: dict[str, str]) -> subprocess.CompletedProcess
     for path, content in contents.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_text(content)
-    program = "from pkg.base import Shape; print(Shape().unit())"
+    program = "import pkg.vain; from pkg.base import Shape; print(Shape().unit())"
     return subprocess.run([sys.executable, "-c", program], cwd=folder, capture_output=True, text=True, timeout=60)
 
 
@@ -34,6 +35,7 @@ def test_a_package_that_could_not_load_works_afterwards(spark, make_dataset, tmp
     folder = make_dataset(source_files=source_files("r", CIRCULAR_PACKAGE) * 2).folder
     report = rewriting.untangle_import_cycles(spark, folder, f"{tmp_path}/out")
     expected = [("pkg/base.py", "rewritten", [1], False), ("pkg/shapes.py", "unchanged", [], False)]
+    expected.append(("pkg/vain.py", "rewritten", [1], False))
     assert_rows(report.select("path", "rewrite_status", "moved_lines", "still_on_cycle"), expected)
     rewritten = dict(rows_of(spark.read.parquet(f"{tmp_path}/out/source_files.parquet").select("path", "content")))
     assert "circular import" in try_package(tmp_path / "before", CIRCULAR_PACKAGE).stderr
@@ -73,11 +75,12 @@ def test_only_imports_move_and_only_the_reported_cycles_remain(spark, request, t
         ("from m import x\ndef f(): return x\n", [], "line of its own"),
         ("from m import x; y = 1\n", [], "shares its line"),
         ("if a: from m import x\n", [], "inside a block"),
+        ("from m import x\ndef f(): \\\n    return x\n", [], "line of its own"),
+        ("import plugins\n", [], "side effects"),
         ("from m import *\n", [], "star import"),
-        ("from m import x\n", ["x"], "another file imports x"),
-        ("from m import x\n", ["*"], "another file imports x"),
+        ("from m import x\n", ["x"], "other files import x"),
+        ("from m import x\n", ["*"], "other files import x"),
     ],
 )
 def test_unsafe_moves_are_refused(content, exported, reason):
-    with pytest.raises(UnsafeMove, match=reason):
-        defer_imports(content, [1], exported)
+    assert reason in MovableImports(content, exported).obstacle(1, binds_module=True)
