@@ -40,9 +40,9 @@ def parse_sources(files: DataFrame, *parts: str, keep: list[str] = FILE) -> Data
     return map_partitions(texts, partial(_describe_files, list(columns.values())), ", ".join(added), kept=keep)
 
 
-def parse_importers(files: DataFrame, *parts: str) -> DataFrame:
-    """``parse_sources`` for only those files that can have an import statement."""
-    return parse_sources(files.filter(F.col("content").contains("import")), *parts)
+def select_parts(facts: DataFrame, *parts: str) -> DataFrame:
+    """What ``parse_sources`` would give for ``parts``, taken from facts that have at least those fields."""
+    return facts.select(*FILE, "status", "error", *dict(map(outline_column, parts)))
 
 
 def each(facts: DataFrame, part: str, alias: str) -> DataFrame:

@@ -90,8 +90,20 @@ def localize_in_risky_stub_files(
     return in_any_library(rewrites, libraries)
 
 
+def with_rewrite_status(files: DataFrame, rewrites: DataFrame, *more_columns: str) -> DataFrame:
+    changes = rewrites.select(*FILE, "rewrite_status", *more_columns)
+    return files.join(changes, FILE, "left").fillna({"rewrite_status": "unchanged"})
+
+
 def apply_rewrites(files: DataFrame, rewrites: DataFrame) -> DataFrame:
-    """Each distinct row of ``files`` with its rewritten content, if it has one, and its ``rewrite_status``."""
-    changes = rewrites.select(*FILE, "new_content", "rewrite_status")
-    merged = files.dropDuplicates(FILE).join(changes, FILE, "left").fillna({"rewrite_status": "unchanged"})
+    """Each distinct row of ``files`` with its rewritten content, if it has one, and its ``rewrite_status``.
+
+    Repeats are dropped by the same key that the join uses, so the text is shuffled only once.
+    """
+    merged = with_rewrite_status(files.dropDuplicates(FILE), rewrites, "new_content")
     return merged.withColumn("content", F.coalesce("new_content", "content")).drop("new_content")
+
+
+def rewritten_corpus(files: DataFrame, rewrites: DataFrame) -> DataFrame:
+    """The same in exactly the schema of ``files``, so that any job can take it as its input."""
+    return apply_rewrites(files, rewrites).select(*files.columns)

@@ -7,9 +7,7 @@ from stubatlas.functions.definitions import STUB_EXCEPTION, is_stub, name_list,
 from stubatlas.functions.text import may_mention
 from stubatlas.keys import FILE, LIBRARY
 from stubatlas.operators.discovery import in_libraries, in_owning_library
-from stubatlas.operators.exclusions import without_excluded
 from stubatlas.operators.facts import each
-from stubatlas.settings import Exclusions
 
 
 def may_hold_stubs() -> Column:
@@ -32,18 +30,14 @@ def placeholder_functions(facts: DataFrame) -> DataFrame:
     return defs.filter(F.isnotnull("kind")).distinct()
 
 
-def _unfinished(modules: DataFrame, exclusions: Exclusions) -> DataFrame:
-    return without_excluded(modules, exclusions).filter(F.size("stubs") > 0)
-
-
-def stub_files(modules: DataFrame, libraries: DataFrame, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def stub_files(modules: DataFrame, libraries: DataFrame) -> DataFrame:
     """The summarized modules that have stubs and belong to a library, each once, with their outermost library."""
-    return in_owning_library(_unfinished(modules, exclusions), libraries).drop("library", "n_libraries")
+    return in_owning_library(modules.filter(F.size("stubs") > 0), libraries).drop("library", "n_libraries")
 
 
-def stubs_by_library(modules: DataFrame, libraries: DataFrame, exclusions: Exclusions = Exclusions()) -> DataFrame:
+def stubs_by_library(modules: DataFrame, libraries: DataFrame) -> DataFrame:
     """The same files under every library that contains them."""
-    return in_libraries(_unfinished(modules, exclusions).select(*FILE, "stubs"), libraries).distinct()
+    return in_libraries(modules.filter(F.size("stubs") > 0).select(*FILE, "stubs"), libraries).distinct()
 
 
 def stub_report(by_library: DataFrame) -> DataFrame:

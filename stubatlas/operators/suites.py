@@ -24,9 +24,9 @@ def named_like_tests(files: DataFrame, exclusions: Exclusions = Exclusions()) ->
     return without_excluded(files.filter(is_test_path("path")), exclusions)
 
 
-def cataloged_files(modules: DataFrame, libraries: DataFrame, exclusions: Exclusions = Exclusions()) -> DataFrame:
-    """The summarized modules that appear in the test report, each once, with ``n_tests``."""
-    with_tests = named_like_tests(modules, exclusions).filter(F.col("n_tests") > 0).select(*FILE, "n_tests")
+def cataloged_files(test_modules: DataFrame, libraries: DataFrame) -> DataFrame:
+    """The summarized test files that appear in the test report, each once, with ``n_tests``."""
+    with_tests = test_modules.filter(F.col("n_tests") > 0).select(*FILE, "n_tests")
     return in_any_library(with_tests, libraries)
 
 

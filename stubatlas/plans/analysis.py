@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stubatlas.keys import FILE
 from stubatlas.operators import planning, rewriting, stubs, suites
 from stubatlas.operators.discovery import find_libraries, python_sources
+from stubatlas.operators.exclusions import without_excluded
 from stubatlas.operators.facts import file_errors, parse_sources, summarize
 from stubatlas.operators.ingestion import decode_entries
 from stubatlas.operators.progress import count_per_root
@@ -65,29 +66,27 @@ def _analyze(
 ) -> DataFrame:
     stage, sources = output.write_once, python_sources(files)
     libraries = stage("libraries", lambda: find_libraries(files, exclusions))
-    facts = stage(
-        "parsed_files", lambda: parse_sources(sources, suites.TEST_PART, *NAME_PARTS, keep=[*FILE, "read_error"])
-    )
-    modules = summarize(facts.drop("read_error"))
+    facts = stage("facts", lambda: parse_sources(sources, suites.TEST_PART, *NAME_PARTS, keep=[*FILE, "read_error"]))
+    modules = summarize(without_excluded(facts, exclusions).drop("read_error"))
 
     tests = suites.collect_tests(suites.named_like_tests(facts, exclusions), libraries)
     test_report = stage("test_report", lambda: suites.number_tests(tests))
     stage("test_catalog", lambda: suites.nest_tests(tests))
 
-    unfinished = stubs.stubs_by_library(modules, libraries, exclusions)
+    unfinished = stubs.stubs_by_library(modules, libraries)
     stub_report = stage("stub_report", lambda: stubs.stub_report(unfinished))
     stage("stub_catalog", lambda: stubs.stub_catalog(unfinished))
 
     rewrites = stage(
         "rewrites", lambda: rewriting.localize_in_risky_stub_files(sources, libraries, rule, line, exclusions)
     )
-    new_files = stage("rewritten/source_files", lambda: rewriting.apply_rewrites(files, rewrites))
-    rewritten = new_files.filter(F.col("rewrite_status") == "rewritten")
+    stage("rewritten/source_files", lambda: rewriting.rewritten_corpus(files, rewrites))
+    rewritten = rewrites.filter(F.col("rewrite_status") == "rewritten").withColumnRenamed("new_content", "content")
 
     def plan_rewritten_corpus() -> DataFrame:
         untouched = modules.join(rewritten.select(*FILE), FILE, "left_anti")
         current = untouched.unionByName(summarize(parse_sources(rewritten, *PLANNING_PARTS)))
-        return planning.work_plan(materialize(stubs.stub_files(current, libraries, exclusions)), template)
+        return planning.work_plan(materialize(stubs.stub_files(current, libraries)), template)
 
     plan = stage("work_plan", plan_rewritten_corpus)
     stage("file_errors", lambda: file_errors(facts, rewrites))

@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubatlas.functions.definitions import TEST_PREFIX
-from stubatlas.functions.text import may_mention
+from stubatlas.functions.definitions import STUB_EXCEPTION, TEST_PREFIX
 from stubatlas.keys import FILE, LIBRARY, TEST
 from stubatlas.operators import discovery, progress, stubs, suites
 from stubatlas.operators.facts import parse_sources
-from stubatlas.plans.corpus import Corpus
+from stubatlas.plans.corpus import Corpus, parsed_table_name
 from stubatlas.settings import Exclusions
 from stubatlas.sources.tables import Output, read_table
+from stubatlas.syntax.outline import ALL_PARTS
+
+
+def parse_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all that any job needs from the text, and count each workspace's files by how their parse went.
+
+    Give the data folder itself as the output. The jobs that analyse this corpus then read that table instead of
+    parsing again, until the corpus changes.
+    """
+    corpus = Corpus.read(spark, data_dir)
+    name = parsed_table_name(corpus.files)
+    parsed = Output(spark, output_dir).write_once(name, lambda: parse_sources(corpus.sources, *ALL_PARTS).distinct())
+    return parsed.groupBy("root_id", "status").agg(F.count("*").alias("n_files"))
 
 
 def source_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,14 +33,13 @@ def source_facts(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def stub_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unimplemented function definition, with its line and class. No path is excluded."""
-    candidates = Corpus.read(spark, data_dir).sources.filter(stubs.may_hold_stubs())
-    return stubs.stub_functions(parse_sources(candidates, "functions+owner"))
+    return stubs.stub_functions(Corpus.read(spark, data_dir).facts("functions+owner", about=STUB_EXCEPTION))
 
 
 def placeholder_functions(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The functions in libraries that look unfinished although the stub rule misses them."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    found = stubs.placeholder_functions(parse_sources(corpus.included, "functions+raised_names+has_empty_body"))
+    found = stubs.placeholder_functions(corpus.facts("functions+raised_names+has_empty_body", only=corpus.not_excluded))
     return discovery.in_any_library(found, corpus.libraries)
 
 
@@ -61,7 +72,8 @@ def stub_catalog(
 def candidate_test_files(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """Each library's ``test_*.py`` files, and which of them really hold tests."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    return suites.candidate_test_files(corpus.parse_tests("functions", "classes"), corpus.libraries)
+    facts = corpus.facts("functions", "classes", only=corpus.named_like_tests)
+    return suites.candidate_test_files(facts, corpus.libraries)
 
 
 def files_with_tests(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
@@ -71,15 +83,14 @@ def files_with_tests(spark: SparkSession, data_dir: str, *, exclusions: Exclusio
 
 def testcase_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class declared as a TestCase, with its number of test methods. No path is excluded."""
-    candidates = Corpus.read(spark, data_dir).sources.filter(may_mention(F.col("content"), "TestCase"))
-    return suites.declared_testcases(parse_sources(candidates, "functions+owner", "classes"))
+    return suites.declared_testcases(Corpus.read(spark, data_dir).facts("functions+owner", "classes", about="TestCase"))
 
 
 def inherited_testcases(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The classes that descend from TestCase directly or through other classes of their library."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    candidates = corpus.included.filter(F.col("content").contains("class"))
-    return suites.inherited_testcases(parse_sources(candidates, "classes+base_names"), corpus.libraries)
+    facts = corpus.facts("classes+base_names", only=corpus.not_excluded, about="class")
+    return suites.inherited_testcases(facts, corpus.libraries)
 
 
 def _tests(spark: SparkSession, data_dir: str, exclusions: Exclusions) -> DataFrame:
@@ -122,20 +133,20 @@ def test_catalog(
 def uncollected_tests(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The test functions that the catalog leaves out, and why."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    facts = parse_sources(corpus.sources.filter(may_mention(F.col("content"), TEST_PREFIX)), "functions")
-    return suites.uncollected_tests(facts, corpus.libraries, exclusions)
+    return suites.uncollected_tests(corpus.facts("functions", about=TEST_PREFIX), corpus.libraries, exclusions)
 
 
 def stub_test_mentions(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """How many of its library's tests name each stub; 0 marks a stub that no test would check."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    return suites.stub_test_mentions(corpus.stub_files(), corpus.parse_tests("functions+mentions"), corpus.libraries)
+    test_facts = corpus.facts("functions+mentions", only=corpus.named_like_tests)
+    return suites.stub_test_mentions(corpus.stub_files(), test_facts, corpus.libraries)
 
 
 def library_progress(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """A scorecard per library: files, functions, stubs, tests and the share already implemented."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    return progress.library_progress(parse_sources(corpus.included, "functions"), corpus.libraries)
+    return progress.library_progress(corpus.facts("functions", only=corpus.not_excluded), corpus.libraries)
 
 
 def team_backlog(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:

@@ -1,88 +1,121 @@
 """The usual first steps of a job over source files, in one place."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stubatlas.frames import fingerprint
+from stubatlas.functions.definitions import STUB_EXCEPTION
+from stubatlas.functions.text import may_mention
 from stubatlas.graph.model import Graph
+from stubatlas.keys import FILE
 from stubatlas.operators import dependencies, discovery, stubs, suites
 from stubatlas.operators.exclusions import without_excluded
-from stubatlas.operators.facts import parse_sources, summarize
+from stubatlas.operators.facts import parse_sources, select_parts, summarize
 from stubatlas.settings import Exclusions
+from stubatlas.sources import storage
 from stubatlas.sources.storage import materialize
-from stubatlas.sources.tables import read_table
+from stubatlas.sources.tables import read_table, table_location
 
 # The parts from which a file's dependency names follow, and those plus what gives its stubs and tests.
 NAME_PARTS = ("imports", "refs")
 PLANNING_PARTS = ("functions", *NAME_PARTS)
+_PARSED_FOLDER = "parsed_files"
+
+
+def parsed_table_name(files: DataFrame) -> str:
+    """The name of the stored parse of exactly these Parquet files, so that a changed corpus finds no stale one."""
+    stamps = (f"_metadata.{field}" for field in ("file_name", "file_size", "file_modification_time"))
+    return f"{_PARSED_FOLDER}/{fingerprint(files, *stamps)}"
+
+
+class AnnotatedGraph(NamedTuple):
+    graph: Graph
+    stub_files: DataFrame
+    test_files: DataFrame
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """A ``source_files`` table with the exclusions that apply to it. Each method parses as few files as it can."""
+    """A ``source_files`` table, the exclusions that apply to it, and its stored parse if there is one."""
 
     files: DataFrame
     exclusions: Exclusions = Exclusions()
+    parsed: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, exclusions: Exclusions = Exclusions()) -> Self:
-        return cls(read_table(spark, data_dir, "source_files"), exclusions)
+        files = read_table(spark, data_dir, "source_files")
+        if storage.exists(spark, f"{data_dir}/{_PARSED_FOLDER}"):
+            location = table_location(data_dir, parsed_table_name(files))
+            if storage.is_complete(spark, location):
+                return cls(files, exclusions, spark.read.parquet(location))
+        return cls(files, exclusions)
 
     @cached_property
     def sources(self) -> DataFrame:
         """All ``.py`` files."""
         return discovery.python_sources(self.files)
 
-    @cached_property
-    def included(self) -> DataFrame:
-        """The ``.py`` files that no exclusion drops."""
-        return without_excluded(self.sources, self.exclusions)
-
     @cached_property
     def libraries(self) -> DataFrame:
         return discovery.find_libraries(self.files, self.exclusions)
 
-    def parse_tests(self, *parts: str) -> DataFrame:
-        return parse_sources(suites.named_like_tests(self.sources, self.exclusions), *parts)
+    def not_excluded(self, rows: DataFrame) -> DataFrame:
+        return without_excluded(rows, self.exclusions)
+
+    def named_like_tests(self, rows: DataFrame) -> DataFrame:
+        return suites.named_like_tests(rows, self.exclusions)
+
+    def owners(self) -> DataFrame:
+        """The libraries' Python files, each with its outermost library."""
+        return discovery.in_owning_library(self.not_excluded(self.sources).select(*FILE), self.libraries)
+
+    def facts(
+        self, *parts: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows, about: str | None = None
+    ) -> DataFrame:
+        """The facts of the ``.py`` files that the path filter ``only`` keeps; repeated rows may stay.
+
+        They come from the stored parse if there is one. Otherwise the files are parsed now, and a job that is
+        ``about`` some word names it, so that the files without it can be left out.
+        """
+        if self.parsed is not None:
+            return select_parts(only(self.parsed), *parts)
+        texts = only(self.sources)
+        return parse_sources(texts.filter(may_mention(F.col("content"), about)) if about else texts, *parts)
 
     def collected_tests(self) -> DataFrame:
-        return suites.collect_tests(self.parse_tests(suites.TEST_PART), self.libraries)
+        return suites.collect_tests(self.facts(suites.TEST_PART, only=self.named_like_tests), self.libraries)
 
     def stubs_by_library(self) -> DataFrame:
-        return stubs.stubs_by_library(self._stub_candidates("functions"), self.libraries, self.exclusions)
+        return stubs.stubs_by_library(self._stub_candidates("functions"), self.libraries)
 
     def stub_files(self) -> DataFrame:
-        return stubs.stub_files(self._stub_candidates("functions"), self.libraries, self.exclusions)
+        return stubs.stub_files(self._stub_candidates("functions"), self.libraries)
 
     def files_to_plan(self) -> DataFrame:
         """The stub files with their dependency names, stored, since planning reads them several times."""
-        return materialize(stubs.stub_files(self._stub_candidates(*PLANNING_PARTS), self.libraries, self.exclusions))
+        return materialize(stubs.stub_files(self._stub_candidates(*PLANNING_PARTS), self.libraries))
 
     def edges(self) -> DataFrame:
         """The dependency edges among all ``.py`` files."""
-        modules = summarize(parse_sources(self.sources, *NAME_PARTS))
-        return dependencies.dependency_edges(modules, self.sources).distinct()
+        return dependencies.dependency_edges(summarize(self.facts(*NAME_PARTS)), self.sources).distinct()
 
     def graph(self) -> Graph:
-        return Graph.of(self.sources.select("root_id", "path").distinct(), self.edges())
+        return Graph.of(self.sources.select(*FILE).distinct(), self.edges())
 
-    def annotated_graph(self) -> "AnnotatedGraph":
+    def annotated_graph(self) -> AnnotatedGraph:
         """The graph of all ``.py`` files with its stub files and test files, from a single parse."""
-        modules = materialize(summarize(parse_sources(self.sources, *PLANNING_PARTS)).distinct())
+        modules = materialize(summarize(self.facts(*PLANNING_PARTS)).distinct())
         return AnnotatedGraph(
             Graph.of(modules, dependencies.dependency_edges(modules)),
-            stubs.stub_files(modules, self.libraries, self.exclusions),
-            suites.cataloged_files(modules, self.libraries, self.exclusions),
+            stubs.stub_files(self.not_excluded(modules), self.libraries),
+            suites.cataloged_files(self.named_like_tests(modules), self.libraries),
         )
 
     def _stub_candidates(self, *parts: str) -> DataFrame:
-        return summarize(parse_sources(self.included.filter(stubs.may_hold_stubs()), *parts))
-
-
-@dataclass(frozen=True)
-class AnnotatedGraph:
-    graph: Graph
-    stub_files: DataFrame
-    test_files: DataFrame
+        return summarize(self.facts(*parts, only=self.not_excluded, about=STUB_EXCEPTION))

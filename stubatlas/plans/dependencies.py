@@ -8,8 +8,8 @@ from stubatlas.graph.breaking import cycle_report
 from stubatlas.graph.model import Graph
 from stubatlas.graph.ordering import topological_order
 from stubatlas.keys import EDGE, FILE, LIBRARY
-from stubatlas.operators import dependencies, discovery
-from stubatlas.operators.facts import parse_importers, parse_sources, summarize
+from stubatlas.operators import dependencies
+from stubatlas.operators.facts import summarize
 from stubatlas.plans.corpus import NAME_PARTS, Corpus
 from stubatlas.settings import Exclusions
 from stubatlas.sources.storage import materialize
@@ -18,31 +18,29 @@ from stubatlas.sources.tables import Output
 
 def module_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The module names that each file imports, with relative imports resolved."""
-    return dependencies.module_imports(parse_importers(Corpus.read(spark, data_dir).sources, "imports"))
+    return dependencies.module_imports(Corpus.read(spark, data_dir).facts("imports", about="import"))
 
 
 def resolve_relative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct relative import with its absolute name, which is null if it climbs out of the workspace."""
-    imports = parse_importers(Corpus.read(spark, data_dir).sources, "imports").select(*FILE, F.inline("imports"))
+    imports = Corpus.read(spark, data_dir).facts("imports", about="import").select(*FILE, F.inline("imports"))
     relative = imports.filter(F.col("level") > 0).select(*FILE, "level", "module").distinct()
     return relative.withColumn("name", modules.resolve_relative("path", F.col("module"), F.col("level")))
 
 
 def name_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bare names that each file calls or takes an attribute of."""
-    return dependencies.list_names(parse_sources(Corpus.read(spark, data_dir).sources, "refs"), "refs")
+    return dependencies.list_names(Corpus.read(spark, data_dir).facts("refs"), "refs")
 
 
 def dependency_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's imports and used names together: all that it could depend on."""
-    facts = parse_sources(Corpus.read(spark, data_dir).sources, *NAME_PARTS)
-    return dependencies.list_names(summarize(facts), "names")
+    return dependencies.list_names(summarize(Corpus.read(spark, data_dir).facts(*NAME_PARTS)), "names")
 
 
 def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct dependency names each workspace and the whole corpus use."""
-    facts = parse_sources(Corpus.read(spark, data_dir).sources, *NAME_PARTS)
-    return dependencies.approx_distinct_names(summarize(facts).distinct())
+    return dependencies.approx_distinct_names(summarize(Corpus.read(spark, data_dir).facts(*NAME_PARTS)).distinct())
 
 
 def dependency_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,14 +69,13 @@ def dependency_order(spark: SparkSession, data_dir: str, output_dir: str | None
 def library_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """Which libraries of a workspace depend on which others, and how strongly."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    owners = discovery.in_owning_library(corpus.included.select(*FILE), corpus.libraries)
-    return dependencies.library_dependencies(corpus.edges(), owners)
+    return dependencies.library_dependencies(corpus.edges(), corpus.owners())
 
 
 def library_order(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """Whole libraries in order, each after those that it imports from."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    owners = materialize(discovery.in_owning_library(corpus.included.select(*FILE), corpus.libraries))
+    owners = materialize(corpus.owners())
     pairs = dependencies.library_dependencies(corpus.edges(), owners).select(*LIBRARY, "dep_library_path")
     graph = Graph.of(owners.select(*LIBRARY).distinct().toDF(*FILE), pairs.toDF(*EDGE))
     return topological_order(graph).withColumnRenamed("path", "library_path")
@@ -87,12 +84,13 @@ def library_order(spark: SparkSession, data_dir: str, *, exclusions: Exclusions
 def external_packages(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """How widely libraries import each package that is not part of their own workspace."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    return dependencies.external_packages(parse_importers(corpus.included, "imports"), corpus.files, corpus.libraries)
+    facts = corpus.facts("imports", only=corpus.not_excluded, about="import")
+    return dependencies.external_packages(facts, corpus.files, corpus.libraries)
 
 
 def missed_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The imports between files that matching by exact module name does not see."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    facts = materialize(parse_importers(corpus.sources, "imports+names", "refs").distinct())
+    facts = materialize(corpus.facts("imports+names", "refs", about="import").distinct())
     targets = dependencies.import_targets(facts, corpus.sources, corpus.libraries)
     return dependencies.missed_dependencies(targets, dependencies.dependency_edges(summarize(facts), corpus.sources))

@@ -68,14 +68,13 @@ def relative_path(spark: SparkSession, data_dir: str, *, exclusions: Exclusions
 def python_files(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """Each library's Python files, tests included, after the exclusions."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    files = discovery.in_libraries(corpus.included.select(*FILE).distinct(), corpus.libraries)
+    files = discovery.in_libraries(corpus.not_excluded(corpus.sources).select(*FILE).distinct(), corpus.libraries)
     return files.select(*LIBRARY, "path", "rel_path")
 
 
 def owning_library(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """Each Python file with the outermost of the libraries that contain it."""
-    corpus = Corpus.read(spark, data_dir, exclusions)
-    files = discovery.in_owning_library(corpus.included.select(*FILE), corpus.libraries)
+    files = Corpus.read(spark, data_dir, exclusions).owners()
     return files.select(*FILE, "library_path", "library", "rel_path", "n_libraries")
 
 

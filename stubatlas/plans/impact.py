@@ -6,7 +6,7 @@ from stubatlas.graph import reach
 from stubatlas.keys import FILE
 from stubatlas.operators import impact, planning
 from stubatlas.operators.dependencies import dependency_edges
-from stubatlas.operators.facts import parse_sources, summarize
+from stubatlas.operators.facts import summarize
 from stubatlas.plans.corpus import NAME_PARTS, Corpus
 from stubatlas.settings import Exclusions
 from stubatlas.sources.storage import materialize
@@ -41,7 +41,7 @@ def change_impact(spark: SparkSession, data_dir: str, *, exclusions: Exclusions
 
 def blocked_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished functions that cannot work yet because they call a stub, directly or through others."""
-    facts = parse_sources(Corpus.read(spark, data_dir).sources, "functions+calls", *NAME_PARTS)
+    facts = Corpus.read(spark, data_dir).facts("functions+calls", *NAME_PARTS)
     modules = materialize(summarize(impact.with_module_functions(facts)).distinct())
     return impact.blocked_functions(modules, dependency_edges(modules))
 

@@ -18,6 +18,7 @@ from stubatlas.operators import planning, stubs
 from stubatlas.operators.dependencies import dependency_edges
 from stubatlas.operators.discovery import find_libraries, python_sources
 from stubatlas.operators.edits import VERSION, differences, edit_versions, latest_versions, snapshot_versions
+from stubatlas.operators.exclusions import without_excluded
 from stubatlas.operators.facts import parse_sources, summarize
 from stubatlas.plans.corpus import NAME_PARTS, PLANNING_PARTS
 from stubatlas.settings import TASK_TEMPLATE, Exclusions
@@ -94,7 +95,8 @@ def refresh_stub_report(
     """Update the stored stub report, parsing only the edited files, and show what moved."""
 
     def report(summaries: DataFrame) -> DataFrame:
-        return stubs.stub_report(stubs.stubs_by_library(summaries, find_libraries(summaries, exclusions), exclusions))
+        modules, libraries = without_excluded(summaries, exclusions), find_libraries(summaries, exclusions)
+        return stubs.stub_report(stubs.stubs_by_library(modules, libraries))
 
     keys = [*LIBRARY, "rel_path"]
     stored = _DerivedTable(
@@ -127,8 +129,8 @@ def replan_after_edits(
     """Plan the edited workspaces again, keep the others' plans, and show how each file moved against the first."""
 
     def plan(summaries: DataFrame) -> DataFrame:
-        modules = summaries.select(*FILE, "stubs", "names")
-        files = stubs.stub_files(modules, find_libraries(summaries, exclusions), exclusions)
+        modules = without_excluded(summaries, exclusions).select(*FILE, "stubs", "names")
+        files = stubs.stub_files(modules, find_libraries(summaries, exclusions))
         return planning.work_plan(materialize(files), template)
 
     keys = [*LIBRARY, "rel_path"]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubatlas.functions.text import may_mention
 from stubatlas.graph.components import cyclic_components
 from stubatlas.graph.model import Graph
 from stubatlas.keys import FILE
@@ -20,24 +19,20 @@ from stubatlas.sources.tables import Output
 
 def risky_imports(spark: SparkSession, data_dir: str, *, rule: RiskRule = RiskRule()) -> DataFrame:
     """The files whose imports suggest a circular dependency, by a prefix and substring rule."""
-    candidates = Corpus.read(spark, data_dir).sources.filter(
-        may_mention(F.col("content"), rule.prefix.partition(".")[0])
-    )
-    return rewriting.risky_imports(facts.parse_sources(candidates, "imports"), rule)
+    package = rule.prefix.partition(".")[0]
+    return rewriting.risky_imports(Corpus.read(spark, data_dir).facts("imports", about=package), rule)
 
 
 def circular_import_audit(spark: SparkSession, data_dir: str, *, rule: RiskRule = RiskRule()) -> DataFrame:
     """The files that the rule flags against those that really lie on a cycle."""
-    sources = Corpus.read(spark, data_dir).sources
-    parsed = materialize(facts.parse_sources(sources, *NAME_PARTS).distinct())
+    parsed = materialize(Corpus.read(spark, data_dir).facts(*NAME_PARTS).distinct())
     graph = Graph.of(parsed, dependency_edges(facts.summarize(parsed)))
     return rewriting.circular_import_audit(rewriting.risky_imports(parsed, rule), cyclic_components(graph))
 
 
 def symbol_users(spark: SparkSession, data_dir: str, *, symbol: str = ImportLine.symbol) -> DataFrame:
     """The functions that mention a symbol."""
-    candidates = Corpus.read(spark, data_dir).sources.filter(may_mention(F.col("content"), symbol))
-    return rewriting.symbol_users(facts.parse_sources(candidates, "functions+mentions"), symbol)
+    return rewriting.symbol_users(Corpus.read(spark, data_dir).facts("functions+mentions", about=symbol), symbol)
 
 
 def strip_import(
@@ -76,7 +71,8 @@ def rewrite_risky_files(
     """
     corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir).apart_from(data_dir)
     rewrites = output.write("rewrites", _risky_rewrites(corpus, rule, line))
-    return output.write("source_files", rewriting.apply_rewrites(corpus.files, rewrites))
+    new_files = output.write("source_files", rewriting.rewritten_corpus(corpus.files, rewrites))
+    return rewriting.with_rewrite_status(new_files, rewrites)
 
 
 def write_sources(
@@ -84,8 +80,8 @@ def write_sources(
 ) -> DataFrame:
     """Store a drop-in copy of the corpus, in exactly its schema, with the import moved wherever that is safe."""
     corpus = Corpus.read(spark, data_dir)
-    rewritten = rewriting.apply_rewrites(corpus.files, rewriting.localize_import(corpus.sources, line))
-    return Output(spark, output_dir).apart_from(data_dir).write("source_files", rewritten.select(*corpus.files.columns))
+    rewritten = rewriting.rewritten_corpus(corpus.files, rewriting.localize_import(corpus.sources, line))
+    return Output(spark, output_dir).apart_from(data_dir).write("source_files", rewritten)
 
 
 def write_rewritten_files(
@@ -141,5 +137,5 @@ def untangle_import_cycles(
     parsed = materialize(facts.parse_importers(corpus.sources, IMPORTS_PART).distinct())
     targets = materialize(import_targets(parsed, corpus.sources, corpus.libraries))
     untangled = output.write("untangled_files", untangle(corpus.sources, targets))
-    output.write("source_files", rewriting.apply_rewrites(corpus.files, untangled).select(*corpus.files.columns))
+    output.write("source_files", rewriting.rewritten_corpus(corpus.files, untangled))
     return untangled

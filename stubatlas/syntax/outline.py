@@ -122,6 +122,8 @@ _RECORD_LISTS = {
     "classes": (lambda parents: _in_source_order(parents, ast.ClassDef), _CLASS_FIELDS),
     "imports": (_single_imports, _IMPORT_FIELDS),
 }
+# Every part with all of its fields.
+ALL_PARTS = (*("+".join([name, *fields]) for name, (_, fields) in _RECORD_LISTS.items()), "refs")
 
 
 def _refs(tree: ast.Module, _: Parents) -> list[str]:

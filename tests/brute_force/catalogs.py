@@ -116,6 +116,10 @@ class CatalogAnswers:
             for problem in problems[row[:2]] + [name for name, applies in faults.items() if applies]:
                 yield *row[:2], problem, n_copies
 
+    def parse_corpus(self):
+        statuses = Counter((root, syntax.status(text)) for (root, _), text in self.text.items())
+        return [(*key, n_files) for key, n_files in statuses.items()]
+
     def source_facts(self):
         for key, text in self.text.items():
             top_level = syntax.parsed(text)[1].body
