@@ -28,12 +28,17 @@ from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import Output, read_tables
 
 
+def merged_corpus(output: Output) -> KeyedTable:
+    """The table that ``merge_file_edits`` keeps in an output folder."""
+    return KeyedTable(output.spark, output.location("current_files"), FILE, VERSION)
+
+
 def merge_file_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3
 ) -> DataFrame:
     """Merge the saved, new and deleted files into the stored corpus, in batches by order of arrival."""
     files, edits = read_tables(spark, data_dir, "source_files", "file_edits")
-    corpus = KeyedTable(spark, Output(spark, output_dir).location("current_files"), FILE, VERSION)
+    corpus = merged_corpus(Output(spark, output_dir))
     corpus.create(lambda: snapshot_versions(files.distinct()))
     extent = measure_log(edits, "edit_id")
     for batch in range(n_batches):
@@ -74,9 +79,8 @@ class _DerivedTable:
         fresh = latest_versions(edit_versions(edits)).join(applied, "edit_id", "left_anti")
         self.summaries.upsert(delivery, self._summarize(fresh))
         changes = self.output.write_once(f"{self.name}_changes/{delivery}", lambda: self._compare(edits))
-        self.table.upsert(
-            delivery, changes.select(*self.table.columns, (F.col("change") == "removed").alias("is_delete"))
-        )
+        is_delete = (F.col("change") == "removed").alias("is_delete")
+        self.table.upsert(delivery, changes.select(*self.table.read().columns, is_delete))
         return changes
 
     def _summarize(self, versions: DataFrame) -> DataFrame:

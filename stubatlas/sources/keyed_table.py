@@ -1,14 +1,25 @@
 """Upserts and deletes on plain Parquet."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubatlas.sources import storage
 
-# Reading gets slower with every set of changes, so after this many they are folded into a new base.
+# Reading gets slower with every set of changes, so this many are folded into one.
 COMPACT_AFTER = 16
+# The base is rewritten with them only once they have grown to this share of its size.
+REWRITE_AT_SHARE = 0.25
+
+
+class _Write(NamedTuple):
+    """One folder of a table. Its kind is base, changes, or folded: all changes since the base in one."""
+
+    sequence: str
+    kind: str
+    name: str
 
 
 def _visible(rows: DataFrame) -> DataFrame:
@@ -23,7 +34,7 @@ class KeyedTable:
     the one with the greatest ``version`` columns, and among equals the one written last. Rows with ``is_delete``
     are hidden but kept, so that an older version that arrives late cannot revive them.
 
-    One job writes a table at a time. Folders before the latest base are no longer read, and are left in place.
+    One job writes a table at a time. Folders that have been compacted are no longer read, and are left in place.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: list[str], version: Sequence[str] = ()):
@@ -37,70 +48,81 @@ class KeyedTable:
             self._write("base", "initial", build())
 
     def has(self, name: str) -> bool:
-        return any(folder.split("-", 2)[2] == name for folder in self._writes())
+        return any(write.name == name for write in self._writes())
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Apply at most one row per key, unless changes of that name were applied before."""
-        if self.has(name):
-            return
-        self._write("changes", name, rows)
-        if len(self._live_writes()[1]) >= COMPACT_AFTER:
-            self._write("base", "compacted", self.read_with_deleted())
-
-    @property
-    def columns(self) -> list[str]:
-        return self.read().columns
+        if not self.has(name):
+            self._write("changes", name, rows)
+            self._compact_if_due()
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``among``, a table of some key columns."""
         return _visible(self.read_with_deleted(among))
 
     def read_as_created(self) -> DataFrame:
-        return _visible(self._scan(self._writes()[:1], None).drop("_sequence"))
+        return _visible(self._scan(self._writes()[:1]).drop("_sequence"))
 
     def read_with_deleted(self, among: DataFrame | None = None) -> DataFrame:
         base, changes = self._live_writes()
         stored = self._scan([base], among)
         if not changes:
             return stored.drop("_sequence")
-        changed = self._scan(changes, among)
-        # Only rows with a changed key compete, so the bulk of the base is not sorted or aggregated.
-        changed_keys = changed.select(*self.keys)
-        rivals = changed.unionByName(stored.join(changed_keys, self.keys, "left_semi")) if self.version else changed
+        # Only rows with a changed key compete, so the bulk of the base is not aggregated.
+        rivals = self._scan(changes, among)
+        changed_keys = rivals.select(*self.keys)
+        if self.version:
+            rivals = rivals.unionByName(stored.join(changed_keys, self.keys, "left_semi"))
+        return self._winners(rivals).unionByName(stored.join(changed_keys, self.keys, "left_anti").drop("_sequence"))
+
+    def _winners(self, rivals: DataFrame) -> DataFrame:
         values = [name for name in self._schema.names if name not in self.keys]
         winner = F.max_by(F.struct(*values), F.struct(*self.version, "_sequence")).alias("row")
-        winners = rivals.groupBy(*self.keys).agg(winner).select(*self.keys, "row.*")
-        untouched = stored.join(changed_keys, self.keys, "left_anti").drop("_sequence")
-        return untouched.unionByName(winners).select(*self._schema.names)
+        return rivals.groupBy(*self.keys).agg(winner).select(*self.keys, "row.*").select(*self._schema.names)
 
-    def _writes(self) -> list[str]:
-        """The finished folders, oldest first, each named ``<sequence>-<base or changes>-<name>``."""
+    def _compact_if_due(self) -> None:
+        base, changes = self._live_writes()
+        if len(changes) < COMPACT_AFTER:
+            return
+        base_bytes, *change_bytes = (storage.size_of(self.spark, self._folder(write)) for write in [base, *changes])
+        if sum(change_bytes) >= REWRITE_AT_SHARE * base_bytes:
+            self._write("base", "compacted", self.read_with_deleted())
+        else:
+            self._write("folded", "compacted", self._winners(self._scan(changes)))
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.location}/{'-'.join(write)}"
+
+    def _writes(self) -> list[_Write]:
+        """The finished writes, oldest first."""
         for folder in set(storage.child_names(self.spark, self.location)) - self._complete:
             if storage.is_complete(self.spark, f"{self.location}/{folder}"):
                 self._complete.add(folder)
-        return sorted(self._complete)
-
-    def _live_writes(self) -> tuple[str, list[str]]:
-        writes = self._writes()
-        bases = [folder for folder in writes if folder.split("-")[1] == "base"]
-        if not bases:
+        return sorted(_Write(*folder.split("-", 2)) for folder in self._complete)
+
+    def _live_writes(self) -> tuple[_Write, list[_Write]]:
+        base, changes = None, []
+        for write in self._writes():
+            if write.kind == "base":
+                base, changes = write, []
+            else:
+                changes = [write] if write.kind == "folded" else [*changes, write]
+        if base is None:
             raise FileNotFoundError(f"no table has been created at {self.location}")
-        return bases[-1], writes[writes.index(bases[-1]) + 1 :]
+        return base, changes
 
     def _write(self, kind: str, name: str, rows: DataFrame) -> None:
         rows = rows if "is_delete" in rows.columns else rows.withColumn("is_delete", F.lit(False))
         # Numbering past unfinished folders too means that nothing is ever overwritten.
         taken = [int(folder.split("-")[0]) for folder in storage.child_names(self.spark, self.location)]
-        storage.marking_writer(rows).parquet(f"{self.location}/{max(taken, default=0) + 1:09d}-{kind}-{name}")
+        storage.marking_writer(rows).parquet(self._folder(_Write(f"{max(taken, default=0) + 1:09d}", kind, name)))
         if kind == "base":
             self._schema = rows.schema
 
-    def _scan(self, folders: list[str], among: DataFrame | None) -> DataFrame:
-        locations = [f"{self.location}/{folder}" for folder in folders]
+    def _scan(self, writes: list[_Write], among: DataFrame | None = None) -> DataFrame:
+        folders = list(map(self._folder, writes))
         if self._schema is None:
-            self._schema = self.spark.read.parquet(locations[0]).schema
-        rows = self.spark.read.schema(self._schema).parquet(*locations)
-        rows = rows.withColumn(
-            "_sequence", F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
-        )
+            self._schema = self.spark.read.parquet(folders[0]).schema
+        sequence = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1)
+        rows = self.spark.read.schema(self._schema).parquet(*folders).withColumn("_sequence", sequence)
         return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)

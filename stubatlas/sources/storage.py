@@ -51,6 +51,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
     (first_system, first_path), (second_system, second_path) = _resolve(spark, first), _resolve(spark, second)
     return first_system.makeQualified(first_path).equals(second_system.makeQualified(second_path))

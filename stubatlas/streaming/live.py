@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,8 @@ _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams that start at the same time must not withdraw each other's settings.
+_STARTING = Lock()
 
 
 @contextmanager
@@ -47,7 +50,7 @@ class LiveTable:
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Go on from the saved positions, for example with ``processingTime="1 minute"``."""
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> None:

@@ -1,26 +1,18 @@
 import os
-from functools import cached_property
+from functools import cached_property, partial
 
-import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
 from stubatlas.jobs import JOBS
 from stubatlas.session import build_session
 from tests import odd_rows
 from tests.brute_force import Answers
-from tests.support import load_tables, write_tables
+from tests.support import in_parallel, load_tables, write_tables
 
 
 class Dataset:
     def __init__(self, folder: str):
-        self.folder, self._results = folder, {}
-
-    def result_of(self, spark: SparkSession, job: str) -> pa.Table:
-        """Run a job once, however many tests compare its result."""
-        if job not in self._results:
-            self._results[job] = JOBS[job](spark, self.folder).toArrow()
-        return self._results[job]
+        self.folder = folder
 
     @cached_property
     def tables(self) -> dict[str, list]:
@@ -34,7 +26,7 @@ class Dataset:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
@@ -76,3 +68,17 @@ def empty(tmp_path_factory) -> Dataset:
 @pytest.fixture
 def make_dataset(tmp_path_factory):
     return lambda **tables: Dataset(write_tables(tmp_path_factory.mktemp("data"), **tables))
+
+
+@pytest.fixture(scope="session")
+def job_results(spark, request):
+    """The result of each (tables, job) that a selected test with this fixture has as parameters, computed once."""
+    wanted = [item.callspec.params for item in request.session.items if "job_results" in item.fixturenames]
+    runs = {
+        (params["tables"], params["job"]): partial(
+            JOBS[params["job"]], data_dir=request.getfixturevalue(params["tables"]).folder
+        )
+        for params in wanted
+    }
+    with in_parallel(spark, runs) as results:
+        yield results

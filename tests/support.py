@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 from collections import Counter, namedtuple
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -102,3 +103,17 @@ def tiny_tasks(spark: SparkSession, graph_rows: int = 30):
     """Lower the limits so far that small test data takes the paths meant for huge groups."""
     limits = {GRAPH_ROWS_PER_TASK.key: graph_rows, WINDOW_ROWS_PER_TASK.key: 1, LISTED_ENTRIES_PER_TASK.key: 5}
     return settings(spark, limits | {"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@contextmanager
+def in_parallel(spark: SparkSession, runs: dict[Hashable, Callable[[SparkSession], DataFrame]]) -> Iterator[Callable]:
+    """Start all runs, each in a session of its own, and give a function that waits for one's result.
+
+    On small tables a job spends most of its time planning, on a single core, so several fit side by side.
+    """
+    with ThreadPoolExecutor(4) as pool:
+        futures = {key: pool.submit(lambda run: run(spark.newSession()).toArrow(), run) for key, run in runs.items()}
+        try:
+            yield lambda *key: futures[key].result()
+        finally:
+            pool.shutdown(cancel_futures=True)

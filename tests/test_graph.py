@@ -2,7 +2,8 @@
 
 import random
 from contextlib import nullcontext
-from itertools import pairwise
+from functools import partial
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given
@@ -15,7 +16,7 @@ from stubatlas.graph.propagation import FEWEST_HOPS, propagate
 from stubatlas.plans import graphs as graph_jobs
 from stubatlas.plans import impact
 from tests.brute_force import graphs
-from tests.support import arrow_table, assert_rows, rows_of, tiny_tasks
+from tests.support import arrow_table, assert_rows, in_parallel, rows_of, tiny_tasks
 
 EXACT_OPERATORS = {
     "dependency_cycles": components.cyclic_components,
@@ -60,35 +61,48 @@ def mixed_graph() -> tuple[list, list]:
     return nodes_of(edges) + [("large", "loose"), ("small", "loose")], edges
 
 
-@pytest.fixture(params=["in one task", "in blocks"])
-def mixed(request, spark):
-    with tiny_tasks(spark) if request.param == "in blocks" else nullcontext():
-        graph = to_spark(spark, *mixed_graph())
-        assert graph.fits == (request.param == "in one task")
-        yield graph, graphs.GraphAnswers(*mixed_graph())
+def hops_to_some_nodes(graph: Graph):
+    seeds = graph.nodes.withColumns({"channel": F.col("path"), "value": F.lit(0)})
+    return propagate(graph, seeds, FEWEST_HOPS, targets=graph.nodes.filter(F.col("path").rlike("[05e]$")))
+
+
+MIXED = graphs.GraphAnswers(*mixed_graph())
+OPERATORS = EXACT_OPERATORS | {
+    "hops": hops_to_some_nodes,
+    "approx": reach.approx_dependents,
+    "cuts": cuts.minimal_cycle_cuts,
+}
+WAYS = ["in one task", "in blocks"]
+
+
+@pytest.fixture(scope="module")
+def on_mixed_graph(spark):
+    def run(name: str, way: str, session):
+        with tiny_tasks(session) if way == "in blocks" else nullcontext():
+            graph = to_spark(session, *mixed_graph())
+            assert graph.fits == (way == "in one task")
+            return OPERATORS[name](graph)
+
+    with in_parallel(spark, {key: partial(run, *key) for key in product(OPERATORS, WAYS)}) as results:
+        yield results
 
 
+@pytest.mark.parametrize("way", WAYS)
 @pytest.mark.parametrize("name", EXACT_OPERATORS)
-def test_operator_matches_brute_force(mixed, name):
-    graph, answers = mixed
-    assert_rows(EXACT_OPERATORS[name](graph), getattr(answers, name)())
+def test_operator_matches_brute_force(on_mixed_graph, name, way):
+    assert_rows(on_mixed_graph(name, way), getattr(MIXED, name)())
 
 
-def test_channels_stay_apart_and_only_targets_are_returned(mixed):
-    graph, answers = mixed
-    seeds = graph.nodes.withColumns({"channel": F.col("path"), "value": F.lit(0)})
-    found = propagate(graph, seeds, FEWEST_HOPS, targets=graph.nodes.filter(F.col("path").rlike("[05e]$")))
-    pairs = [
-        (*end, start[1], hops)
-        for start in answers.graph
-        for end, hops in graphs.distances(answers.graph, start).items()
-    ]
-    assert_rows(found, [pair for pair in pairs if pair[1][-1] in "05e"])
+@pytest.mark.parametrize("way", WAYS)
+def test_channels_stay_apart_and_only_targets_are_returned(on_mixed_graph, way):
+    reached = {start: graphs.distances(MIXED.graph, start) for start in MIXED.graph}
+    pairs = [(*end, start[1], hops) for start in reached for end, hops in reached[start].items()]
+    assert_rows(on_mixed_graph("hops", way), [pair for pair in pairs if pair[1][-1] in "05e"])
 
 
-def test_small_counts_of_dependents_are_exact(mixed):
-    graph, answers = mixed
-    assert_rows(reach.approx_dependents(graph), [(*row[:2], row[3], row[5] + 1) for row in answers.transitive_reach()])
+@pytest.mark.parametrize("way", WAYS)
+def test_small_counts_of_dependents_are_exact(on_mixed_graph, way):
+    assert_rows(on_mixed_graph("approx", way), [(*row[:2], row[3], row[5] + 1) for row in MIXED.transitive_reach()])
 
 
 def assert_minimal_cuts(found: list[tuple], graph: dict) -> None:
@@ -100,9 +114,9 @@ def assert_minimal_cuts(found: list[tuple], graph: dict) -> None:
     assert all((root, a) in graphs.distances(kept, (root, b)) for root, a, b, _, cut in found if cut is not False)
 
 
-def test_cuts_end_all_cycles_and_none_is_needless(mixed):
-    graph, answers = mixed
-    assert_minimal_cuts(rows_of(cuts.minimal_cycle_cuts(graph)), answers.graph)
+@pytest.mark.parametrize("way", WAYS)
+def test_cuts_end_all_cycles_and_none_is_needless(on_mixed_graph, way):
+    assert_minimal_cuts(rows_of(on_mixed_graph("cuts", way)), MIXED.graph)
 
 
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
@@ -124,6 +138,17 @@ def test_halving_finds_the_same_victims_as_breaking_one_by_one(pairs):
     assert set(breaking.victims_in_task(iter(pairs))) == expected
 
 
+def test_a_ring_too_large_for_a_task_has_a_single_victim(spark):
+    ring = named("ring", pairwise([*range(32), 0]))
+    with tiny_tasks(spark):
+        assert_rows(breaking.cycle_victims(to_spark(spark, nodes_of(ring), ring)), [("ring", "m00000", 1, "m00000")])
+
+
+def test_levels_of_a_cyclic_graph_are_refused_rather_than_partial(spark):
+    with pytest.raises(Exception, match="needs an acyclic graph"):
+        ordering.levels(to_spark(spark, *mixed_graph())).collect()
+
+
 def test_depth_is_unlimited(spark):
     """A ring of 20,000, and a two-way chain in which all but the last of 3,000 nodes become victims in turn."""
     ring = named("ring", pairwise([*range(20_000), 0]))

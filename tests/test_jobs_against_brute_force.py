@@ -11,9 +11,8 @@ EXACT_JOBS = [name for name in JOBS if has_answer(name)]
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
-def test_job_matches_brute_force(spark, request, tables, job):
-    dataset = request.getfixturevalue(tables)
-    assert_rows(dataset.result_of(spark, job), dataset.answers.of(job))
+def test_job_matches_brute_force(job_results, request, tables, job):
+    assert_rows(job_results(tables, job), request.getfixturevalue(tables).answers.of(job))
 
 
 def test_the_other_jobs_are_those_with_tests_of_their_own():

@@ -12,12 +12,12 @@ STATEMENTS = sql_statements()
 
 @pytest.mark.parametrize("job", STATEMENTS)
 @pytest.mark.parametrize("tables", ["odd", "sample"])
-def test_job_matches_its_sql(spark, request, tables, job):
+def test_job_matches_its_sql(job_results, request, tables, job):
     dataset = request.getfixturevalue(tables)
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(table_location(dataset.folder, name)).create_view(name)
         expected = database.sql(STATEMENTS[job]).to_arrow_table()
-    result = dataset.result_of(spark, job)
+    result = job_results(tables, job)
     assert result.column_names == expected.column_names
     assert_rows(result, rows_of(expected))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.jobs import JOBS
+from stubatlas.operators.attempts import judge_assignments
 from stubatlas.scaling.skew import lookup_join, split_by_size
 from stubatlas.scaling.windows import first_after, last_before, sum_before, with_running
-from stubatlas.sources import storage
+from stubatlas.sources.tables import read_table
 from tests.brute_force.common import grouped
 from tests.support import assert_rows, settings, tiny_tasks
 
@@ -105,6 +106,7 @@ def test_text_is_parsed_once_and_never_shuffled_by_key(spark, sample, job):
     assert not re.search("content|CartesianProduct|NestedLoop", plan.partition("MapInArrow")[0])
 
 
-def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
-    files = storage.materialize(spark.range(5)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+def test_the_first_few_of_a_group_are_chosen_before_the_shuffle(spark, sample):
+    judged = judge_assignments(read_table(spark, sample.folder, "fill_attempts"))
+    for result in (judged, JOBS["top_blocking_stubs"](spark, sample.folder)):
+        assert re.search("WindowGroupLimit.*Partial", final_plan(result))

@@ -64,12 +64,13 @@ def test_loading_runs_again_adds_only_the_new_ones(spark, odd, make_dataset, tmp
     assert_rows(results, odd.answers.of("run_results"))
 
 
-@pytest.mark.parametrize("compact_after", [2, 100])
-def test_the_greatest_version_wins_and_deletes_are_remembered(spark, tmp_path, monkeypatch, compact_after):
+@pytest.mark.parametrize(("compact_after", "rewrite_at"), [(100, 0), (2, 0), (2, 100)])
+def test_the_greatest_version_wins_and_deletes_are_remembered(spark, tmp_path, monkeypatch, compact_after, rewrite_at):
     def rows(*values):
         return spark.createDataFrame(values, "key string, version int, value string, is_delete boolean")
 
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER", compact_after)
+    monkeypatch.setattr(keyed_table, "REWRITE_AT_SHARE", rewrite_at)
     table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
     table.create(lambda: rows(("a", None, "first", False), ("b", None, "first", False), ("c", None, "first", False)))
     table.upsert("x", rows(("a", 5, "new", False), ("b", 5, None, True)))
