@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stubatlas.frames import union_all
@@ -25,6 +25,8 @@ from stubatlas.settings import GRAPH_ROWS_PER_TASK
 from stubatlas.sources.storage import materialize
 
 Edge = tuple[str, str]
+# The sample only steers how evenly a tangle is divided; any pivot gives the same victims.
+_PIVOT_SAMPLE_SIZE = 101
 
 
 def cycle_victims(graph: Graph) -> DataFrame:
@@ -113,17 +115,25 @@ def _solve_large(tangles: DataFrame) -> DataFrame:
     return depths.withColumnRenamed("value", "dropped_in_round").join(members, FILE)
 
 
+def _pivots(tangles: DataFrame, use_smallest: bool) -> DataFrame:
+    """Where to divide each tangle that may have a second victim: at its smallest candidate, or about the middle."""
+    may_be_on_cycle = F.isnull("acyclic_from") | (F.col("path") < F.col("acyclic_from"))
+    candidates = tangles.filter((F.col("path") > F.col("component")) & may_be_on_cycle)
+    if use_smallest:
+        return candidates.groupBy(*COMPONENT).agg(F.min("path").alias("pivot"))
+    draw = F.row_number().over(Window.partitionBy(*COMPONENT).orderBy(F.xxhash64("path", "dep_path")))
+    sample = candidates.withColumn("draw", draw).filter(F.col("draw") <= _PIVOT_SAMPLE_SIZE)
+    middle = F.get(F.sort_array(F.collect_list("path")), (F.count("*") / 2).cast("int"))
+    return sample.groupBy(*COMPONENT).agg(middle.alias("pivot"))
+
+
 def _holders_of_large(tangles: DataFrame) -> DataFrame:
     """Divide tangles, all at once, until each piece fits in a task or has a single possible victim."""
     limit = GRAPH_ROWS_PER_TASK.of(tangles.sparkSession)
     large, found = tangles.withColumn("acyclic_from", F.lit(None).cast("string")), []
     for step in count():
-        is_candidate = (F.col("path") > F.col("component")) & F.coalesce(
-            F.col("path") < F.col("acyclic_from"), F.lit(True)
-        )
-        # A random pivot halves the candidates on average; the smallest one finishes a simple ring at once.
-        pivot = F.min_by("path", F.xxhash64("path", F.lit(step))) if step % 2 else F.min("path")
-        pivots = materialize(large.filter(is_candidate).groupBy(*COMPONENT).agg(pivot.alias("pivot")))
+        # The middle candidate halves any tangle; the smallest, tried now and then, finishes a plain ring at once.
+        pivots = materialize(_pivots(large, use_smallest=step % 5 == 0))
         solved = large.join(pivots, COMPONENT, "left_anti")
         found.append(solved.select(*FILE, F.col("component").alias("victim")).distinct())
         if pivots.isEmpty():
