@@ -81,6 +81,7 @@ def _holders(edges: Iterable[Edge]) -> Iterator[tuple[str, str]]:
 
 
 def victims_in_task(edges: Iterator[Edge]) -> Iterator[tuple[str, int, str]]:
+    """Each victim of a graph that fits in a task, with its round and its component."""
     pairs = list(_holders(edges))
     holder = {node: victim for node, victim in pairs if node != victim}
     found = {}
@@ -97,6 +98,7 @@ def _solve_each(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _victims_of(tangles: DataFrame) -> DataFrame:
+    """The victims of stored ``cycle_edges``. Tangles are independent, so each is measured and solved by itself."""
     limit = GRAPH_ROWS_PER_TASK.of(tangles.sparkSession)
     small, large = split_by_size(tangles.drop("component_size"), COMPONENT, limit)
     victims = _solve_each(small.withColumnRenamed("component", "tangle"), ["root_id", "tangle"])
@@ -104,12 +106,11 @@ def _victims_of(tangles: DataFrame) -> DataFrame:
 
 
 def _solve_large(tangles: DataFrame) -> DataFrame:
+    """Each victim hangs below the one that held it last, and its round is its depth in that forest."""
     holders = materialize(_holders_of_large(tangles))
     victims = holders.filter(F.col("path") == F.col("victim")).select(*FILE)
     nesting = holders.filter(F.col("path") != F.col("victim")).join(victims, FILE, "left_semi")
-    forest = Graph.of(
-        victims, nesting.select("root_id", F.col("path").alias("dep_path"), F.col("victim").alias("path"))
-    )
+    forest = Graph.of(victims, nesting.select("root_id", "victim", "path").toDF(*EDGE))
     depths = propagate(forest, forest.nodes.withColumn("value", F.lit(1)), LONGEST_CHAIN)
     members = tangles.select(*FILE, "component").distinct()
     return depths.withColumnRenamed("value", "dropped_in_round").join(members, FILE)
@@ -139,10 +140,8 @@ def _holders_of_large(tangles: DataFrame) -> DataFrame:
         if pivots.isEmpty():
             break
         small, large = split_by_size(_divide_large(lookup_join(large, pivots, COMPONENT)), COMPONENT, limit)
-        pairs = map_groups(
-            small.select(*COMPONENT, "path", "dep_path"), COMPONENT, _holders, "path string, victim string"
-        )
-        found.append(pairs.drop("component"))
+        pieces = small.select(*COMPONENT, "path", "dep_path")
+        found.append(map_groups(pieces, COMPONENT, _holders, "path string, victim string").drop("component"))
         if large is None:
             break
     return union_all(found)

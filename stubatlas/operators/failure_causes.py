@@ -23,9 +23,10 @@ ROUTINE_RATIO = 0.5
 
 _LOG = ["source", "log_id", "root_id", "exit_code"]
 _COLOUR_CODE = r"\x1B\[[0-9;]*[A-Za-z]"
+_EXCEPTION_NAME = r"[\w.]*(?:Error|Exception)(?::|\z)"
 _PROGRESS_LINE = r"\A[.FEsxX]*\s*(\[ *\d+%\])?\z"
-# Quoted text, and words with a digit, a slash, an underscore or an inner dot: values, paths and identifiers.
-_VARIABLE_TEXT = r"""(?<!\S)(?:'[^']*'\S*|"[^"]*"\S*|\S*?(?:[\p{Nd}/_]|\w\.\w)\S*)"""
+# Quoted text, and words with a digit, a slash, an underscore or an inner dot: values and paths, but no exceptions.
+_VARIABLE_TEXT = rf"""(?<!\S)(?!{_EXCEPTION_NAME})(?:'[^']*'\S*|"[^"]*"\S*|\S*?(?:[\p{{Nd}}/_]|\w\.\w)\S*)"""
 
 
 def combined_logs(attempts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -35,9 +36,8 @@ def combined_logs(attempts: DataFrame, runs: DataFrame) -> DataFrame:
         identity = F.lit(source).alias("source"), F.col(f"{source}_id").alias("log_id")
         return rows.select(*identity, "root_id", "exit_code", text.alias("text"))
 
-    return logs(attempts, "attempt", F.col("log_text")).unionByName(
-        logs(runs, "run", F.concat_ws("\n", "stdout", "stderr"))
-    )
+    run_output = F.concat_ws("\n", "stdout", "stderr")
+    return logs(attempts, "attempt", F.col("log_text")).unionByName(logs(runs, "run", run_output))
 
 
 def _messages(logs: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def _messages(logs: DataFrame) -> DataFrame:
     # Whatever text a stub raises with, the cause is the same.
     text = F.when(reason.startswith(STUB_EXCEPTION), STUB_EXCEPTION).otherwise(F.coalesce(reason, line))
     is_noise = reason.isNull() & (line.rlike(_PROGRESS_LINE) | ((F.col("source") == "run") & is_summary_line(line)))
-    clarity = F.when(reason.isNotNull(), 2).when(line.startswith(FAILURE_PREFIX), 1).otherwise(0)
+    states_reason = reason.isNotNull() | line.rlike(rf"\A{_EXCEPTION_NAME}")
+    clarity = F.when(states_reason, 2).when(line.startswith(FAILURE_PREFIX), 1).otherwise(0)
     message = F.when(~is_noise, F.regexp_replace(text, _VARIABLE_TEXT, WILDCARD))
     messages = lines.groupBy(*_LOG, message.alias("message")).agg(
         F.max(clarity).alias("clarity"),
@@ -71,10 +72,9 @@ def _telling(messages: DataFrame) -> DataFrame:
     leads = messages.filter(F.isnotnull("message")).select(*_LOG, "lead").distinct()
     leads = lookup_join(leads.groupBy("source", "lead").agg(good.alias("good"), bad.alias("bad")), totals, ["source"])
     good_share, bad_share = F.zeroifnull(F.try_divide("good", "n_good")), F.try_divide("bad", "n_bad")
-    unusual = leads.filter(good_share < ROUTINE_RATIO * bad_share).select(
-        "source", "lead", F.col("bad").alias("support")
-    )
-    return lookup_join(messages.filter(~succeeded("exit_code")), unusual, ["source", "lead"])
+    unusual = leads.filter(good_share < ROUTINE_RATIO * bad_share)
+    support = unusual.select("source", "lead", F.col("bad").alias("support"))
+    return lookup_join(messages.filter(~succeeded("exit_code")), support, ["source", "lead"])
 
 
 def _templates(messages: DataFrame) -> DataFrame:
@@ -91,9 +91,8 @@ def _templates(messages: DataFrame) -> DataFrame:
     usage = lookup_join(usage, words.groupBy(*place).agg(F.sum("count").alias("n_lines")), place)
     # In a small family a word has to occur three times, unless all of its lines agree.
     needed = F.least(F.greatest(F.col("n_lines") * MIN_WORD_SHARE, F.lit(3)), "n_lines")
-    usage = usage.select(
-        *place, "word", F.when(F.col("n_uses") >= needed, F.col("word")).otherwise(WILDCARD).alias("kept")
-    )
+    kept = F.when(F.col("n_uses") >= needed, F.col("word")).otherwise(WILDCARD)
+    usage = usage.select(*place, "word", kept.alias("kept"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "kept")))["kept"]
     return lookup_join(words, usage, [*place, "word"]).groupBy("digest").agg(F.array_join(in_order, " ").alias("cause"))
 

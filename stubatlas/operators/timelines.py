@@ -44,9 +44,8 @@ def flaky_tests(runs: DataFrame, edits: DataFrame) -> DataFrame:
     counts = timeline.filter(F.isnotnull("run_id")).groupBy(*TEST).agg(
         F.count("*").alias("n_flips"), F.count_if(is_unexplained).alias("n_unexplained")
     )
-    return history.groupBy(*TEST).agg(F.count("*").alias("n_runs")).join(
-        counts.filter(F.col("n_unexplained") > 0), TEST
-    )
+    totals = history.groupBy(*TEST).agg(F.count("*").alias("n_runs"))
+    return totals.join(counts.filter(F.col("n_unexplained") > 0), TEST)
 
 
 def suite_regressions(runs: DataFrame, edits: DataFrame) -> DataFrame:

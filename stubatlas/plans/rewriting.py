@@ -120,9 +120,8 @@ def file_errors(
 ) -> DataFrame:
     """Store every Python file that could not be read, parsed or safely rewritten, with the reason."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    errors = facts.file_errors(
-        facts.parse_sources(corpus.sources, keep=[*FILE, "read_error"]), _risky_rewrites(corpus, rule, line)
-    )
+    parsed = facts.parse_sources(corpus.sources, keep=[*FILE, "read_error"])
+    errors = facts.file_errors(parsed, _risky_rewrites(corpus, rule, line))
     return Output(spark, output_dir).write("file_errors", errors)
 
 

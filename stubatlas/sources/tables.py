@@ -1,5 +1,6 @@
 """Parquet tables in a folder, each stored as ``<name>.parquet``, and the declared schemas of the inputs."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,10 +95,17 @@ class Output:
         return self.write(name, build())
 
     def add_missing(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Append the rows whose keys the stored table lacks, and return the whole stored table."""
-        location = table_location(self.folder, name)
-        stored = self.spark.read.schema(rows.schema)
-        if storage.exists(self.spark, location):
-            rows = rows.join(stored.parquet(location), keys, "left_anti").select(*rows.columns)
-        rows.write.mode("append").parquet(location)
-        return stored.parquet(location)
+        """Add the rows whose keys the stored table lacks as a new ``load`` partition, and return the whole table.
+
+        The partition is written aside and then moved in. A plain append could commit the remains of a stopped run.
+        """
+        location, load = table_location(self.folder, name), uuid.uuid4().hex
+        storage.make_folder(self.spark, location)
+
+        def stored() -> DataFrame:
+            return self.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(location)
+
+        draft = self.location(f"{name}.incoming/{load}")
+        rows.join(stored(), keys, "left_anti").select(*rows.columns).write.parquet(draft)
+        storage.move(self.spark, draft, f"{location}/load={load}")
+        return stored()

@@ -26,7 +26,7 @@ class Dataset:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

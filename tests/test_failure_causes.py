@@ -48,3 +48,10 @@ def test_every_failed_log_is_in_exactly_one_of_a_few_clusters(spark, request, ta
     found = rows_of(logs.cluster_failure_logs(spark, dataset.folder).select("source", "log_id", "cluster_id"))
     assert sorted(row[:2] for row in found) == sorted(failed)
     assert len({row[2] for row in found}) <= 30
+
+
+def test_tracebacks_are_grouped_by_their_exception_not_their_heading(spark, make_dataset):
+    endings = ["KeyError: 'a'", "KeyError: 'b'", "net.TimeoutError"]
+    attempts = [attempt(n, 0, 1, log=f"Traceback (most recent call last):\n{text}") for n, text in enumerate(endings)]
+    found = logs.cluster_failure_logs(spark, make_dataset(fill_attempts=attempts).folder)
+    assert dict(rows_of(found.select("cause", "cluster_size"))) == {"KeyError: <*>": 2, "net.TimeoutError": 1}
