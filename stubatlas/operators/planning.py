@@ -1,17 +1,19 @@
 """Order the unfinished files into a plan, and views of that plan."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.functions.definitions import task_text
 from stubatlas.functions.paths import join_path
+from stubatlas.graph.breaking import cycle_victims, without_victims
 from stubatlas.graph.model import Graph, as_dependency
-from stubatlas.graph.ordering import topological_order
+from stubatlas.graph.ordering import critical_path, levels, topological_order
 from stubatlas.keys import DEPENDENCY, FILE, ROOT
 from stubatlas.operators.dependencies import dependency_edges, with_dependency_lists
 from stubatlas.scaling.skew import lookup_join
-from stubatlas.scaling.windows import with_position
+from stubatlas.scaling.windows import sum_after, sum_before, with_position, with_running
 from stubatlas.settings import TASK_TEMPLATE
+from stubatlas.sources.storage import materialize
 
 
 def stub_graph(stub_files: DataFrame) -> Graph:
@@ -19,6 +21,11 @@ def stub_graph(stub_files: DataFrame) -> Graph:
     return Graph.of(stub_files, dependency_edges(stub_files))
 
 
+def _acyclic_stub_graph(stub_files: DataFrame) -> Graph:
+    graph = stub_graph(stub_files)
+    return without_victims(graph, materialize(cycle_victims(graph)))
+
+
 def order_stub_files(stub_files: DataFrame, graph: Graph) -> DataFrame:
     """Add each file's level, its ``step`` within the root, and cycle_broken."""
     return stub_files.join(topological_order(graph).withColumnRenamed("position", "step"), FILE)
@@ -56,25 +63,31 @@ def work_items(stub_files: DataFrame) -> DataFrame:
     return files.select(*FILE, F.explode("stubs").alias("function"), "library_path", "dependencies")
 
 
-def plan_waves(stub_files: DataFrame, levels: DataFrame) -> DataFrame:
+def plan_waves(stub_files: DataFrame) -> DataFrame:
     """One row per root and level. Steps run level by level, so their range follows from the waves' sizes."""
-    waves = stub_files.join(levels, FILE).groupBy("root_id", "level").agg(
+    graph = _acyclic_stub_graph(stub_files)
+    waves = stub_files.join(levels(graph), FILE).groupBy("root_id", "level").agg(
         F.count("*").alias("n_files"),
         F.sum(F.size("stubs")).alias("n_stubs"),
         F.count_distinct("library_path").alias("n_libraries"),
     )
-    root = Window.partitionBy(*ROOT)
-    so_far = root.orderBy("level")
-    last_step = F.sum("n_files").over(so_far)
-    return waves.withColumns(
-        {
-            "first_step": last_step - F.col("n_files") + 1,
-            "last_step": last_step,
-            "share_done_after": F.sum("n_stubs").over(so_far) / F.sum("n_stubs").over(root),
-        }
+    n_files, n_stubs = F.col("n_files"), F.col("n_stubs")
+    sums = {"files_before": sum_before(n_files), "stubs_before": sum_before(n_stubs), "stubs_after": sum_after(n_stubs)}
+    stubs_done = F.col("stubs_before") + n_stubs
+    return with_running(waves, ROOT, ["level"], graph.fits, **sums).select(
+        *waves.columns,
+        (F.col("files_before") + 1).alias("first_step"),
+        (F.col("files_before") + n_files).alias("last_step"),
+        (stubs_done / (stubs_done + F.col("stubs_after"))).alias("share_done_after"),
     )
 
 
+def plan_critical_path(stub_files: DataFrame) -> DataFrame:
+    """Each stored stub file's earliest finish and slack, with its number of stub names as its effort."""
+    efforts = stub_files.select(*FILE, F.size("stubs").cast("long").alias("effort"))
+    return critical_path(_acyclic_stub_graph(stub_files), efforts)
+
+
 def remaining_steps(plan: DataFrame, tried: DataFrame) -> DataFrame:
     """The steps of a stored plan whose files are not finished, renumbered, with the earlier ones they wait on.
 

@@ -47,7 +47,7 @@ def untangle(sources: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy(*EDGE)
         .agg(F.collect_set("line").alias("lines"), F.min("obstacle").alias("obstacle"))
     )
-    decided = files.select(*FILE, "component", "content").join(_decide(graph, materialize(edges)), FILE)
+    decided = files.select(*FILE, "component", "content").join(_decide(materialize(edges)), FILE)
     return map_rows(
         decided.withColumn("lines", F.col("moved_lines")), ["content", "lines"], _rewrite, "new_content string"
     )
@@ -66,10 +66,10 @@ def _files_on_cycles(statements: DataFrame, sources: DataFrame, targets: DataFra
     return files.withColumn("exported", exported)
 
 
-def _decide(graph: Graph, edges: DataFrame) -> DataFrame:
+def _decide(edges: DataFrame) -> DataFrame:
     """Move the imports that go against the load order, and find the files on cycles of imports that cannot move."""
     is_movable = F.isnull("obstacle")
-    fixed = condense(graph.with_edges(edges.filter(~is_movable).select(*EDGE)))
+    fixed = condense(Graph.of(edges.select(*FILE).distinct(), edges.filter(~is_movable).select(*EDGE)))
     places = lookup_join(fixed.members, levels(fixed.graph).withColumnRenamed("path", "component"), COMPONENT)
     placed = with_both_ends(edges, materialize(places.select(*FILE, F.struct("level", "component").alias("place"))))
 

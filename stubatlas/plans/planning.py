@@ -1,11 +1,8 @@
 """Jobs that plan the filling in of stubs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stubatlas.functions import definitions
-from stubatlas.graph.breaking import cycle_victims, without_victims
-from stubatlas.graph.ordering import critical_path, levels
 from stubatlas.keys import FILE
 from stubatlas.operators import planning
 from stubatlas.operators.attempts import tried_files
@@ -70,14 +67,9 @@ def task_text(
 
 def plan_waves(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The plan as waves of files that can be filled in at the same time."""
-    files = Corpus.read(spark, data_dir, exclusions).files_to_plan()
-    graph = planning.stub_graph(files)
-    return planning.plan_waves(files, levels(without_victims(graph, cycle_victims(graph))))
+    return planning.plan_waves(Corpus.read(spark, data_dir, exclusions).files_to_plan())
 
 
 def plan_critical_path(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """How soon each unfinished file can be done, at one unit per stub, and which files hold up the whole plan."""
-    files = Corpus.read(spark, data_dir, exclusions).files_to_plan()
-    graph = planning.stub_graph(files)
-    efforts = files.select(*FILE, F.size("stubs").cast("long").alias("effort"))
-    return critical_path(without_victims(graph, cycle_victims(graph)), efforts)
+    return planning.plan_critical_path(Corpus.read(spark, data_dir, exclusions).files_to_plan())

@@ -48,6 +48,11 @@ def sum_before(value: Column) -> Running:
     return Running(value, is_sum=True)
 
 
+def sum_after(value: Column) -> Running:
+    """The sum over all later rows; 0 for the last."""
+    return Running(value, is_sum=True, looks_ahead=True)
+
+
 def last_before(value: Column) -> Running:
     """The latest non-null value among the earlier rows."""
     return Running(value)
@@ -58,21 +63,26 @@ def first_after(value: Column) -> Running:
     return Running(value, looks_ahead=True)
 
 
-def with_running(rows: DataFrame, keys: list[str], order: list[str], **columns: Running) -> DataFrame:
-    """Add running aggregates within each group of ``keys``, which must not be null, sorted by ``order``."""
-    rows = materialize(rows.withColumns({name: running.value for name, running in columns.items()}))
-    if groups_over(rows, keys, WINDOW_ROWS_PER_TASK.of(rows.sparkSession)).isEmpty():
-        return rows.withColumns({name: running.over(name, keys, order) for name, running in columns.items()})
-    return _by_ranges(rows, keys, order, columns)
+def with_running(
+    rows: DataFrame, keys: list[str], order: list[str], fits: bool = False, **columns: Running
+) -> DataFrame:
+    """Add running aggregates within each group of ``keys``, which must not be null, sorted by ``order``.
+
+    The groups are measured first, unless the caller has already checked that each one ``fits`` a task.
+    """
+    rows = rows.withColumns({name: running.value for name, running in columns.items()})
+    if not fits:
+        rows = materialize(rows)
+        if not groups_over(rows, keys, WINDOW_ROWS_PER_TASK.of(rows.sparkSession)).isEmpty():
+            return _by_ranges(rows, keys, order, columns)
+    return rows.withColumns({name: running.over(name, keys, order) for name, running in columns.items()})
 
 
 def with_position(
     rows: DataFrame, keys: list[str], order: list[str], name: str = "position", fits: bool = False
 ) -> DataFrame:
-    """Number each group's rows from 1. A caller that has checked that every group ``fits`` a task saves a pass."""
-    if fits:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
-    return with_running(rows, keys, order, **{name: sum_before(F.lit(1))}).withColumn(name, F.col(name) + 1)
+    """Number each group's rows from 1."""
+    return with_running(rows, keys, order, fits, **{name: sum_before(F.lit(1))}).withColumn(name, F.col(name) + 1)
 
 
 def _by_ranges(rows: DataFrame, keys: list[str], order: list[str], columns: dict[str, Running]) -> DataFrame:
