@@ -7,7 +7,7 @@ from stubatlas.frames import union_all
 from stubatlas.functions.modules import dotted, imported_modules, module_name, resolve_relative, top_package
 from stubatlas.functions.paths import segments
 from stubatlas.graph.model import with_both_ends
-from stubatlas.keys import EDGE, FILE, LIBRARY, ROOT
+from stubatlas.keys import DEPENDENCY, EDGE, FILE, LIBRARY, ROOT
 from stubatlas.operators.discovery import in_any_library, in_libraries
 from stubatlas.scaling.skew import lookup_join
 
@@ -22,10 +22,9 @@ def module_index(sources: DataFrame) -> DataFrame:
     return files.groupBy(*_MODULE).agg(F.max("path").alias("path"), F.count("*").alias("n_paths"))
 
 
-def _resolve(names: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the owning file of each row's ``fqn`` as ``dep_path``, dropping names that no file has."""
-    owners = sources.groupBy("root_id", module_name("path").alias("fqn")).agg(F.max("path").alias("dep_path"))
-    return lookup_join(names, owners, _MODULE)
+def _name_owners(sources: DataFrame) -> DataFrame:
+    """Each module name with its owning file as ``dep_path``."""
+    return sources.groupBy("root_id", module_name("path").alias("fqn")).agg(F.max("path").alias("dep_path"))
 
 
 def list_names(files: DataFrame, names: Column | str) -> DataFrame:
@@ -43,7 +42,7 @@ def dependency_edges(modules: DataFrame, sources: DataFrame | None = None) -> Da
     Names resolve to the paths of ``sources``, which are the modules themselves unless given.
     """
     names = modules.select(*FILE, F.explode("names").alias("fqn"))
-    return _resolve(names, modules if sources is None else sources).select(*EDGE)
+    return lookup_join(names, _name_owners(modules if sources is None else sources), _MODULE).select(*EDGE)
 
 
 def with_dependency_lists(files: DataFrame, edges: DataFrame, name: str = "dependencies") -> DataFrame:
@@ -96,8 +95,9 @@ def import_targets(facts: DataFrame, sources: DataFrame, libraries: DataFrame) -
     search_paths = F.array(*(F.concat(dotted("library_path"), F.lit(infix), "name") for infix in (".", ".src.")))
     searched = in_libraries(written.filter(item["level"] == 0), libraries)
     names = written.unionByName(searched.select(*FILE, "import", F.explode(search_paths).alias("name")))
-    candidates = names.withColumn("fqn", F.explode(F.array("name", F.concat("name", F.lit(".__init__")))))
-    return _resolve(candidates, sources).select(*FILE, "import", "dep_path")
+    with_package_name = F.array_distinct(F.array("fqn", F.regexp_replace("fqn", r"\.__init__\z", "")))
+    owners = _name_owners(sources).select(*DEPENDENCY, F.explode(with_package_name).alias("name"))
+    return lookup_join(names, owners, ["root_id", "name"]).select(*FILE, "import", "dep_path")
 
 
 def missed_dependencies(targets: DataFrame, edges: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def call_edges(modules: DataFrame, file_edges: DataFrame) -> DataFrame:
     """A bare call leads to the file's own function of that name, or else to that of each direct dependency."""
     defined = modules.select(*FILE, F.explode(F.array_distinct("callers.function")).alias("callee"))
     calls = modules.select(*FILE, F.inline("callers")).select(*FILE, "function", F.explode("calls").alias("callee"))
-    calls = calls.join(defined.withColumn("is_local", F.lit(True)), [*FILE, "callee"], "left")
+    calls = lookup_join(calls, defined.withColumn("is_local", F.lit(True)), [*FILE, "callee"], "left")
     local = calls.filter("is_local").withColumn("dep_path", F.col("path"))
-    imported = calls.filter(F.isnull("is_local")).join(file_edges, FILE)
+    imported = lookup_join(calls.filter(F.isnull("is_local")), file_edges, FILE)
     imported = lookup_join(
         imported, defined.withColumnRenamed("path", "dep_path"), [*DEPENDENCY, "callee"], "left_semi"
     )

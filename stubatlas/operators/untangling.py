@@ -37,7 +37,7 @@ def untangle(sources: DataFrame, targets: DataFrame) -> DataFrame:
     statements = on_load.select(
         *EDGE, "import.line", binds_module.alias("binds_module"), from_itself.alias("from_itself")
     )
-    statements = materialize(statements.join(cycle_edges(graph), EDGE))
+    statements = materialize(lookup_join(statements, cycle_edges(graph), EDGE))
     files = spread(materialize(_files_on_cycles(statements, sources, targets)))
 
     added = "obstacles array<struct<line:int, obstacle:string>>"

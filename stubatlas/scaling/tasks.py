@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stubatlas.sources.storage import input_bytes
+
 # Output rows can hold whole files, so batches are cut by size rather than by count.
 _BYTES_PER_BATCH = 1024 * 1024
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
@@ -20,11 +22,8 @@ RecordFunction = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small scan among all cores ahead of heavy per-row work. Large scans are not shuffled."""
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_SCAN_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALL_SCAN_BYTES_PER_CORE else rows
 
 
 def _values(column: pa.Array) -> list:

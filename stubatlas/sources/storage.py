@@ -56,6 +56,12 @@ def size_of(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables from which ``rows`` is computed; an input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
     (first_system, first_path), (second_system, second_path) = _resolve(spark, first), _resolve(spark, second)
     return first_system.makeQualified(first_path).equals(second_system.makeQualified(second_path))

@@ -12,6 +12,7 @@ from stubatlas.jobs import JOBS
 from stubatlas.operators.attempts import judge_assignments
 from stubatlas.scaling.skew import lookup_join, split_by_size
 from stubatlas.scaling.windows import first_after, last_before, sum_before, with_running
+from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import read_table
 from tests.brute_force.common import grouped
 from tests.support import assert_rows, settings, tiny_tasks
@@ -74,6 +75,14 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, how)
         assert "skew=true" in final_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"], how))
 
 
+def test_a_lookup_is_broadcast_only_if_its_input_is_small_and_unnested_rows_never_are(spark):
+    lookup = materialize(spark.range(50_000).select(F.xxhash64("id").alias("key")))
+    rows = materialize(spark.range(10)).select(F.explode(F.sequence("id", F.lit(10_000))).alias("key"))
+    assert re.search("BroadcastHashJoin.*BuildRight", final_plan(lookup_join(rows, lookup, ["key"])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" not in final_plan(lookup_join(rows, lookup, ["key"]))
+
+
 def test_split_by_size_keeps_every_row(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), ("b",)], "key string")
     small, large = split_by_size(rows, ["key"], 2)
