@@ -114,7 +114,12 @@ class ByteLevelBpe:
         tokens |= {token_id: token.encode() for token, token_id in self._added_ids.items()}
         # The last entry is empty and stands for every unknown id.
         self._tokens = pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 2)], pa.large_binary())
-        self._encoder = WordwiseEncoder(self._encode_all)
+        self._encoder = WordwiseEncoder(self._encode_all, self._added_ids)
+
+    def _split(self, passage: str) -> list[str]:
+        if passage.isascii() and passage.removeprefix(" ").isalpha():
+            return [passage]
+        return [word for word, _ in self._words.pre_tokenize_str(passage)]
 
     def _encode_all(self, texts: list[str]) -> Iterator[list[int]]:
         for text in texts:
@@ -123,7 +128,7 @@ class ByteLevelBpe:
                 if passage in self._added_ids:
                     ids.append(self._added_ids[passage])
                     continue
-                for word, _ in self._words.pre_tokenize_str(passage):
+                for word in self._split(passage):
                     merge = merge_short_word if len(word) <= SHORT_WORD_CHARS else merge_long_word
                     ids += map(self._ids.__getitem__, merge(word.encode(), self.merge_ranks))
             yield ids

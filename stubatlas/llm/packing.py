@@ -82,7 +82,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     def encode_words(words: list[str]) -> Iterator[list[int]]:
         return (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
 
-    encoder = WordwiseEncoder(encode_words)
+    encoder = WordwiseEncoder(encode_words, map(str, tokenizer.get_added_tokens_decoder().values()))
     if memoryview(encoder.encode(pa.array([_PROBE]))[0].as_py()).cast("I").tolist() != next(encode_words([_PROBE])):
         raise ValueError(f"{tokenizer_path} does not encode words independently of each other")
     shared = Shared(spark, encoder)

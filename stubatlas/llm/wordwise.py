@@ -2,6 +2,7 @@
 
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +11,30 @@ from stubatlas.llm.batches import binary_array, bytes_and_offsets, slices_of
 
 ID_BYTES = 4
 
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
-# First bytes of characters that cannot be white space. Outside ASCII, all white space begins with one of these four.
-_OPENS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _CACHED_WORDS, _CACHED_WORD_BYTES = 500_000, 48
 
 
+def _cut_table(added_tokens: Iterable[str]) -> np.ndarray:
+    """For each two bytes, as a little-endian number: 1 to cut before them, 2 to cut between them, otherwise 0."""
+    protected = set("".join(added_tokens).encode())
+    spaces, marks = (list(set(symbols.encode()) - protected) for symbols in (" \t\n\r", punctuation))
+    # Outside ASCII, all white space begins with one of these four bytes.
+    word_openers = [byte for byte in range(0x21, 0x100) if byte not in (0xC2, 0xE1, 0xE2, 0xE3)]
+    table = np.zeros((256, 256), np.uint8)
+    table[np.ix_(word_openers, spaces)] = 1
+    table[np.ix_(marks, list(ascii_letters.encode()))] = 2
+    return table.ravel()
+
+
 class WordwiseEncoder:
-    """Cuts texts before the last white space ahead of each word, and looks up or encodes the parts.
+    """Cuts texts before the last white space ahead of a word and before punctuation after it, and encodes the parts.
 
     This gives the ids of the whole text for any tokenizer that never joins across such a cut. The cache is bounded
     and lives as long as the object does, which for a broadcast value is the life of a Python worker.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], added_tokens: Iterable[str]):
+        self._encode_words, self._cuts = encode_words, _cut_table(added_tokens)
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -33,10 +43,12 @@ class WordwiseEncoder:
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_and_offsets(texts)
+        verdicts = self._cuts.take(data[1:].astype(np.uint16) << 8 | data[:-1])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_SPACE[data[:-1]] & _OPENS_WORD[data[1:]]
+        is_cut[:-2] = verdicts == 1
         # What follows the last byte of a text belongs to another text.
         is_cut[offsets - 1] = False
+        is_cut[1:-1] |= verdicts == 2
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
