@@ -7,6 +7,7 @@ host, the page's own text and the usual names of menus, footers and the like dec
 
 import json
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ _MIN_PROSE = 0.25
 # The search for the article enters a child with this share of the prose, unless paragraphs beside it have that.
 _DOMINANT_CHILD, _LOOSE_PARAGRAPHS = 0.4, 0.2
 _DECLARED_WEIGHT, _TEMPLATE_WEIGHT = 10.0, 0.05
+_BROADCAST_TEMPLATE_BYTES = 32 * 1024 * 1024
 _DECLARED = frozenset({"article", "main"})
 _ARTICLE_PARTS = HEADINGS | {"td", "th", "dt", "dd", "figcaption", "caption", "pre", "blockquote", "summary"}
 
@@ -146,12 +148,17 @@ def extract_articles(
     whole; null or empty markup, or a page without an article, gives the empty text. A page without a host has no
     template. Of parts that tie, the first is the article. Every input row gives one row and counts towards its
     host's template, also with a null or repeated id. Other columns are ignored.
+
+    Templates of a few megabytes in all, as measured, are broadcast, so that no page is shuffled. Beyond that the
+    pages are joined to them by host, and adaptive execution splits the large hosts.
     """
-    columns = {"id": F.col(id_col), "url": F.col(url_col), "host": host_of(F.col(url_col))}
-    hosted = pages.select(*(value.alias(name) for name, value in columns.items()), text_or_empty(html_col).alias("html"))
+    identity = F.col(id_col).alias("id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host")
+    hosted = pages.select(*identity, text_or_empty(html_col).alias("html"))
     templates = materialize(deduce_templates(hosted).select("host", F.to_json("classes").alias("template")))
+    n_bytes = templates.agg(F.sum(F.octet_length(F.concat("host", "template")))).first()[0] or 0
+    templates = F.broadcast(templates) if n_bytes <= _BROADCAST_TEMPLATE_BYTES else templates
 
-    def extract(rows):
+    def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
         parse = lru_cache(maxsize=256)(json.loads)
         return ((page_id, url, article_text(html, parse(template or "[]"))) for page_id, url, html, template in rows)
 
