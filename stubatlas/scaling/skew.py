@@ -3,20 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stubatlas.sources.storage import input_bytes, materialize
-
-
-def _with_strategy(lookup: DataFrame, rows: DataFrame) -> DataFrame:
-    """Choose how to join from the stored sizes of the inputs, measured against Spark's broadcast threshold.
-
-    Spark's own estimate shrinks with every dropped column but does not grow with an explode, so near the threshold
-    it would broadcast millions of unnested rows. Far above it, Spark goes only by what it measures at run time.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    lookup_bytes = input_bytes(lookup)
-    if lookup_bytes <= threshold / 2:
-        return F.broadcast(lookup)
-    return lookup.hint("merge") if min(lookup_bytes, input_bytes(rows)) <= 10 * threshold else lookup
+from stubatlas.sources.storage import materialize
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -24,10 +11,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A lookup table that was
     just aggregated by ``keys`` would reuse that shuffle and so prevent it. Joining on a hash of the keys as
-    well gives each side a shuffle of its own. A lookup from a small enough input is broadcast instead.
+    well gives each side a shuffle of its own. No broadcast is forced; Spark decides that by the sides' sizes.
     """
     rows, lookup = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
-    return rows.join(_with_strategy(lookup, rows), ["_hash", *keys], how).drop("_hash")
+    return rows.join(lookup, ["_hash", *keys], how).drop("_hash")
 
 
 def groups_over(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:

@@ -7,6 +7,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One hub module or one huge library can own a large share of a join's rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Planning goes by compressed sizes and overlooks explodes, so only a measured size may justify a large broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Rows hold whole source files and logs, so the default batch of 4,096 can take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Iterative jobs run the same few hundred stages again and again; the default keeps the code of only 100.

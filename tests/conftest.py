@@ -7,7 +7,7 @@ from stubatlas.jobs import JOBS
 from stubatlas.session import build_session
 from tests import odd_rows
 from tests.brute_force import Answers
-from tests.support import in_parallel, load_tables, write_tables
+from tests.support import NO_BROADCASTS, in_parallel, load_tables, write_tables
 
 
 class Dataset:
@@ -23,6 +23,12 @@ class Dataset:
         return Answers(self.tables)
 
 
+def stored_dataset(scale: str) -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -45,13 +51,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
     """Realistic tables of a few thousand files."""
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return stored_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> Dataset:
     """Enough history to measure the quality of a model."""
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return stored_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -72,13 +78,18 @@ def make_dataset(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def job_results(spark, request):
-    """The result of each (tables, job) that a selected test with this fixture has as parameters, computed once."""
+    """The result of each (tables, job) that a selected test with this fixture has as parameters, computed once.
+
+    The sample tables are joined without broadcasts, as a large corpus would be, and the others with them.
+    """
+
+    def run(tables: str, job: str, folder: str, session):
+        for key, value in NO_BROADCASTS.items() if tables == "sample" else ():
+            session.conf.set(key, value)
+        return JOBS[job](session, folder)
+
     wanted = [item.callspec.params for item in request.session.items if "job_results" in item.fixturenames]
-    runs = {
-        (params["tables"], params["job"]): partial(
-            JOBS[params["job"]], data_dir=request.getfixturevalue(params["tables"]).folder
-        )
-        for params in wanted
-    }
+    keys = [(params["tables"], params["job"]) for params in wanted]
+    runs = {key: partial(run, *key, request.getfixturevalue(key[0]).folder) for key in keys}
     with in_parallel(spark, runs) as results:
         yield results

@@ -25,6 +25,8 @@ _ARROW_TYPES = {
 }
 # Explanations may be worded in any way, so only their presence is compared.
 _FREE_TEXT_COLUMNS = ("read_error", "detail")
+# With these settings every join takes the route of a large corpus.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
 
 
 def at(minutes: float) -> datetime:

@@ -15,7 +15,7 @@ from stubatlas.scaling.windows import first_after, last_before, sum_before, with
 from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import read_table
 from tests.brute_force.common import grouped
-from tests.support import assert_rows, settings, tiny_tasks
+from tests.support import NO_BROADCASTS, assert_rows, settings, tiny_tasks
 
 
 def final_plan(result: DataFrame) -> str:
@@ -62,8 +62,7 @@ def test_splitting_the_largest_graphs_changes_no_result(spark, sample, job):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, how):
-    small_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
+    small_scale = NO_BROADCASTS | {
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -75,12 +74,16 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, how)
         assert "skew=true" in final_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"], how))
 
 
-def test_a_lookup_is_broadcast_only_if_its_input_is_small_and_unnested_rows_never_are(spark):
-    lookup = materialize(spark.range(50_000).select(F.xxhash64("id").alias("key")))
-    rows = materialize(spark.range(10)).select(F.explode(F.sequence("id", F.lit(10_000))).alias("key"))
-    assert re.search("BroadcastHashJoin.*BuildRight", final_plan(lookup_join(rows, lookup, ["key"])))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        assert "Broadcast" not in final_plan(lookup_join(rows, lookup, ["key"]))
+def test_a_lookup_is_broadcast_by_its_own_size_and_many_unnested_rows_are_not(spark):
+    keys = materialize(spark.range(200_000).select(F.xxhash64("id").alias("key")))
+    rows = keys.select(F.explode(F.array_repeat("key", 3)).alias("key"))
+
+    def plan_with(lookup: DataFrame) -> str:
+        return final_plan(lookup_join(rows, lookup, ["key"]).groupBy().count())
+
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "100k"}):
+        assert re.search("BroadcastHashJoin.*BuildRight", plan_with(keys.filter("key % 1000 = 0")))
+        assert "Broadcast" not in plan_with(keys)
 
 
 def test_split_by_size_keeps_every_row(spark):
