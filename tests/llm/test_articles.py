@@ -45,7 +45,7 @@ def made_up_site(layout: str, n_pages: int) -> list[tuple[str, str, str]]:
             first=f"<p>{paragraphs[0]}</p>",
             rest="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[1:]),
             menu="".join(f"<li><a href=/x>{prose(1)}</a>" for _ in range(chance.randint(3, 6))).join(["<ul>", "</ul>"]),
-            comments="".join(f"<div class=r1><div class=r2>{prose(1)}</div><p>{remark}</p></div>" for remark in remarks),
+            comments="".join(f"<div class=r1><div class=r2>{prose(1)}</div><p>{each}</p></div>" for each in remarks),
             notice=notice,
             advert=chance.choice(adverts),
             aside=prose(15),
@@ -58,7 +58,8 @@ def test_the_sample_pages_give_their_articles(spark, sample, tmp_path):
     def article(markup: str | None) -> str:
         inside = re.search("<article>(.*)</article>", markup or "", re.DOTALL)
         blocks = re.split("</?(?:p|h1)>", inside[1]) if inside else []
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", each)).split()) for each in blocks)))
+        texts = (html.unescape(re.sub("<br?>", " ", block)) for block in blocks)
+        return "\n\n".join(" ".join(text.split()) for text in texts if text.strip())
 
     pages = read_rows(sample.folder, "pages", "page_id", "url", "html")
     _, url, markup = pages[0]
@@ -77,7 +78,7 @@ def test_templates_find_articles_that_no_name_gives_away(spark):
 
 
 def test_copies_of_one_article_are_not_taken_for_the_template(spark):
-    markup = "<div class=x>Seen {} times</div><article><h1>Title</h1><p>The same long story.</p><p>Its end.</p></article>"
+    markup = "<div>Seen {} times</div><article><h1>Title</h1><p>The same long story.</p><p>Its end.</p></article>"
     pages = [(at, "http://copies.example.org/", markup.format(at)) for at in range(12)]
     found = extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert {row.text for row in found.collect()} == {"Title\n\nThe same long story.\n\nIts end."}
@@ -91,7 +92,8 @@ def test_classes_group_equal_occurrence_vectors_and_nest(spark):
     pages = spark.createDataFrame([("shop", markup(n)) for n in range(6)] + [("alone", markup(2))], ["host", "html"])
     [template] = [row.asDict(recursive=True) for row in deduce_templates(pages).collect()]
     outer, *inner = nest_classes(Page(markup(2)), template["classes"])
-    assert [getattr(member, "text", None) or member.tag for member in outer.members] == ["", "h1", "h2", "Reviews", "ol"]
+    names = [getattr(member, "text", None) or member.tag for member in outer.members]
+    assert names == ["", "h1", "h2", "Reviews", "ol"]
     assert [[member.tag for member in instance.members] for instance in inner] == [["li", "h3", "p"]] * 2
     assert all(instance.repeats and outer.start < instance.start < instance.end <= outer.end for instance in inner)
     _, swapped = nest_classes(Page("<ol><li><p>opinion</p><h3>name</h3></li></ol>"), template["classes"])

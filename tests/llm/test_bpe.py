@@ -56,7 +56,8 @@ def test_the_lowest_rank_merges_first_and_of_equals_the_leftmost():
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, bpe, library):
     docs = spark.createDataFrame([(0, "a 😀 text"), (1, None)], "doc_id long, text string")
     half_a_character = library.encode("😀").ids[:1]
-    odd = spark.createDataFrame([(2, None), (3, [64, None, -5, 99_999, 65]), (4, half_a_character)], "doc_id long, ids array<int>")
+    rows = [(2, None), (3, [64, None, -5, 99_999, 65]), (4, half_a_character)]
+    odd = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     decoded = dict(decode_ids(encode_texts(docs, bpe).union(odd), bpe).collect())
     assert decoded == {0: "a 😀 text", 1: "", 2: "", 3: "ab", 4: library.decode(half_a_character)}
 

@@ -16,7 +16,10 @@ NOTICES = {template.label: template.text for template in TEMPLATES if template.s
 def plain_report(text: str) -> tuple:
     words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.encode().lower().decode())
     places = [
-        (at, label) for label, phrase in PHRASES.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase
+        (at, label)
+        for label, phrase in PHRASES.items()
+        for at in range(len(words))
+        if words[at : at + len(phrase)] == phrase
     ]
     starts = [at for at, _ in places]
     labels = ",".join(sorted({label for _, label in places}))
@@ -24,7 +27,8 @@ def plain_report(text: str) -> tuple:
 
 
 def test_core_phrases_equal_a_plain_search(spark, sample, tmp_path):
-    parts = ["MIT ", "mit-", "License ", "license", "licenses ", "Apache\n", "general_public ", "public ", "é", "MİT ", "."]
+    parts = ["MIT ", "mit-", "License ", "license", "licenses ", "Apache\n", "general_public ", "public "]
+    parts += ["é", "MİT ", "."]
     chance = random.Random(1)
     noise = [(10_000 + at, "".join(chance.choices(parts, k=25))) for at in range(1000)]
     docs = [*read_texts(sample.folder), *ODD_DOCUMENTS, *noise, (20_000, "MIT License, " * 10_000)]
@@ -40,11 +44,12 @@ def test_core_phrases_equal_a_plain_search(spark, sample, tmp_path):
 
 def test_notices_survive_edits_but_not_the_loss_of_a_key_phrase(spark):
     texts = {label: "/* " + text.upper().replace("\n", "\n * ") for label, text in NOTICES.items()}
-    texts["edited"] = "Intro. " + NOTICES["mit"].replace("any person obtaining", "whoever at Example Ltd happens to get")
+    texts["edited"] = "Intro. " + NOTICES["mit"].replace("any person obtaining", "whoever at Example Ltd gets")
     texts["restricted"] = NOTICES["mit"].replace("without restriction", "at home")
     texts["scattered"] = NOTICES["mit"].replace("to deal", "and so on " * 30)
     texts["shuffled"] = " ".join(reversed(NOTICES["mit"].split()))
-    found = {row.name: row.matches for row in scan_licenses(spark.createDataFrame(texts.items(), ["name", "text"]), id_col="name").collect()}
+    docs = spark.createDataFrame(texts.items(), ["name", "text"])
+    found = {row.name: row.matches for row in scan_licenses(docs, id_col="name").collect()}
     for label in NOTICES:
         assert [(match.label, match.start) for match in found[label] if match.score == 1] == [(label, 0)]
     [edited] = found["edited"]
@@ -53,8 +58,9 @@ def test_notices_survive_edits_but_not_the_loss_of_a_key_phrase(spark):
 
 
 def test_a_template_is_indexed_under_its_rarest_mandatory_words():
-    template = notice("own", "you may keep this quaint little old thing forever", "you may", "this quaint little old thing")
-    idf = dict.fromkeys(template.text.split(), 1.0) | {"forever": 9.0, "quaint": 5.0, "thing": 3.0, "old": 2.0}
+    text = "you may keep this quaint little old thing forever"
+    template = notice("own", text, "you may", "this quaint little old thing")
+    idf = dict.fromkeys(text.split(), 1.0) | {"forever": 9.0, "quaint": 5.0, "thing": 3.0, "old": 2.0}
     assert indexed_positions(template, idf) == [4, 7, 6]
     with pytest.raises(ValueError, match="key phrases"):
         indexed_positions(notice("own", "you may", "keep"), idf)

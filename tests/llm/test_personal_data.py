@@ -38,7 +38,8 @@ def found_in(spark, *texts: str) -> list[list[tuple[str, str, float]]]:
 
 
 def test_core_kinds_equal_a_plain_search(spark, sample, tmp_path):
-    parts = [*"a.@-_ +()\n😀é", "b.c", "x@y.z", "1", "255", "256", "0000000000007", "1.2.3", "4111 1111 1111 1111", "+1 555"]
+    parts = [*"a.@-_ +()\n😀é", "b.c", "x@y.z", "1", "255", "256", "0000000000007", "1.2.3"]
+    parts += ["4111 1111 1111 1111", "+1 555"]
     chance = random.Random(1)
     noise = [(10_000 + at, "".join(chance.choices(parts, k=40))) for at in range(1500)]
     docs = [*read_texts(sample.folder), *ODD_DOCUMENTS, *noise, (20_000, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1.1")]
@@ -80,8 +81,8 @@ def test_endless_runs_and_a_great_many_spans(spark):
 
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark):
     texts = [None, "", "clean", "é a@b.cd, +4111111111119 and 10.0.0.1@b.cd!", "x" * 600 + " a@b.cd " + "😀" * 600]
-    docs = spark.createDataFrame([(at, text, "own") for at, text in enumerate(texts)], "n long, text string, spans string")
-    redacted = redact_personal_data(docs)
+    rows = [(at, text, "own") for at, text in enumerate(texts)]
+    redacted = redact_personal_data(spark.createDataFrame(rows, "n long, text string, spans string"))
     expected = [*texts[:3], "é [REDACTED], [REDACTED] and [REDACTED]!", texts[4].replace("a@b.cd", "[REDACTED]")]
     assert sorted(redacted.collect()) == [(at, text, "own") for at, text in enumerate(expected)]
     assert not re.search("Python|Arrow|Exchange", plan_of(redacted))

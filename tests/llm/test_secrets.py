@@ -34,7 +34,8 @@ def test_known_forms_equal_a_plain_search_and_prose_has_no_other_spans(spark, sa
     parts = [*"=: \"'\né😀", "token", "API_KEY", "PassWd=", "toKen=", "AKIA234567", "ABCDEFG1", "0123abcd", "deadbeef"]
     chance = random.Random(1)
     noise = [(10_000 + at, "".join(chance.choices(parts, k=30))) for at in range(1000)]
-    docs = [*read_texts(sample.folder), *ODD_DOCUMENTS, *noise, (20_000, "0f" * 100_000), (20_001, "token=abcabcabcabc " * 2000)]
+    long_texts = [(20_000, "0f" * 100_000), (20_001, "token=abcabcabcabc " * 2000)]
+    docs = [*read_texts(sample.folder), *ODD_DOCUMENTS, *noise, *long_texts]
     report = secret_report(spark, write_table(tmp_path, "documents", docs))
     rows, texts = report.collect(), dict(docs)
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in docs)
@@ -86,7 +87,7 @@ def test_keys_without_a_known_form_are_told_from_identifiers(spark):
         separator.join(map(case, chance.choices(WORDS, k=7)))
         for separator, case in [("", str.title), ("_", str.lower), ("/", str.lower), ("_", str.upper)] * 100
     ]
-    docs = spark.createDataFrame([(at, f"é {value}.") for at, value in enumerate(keys + names)], "doc_id long, text string")
+    docs = spark.createDataFrame(enumerate(f"é {value}." for value in keys + names), "doc_id long, text string")
     spans = dict(find_secrets(docs).collect())
     assert sum([span[:3] for span in spans[at]] == [("random", 2, 42)] for at in range(len(keys))) >= 0.97 * len(keys)
     assert sum(bool(spans[at]) for at in range(len(keys), len(spans))) <= 0.02 * len(names)

@@ -23,7 +23,8 @@ def plain_fingerprint(text: str) -> int:
 
 def plain_groups(fingerprints: dict[int, int], distance: int) -> dict[int, int]:
     pairs = combinations(fingerprints, 2)
-    return smallest_reached(fingerprints, ((a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance))
+    links = ((a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance)
+    return smallest_reached(fingerprints, links)
 
 
 def test_groups_equal_those_of_all_pairs(spark, sample, tmp_path):
@@ -43,8 +44,10 @@ def test_no_link_is_missed_in_crowded_tables(spark, settings):
     chance = random.Random(1)
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(150))]
     flips = (chance.sample(range(64), chance.randint(0, settings.max_distance + 1)) for _ in range(900))
-    values = [chance.choice(centres[: 2 if at % 3 == 0 else None]) ^ sum(1 << bit for bit in bits) for at, bits in enumerate(flips)]
-    rows = spark.createDataFrame([(at, bits - (bits >> 63 << 64)) for at, bits in enumerate(values)], "id long, fingerprint long")
+    origins = chance.choices(centres[:2], k=300) + chance.choices(centres, k=600)
+    values = [origin ^ sum(1 << bit for bit in bits) for origin, bits in zip(origins, flips)]
+    signed = (bits - (bits >> 63 << 64) for bits in values)
+    rows = spark.createDataFrame(enumerate(signed), "id long, fingerprint long")
     found = group_fingerprints(rows, settings).select("id", "component_id").collect()
     assert dict(found) == plain_groups(dict(enumerate(values)), settings.max_distance)
 
@@ -53,6 +56,7 @@ def test_components_of_long_chains_and_hubs_that_span_many_tasks(spark):
     session, ids = spark.newSession(), random.Random(2).sample(range(-500, 500), 600)
     session.conf.set(GRAPH_ROWS_PER_TASK.key, "150")
     links = [*zip(ids[:300], ids[1:301]), *((ids[301], leaf) for leaf in ids[302:])]
-    found = connected_components(session.createDataFrame([(max(link), min(link)) for link in links], "node long, root long"))
+    stars = [(max(link), min(link)) for link in links]
+    found = connected_components(session.createDataFrame(stars, "node long, root long"))
     expected = [(node, root) for node, root in smallest_reached(ids, links).items() if node != root]
     assert sorted(found.collect()) == sorted(expected)
