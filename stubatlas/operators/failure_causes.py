@@ -22,6 +22,8 @@ MIN_WORD_SHARE = 0.25
 ROUTINE_RATIO = 0.5
 
 _LOG = ["source", "log_id", "root_id", "exit_code"]
+# How clearly a line explains a failure; any other line has 0.
+_STATES_REASON, _NAMES_FAILURE = 2, 1
 _COLOUR_CODE = r"\x1B\[[0-9;]*[A-Za-z]"
 _EXCEPTION_NAME = r"[\w.]*(?:Error|Exception)(?::|\z)"
 _PROGRESS_LINE = r"\A[.FEsxX]*\s*(\[ *\d+%\])?\z"
@@ -50,7 +52,7 @@ def _messages(logs: DataFrame) -> DataFrame:
     text = F.when(reason.startswith(STUB_EXCEPTION), STUB_EXCEPTION).otherwise(F.coalesce(reason, line))
     is_noise = reason.isNull() & (line.rlike(_PROGRESS_LINE) | ((F.col("source") == "run") & is_summary_line(line)))
     states_reason = reason.isNotNull() | line.rlike(rf"\A{_EXCEPTION_NAME}")
-    clarity = F.when(states_reason, 2).when(line.startswith(FAILURE_PREFIX), 1).otherwise(0)
+    clarity = F.when(states_reason, _STATES_REASON).when(line.startswith(FAILURE_PREFIX), _NAMES_FAILURE).otherwise(0)
     message = F.when(~is_noise, F.regexp_replace(text, _VARIABLE_TEXT, WILDCARD))
     messages = lines.groupBy(*_LOG, message.alias("message")).agg(
         F.max(clarity).alias("clarity"),
@@ -106,14 +108,18 @@ def cluster_failures(logs: DataFrame) -> DataFrame:
     )
     # A stated reason beats other lines; then the log's commonest cause; then the commonest overall; then the earliest.
     preference = F.struct("clarity", "n_lines", "support", -F.col("first.line_number"))
-    best = F.max_by(F.struct("cause", "first.evidence"), preference)
+    best = F.max_by(F.struct("cause", "first.evidence", "clarity"), preference)
     chosen = candidates.groupBy("source", "log_id").agg(best.alias("line"))
     failed = messages.filter(~succeeded("exit_code") & F.isnull("message")).select(*_LOG)
     silent = F.coalesce(F.concat(F.lit("no message, exit code "), "exit_code"), F.lit("no message, did not start"))
-    cause = F.coalesce("line.cause", silent)
+    # What a killed process printed last says nothing of why it ended, unless it states a reason.
+    was_killed = (F.col("exit_code") < 0) & ~F.equal_null("line.clarity", F.lit(_STATES_REASON))
+    killed = F.concat(F.lit("killed by signal "), -F.col("exit_code").cast("long"))
+    cause = F.when(was_killed, killed).otherwise(F.coalesce("line.cause", silent))
+    evidence = F.when(was_killed, None).otherwise(F.col("line.evidence"))
     cluster_id = F.left(F.md5(F.concat_ws(":", "source", cause)), F.lit(16))
     return failed.join(chosen, ["source", "log_id"], "left").select(
-        *_LOG, cluster_id.alias("cluster_id"), cause.alias("cause"), "line.evidence"
+        *_LOG, cluster_id.alias("cluster_id"), cause.alias("cause"), evidence.alias("evidence")
     )
 
 

@@ -55,3 +55,9 @@ def test_tracebacks_are_grouped_by_their_exception_not_their_heading(spark, make
     attempts = [attempt(n, 0, 1, log=f"Traceback (most recent call last):\n{text}") for n, text in enumerate(endings)]
     found = logs.cluster_failure_logs(spark, make_dataset(fill_attempts=attempts).folder)
     assert dict(rows_of(found.select("cause", "cluster_size"))) == {"KeyError: <*>": 2, "net.TimeoutError": 1}
+
+
+def test_a_killed_attempt_is_labelled_by_its_signal_unless_it_states_a_reason(spark, make_dataset):
+    attempts = [attempt(1, 0, -9, log="working on a.py"), attempt(2, 0, -9, log="MemoryError"), attempt(3, 0, -15)]
+    found = logs.cluster_failure_logs(spark, make_dataset(fill_attempts=attempts).folder).select("log_id", "cause")
+    assert dict(rows_of(found)) == {1: "killed by signal 9", 2: "MemoryError", 3: "killed by signal 15"}
