@@ -1,13 +1,14 @@
 """Help a person undo cycles: one shortest cycle per tangle, and a set of single edges whose removal suffices."""
 
+import random
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.frames import union_all
-from stubatlas.graph.components import COMPONENT, cycle_edges
+from stubatlas.graph.components import COMPONENT, components_in_task, cycle_edges
 from stubatlas.graph.model import Graph, as_dependency
 from stubatlas.graph.propagation import FEWEST_HOPS, NEAREST_SEED, propagate
 from stubatlas.keys import DEPENDENCY, EDGE, FILE
@@ -16,6 +17,8 @@ from stubatlas.scaling.tasks import map_groups
 from stubatlas.settings import GRAPH_ROWS_PER_TASK
 from stubatlas.sources.storage import materialize
 
+Neighbours = dict[str, set[str]]
+
 
 def cycle_witnesses(graph: Graph) -> DataFrame:
     """For each component the shortest cycle through its smallest path; of equally short ones, the smallest list.
@@ -41,18 +44,18 @@ def cycle_witnesses(graph: Graph) -> DataFrame:
 def minimal_cycle_cuts(graph: Graph) -> DataFrame:
     """Every edge on a cycle with its component, and ``cut`` for a set that ends all cycles with no edge to spare.
 
-    The back edges of a depth-first search are such a set, as each closes a cycle with search-tree edges. A tangle
-    too large for a task first loses the edges into its most imported entry, and falls into smaller tangles. Each
-    is again searched from a node where a kept edge enters it, so the first entry still reaches every node and
-    none of the edges into it could be put back.
+    A tangle loses the edges into its most imported entry, of equals the greatest path, and falls into smaller tangles.
+    At first every node is an entry; in a smaller tangle, those at which a kept edge of the one around it comes in. So
+    an entry still reaches every node of its tangle, and none of the edges into it could be put back. A tangle too
+    large for a task takes these steps as joins, until its parts fit; the cuts are the same either way.
     """
     tangles = cycle_edges(graph).withColumns({"origin": F.col("component"), "is_entry": F.lit(True)})
     if graph.fits:
-        return _search_each(tangles)
+        return _cut_each(tangles)
     decided = []
     while True:
         small, large = split_by_size(materialize(tangles), COMPONENT, GRAPH_ROWS_PER_TASK.of(tangles.sparkSession))
-        decided.append(_search_each(small))
+        decided.append(_cut_each(small))
         if large is None:
             return union_all(decided)
         settled, tangles = _cut_into_entry(large)
@@ -73,27 +76,65 @@ def _cut_into_entry(tangles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return settled.select(*EDGE, F.col("origin").alias("component"), "cut"), remaining
 
 
-def _search_each(tangles: DataFrame) -> DataFrame:
+def _cut_each(tangles: DataFrame) -> DataFrame:
     keys = [*COMPONENT, "origin"]
     edges = tangles.select(*keys, "path", "dep_path", "is_entry")
-    searched = map_groups(edges, keys, _mark_back_edges, "path string, dep_path string, cut boolean", ["dep_path"])
-    return searched.select(*EDGE, F.col("origin").alias("component"), "cut")
+    decided = map_groups(edges, keys, cuts_in_task, "path string, dep_path string, cut boolean")
+    return decided.select(*EDGE, F.col("origin").alias("component"), "cut")
+
+
+class _SearchTree:
+    """The members that an anchor reaches. When one goes, only the branch below it is searched again."""
+
+    def __init__(self, anchor: str, members: set[str], onward: Neighbours, backward: Neighbours):
+        self.members, self.onward, self.backward, self.children = members, onward, backward, {}
+        self._grow(anchor, set(members))
 
+    def _grow(self, start: str, loose: set[str]) -> None:
+        loose.remove(start)
+        queue = [start]
+        for node in queue:
+            self.children[node] = self.onward[node] & loose
+            loose -= self.children[node]
+            queue += self.children[node]
 
-def _mark_back_edges(edges: Iterator[tuple[str, str, bool]]) -> Iterator[tuple[str, str, bool]]:
-    unexplored, entries = defaultdict(list), set()
+    def lost_with(self, gone: str) -> set[str]:
+        """Remove a member, and return the others that are out of reach without it."""
+        branch = [gone]
+        for node in branch:
+            branch += self.children.pop(node, ())
+        loose = self.members.intersection(branch[1:])
+        for node in branch:
+            if node in loose and (parents := self.children.keys() & self.backward[node] & self.members):
+                self.children[parents.pop()].add(node)
+                self._grow(node, loose)
+        return loose
+
+
+def cuts_in_task(edges: Iterable[tuple[str, str, bool]]) -> Iterator[tuple[str, str, bool]]:
+    """The rule of ``minimal_cycle_cuts`` for one tangle, whose edges say whether they lead to an entry.
+
+    What stays tangled with a random anchor is most often the largest part, and is not searched again. The choice of
+    the anchor changes only the time taken.
+    """
+    onward, backward, first_entries, cuts = defaultdict(set), defaultdict(set), set(), set()
     for path, dep_path, is_entry in edges:
-        unexplored[path].append(dep_path)
+        onward[path].add(dep_path)
+        backward[dep_path].add(path)
         if is_entry:
-            entries.add(dep_path)
-    trail = [min(entries)]
-    on_trail = set(trail)
-    while trail:
-        if not unexplored[trail[-1]]:
-            on_trail.remove(trail.pop())
-            continue
-        successor = unexplored[trail[-1]].pop()
-        yield trail[-1], successor, successor in on_trail
-        if successor not in on_trail:
-            trail.append(successor)
-            on_trail.add(successor)
+            first_entries.add(dep_path)
+    tangles = [(set(onward), first_entries)]
+    while tangles:
+        members, entries = tangles.pop()
+        anchor = random.choice(list(members))
+        trees = _SearchTree(anchor, members, onward, backward), _SearchTree(anchor, members, backward, onward)
+        while members:
+            _, entry = max((len(backward[node] & members), node) for node in entries)
+            cuts.update((path, entry) for path in backward[entry] & members)
+            lost, parts = trees[0].lost_with(entry) | trees[1].lost_with(entry), defaultdict(set)
+            for node, name in components_in_task((path, dep) for path in lost for dep in onward[path] & lost).items():
+                parts[name].add(node)
+            tangles += [(part, {node for node in part if (backward[node] - part) & members}) for part in parts.values()]
+            members -= lost | {entry}
+            entries = {node for path in (entry, *lost) for node in onward[path] & members}
+    return ((path, dep_path, (path, dep_path) in cuts) for path in onward for dep_path in onward[path])
