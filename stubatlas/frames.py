@@ -26,3 +26,8 @@ def fingerprint_of(*columns: str) -> Column:
 def fingerprint(rows: DataFrame, *columns: str) -> str:
     """A short name for a delivery of rows, by which a restarted job recognises work that it has done."""
     return rows.agg(fingerprint_of(*columns)).first()[0]
+
+
+def stored_files_stamp(table: DataFrame) -> str:
+    """A short name for the files from which a table is read. None of its columns is read for that."""
+    return fingerprint(table, *(f"_metadata.{field}" for field in ("file_name", "file_size", "file_modification_time")))

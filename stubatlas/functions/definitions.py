@@ -11,6 +11,7 @@ SPECIAL_METHODS = ("__init__", "__call__", "__str__", "__repr__")
 # How a test's name starts, and the two spellings of a base that make a class a test case.
 TEST_PREFIX = "test_"
 TESTCASE_BASES = ("TestCase", "unittest.TestCase")
+NAME_SEPARATOR = ", "
 
 
 def _raises_stub_call(function: Column) -> Column:
@@ -57,7 +58,7 @@ def identifier_of_test(rel_path: Column | str, class_name: Column | str, test_na
 
 
 def name_list(names: Column | str) -> Column:
-    return F.array_join(names, ", ")
+    return F.array_join(names, NAME_SEPARATOR)
 
 
 def task_text(rel_path: Column | str, functions: Column | str, template: str = TASK_TEMPLATE) -> Column:

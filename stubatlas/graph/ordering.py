@@ -1,14 +1,22 @@
 """Dependencies first: levels, positions, and the critical path."""
 
+from collections import Counter
+from collections.abc import Iterator
+from graphlib import TopologicalSorter
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.frames import union_all
-from stubatlas.graph.breaking import cycle_victims, without_victims
-from stubatlas.graph.model import Graph
+from stubatlas.graph.breaking import cycle_report, victims_in_task, without_victims
+from stubatlas.graph.components import components_in_task
+from stubatlas.graph.model import Graph, with_dependency_lists
 from stubatlas.graph.propagation import LONGEST_CHAIN, propagate
-from stubatlas.keys import FILE, ROOT
+from stubatlas.keys import EDGE, FILE, ROOT
 from stubatlas.scaling.skew import lookup_join
+from stubatlas.scaling.tasks import map_groups
 from stubatlas.scaling.windows import with_position
 from stubatlas.sources.storage import materialize
 
@@ -19,15 +27,48 @@ def levels(acyclic: Graph) -> DataFrame:
     return propagate(acyclic.reversed(), seeds, LONGEST_CHAIN).withColumnRenamed("value", "level")
 
 
-def topological_order(graph: Graph, victims: DataFrame | None = None) -> DataFrame:
-    """Order any graph, breaking its cycles first: root_id, path, level, position, cycle_broken.
+def _order_in_task(rows: Iterator[tuple[str, str | None]]) -> Iterator[tuple]:
+    """From a root's sorted nodes, which have no dep_path, and edges: each node's row of ``order_report``."""
+    needs = {path: [dep for _, dep in group if dep is not None] for path, group in groupby(rows, itemgetter(0))}
+    component = components_in_task((path, dep_path) for path in needs for dep_path in needs[path])
+    on_cycles = ((path, dep_path) for path in component for dep_path in needs[path] if dep_path in component)
+    rounds = {victim: number for victim, number, _ in victims_in_task(on_cycles)}
+    kept, level = needs | dict.fromkeys(rounds, ()), {}
+    for path in TopologicalSorter(kept).static_order():
+        level[path] = 1 + max(map(level.get, kept[path]), default=-1)
+    sizes = Counter(component.values())
+    for position, path in enumerate(sorted(needs, key=level.get), 1):
+        tangle = component.get(path), sizes.get(component.get(path)), rounds.get(path)
+        yield path, level[path], position, len(needs), needs[path], *tangle
+
+
+def _order_large(graph: Graph) -> DataFrame:
+    cycles = materialize(cycle_report(graph))
+    acyclic = without_victims(graph, cycles.filter(F.isnotnull("dropped_in_round")))
+    ordered = with_position(levels(acyclic), ROOT, ["level", "path"]).join(cycles, FILE, "left")
+    sizes = graph.nodes.groupBy(*ROOT).agg(F.count("*").alias("n_nodes"))
+    return lookup_join(with_dependency_lists(ordered, graph.edges), sizes, ROOT)
+
 
-    ``victims`` is a stored result of ``cycle_victims``, for callers that already have one.
+def order_report(graph: Graph) -> DataFrame:
+    """Order any graph, breaking its cycles first. A root that fits a task takes a single pass.
+
+    Each node has its level, its position among the root's n_nodes, its sorted dependencies, cycle_broken and, if it is
+    on a cycle, the columns of ``cycle_report``.
     """
-    victims = materialize(cycle_victims(graph)) if victims is None else victims
-    ordered = with_position(levels(without_victims(graph, victims)), ROOT, ["level", "path"], fits=graph.fits)
-    cycle_broken = F.isnotnull("dropped_in_round").alias("cycle_broken")
-    return ordered.join(victims, FILE, "left").select(*FILE, "level", "position", cycle_broken)
+    rows = graph.in_small_roots(union_all([graph.edges.select(*EDGE), graph.nodes]))
+    added = (
+        "path string, level int, position bigint, n_nodes bigint, dependencies array<string>, "
+        "component string, component_size bigint, dropped_in_round int"
+    )
+    report = map_groups(rows, ROOT, _order_in_task, added, order=["path", "dep_path"])
+    if not graph.fits:
+        report = report.unionByName(_order_large(graph.large_part()))
+    return report.withColumn("cycle_broken", F.isnotnull("dropped_in_round"))
+
+
+def topological_order(graph: Graph) -> DataFrame:
+    return order_report(graph).select(*FILE, "level", "position", "cycle_broken")
 
 
 def critical_path(acyclic: Graph, efforts: DataFrame) -> DataFrame:

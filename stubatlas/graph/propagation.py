@@ -2,7 +2,8 @@
 
 A task settles a whole block of edges at a time, so a shuffle is needed only where a chain leaves its block, not
 at every step. This is the block-centric model of Tian et al., "From 'think like a vertex' to 'think like a graph'"
-(VLDB 2013). A root that fits in a task is a single block.
+(VLDB 2013). A root that fits in a task is a single block. Where a block has many channels to settle, they are dealt
+to lanes, each of which is a task with its own copy of the block.
 """
 
 from collections import Counter, defaultdict
@@ -22,6 +23,7 @@ from stubatlas.graph.model import Graph
 from stubatlas.keys import FILE, ROOT
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.tasks import map_groups
+from stubatlas.settings import GRAPH_ROWS_PER_TASK, SEARCH_STEPS_PER_TASK
 from stubatlas.sources.storage import materialize
 
 _SLOT = ["root_id", "path", "channel"]
@@ -29,6 +31,8 @@ _SLOT = ["root_id", "path", "channel"]
 _EDGE_ROW, _TARGET_ROW, _SEED_ROW = range(3)
 
 Successors = dict[str, list[tuple[str, int]]]
+# Takes the edges, seeds and perhaps targets of blocks, and settles each block on its own.
+Settle = Callable[..., DataFrame]
 
 
 class Rule(NamedTuple):
@@ -59,51 +63,70 @@ def propagate(graph: Graph, seeds: DataFrame, rule: Rule, targets: DataFrame | N
     channels never meet. Edges weigh 1 unless they have a ``weight`` column. The result has the columns of
     ``seeds``, with one row for each node reached, seeds included, or only for those among ``targets``.
     """
-    columns = seeds.columns
-    seeds = seeds if "channel" in columns else seeds.withColumn("channel", F.lit(0))
+    columns, lanes = seeds.columns, None
+    if "channel" in columns:
+        seeds = materialize(seeds)
+        lanes = _lanes(graph, seeds)
+    else:
+        seeds = seeds.withColumn("channel", F.lit(0))
+    settle = partial(_settle, rule, lanes)
     inputs = [graph.weighted_edges(), seeds] + ([] if targets is None else [targets.select(*FILE)])
-    settled = _settle(ROOT, rule, *map(graph.in_small_roots, inputs))
+    settled = settle(ROOT, *map(graph.in_small_roots, inputs))
     if not graph.fits:
-        settled = settled.unionByName(_settle_across_blocks(rule, *map(graph.in_large_roots, inputs)))
+        across = _settle_across_blocks(rule, partial(settle, BLOCK), *map(graph.in_large_roots, inputs))
+        settled = settled.unionByName(across)
     return settled.select(*columns)
 
 
+def _lanes(graph: Graph, seeds: DataFrame) -> DataFrame | None:
+    """The roots whose channels are too much work for one task, with ``n_lanes``: at most one for each core."""
+    spark = seeds.sparkSession
+    channels = seeds.groupBy(*ROOT).agg(F.count_distinct("channel").alias("n_channels"))
+    steps = F.col("n_channels") * F.least("count", F.lit(GRAPH_ROWS_PER_TASK.of(spark)))
+    needed, cores = F.ceil(steps / SEARCH_STEPS_PER_TASK.of(spark)), F.lit(spark.sparkContext.defaultParallelism)
+    sizes, n_lanes = channels.join(graph.edges.groupBy(*ROOT).count(), ROOT), F.least(needed, "n_channels", cores)
+    lanes = materialize(sizes.filter(n_lanes > 1).select(*ROOT, n_lanes.alias("n_lanes")))
+    return None if lanes.isEmpty() else lanes
+
+
 def _merge(rule: Rule, values: DataFrame) -> DataFrame:
     return values.groupBy(*_SLOT).agg(rule.aggregate("value").alias("value"))
 
 
 def _settle_across_blocks(
-    rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None
+    rule: Rule, settle: Settle, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None
 ) -> DataFrame:
     """Find what each block's own seeds send out, then all that comes into each block, then settle each once more."""
     blocks, seeds = Blocks.cut(edges), materialize(seeds)
     own_seeds = blocks.route(seeds, "sends")
-    sent = materialize(_merge(rule, _settle(BLOCK, rule, blocks.edges, own_seeds, blocks.nodes_that("is_exit"))))
-    received = blocks.route(_pass_through(rule, blocks, sent), "is_entry")
+    sent = materialize(_merge(rule, settle(blocks.edges, own_seeds, blocks.nodes_that("is_exit"))))
+    received = blocks.route(_pass_through(rule, settle, blocks, sent), "is_entry")
     if targets is not None:
         seeds, targets = (
             lookup_join(rows, targets, FILE, "left_semi") for rows in (seeds, blocks.nodes_that("receives"))
         )
-    return _merge(rule, _settle(BLOCK, rule, blocks.edges, own_seeds.unionByName(received), targets).unionByName(seeds))
+    return _merge(rule, settle(blocks.edges, own_seeds.unionByName(received), targets).unionByName(seeds))
 
 
-def _pass_through(rule: Rule, blocks: Blocks, sent: DataFrame) -> DataFrame:
+def _pass_through(rule: Rule, settle: Settle, blocks: Blocks, sent: DataFrame) -> DataFrame:
     """Follow the values that leave their blocks through any number of other blocks."""
     transit = materialize(blocks.with_transit().filter("is_transit").drop("is_transit"))
     smaller = Graph.from_edges(transit.drop("block"))
     if not smaller.fits and 2 * transit.count() > blocks.n_edges:
-        return _exchange_until_stable(rule, blocks, transit, sent)
+        return _exchange_until_stable(rule, settle, blocks, transit, sent)
     return sent.unionByName(propagate(smaller, lookup_join(sent, smaller.nodes, FILE, "left_semi"), rule))
 
 
-def _exchange_until_stable(rule: Rule, blocks: Blocks, transit: DataFrame, sent: DataFrame) -> DataFrame:
+def _exchange_until_stable(
+    rule: Rule, settle: Settle, blocks: Blocks, transit: DataFrame, sent: DataFrame
+) -> DataFrame:
     """For graphs without locality: one step per block boundary crossed, in which only blocks with news take part."""
     known = news = sent
     while not news.isEmpty():
         arriving = blocks.route(news, "is_entry")
         active = arriving.select(*BLOCK).distinct()
         edges, exits = (rows.join(active, BLOCK, "left_semi") for rows in (transit, blocks.nodes_that("is_exit")))
-        offers = union_all([known.withColumn("previous", F.col("value")), _settle(BLOCK, rule, edges, arriving, exits)])
+        offers = union_all([known.withColumn("previous", F.col("value")), settle(edges, arriving, exits)])
         merged = rule.aggregate("value")
         is_new = ~F.equal_null(merged, F.max("previous"))
         state = materialize(offers.groupBy(*_SLOT).agg(merged.alias("value"), is_new.alias("is_new")))
@@ -112,11 +135,23 @@ def _exchange_until_stable(rule: Rule, blocks: Blocks, transit: DataFrame, sent:
 
 
 def _settle(
-    keys: list[str], rule: Rule, edges: DataFrame, seeds: DataFrame, targets: DataFrame | None = None
+    rule: Rule,
+    lanes: DataFrame | None,
+    keys: list[str],
+    edges: DataFrame,
+    seeds: DataFrame,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
-    """Settle every group of ``keys`` on its own."""
-    parts = {_EDGE_ROW: edges, _SEED_ROW: seeds, _TARGET_ROW: targets}
+    """Settle every group of ``keys``, or every lane of it, on its own."""
+    parts, n_tasks = {_EDGE_ROW: edges, _SEED_ROW: seeds, _TARGET_ROW: targets}, None
     rows = union_all([part.withColumn("kind", F.lit(kind)) for kind, part in parts.items() if part is not None])
+    if lanes is not None:
+        n_lanes = F.coalesce("n_lanes", F.lit(1))
+        own, every = F.array(F.pmod(F.xxhash64("channel"), n_lanes)), F.sequence(F.lit(0), n_lanes - 1)
+        lane = F.explode(F.when(F.col("kind") == _SEED_ROW, own).otherwise(every))
+        rows, keys = lookup_join(rows, lanes, ROOT, "left").withColumn("lane", lane), [*keys, "lane"]
+        spark = rows.sparkSession
+        n_tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     types = dict(seeds.dtypes)
     return map_groups(
         rows.select(*keys, "kind", "channel", "path", "value", "dep_path", "weight"),
@@ -124,7 +159,8 @@ def _settle(
         partial(_settle_block, rule._replace(aggregate=None), targets is not None),
         f"path string, channel {types['channel']}, value {types['value']}",
         order=["kind", "channel"],
-    ).drop("block")
+        n_tasks=n_tasks,
+    ).drop("block", "lane")
 
 
 def _settle_block(rule: Rule, has_targets: bool, rows: Iterator[tuple]) -> Iterator[tuple]:

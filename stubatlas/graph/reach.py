@@ -1,4 +1,4 @@
-"""Who reaches whom. Counts come from bitmaps or sketches, so the pairs themselves are never listed."""
+"""Who reaches whom. Counts come from bitmaps or sketches, without listing the pairs."""
 
 from functools import reduce
 from operator import or_
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from stubatlas.frames import union_all
 from stubatlas.graph.components import COMPONENT, Condensation, condense
 from stubatlas.graph.model import Graph
-from stubatlas.graph.propagation import NEAREST_SEED, Rule, propagate
-from stubatlas.keys import FILE
+from stubatlas.graph.propagation import FEWEST_HOPS, NEAREST_SEED, Rule, propagate
+from stubatlas.keys import EDGE, FILE, ROOT
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.windows import with_position
+from stubatlas.sources.storage import materialize
 
 BITMAP_BITS = 4096
 # Counts below this are exact; above it the standard error is about 3%.
@@ -44,6 +45,28 @@ def nearest_dependency(graph: Graph, marked: DataFrame, labels: list[str]) -> Da
     return propagate(graph.reversed(), seeds, NEAREST_SEED).select(*FILE, "value.*")
 
 
+def hops_between(graph: Graph, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each of the distinct ``sources`` as path, each of the ``targets`` that it reaches as dep_path, and the ``hops``.
+
+    Every root is searched from whichever side has fewer nodes in it.
+    """
+    sides = ((sources, False), (targets, True))
+    ends = materialize(union_all([side.select(*FILE, F.lit(flag).alias("is_target")) for side, flag in sides]))
+    is_target, backwards = F.col("is_target"), F.col("backwards")
+    directions = ends.groupBy(*ROOT).agg((F.count_if(is_target) < F.count_if(~is_target)).alias("backwards"))
+
+    def oriented(rows: DataFrame) -> DataFrame:
+        swapped = (("path", "dep_path"), ("dep_path", "path"))
+        columns = {name: F.when(backwards, F.col(other)).otherwise(F.col(name)) for name, other in swapped}
+        return lookup_join(rows, directions, ROOT).withColumns(columns).drop("backwards")
+
+    ends = lookup_join(ends, directions, ROOT)
+    seeds = ends.filter(is_target == backwards).select(*FILE, F.col("path").alias("channel"), F.lit(0).alias("value"))
+    searched = graph.with_edges(materialize(oriented(graph.edges)))
+    reached = propagate(searched, seeds, FEWEST_HOPS, targets=ends.filter(is_target != backwards))
+    return oriented(reached.select("root_id", "channel", "path", "value").toDF(*EDGE, "hops"))
+
+
 def _own_bits(condensed: Condensation) -> DataFrame:
     """One bit per component. Components of one size share bitmaps, so a bitmap's weight is one number.
 

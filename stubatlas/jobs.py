@@ -17,6 +17,7 @@ from stubatlas.plans import (
     learning,
     logs,
     planning,
+    review,
     rewriting,
     streams,
 )
@@ -33,6 +34,7 @@ _MODULES = (
     rewriting,
     incremental,
     logs,
+    review,
     learning,
     streams,
 )

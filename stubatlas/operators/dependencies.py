@@ -45,12 +45,6 @@ def dependency_edges(modules: DataFrame, sources: DataFrame | None = None) -> Da
     return lookup_join(names, _name_owners(modules if sources is None else sources), _MODULE).select(*EDGE)
 
 
-def with_dependency_lists(files: DataFrame, edges: DataFrame, name: str = "dependencies") -> DataFrame:
-    """Add each file's sorted dependencies, empty if none. A list is no longer than the file that states it."""
-    lists = edges.groupBy(*FILE).agg(F.sort_array(F.collect_list("dep_path")).alias(name))
-    return files.join(lists, FILE, "left").withColumn(name, F.coalesce(name, F.array()))
-
-
 def library_dependencies(edges: DataFrame, owners: DataFrame) -> DataFrame:
     """Roll file edges up to the libraries that own both ends, and mark the pairs that depend on each other."""
     crossing = with_both_ends(edges, owners.select(*FILE, "library_path"))

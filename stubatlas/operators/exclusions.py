@@ -66,6 +66,12 @@ def apply_exclusion_rules(files: DataFrame, workspaces: DataFrame, rules: DataFr
     )
 
 
+def kept_by_rules(files: DataFrame, workspaces: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows, each of which stands for a file, that no rule of their own workspace drops."""
+    verdicts = apply_exclusion_rules(files.select(*FILE, F.lit(False).alias("is_dir")), workspaces, rules)
+    return files.join(verdicts.filter(F.isnotnull("rule_id")), FILE, "left_anti")
+
+
 def _lookup(kind: str, text: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), text.alias("text"))
 

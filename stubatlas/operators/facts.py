@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from stubatlas.functions.definitions import count_tests, stub_names
 from stubatlas.functions.modules import dependency_names
@@ -40,9 +41,16 @@ def parse_sources(files: DataFrame, *parts: str, keep: list[str] = FILE) -> Data
     return map_partitions(texts, partial(_describe_files, list(columns.values())), ", ".join(added), kept=keep)
 
 
-def select_parts(facts: DataFrame, *parts: str) -> DataFrame:
+def select_parts(facts: DataFrame, *parts: str, keep: list[str] = FILE) -> DataFrame:
     """What ``parse_sources`` would give for ``parts``, taken from facts that have at least those fields."""
-    return facts.select(*FILE, "status", "error", *dict(map(outline_column, parts)))
+
+    def narrowed(name: str, column: Field) -> Column:
+        record = DataType.fromDDL(column.spark_type).elementType
+        if not isinstance(record, StructType):
+            return F.col(name)
+        return F.arrays_zip(*(F.col(f"{name}.{field}").alias(field) for field in record.names)).alias(name)
+
+    return facts.select(*keep, "status", "error", *(narrowed(*outline_column(part)) for part in parts))
 
 
 def each(facts: DataFrame, part: str, alias: str) -> DataFrame:

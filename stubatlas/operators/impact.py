@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stubatlas.functions.definitions import stub_names
 from stubatlas.graph.model import Graph, with_both_ends
-from stubatlas.graph.propagation import FEWEST_HOPS, propagate
-from stubatlas.graph.reach import dependent_counts, nearest_dependency
+from stubatlas.graph.reach import dependent_counts, hops_between, nearest_dependency
 from stubatlas.keys import DEPENDENCY, EDGE, FILE, ROOT
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.sources.storage import materialize
@@ -28,25 +27,24 @@ def hidden_stub_dependencies(graph: Graph, steps: DataFrame) -> DataFrame:
 
     ``steps`` is stored and has every stub file with its ``step``.
     """
-    stubs = steps.select(*FILE)
-    first_hops = lookup_join(graph.edges, stubs, FILE, "left_semi").select(
-        "root_id", F.col("dep_path").alias("path"), F.col("path").alias("channel"), F.lit(1).alias("value")
-    )
-    through_finished = graph.with_edges(lookup_join(graph.edges, stubs, FILE, "left_anti"))
-    reached = propagate(through_finished, first_hops, FEWEST_HOPS, targets=stubs)
-    pairs = reached.filter((F.col("value") > 1) & (F.col("channel") != F.col("path"))).select(
-        "root_id", F.col("channel").alias("path"), F.col("path").alias("dep_path"), F.col("value").alias("hops")
-    )
+    # Edges leave a stub file from one node, marked ">", and enter it at another, so that no chain runs through it.
+    edges = with_both_ends(graph.edges, steps.select(*FILE, F.lit(">").alias("mark")), "left")
+    ends = {"path": F.concat(F.coalesce("mark", F.lit("=")), "path"), "dep_path": F.concat(F.lit("="), "dep_path")}
+    edges = materialize(edges.withColumns(ends))
+    sources = edges.filter(F.isnotnull("mark") & F.isnull("dep_mark")).select(*FILE).distinct()
+    targets = edges.filter(F.isnull("mark") & F.isnotnull("dep_mark")).select(*DEPENDENCY).distinct().toDF(*FILE)
+    reached = hops_between(graph.with_edges(edges.select(*EDGE)), sources, targets)
+    pairs = reached.withColumns({name: F.substr(name, F.lit(2)) for name in ends})
+    pairs = pairs.filter((F.col("hops") > 1) & (F.col("path") != F.col("dep_path")))
     misordered = (F.col("step") < F.col("dep_step")).alias("misordered")
     return with_both_ends(pairs, steps.select(*FILE, "step")).select(*EDGE, "hops", misordered)
 
 
 def relevant_tests(graph: Graph, stub_files: DataFrame, test_files: DataFrame) -> DataFrame:
     """Each stub file with the test files that reach it, the fewest ``hops``, and their number of tests."""
-    origin = F.struct(F.col("path").alias("test_path"), "n_tests")
-    seeds = test_files.select(*FILE, origin.alias("channel"), F.lit(0).alias("value"))
-    reached = propagate(graph, seeds, FEWEST_HOPS, targets=stub_files)
-    return reached.select(*FILE, "channel.test_path", F.col("value").alias("hops"), "channel.n_tests")
+    pairs = lookup_join(hops_between(graph, test_files, stub_files), test_files, FILE)
+    names = F.col("dep_path").alias("path"), F.col("path").alias("test_path")
+    return pairs.select("root_id", *names, "hops", "n_tests")
 
 
 def change_impact(graph: Graph, edits: DataFrame, test_files: DataFrame) -> DataFrame:

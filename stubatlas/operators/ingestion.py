@@ -11,14 +11,14 @@ from stubatlas.scaling.skew import lookup_join
 from stubatlas.sources.storage import materialize
 
 
-def decode_entries(entries: DataFrame) -> DataFrame:
-    """Turn ``raw_bytes`` into ``content``. A file that cannot be decoded gets a ``read_error`` instead.
+def distinct_files(files: DataFrame) -> DataFrame:
+    """One row per root_id and path. With the shuffle first, the text is sorted once, and a join by path adds none."""
+    return files.repartition(*FILE).dropDuplicates(FILE)
 
-    If the entries already have a ``read_error`` column, it explains the files that have no bytes.
-    """
-    is_file = ~F.col("is_dir")
-    known_error = F.col("read_error") if "read_error" in entries.columns else F.lit(None)
-    error = F.when(F.isnull("raw_bytes"), F.coalesce(known_error, F.lit("could not be opened")))
+
+def decode_entries(entries: DataFrame) -> DataFrame:
+    """Turn ``raw_bytes`` into ``content``. A file that cannot be decoded gets a ``read_error`` instead."""
+    is_file, error = ~F.col("is_dir"), F.when(F.isnull("raw_bytes"), "could not be opened")
     return entries.withColumn("content", F.when(is_file, decode_source(F.col("raw_bytes")))).select(
         *FILE,
         "is_dir",
@@ -59,4 +59,4 @@ def quarantined_rows(entries: DataFrame) -> DataFrame:
 
 def sound_rows(entries: DataFrame, quarantine: DataFrame) -> DataFrame:
     """The rows that are not in the quarantine, each once."""
-    return entries.dropDuplicates(FILE).join(quarantine.select(*FILE), FILE, "left_anti")
+    return distinct_files(entries).join(quarantine.select(*FILE), FILE, "left_anti")

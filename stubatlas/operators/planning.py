@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stubatlas.functions.definitions import task_text
 from stubatlas.functions.paths import join_path
 from stubatlas.graph.breaking import cycle_victims, without_victims
-from stubatlas.graph.model import Graph, as_dependency
-from stubatlas.graph.ordering import critical_path, levels, topological_order
+from stubatlas.graph.model import Graph, as_dependency, with_dependency_lists
+from stubatlas.graph.ordering import critical_path, levels, order_report
 from stubatlas.keys import DEPENDENCY, FILE, ROOT
-from stubatlas.operators.dependencies import dependency_edges, with_dependency_lists
+from stubatlas.operators.dependencies import dependency_edges
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.windows import sum_after, sum_before, with_position, with_running
 from stubatlas.settings import TASK_TEMPLATE
@@ -26,20 +26,15 @@ def _acyclic_stub_graph(stub_files: DataFrame) -> Graph:
     return without_victims(graph, materialize(cycle_victims(graph)))
 
 
-def order_stub_files(stub_files: DataFrame, graph: Graph) -> DataFrame:
-    """Add each file's level, its ``step`` within the root, and cycle_broken."""
-    return stub_files.join(topological_order(graph).withColumnRenamed("position", "step"), FILE)
-
-
-def with_step_count(ordered: DataFrame, stub_files: DataFrame) -> DataFrame:
-    return lookup_join(ordered, stub_files.groupBy(*ROOT).agg(F.count("*").alias("n_steps")), ROOT)
+def order_stub_files(stub_files: DataFrame) -> DataFrame:
+    """Add to stored stub files their level, ``step`` of the root's n_steps, dependencies and cycle_broken."""
+    order = order_report(stub_graph(stub_files)).withColumnsRenamed({"position": "step", "n_nodes": "n_steps"})
+    return stub_files.join(order, FILE)
 
 
 def work_plan(stub_files: DataFrame, template: str = TASK_TEMPLATE) -> DataFrame:
     """Stored stub files as numbered steps, dependencies first, each with the sentence that asks for the work."""
-    graph = stub_graph(stub_files)
-    steps = with_dependency_lists(order_stub_files(stub_files, graph), graph.edges)
-    return with_step_count(steps, stub_files).select(
+    return order_stub_files(stub_files).select(
         "root_id",
         "step",
         "n_steps",

@@ -24,6 +24,10 @@ def risky_imports(facts: DataFrame, rule: RiskRule = RiskRule()) -> DataFrame:
     return risky.select(*FILE, modules_under("imports", rule.prefix).alias("modules")).distinct()
 
 
+def mark_risky(facts: DataFrame, rule: RiskRule = RiskRule()) -> DataFrame:
+    return facts.withColumn("is_risky", is_risky("imports", rule))
+
+
 def circular_import_audit(risky: DataFrame, components: DataFrame) -> DataFrame:
     """Compare the flagged files with those on a real cycle: confirmed, false_alarm or missed."""
     both = components.join(risky.select(*FILE, F.lit(True).alias("is_risky")), FILE, "full")
@@ -96,11 +100,8 @@ def with_rewrite_status(files: DataFrame, rewrites: DataFrame, *more_columns: st
 
 
 def apply_rewrites(files: DataFrame, rewrites: DataFrame) -> DataFrame:
-    """Each distinct row of ``files`` with its rewritten content, if it has one, and its ``rewrite_status``.
-
-    Repeats are dropped by the same key that the join uses, so the text is shuffled only once.
-    """
-    merged = with_rewrite_status(files.dropDuplicates(FILE), rewrites, "new_content")
+    """Each of the distinct ``files`` with its rewritten content, if it has one, and its ``rewrite_status``."""
+    merged = with_rewrite_status(files, rewrites, "new_content")
     return merged.withColumn("content", F.coalesce("new_content", "content")).drop("new_content")
 
 

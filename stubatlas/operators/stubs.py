@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubatlas.functions.definitions import STUB_EXCEPTION, is_stub, name_list, placeholder_kind
+from stubatlas.functions.definitions import NAME_SEPARATOR, STUB_EXCEPTION, is_stub, name_list, placeholder_kind
 from stubatlas.functions.text import may_mention
 from stubatlas.keys import FILE, LIBRARY
 from stubatlas.operators.discovery import in_libraries, in_owning_library
@@ -44,6 +44,11 @@ def stub_report(by_library: DataFrame) -> DataFrame:
     return by_library.select(*LIBRARY, "rel_path", "library", name_list("stubs").alias("functions"))
 
 
+def from_report(report: DataFrame) -> DataFrame:
+    """The rows that a ``stub_report`` was made from."""
+    return report.select(*LIBRARY, "rel_path", "library", F.split("functions", NAME_SEPARATOR).alias("stubs"))
+
+
 def stub_catalog(by_library: DataFrame) -> DataFrame:
     """One nested record per library. A record is as large as its library, so prefer the report for huge ones."""
     return by_library.groupBy(*LIBRARY, "library").agg(

@@ -80,9 +80,14 @@ def flatten_tests(collected: DataFrame) -> DataFrame:
     return tests.withColumn("test_id", identifier_of_test("rel_path", "class_name", "test_name")).drop("tests", "test")
 
 
-def number_tests(collected: DataFrame) -> DataFrame:
-    """The test report. Files are ordered before they are unnested, so far fewer rows need sorting."""
-    tests = flatten_tests(with_running(collected, LIBRARY, ["rel_path"], n_earlier=sum_before(F.size("tests"))))
+def in_report_order(collected: DataFrame) -> DataFrame:
+    """Store the files and add ``n_earlier``, the tests before each in its library. That sorts files, not tests."""
+    return with_running(collected, LIBRARY, ["rel_path"], n_earlier=sum_before(F.size("tests")))
+
+
+def number_tests(ordered: DataFrame) -> DataFrame:
+    """The test report, from the files ``in_report_order``."""
+    tests = flatten_tests(ordered)
     position = (F.col("n_earlier") + F.col("index") + 1).alias("position")
     return tests.select(*LIBRARY, position, "library", "rel_path", "kind", "class_name", "test_name", "test_id")
 

@@ -6,60 +6,85 @@ one that goes against it moves into the functions that use it. So a cycle surviv
 can be moved, and no file off a cycle is touched.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stubatlas.frames import union_all
+from stubatlas.functions.modules import module_name
 from stubatlas.functions.paths import base_name
 from stubatlas.graph.components import COMPONENT, condense, cycle_edges
 from stubatlas.graph.model import Graph, with_both_ends
 from stubatlas.graph.ordering import levels
-from stubatlas.keys import EDGE, FILE
+from stubatlas.keys import DEPENDENCY, EDGE, FILE
+from stubatlas.operators.ingestion import distinct_files
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.tasks import map_rows, spread
 from stubatlas.sources.storage import materialize
 from stubatlas.syntax.imports import MovableImports
 
-# What has to be parsed for the ``import_targets`` that ``untangle`` takes.
-IMPORTS_PART = "imports+names+line+runs_on_load"
+# What has to be parsed for the facts and the ``import_targets`` that ``untangle`` takes.
+UNTANGLING_PARTS = ("imports+names+line+runs_on_load", "attributes", "bindings")
 
 
-def untangle(sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per file on a load-time cycle, given stored ``import_targets``.
+def untangle(sources: DataFrame, facts: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per file on a load-time cycle, given stored facts and ``import_targets``.
 
     ``rewrite_status`` is rewritten if imports were moved (``moved_lines`` are their lines in the old text, and
     ``new_content`` is the new one), refused if the file stays on a cycle without a change, and otherwise unchanged.
     ``refusal`` says why a file that is ``still_on_cycle`` could not be taken off it.
     """
-    from_itself, binds_module = F.col("path") == F.col("dep_path"), F.size("import.names") == 0
+    from_itself = F.col("path") == F.col("dep_path")
     # A package that imports from itself is only fetching its own submodules.
     on_load = targets.filter(F.col("import.runs_on_load") & ~(from_itself & (base_name("path") == "__init__.py")))
     graph = Graph.from_edges(on_load.select(*EDGE).distinct())
-    statements = on_load.select(
-        *EDGE, "import.line", binds_module.alias("binds_module"), from_itself.alias("from_itself")
-    )
+    statements = on_load.select(*EDGE, "import.line", from_itself.alias("from_itself"))
     statements = materialize(lookup_join(statements, cycle_edges(graph), EDGE))
-    files = spread(materialize(_files_on_cycles(statements, sources, targets)))
+    files = spread(materialize(_files_on_cycles(statements, sources, _names_taken(statements, facts, targets))))
 
-    added = "obstacles array<struct<line:int, obstacle:string>>"
+    added = "obstacles array<struct<line:int, obstacle:string, acts:boolean>>"
     obstacles = map_rows(files, ["content", "exported", "imports"], _find_obstacles, added)
     edges = (
         statements.join(obstacles.select(*FILE, F.inline("obstacles")), [*FILE, "line"])
         .groupBy(*EDGE)
-        .agg(F.collect_set("line").alias("lines"), F.min("obstacle").alias("obstacle"))
+        .agg(F.collect_set("line").alias("lines"), F.min("obstacle").alias("obstacle"), F.bool_or("acts").alias("acts"))
     )
+    # If the other file changes this one's objects when it loads, deferring it would defer that change too.
+    both_ways = Window.partitionBy("root_id", F.sort_array(F.array("path", "dep_path")))
+    is_acted_on = F.count_if("acts").over(both_ways) > F.col("acts").cast("int")
+    side_effect = F.when(is_acted_on, F.format_string("loading %s has side effects on this file", "dep_path"))
+    edges = edges.withColumn("obstacle", F.coalesce("obstacle", side_effect))
     decided = files.select(*FILE, "component", "content").join(_decide(materialize(edges)), FILE)
     return map_rows(
         decided.withColumn("lines", F.col("moved_lines")), ["content", "lines"], _rewrite, "new_content string"
     )
 
 
-def _files_on_cycles(statements: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+def _names_taken(statements: DataFrame, facts: DataFrame, targets: DataFrame) -> DataFrame:
+    """The names that other files may take from each file on a cycle.
+
+    These are the names imported from it, all attributes read in files that bind it as a module, and the attributes
+    that any file of the root reads from something named like it.
+    """
+    tangled = statements.select(*DEPENDENCY).distinct()
+    importers = lookup_join(targets, tangled, DEPENDENCY, "left_semi")
+    imported = importers.select(*DEPENDENCY, F.explode("import.names").alias("name"))
+    attributes = facts.select(*FILE, F.inline("attributes"))
+    holders = importers.filter(F.size("import.names") == 0).select(*EDGE).distinct()
+    namesakes = tangled.withColumn("owner", F.substring_index(module_name("dep_path"), ".", -1))
+    read = [
+        lookup_join(attributes, holders, FILE),
+        lookup_join(attributes.drop("path").distinct(), namesakes, ["root_id", "owner"]),
+    ]
+    taken = union_all([imported, *read]).select(*DEPENDENCY, "name").distinct().toDF(*FILE, "name")
+    # Only what the file binds can be taken, so the list for a hub is no longer than the hub itself.
+    offered = facts.select(*FILE, F.explode(F.array_append("bindings", "*")).alias("name"))
+    return taken.join(offered, [*FILE, "name"], "left_semi")
+
+
+def _files_on_cycles(statements: DataFrame, sources: DataFrame, taken: DataFrame) -> DataFrame:
     """Each such file with its text, its ``imports`` on cycles, and the names that others take from it."""
-    imports = F.collect_set(F.struct("line", "binds_module", "from_itself")).alias("imports")
-    files = statements.groupBy(*FILE, "component").agg(imports)
-    files = lookup_join(sources.select(*FILE, "content"), files, FILE).dropDuplicates(FILE)
-    taken = targets.select("root_id", F.col("dep_path").alias("path"), F.explode("import.names").alias("name"))
-    taken = lookup_join(taken, statements.select(*FILE), FILE, "left_semi")
+    files = statements.groupBy(*FILE, "component").agg(F.collect_set(F.struct("line", "from_itself")).alias("imports"))
+    files = distinct_files(sources.select(*FILE, "content").join(files, FILE))
     files = files.join(taken.groupBy(*FILE).agg(F.collect_set("name").alias("exported")), FILE, "left")
     # What a package's __init__ imports is its public face, whether or not this workspace uses it.
     exported = F.when(base_name("path") == "__init__.py", F.lit(["*"])).otherwise(F.coalesce("exported", F.array()))
@@ -87,7 +112,7 @@ def _decide(edges: DataFrame) -> DataFrame:
 
 def _find_obstacles(content: str, exported: list[str], imports: list[dict]) -> tuple[list]:
     movable = MovableImports(content, exported)
-    return ([(item["line"], movable.obstacle(**item)) for item in imports],)
+    return ([(item["line"], movable.obstacle(**item), movable.acts_on_import(item["line"])) for item in imports],)
 
 
 def _rewrite(content: str, lines: list[int]) -> tuple[str | None]:

@@ -1,25 +1,114 @@
-"""The whole analysis in one job: folders in; catalogs, rewritten sources and a work plan out.
+"""The whole analysis in one job: sources in; catalogs, rewritten sources and a work plan out.
 
-Every stage stores a table, and a stage whose table is complete is skipped. So after a stop, run the job again
-with the same output folder; for new input or other arguments, take a new one.
+Every stage stores a table. Run again with the same output folder, a job skips the stages that it has finished on
+the same input with the same arguments, and otherwise starts over and replaces every table.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubatlas.keys import FILE
+from stubatlas.frames import fingerprint
+from stubatlas.functions.paths import has_segment
+from stubatlas.keys import FILE, LIBRARY
 from stubatlas.operators import planning, rewriting, stubs, suites
-from stubatlas.operators.discovery import find_libraries, python_sources
-from stubatlas.operators.exclusions import without_excluded
+from stubatlas.operators.discovery import library_dirs, python_sources
+from stubatlas.operators.exclusions import kept_by_rules, without_excluded
 from stubatlas.operators.facts import file_errors, parse_sources, summarize
-from stubatlas.operators.ingestion import decode_entries
+from stubatlas.operators.ingestion import distinct_files
 from stubatlas.operators.progress import count_per_root
-from stubatlas.plans.corpus import NAME_PARTS, PLANNING_PARTS
-from stubatlas.plans.ingestion import unpack_and_scan
+from stubatlas.plans.corpus import NAME_PARTS, PLANNING_PARTS, Corpus
+from stubatlas.plans.ingestion import list_folders, unpack
 from stubatlas.settings import TASK_TEMPLATE, Exclusions, ImportLine, RiskRule, ScanScope
-from stubatlas.sources.folders import scan_folders
 from stubatlas.sources.storage import materialize
-from stubatlas.sources.tables import Output, read_table
+from stubatlas.sources.tables import Output, Stage, read_table, read_tables
+
+
+class _Tables(NamedTuple):
+    libraries: DataFrame
+    test_report: DataFrame
+    stub_report: DataFrame
+    rewrites: DataFrame
+    plan: DataFrame
+
+
+@dataclass(frozen=True)
+class _Analysis:
+    test_exclusions: Exclusions
+    stub_exclusions: Exclusions
+    rule: RiskRule
+    line: ImportLine
+    template: str
+
+    def run(
+        self,
+        corpus: Corpus,
+        stage: Stage,
+        has_repeats: bool = False,
+        may_be_planned: Callable[[DataFrame], DataFrame] = lambda files: files,
+    ) -> _Tables:
+        for_tests, for_stubs = (
+            ~has_segment("library_path", side.library_dirs) for side in (self.test_exclusions, self.stub_exclusions)
+        )
+        libraries = stage("libraries", lambda: library_dirs(corpus.files).filter(for_tests | for_stubs))
+
+        def parse() -> DataFrame:
+            parsed = corpus.facts(suites.TEST_PART, *NAME_PARTS, keep=[*FILE, "read_error"])
+            return parsed.distinct() if has_repeats else parsed
+
+        facts = stage("facts", parse)
+        tests = suites.collect_tests(suites.named_like_tests(facts, self.test_exclusions), libraries.filter(for_tests))
+        test_files = cache(lambda: suites.in_report_order(tests))
+        test_report = stage("test_report", lambda: suites.number_tests(test_files()))
+        stage("test_catalog", lambda: suites.nest_tests(test_files()))
+
+        def find_stub_files() -> DataFrame:
+            modules = summarize(rewriting.mark_risky(without_excluded(facts, self.stub_exclusions), self.rule))
+            unfinished = may_be_planned(modules.filter(F.size("stubs") > 0).drop("read_error"))
+            return stubs.stub_files(unfinished, libraries.filter(for_stubs))
+
+        stub_files = cache(lambda: materialize(find_stub_files()))
+        stub_report = stage(
+            "stub_report", lambda: stubs.stub_report(stubs.stubs_by_library(stub_files(), libraries.filter(for_stubs)))
+        )
+        stage("stub_catalog", lambda: stubs.stub_catalog(stubs.from_report(stub_report)))
+
+        def localize() -> DataFrame:
+            risky = stub_files().filter("is_risky").select(*FILE)
+            return rewriting.localize_import(corpus.sources.join(risky, FILE, "left_semi"), self.line)
+
+        rewrites = stage("rewrites", localize)
+        files = distinct_files(corpus.files) if has_repeats else corpus.files
+        stage("rewritten/source_files", lambda: rewriting.rewritten_corpus(files, rewrites))
+        plan = stage("work_plan", lambda: planning.work_plan(_as_rewritten(stub_files(), rewrites), self.template))
+        stage("file_errors", lambda: file_errors(facts, rewrites))
+        return _Tables(libraries, test_report, stub_report, rewrites, plan)
+
+
+def _as_rewritten(stub_files: DataFrame, rewrites: DataFrame) -> DataFrame:
+    """The stub files, stored, with the stubs and dependency names of their new texts. Only those are parsed again."""
+    texts = rewrites.filter(F.isnotnull("new_content")).select(*FILE, F.col("new_content").alias("content"))
+    parsed = summarize(parse_sources(texts, *PLANNING_PARTS)).select(*FILE, F.struct("stubs", "names").alias("new"))
+    current = {name: F.coalesce(f"new.{name}", name) for name in ("stubs", "names")}
+    return materialize(stub_files.join(parsed, FILE, "left").withColumns(current).drop("new"))
+
+
+def _count_yield(roots: DataFrame, files: DataFrame, tables: _Tables) -> DataFrame:
+    counts = count_per_root(
+        roots,
+        n_files=files.filter(~F.col("is_dir")),
+        n_libraries=tables.libraries,
+        n_tests=tables.test_report,
+        n_stub_files=tables.stub_report,
+        n_rewritten=tables.rewrites.filter(F.col("rewrite_status") == "rewritten"),
+        n_steps=tables.plan,
+        n_levels=tables.plan.select("root_id", "level").distinct(),
+    )
+    return counts.withColumn("outcome", F.when(F.col("n_libraries") == 0, "no_libraries").otherwise("planned"))
 
 
 def analyze_workspaces(
@@ -27,15 +116,19 @@ def analyze_workspaces(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    exclusions: Exclusions = Exclusions(),
+    test_exclusions: Exclusions = Exclusions(),
+    stub_exclusions: Exclusions = Exclusions(),
     rule: RiskRule = RiskRule(),
     line: ImportLine = ImportLine(),
     template: str = TASK_TEMPLATE,
 ) -> DataFrame:
     """Unpack the uploaded workspaces and run the whole analysis; the result counts what each one yielded."""
     entries, output = read_table(spark, data_dir, "tree_entries"), Output(spark, output_dir)
-    files = output.write_once("source_files", lambda: decode_entries(unpack_and_scan(entries, output)))
-    return _analyze(files, entries, output, exclusions, rule, line, template)
+    analysis = _Analysis(test_exclusions, stub_exclusions, rule, line, template)
+    stage = output.stages(output.signature([entries], analysis))
+    files = stage("source_files", lambda: unpack(entries, output).texts())
+    tables = analysis.run(Corpus(files), stage)
+    return stage("summary", lambda: _count_yield(entries, files, tables))
 
 
 def analyze_folders(
@@ -43,63 +136,56 @@ def analyze_folders(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    exclusions: Exclusions = Exclusions(),
+    test_exclusions: Exclusions = Exclusions(),
+    stub_exclusions: Exclusions = Exclusions(),
     rule: RiskRule = RiskRule(),
     line: ImportLine = ImportLine(),
     template: str = TASK_TEMPLATE,
     scope: ScanScope = ScanScope(),
 ) -> DataFrame:
     """Run the whole analysis on existing folders. Here the input holds one folder per workspace, not tables."""
-    output = Output(spark, output_dir)
-    files = output.write_once("source_files", lambda: decode_entries(scan_folders(spark, data_dir, scope=scope)))
-    return _analyze(files, files, output, exclusions, rule, line, template)
-
-
-def _analyze(
-    files: DataFrame,
-    roots: DataFrame,
-    output: Output,
-    exclusions: Exclusions,
-    rule: RiskRule,
-    line: ImportLine,
-    template: str,
-) -> DataFrame:
-    stage, sources = output.write_once, python_sources(files)
-    libraries = stage("libraries", lambda: find_libraries(files, exclusions))
-    facts = stage("facts", lambda: parse_sources(sources, suites.TEST_PART, *NAME_PARTS, keep=[*FILE, "read_error"]))
-    modules = summarize(without_excluded(facts, exclusions).drop("read_error"))
+    output, analysis = Output(spark, output_dir), _Analysis(test_exclusions, stub_exclusions, rule, line, template)
+    listing = list_folders(data_dir, output, scope)
+    stage = output.stages(output.signature([], fingerprint(listing.rows, "entry", "n_bytes", "modified_at"), analysis))
+    files = stage("source_files", listing.texts)
+    tables = analysis.run(Corpus(files), stage)
+    return stage("summary", lambda: _count_yield(files, files, tables))
 
-    tests = suites.collect_tests(suites.named_like_tests(facts, exclusions), libraries)
-    test_report = stage("test_report", lambda: suites.number_tests(tests))
-    stage("test_catalog", lambda: suites.nest_tests(tests))
 
-    unfinished = stubs.stubs_by_library(modules, libraries)
-    stub_report = stage("stub_report", lambda: stubs.stub_report(unfinished))
-    stage("stub_catalog", lambda: stubs.stub_catalog(unfinished))
-
-    rewrites = stage(
-        "rewrites", lambda: rewriting.localize_in_risky_stub_files(sources, libraries, rule, line, exclusions)
-    )
-    stage("rewritten/source_files", lambda: rewriting.rewritten_corpus(files, rewrites))
-    rewritten = rewrites.filter(F.col("rewrite_status") == "rewritten").withColumnRenamed("new_content", "content")
-
-    def plan_rewritten_corpus() -> DataFrame:
-        untouched = modules.join(rewritten.select(*FILE), FILE, "left_anti")
-        current = untouched.unionByName(summarize(parse_sources(rewritten, *PLANNING_PARTS)))
-        return planning.work_plan(materialize(stubs.stub_files(current, libraries)), template)
+def analyze_with_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_exclusions: Exclusions = Exclusions(),
+    stub_exclusions: Exclusions = Exclusions(names=(), dirs=(), globs=()),
+    rule: RiskRule = RiskRule(),
+    line: ImportLine = ImportLine(),
+    template: str = TASK_TEMPLATE,
+) -> DataFrame:
+    """Analyse a stored corpus, keeping out of each workspace's plan, but not its tests, what its own rules exclude.
 
-    plan = stage("work_plan", plan_rewritten_corpus)
-    stage("file_errors", lambda: file_errors(facts, rewrites))
+    ``stub_exclusions`` hold for all workspaces, on top of their ``exclusion_rules``. The result has one row per test
+    file or stub file: its outermost library, its number of tests and, for a stub file, its place in the plan.
+    """
+    corpus, output = Corpus.read(spark, data_dir), Output(spark, output_dir)
+    output.subfolder("rewritten").apart_from(data_dir)
+    rules = read_tables(spark, data_dir, "workspaces", "exclusion_rules")
+    analysis = _Analysis(test_exclusions, stub_exclusions, rule, line, template)
+    stage = output.stages(output.signature([corpus.files, *rules], analysis))
+    tables = analysis.run(corpus, stage, has_repeats=True, may_be_planned=lambda files: kept_by_rules(files, *rules))
 
-    counts = count_per_root(
-        roots,
-        n_files=files.filter(~F.col("is_dir")),
-        n_libraries=libraries,
-        n_tests=test_report,
-        n_stub_files=stub_report,
-        n_rewritten=rewritten,
-        n_steps=plan,
-        n_levels=plan.select("root_id", "level").distinct(),
+    # A file has the same tests in every library, and the outermost library's path sorts first.
+    counted = planning.with_path(tables.test_report.groupBy(*LIBRARY, "rel_path").count())
+    tested = counted.groupBy(*FILE).agg(F.min("library_path").alias("tested_in"), F.min("count").alias("n_tests"))
+    planned = rewriting.with_rewrite_status(planning.with_path(tables.plan), tables.rewrites)
+    files = planned.join(tested, FILE, "full").select(
+        *FILE,
+        F.least("library_path", "tested_in").alias("library_path"),
+        F.zeroifnull("n_tests").alias("n_tests"),
+        "functions",
+        "rewrite_status",
+        "step",
+        "level",
     )
-    outcome = F.when(F.col("n_libraries") == 0, "no_libraries").otherwise("planned")
-    return stage("summary", lambda: counts.withColumn("outcome", outcome))
+    return stage("analyzed_files", lambda: files)

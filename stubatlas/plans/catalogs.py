@@ -6,29 +6,30 @@ from pyspark.sql import functions as F
 from stubatlas.functions.definitions import STUB_EXCEPTION, TEST_PREFIX
 from stubatlas.keys import FILE, LIBRARY, TEST
 from stubatlas.operators import discovery, progress, stubs, suites
-from stubatlas.operators.facts import parse_sources
+from stubatlas.operators.facts import select_parts
+from stubatlas.operators.ingestion import distinct_files
 from stubatlas.plans.corpus import Corpus, parsed_table_name
 from stubatlas.settings import Exclusions
 from stubatlas.sources.tables import Output, read_table
 from stubatlas.syntax.outline import ALL_PARTS
 
 
-def parse_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store all that any job needs from the text, and count each workspace's files by how their parse went.
+def source_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the corpus once into a stored table of each file's functions, classes, imports and used names.
 
-    Give the data folder itself as the output. The jobs that analyse this corpus then read that table instead of
-    parsing again, until the corpus changes.
+    The table, below ``parsed_files``, holds all that any job needs from the text. Give the data folder itself as the
+    output, and the jobs that analyse this corpus read it instead of parsing again, until the corpus changes.
     """
     corpus = Corpus.read(spark, data_dir)
-    name = parsed_table_name(corpus.files)
-    parsed = Output(spark, output_dir).write_once(name, lambda: parse_sources(corpus.sources, *ALL_PARTS).distinct())
-    return parsed.groupBy("root_id", "status").agg(F.count("*").alias("n_files"))
+    parsed = Output(spark, output_dir).write_once(
+        parsed_table_name(corpus.files), lambda: distinct_files(corpus.facts(*ALL_PARTS, keep=[*FILE, "read_error"]))
+    )
+    return select_parts(parsed, "functions", "classes", "imports", "refs").drop("error")
 
 
-def source_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the corpus once into a stored table of each file's functions, classes, imports and used names."""
-    facts = parse_sources(Corpus.read(spark, data_dir).sources, "functions", "classes", "imports", "refs")
-    return Output(spark, output_dir).write("source_facts", facts.drop("error").distinct())
+def parse_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the table of ``source_facts``, and count each workspace's files by how their parse went."""
+    return source_facts(spark, data_dir, output_dir).groupBy("root_id", "status").agg(F.count("*").alias("n_files"))
 
 
 def stub_functions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def test_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exclusions: Exclusions = Exclusions()
 ) -> DataFrame:
     """Store every library's tests as a numbered list."""
-    report = suites.number_tests(Corpus.read(spark, data_dir, exclusions).collected_tests())
+    report = suites.number_tests(suites.in_report_order(Corpus.read(spark, data_dir, exclusions).collected_tests()))
     return Output(spark, output_dir).write("test_report", report)
 
 

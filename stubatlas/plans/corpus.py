@@ -8,7 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubatlas.frames import fingerprint
+from stubatlas.frames import stored_files_stamp
 from stubatlas.functions.definitions import STUB_EXCEPTION
 from stubatlas.functions.text import may_mention
 from stubatlas.graph.model import Graph
@@ -29,8 +29,7 @@ _PARSED_FOLDER = "parsed_files"
 
 def parsed_table_name(files: DataFrame) -> str:
     """The name of the stored parse of exactly these Parquet files, so that a changed corpus finds no stale one."""
-    stamps = (f"_metadata.{field}" for field in ("file_name", "file_size", "file_modification_time"))
-    return f"{_PARSED_FOLDER}/{fingerprint(files, *stamps)}"
+    return f"{_PARSED_FOLDER}/{stored_files_stamp(files)}"
 
 
 class AnnotatedGraph(NamedTuple):
@@ -76,7 +75,11 @@ class Corpus:
         return discovery.in_owning_library(self.not_excluded(self.sources).select(*FILE), self.libraries)
 
     def facts(
-        self, *parts: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows, about: str | None = None
+        self,
+        *parts: str,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        about: str | None = None,
+        keep: list[str] = FILE,
     ) -> DataFrame:
         """The facts of the ``.py`` files that the path filter ``only`` keeps; repeated rows may stay.
 
@@ -84,9 +87,9 @@ class Corpus:
         ``about`` some word names it, so that the files without it can be left out.
         """
         if self.parsed is not None:
-            return select_parts(only(self.parsed), *parts)
+            return select_parts(only(self.parsed), *parts, keep=keep)
         texts = only(self.sources)
-        return parse_sources(texts.filter(may_mention(F.col("content"), about)) if about else texts, *parts)
+        return parse_sources(texts.filter(may_mention(F.col("content"), about)) if about else texts, *parts, keep=keep)
 
     def collected_tests(self) -> DataFrame:
         return suites.collect_tests(self.facts(suites.TEST_PART, only=self.named_like_tests), self.libraries)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubatlas.functions import modules
-from stubatlas.graph.breaking import cycle_report
-from stubatlas.graph.model import Graph
-from stubatlas.graph.ordering import topological_order
+from stubatlas.graph.model import Graph, with_dependency_lists
+from stubatlas.graph.ordering import order_report, topological_order
 from stubatlas.keys import EDGE, FILE, LIBRARY
 from stubatlas.operators import dependencies
 from stubatlas.operators.facts import summarize
@@ -51,7 +50,7 @@ def dependency_edges(spark: SparkSession, data_dir: str, output_dir: str | None
 def dependency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Python file with the sorted list of files that it depends on."""
     corpus = Corpus.read(spark, data_dir)
-    return dependencies.with_dependency_lists(corpus.sources.select(*FILE).distinct(), corpus.edges())
+    return with_dependency_lists(corpus.sources.select(*FILE).distinct(), corpus.edges())
 
 
 def dependency_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,11 +58,10 @@ def dependency_order(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The table ``import_cycles`` lists the files on each cycle; ``dropped_in_round`` marks those chosen to break it.
     """
-    graph, output = Corpus.read(spark, data_dir).graph(), Output(spark, output_dir)
-    victims = output.write("import_cycles", cycle_report(graph)).filter(F.isnotnull("dropped_in_round"))
-    return output.write(
-        "dependency_order", dependencies.with_dependency_lists(topological_order(graph, victims), graph.edges)
-    )
+    report, output = materialize(order_report(Corpus.read(spark, data_dir).graph())), Output(spark, output_dir)
+    on_cycles = report.filter(F.isnotnull("component"))
+    output.write("import_cycles", on_cycles.select(*FILE, "component", "component_size", "dropped_in_round"))
+    return output.write("dependency_order", report.select(*FILE, "level", "position", "cycle_broken", "dependencies"))
 
 
 def library_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:

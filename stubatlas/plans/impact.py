@@ -22,8 +22,7 @@ def top_blocking_stubs(spark: SparkSession, data_dir: str, *, exclusions: Exclus
 def hidden_stub_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The unfinished files that depend on each other only through finished ones, which the plan does not see."""
     annotated = Corpus.read(spark, data_dir, exclusions).annotated_graph()
-    files = materialize(annotated.stub_files)
-    steps = planning.order_stub_files(files, planning.stub_graph(files)).select(*FILE, "step")
+    steps = planning.order_stub_files(materialize(annotated.stub_files)).select(*FILE, "step")
     return impact.hidden_stub_dependencies(annotated.graph, materialize(steps))
 
 

@@ -1,12 +1,14 @@
 """Jobs that bring stored tables up to date with ``file_edits``.
 
 The first run in an output folder stores the snapshot's tables. That run and every later one then writes only what
-the edits change. Any of them can be stopped and run again, and applying the same edits twice changes nothing.
+the edits change. Any of them can be stopped and run again, and applying the same edits twice changes nothing. With
+another snapshot the tables start over, and with other arguments those that depend on them do.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ from stubatlas.operators.discovery import find_libraries, python_sources
 from stubatlas.operators.edits import VERSION, differences, edit_versions, latest_versions, snapshot_versions
 from stubatlas.operators.exclusions import without_excluded
 from stubatlas.operators.facts import parse_sources, summarize
+from stubatlas.operators.ingestion import distinct_files
 from stubatlas.plans.corpus import NAME_PARTS, PLANNING_PARTS
+from stubatlas.scaling.skew import lookup_join
 from stubatlas.settings import TASK_TEMPLATE, Exclusions
 from stubatlas.sources.keyed_table import KeyedTable
 from stubatlas.sources.logs import measure_log
@@ -38,8 +42,9 @@ def merge_file_edits(
 ) -> DataFrame:
     """Merge the saved, new and deleted files into the stored corpus, in batches by order of arrival."""
     files, edits = read_tables(spark, data_dir, "source_files", "file_edits")
-    corpus = merged_corpus(Output(spark, output_dir))
-    corpus.create(lambda: snapshot_versions(files.distinct()))
+    output = Output(spark, output_dir)
+    corpus = merged_corpus(output)
+    corpus.create(lambda: snapshot_versions(distinct_files(files)), output.signature([files]))
     extent = measure_log(edits, "edit_id")
     for batch in range(n_batches):
         arrived = edit_versions(edits.filter(extent.batch_number(n_batches) == batch))
@@ -51,7 +56,7 @@ def merge_file_edits(
 class _DerivedTable:
     """A stored table that follows, root by root, from a stored summary of every path.
 
-    A refresh parses only the edited files into the summaries, and derives the table again only for edited roots.
+    A refresh parses only the newly edited files into the summaries, and derives the table again only for their roots.
     That also catches what an edit changes for other files, such as a new library or a new owner of a module name.
     """
 
@@ -61,6 +66,8 @@ class _DerivedTable:
     parts: tuple[str, ...]
     is_worth_parsing: Column
     derive: Callable[[DataFrame], DataFrame]
+    # What ``derive`` depends on besides the summaries.
+    arguments: tuple = ()
 
     @cached_property
     def table(self) -> KeyedTable:
@@ -70,27 +77,41 @@ class _DerivedTable:
     def summaries(self) -> KeyedTable:
         return KeyedTable(self.output.spark, self.output.location(f"{self.name}_summaries"), FILE, VERSION)
 
-    def refresh(self, files: DataFrame, edits: DataFrame) -> DataFrame:
-        """Apply the edits, and return the ``differences`` that they made."""
-        self.summaries.create(lambda: self._summarize(snapshot_versions(files)).distinct())
-        self.table.create(lambda: self.derive(self.summaries.read()))
-        delivery = fingerprint(edits, "edit_id")
-        applied = self.summaries.read_with_deleted().filter(F.isnotnull("edit_id")).select("edit_id")
-        fresh = latest_versions(edit_versions(edits)).join(applied, "edit_id", "left_anti")
-        self.summaries.upsert(delivery, self._summarize(fresh))
-        changes = self.output.write_once(f"{self.name}_changes/{delivery}", lambda: self._compare(edits))
-        is_delete = (F.col("change") == "removed").alias("is_delete")
-        self.table.upsert(delivery, changes.select(*self.table.read().columns, is_delete))
-        return changes
+    def refresh(self, files: DataFrame, edits: DataFrame) -> None:
+        snapshot = self.summaries.create(
+            lambda: self._summarize(snapshot_versions(files)).distinct(), self.output.signature([files])
+        )
+        origin = self.output.signature([], snapshot, self.arguments)
+        self.table.create(lambda: self.derive(self.summaries.read_as_created()), origin)
+        self.summaries.upsert(fingerprint(edits, "edit_id"), self._summarize(self._unapplied(edits)))
+        # After a stop, the table may be several deliveries behind the summaries.
+        if behind := list(takewhile(lambda name: not self.table.has(name), reversed(self.summaries.change_names()))):
+            self.table.upsert(behind[0], self._upserts(self.summaries.read_changes(behind).select(*ROOT).distinct()))
+
+    def edited_files(self) -> DataFrame:
+        return self.summaries.read_with_deleted().filter(F.isnotnull("edit_id")).select(*FILE)
+
+    def changes_since_snapshot(self) -> DataFrame:
+        """The ``differences`` that all edits so far have made."""
+        roots = materialize(self.edited_files().select(*ROOT).distinct())
+        return differences(self.table.read_as_created(roots), self.table.read(roots), self.keys)
+
+    def _unapplied(self, edits: DataFrame) -> DataFrame:
+        """The last version of each path, if it is newer than the one that the summaries have."""
+        edited = self.summaries.read_with_deleted().filter(F.isnotnull("edit_id"))
+        versions, version = edit_versions(edits), F.struct(*VERSION)
+        compared = lookup_join(versions, edited.select(*FILE, version.alias("applied")), FILE, "left")
+        return latest_versions(compared.filter(F.isnull("applied") | (version > F.col("applied"))).drop("applied"))
 
     def _summarize(self, versions: DataFrame) -> DataFrame:
         is_source = ~F.col("is_dir") & ~F.col("is_delete") & is_python_path("path")
         texts = versions.withColumn("content", F.when(is_source & self.is_worth_parsing, F.col("content")))
         return summarize(parse_sources(texts, *self.parts, keep=[*FILE, "is_dir", "is_delete", *VERSION]))
 
-    def _compare(self, edits: DataFrame) -> DataFrame:
-        roots = edits.select(*ROOT).distinct()
-        return differences(self.table.read(roots), self.derive(materialize(self.summaries.read(roots))), self.keys)
+    def _upserts(self, roots: DataFrame) -> DataFrame:
+        stored = self.table.read(roots)
+        changes = differences(stored, self.derive(materialize(self.summaries.read(roots))), self.keys)
+        return changes.select(*stored.columns, (F.col("change") == "removed").alias("is_delete"))
 
 
 def refresh_stub_report(
@@ -102,12 +123,11 @@ def refresh_stub_report(
         modules, libraries = without_excluded(summaries, exclusions), find_libraries(summaries, exclusions)
         return stubs.stub_report(stubs.stubs_by_library(modules, libraries))
 
-    keys = [*LIBRARY, "rel_path"]
-    stored = _DerivedTable(
-        Output(spark, output_dir), "current_stub_report", keys, ("functions",), stubs.may_hold_stubs(), report
-    )
-    changes = stored.refresh(*read_tables(spark, data_dir, "source_files", "file_edits"))
-    return changes.select(*keys, "change", "old_functions", F.col("functions").alias("new_functions"))
+    output, keys, parts = Output(spark, output_dir), [*LIBRARY, "rel_path"], ("functions",)
+    stored = _DerivedTable(output, "current_stub_report", keys, parts, stubs.may_hold_stubs(), report, (exclusions,))
+    stored.refresh(*read_tables(spark, data_dir, "source_files", "file_edits"))
+    changes = stored.changes_since_snapshot().withColumnRenamed("functions", "new_functions")
+    return output.write("stub_report_changes", changes.select(*keys, "change", "old_functions", "new_functions"))
 
 
 def refresh_dependency_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,10 +136,12 @@ def refresh_dependency_edges(spark: SparkSession, data_dir: str, output_dir: str
     def edges(summaries: DataFrame) -> DataFrame:
         return dependency_edges(python_sources(summaries))
 
-    files, edits = read_tables(spark, data_dir, "source_files", "file_edits")
-    stored = _DerivedTable(Output(spark, output_dir), "current_edges", EDGE, NAME_PARTS, F.lit(True), edges)
-    edited = edits.select(*FILE, F.lit(True).alias("importer_edited")).distinct()
-    return stored.refresh(files, edits).join(edited, FILE, "left").fillna({"importer_edited": False})
+    output = Output(spark, output_dir)
+    stored = _DerivedTable(output, "current_edges", EDGE, NAME_PARTS, F.lit(True), edges)
+    stored.refresh(*read_tables(spark, data_dir, "source_files", "file_edits"))
+    edited = stored.edited_files().withColumn("importer_edited", F.lit(True))
+    changes = stored.changes_since_snapshot().join(edited, FILE, "left").fillna({"importer_edited": False})
+    return output.write("edge_changes", changes)
 
 
 def replan_after_edits(
@@ -137,9 +159,7 @@ def replan_after_edits(
         files = stubs.stub_files(modules, find_libraries(summaries, exclusions))
         return planning.work_plan(materialize(files), template)
 
-    keys = [*LIBRARY, "rel_path"]
-    stored = _DerivedTable(
-        Output(spark, output_dir), "current_plan", keys, PLANNING_PARTS, stubs.may_hold_stubs(), plan
-    )
+    output, keys, arguments = Output(spark, output_dir), [*LIBRARY, "rel_path"], (exclusions, template)
+    stored = _DerivedTable(output, "current_plan", keys, PLANNING_PARTS, stubs.may_hold_stubs(), plan, arguments)
     stored.refresh(*read_tables(spark, data_dir, "source_files", "file_edits"))
     return planning.compare_plans(stored.table.read(), stored.table.read_as_created())

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubatlas.frames import fingerprint
 from stubatlas.keys import FILE
 from stubatlas.operators.ingestion import decode_entries, quarantined_rows, sound_rows
 from stubatlas.settings import ScanScope
-from stubatlas.sources.folders import scan_folders, write_folders
+from stubatlas.sources.folders import Listing, write_folders
 from stubatlas.sources.tables import Output, check_schema, read_table
 
 
@@ -25,32 +24,37 @@ def validate_corpus(spark: SparkSession, data_dir: str, output_dir: str | None =
     return quarantine.select(*FILE, F.explode("problems").alias("problem"), "n_copies")
 
 
-def unpack_and_scan(entries: DataFrame, output: Output) -> DataFrame:
-    """Quarantine unsafe uploads, lay the rest out as one folder per root, and scan those folders."""
+def list_folders(location: str, output: Output, scope: ScanScope = ScanScope()) -> Listing:
+    """List the workspace folders, and store the directories that could not be listed as ``unlisted_folders``."""
+    listing = Listing.of(output.spark, location, scope)
+    output.write("unlisted_folders", listing.unlisted_folders())
+    return listing
+
+
+def unpack(entries: DataFrame, output: Output) -> Listing:
+    """Quarantine unsafe uploads, lay the rest out as one folder per root, and list those folders."""
     quarantine = output.write("quarantine", quarantined_rows(entries))
     # A different upload gets a folder of its own, so that files of an earlier one are not scanned again.
-    location = output.location(f"workspaces/{fingerprint(entries, *FILE, 'is_dir')}")
+    location = output.location(f"workspaces/{output.signature([entries])}")
     write_folders(sound_rows(entries, quarantine), location)
-    return scan_folders(output.spark, location, roots=entries)
+    return list_folders(location, output).with_original_ids(entries)
 
 
 def scan_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the uploads, and store a listing of the files and directories found, with their sizes."""
     output = Output(spark, output_dir)
-    found = unpack_and_scan(read_table(spark, data_dir, "tree_entries"), output)
-    return output.write("listing", found.select(*FILE, "is_dir", F.length("raw_bytes").cast("long").alias("n_bytes")))
+    return output.write("listing", unpack(read_table(spark, data_dir, "tree_entries"), output).entries())
 
 
 def ingest_source_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the uploads into real folders, scan and decode them, and store the result as the corpus."""
     output = Output(spark, output_dir)
-    return output.write(
-        "source_files", decode_entries(unpack_and_scan(read_table(spark, data_dir, "tree_entries"), output))
-    )
+    return output.write("source_files", unpack(read_table(spark, data_dir, "tree_entries"), output).texts())
 
 
 def ingest_folders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: ScanScope = ScanScope()
 ) -> DataFrame:
     """Store existing folders as the corpus. Here the input holds one folder per workspace instead of tables."""
-    return Output(spark, output_dir).write("source_files", decode_entries(scan_folders(spark, data_dir, scope=scope)))
+    output = Output(spark, output_dir)
+    return output.write("source_files", list_folders(data_dir, output, scope).texts())

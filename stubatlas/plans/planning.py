@@ -47,14 +47,13 @@ def work_items(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = E
 def ordered_stub_files(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The unfinished files in plan order, marking those that lost their dependencies to break a cycle."""
     files = Corpus.read(spark, data_dir, exclusions).files_to_plan()
-    return planning.order_stub_files(files, planning.stub_graph(files)).select(*FILE, "level", "step", "cycle_broken")
+    return planning.order_stub_files(files).select(*FILE, "level", "step", "cycle_broken")
 
 
 def number_steps(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """Each unfinished file as step i of n."""
     files = Corpus.read(spark, data_dir, exclusions).files_to_plan()
-    ordered = planning.order_stub_files(files, planning.stub_graph(files))
-    return planning.with_step_count(ordered, files).select(*FILE, "step", "n_steps")
+    return planning.order_stub_files(files).select(*FILE, "step", "n_steps")
 
 
 def task_text(

@@ -1,5 +1,7 @@
 """Jobs about circular imports. Those that rewrite code store a new copy and leave their input as it is."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,11 @@ from stubatlas.graph.model import Graph
 from stubatlas.keys import FILE
 from stubatlas.operators import facts, rewriting
 from stubatlas.operators.dependencies import dependency_edges, import_targets
-from stubatlas.operators.ingestion import find_problems
-from stubatlas.operators.untangling import IMPORTS_PART, untangle
+from stubatlas.operators.ingestion import distinct_files, find_problems
+from stubatlas.operators.untangling import UNTANGLING_PARTS, untangle
 from stubatlas.plans.corpus import NAME_PARTS, Corpus
 from stubatlas.settings import Exclusions, ImportLine, RiskRule
-from stubatlas.sources.folders import scan_folders, write_folders
+from stubatlas.sources.folders import Listing, write_folders
 from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import Output
 
@@ -48,7 +50,7 @@ def localize_import(
 ) -> DataFrame:
     """Store every Python file with one top-level import moved into the functions that use it, where that is safe."""
     sources = Corpus.read(spark, data_dir).sources.select(*FILE, "content")
-    localized = rewriting.apply_rewrites(sources, rewriting.localize_import(sources, line))
+    localized = rewriting.apply_rewrites(distinct_files(sources), rewriting.localize_import(sources, line))
     return Output(spark, output_dir).write("localized_files", localized)
 
 
@@ -71,7 +73,7 @@ def rewrite_risky_files(
     """
     corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir).apart_from(data_dir)
     rewrites = output.write("rewrites", _risky_rewrites(corpus, rule, line))
-    new_files = output.write("source_files", rewriting.rewritten_corpus(corpus.files, rewrites))
+    new_files = output.write("source_files", rewriting.rewritten_corpus(distinct_files(corpus.files), rewrites))
     return rewriting.with_rewrite_status(new_files, rewrites)
 
 
@@ -80,7 +82,8 @@ def write_sources(
 ) -> DataFrame:
     """Store a drop-in copy of the corpus, in exactly its schema, with the import moved wherever that is safe."""
     corpus = Corpus.read(spark, data_dir)
-    rewritten = rewriting.rewritten_corpus(corpus.files, rewriting.localize_import(corpus.sources, line))
+    rewrites = rewriting.localize_import(corpus.sources, line)
+    rewritten = rewriting.rewritten_corpus(distinct_files(corpus.files), rewrites)
     return Output(spark, output_dir).apart_from(data_dir).write("source_files", rewritten)
 
 
@@ -95,18 +98,18 @@ def write_rewritten_files(
 ) -> DataFrame:
     """Write the rewritten risky files as real files below ``overlay``, and list what those folders then hold.
 
-    Files whose paths cannot be written safely are listed in the table ``skipped_files``.
+    The overlay appears only when it is complete, and holds nothing of an earlier run. Files whose paths cannot be
+    written safely are listed in the table ``skipped_files``.
     """
     corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir)
     rewritten = _risky_rewrites(corpus, rule, line).filter(F.col("rewrite_status") == "rewritten")
     checked = materialize(rewritten.join(find_problems(corpus.files.select(*FILE, "is_dir")), FILE, "left"))
     output.write("skipped_files", checked.filter(F.isnotnull("problems")).select(*FILE, "problems"))
     as_files = {"is_dir": F.lit(False), "raw_bytes": F.col("new_content").cast("binary")}
-    write_folders(checked.filter(F.isnull("problems")).withColumns(as_files), output.location("overlay"))
-    written = scan_folders(spark, output.location("overlay"), roots=checked).filter(~F.col("is_dir"))
-    return written.select(
-        *FILE, F.length("raw_bytes").cast("long").alias("n_bytes"), F.sha2("raw_bytes", 256).alias("sha256")
-    )
+    entries = checked.filter(F.isnull("problems")).withColumns(as_files)
+    listing = Listing.of(spark, output.publish("overlay", partial(write_folders, entries))).with_original_ids(checked)
+    written = listing.checksums().filter(~F.col("is_dir"))
+    return output.write("written_files", written.select(*FILE, "n_bytes", "sha256"))
 
 
 def file_errors(
@@ -120,8 +123,7 @@ def file_errors(
 ) -> DataFrame:
     """Store every Python file that could not be read, parsed or safely rewritten, with the reason."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    parsed = facts.parse_sources(corpus.sources, keep=[*FILE, "read_error"])
-    errors = facts.file_errors(parsed, _risky_rewrites(corpus, rule, line))
+    errors = facts.file_errors(corpus.facts(keep=[*FILE, "read_error"]), _risky_rewrites(corpus, rule, line))
     return Output(spark, output_dir).write("file_errors", errors)
 
 
@@ -133,8 +135,8 @@ def untangle_import_cycles(
     The result has one row per file that was on a cycle: what was moved, or why it is still on one, and its text.
     """
     corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir).apart_from(data_dir)
-    parsed = materialize(corpus.facts(IMPORTS_PART, about="import").distinct())
+    parsed = materialize(corpus.facts(*UNTANGLING_PARTS, about="import").distinct())
     targets = materialize(import_targets(parsed, corpus.sources, corpus.libraries))
-    untangled = output.write("untangled_files", untangle(corpus.sources, targets))
-    output.write("source_files", rewriting.rewritten_corpus(corpus.files, untangled))
+    untangled = output.write("untangled_files", untangle(corpus.sources, parsed, targets))
+    output.write("source_files", rewriting.rewritten_corpus(distinct_files(corpus.files), untangled))
     return untangled

@@ -78,11 +78,13 @@ def map_groups(
     func: RecordFunction,
     added: str,
     order: Sequence[str] = (),
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Stream the other columns of each group through ``func``; the result has ``keys`` and the columns ``added``.
 
     Unlike ``applyInPandas`` this has no fixed cost per group, which matters with millions of tiny workspaces.
-    A group goes to one task, so the caller must have bounded its size.
+    A group goes to one task, so the caller must have bounded its size. Give ``n_tasks`` where little data means much
+    work, which adaptive execution would merge into few tasks.
     """
     others = [name for name in rows.columns if name not in keys]
     key_of, rest_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
@@ -90,5 +92,6 @@ def map_groups(
     def run(records: Iterator[tuple]) -> Iterator[tuple]:
         return (key + result for key, group in groupby(records, key_of) for result in func(map(rest_of, group)))
 
-    grouped = rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys, *order)
+    partitioning = [n_tasks, *keys] if n_tasks else keys
+    grouped = rows.select(*keys, *others).repartition(*partitioning).sortWithinPartitions(*keys, *order)
     return map_partitions(grouped, run, added, keys)

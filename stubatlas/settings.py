@@ -72,6 +72,8 @@ class TaskLimit:
 
 # Nodes plus edges that one task holds in memory. Larger graphs are cut into blocks.
 GRAPH_ROWS_PER_TASK = TaskLimit("spark.stubatlas.graphRowsPerTask", 1_000_000)
+# Separate searches times the edges that each may cross. Beyond it, several tasks share a graph's searches.
+SEARCH_STEPS_PER_TASK = TaskLimit("spark.stubatlas.searchStepsPerTask", 2_000_000)
 # Rows of one group that one task sorts for a running aggregate. Larger groups are cut into ranges.
 WINDOW_ROWS_PER_TASK = TaskLimit("spark.stubatlas.windowRowsPerTask", 250_000)
 # Directory entries that one task lists before it hands its unvisited folders to other tasks.

@@ -4,38 +4,57 @@ Spark's own ``binaryFile`` source cannot serve here: it skips empty files, empty
 starts with ``_`` or ``.``, which would lose ``__init__.py`` and the empty ``tests`` directories that mark libraries.
 """
 
+import errno
+import hashlib
 import os
 import stat
 import uuid
 from collections import deque
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from tempfile import NamedTemporaryFile
+from typing import NamedTuple, Self
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stubatlas.frames import union_all
+from stubatlas.keys import FILE
 from stubatlas.scaling.skew import lookup_join
-from stubatlas.scaling.tasks import map_partitions, map_rows
+from stubatlas.scaling.tasks import map_partitions
 from stubatlas.settings import LISTED_ENTRIES_PER_TASK, ScanScope
-from stubatlas.sources.storage import materialize
+from stubatlas.sources.storage import materialize, qualified
 
 _DIRECTORIES_PER_LIST_TASK = 100
-_FILES_PER_READ_TASK = 10_000
-# A Spark row holds less than 2 GiB, and a file is in it twice while it is decoded.
-_MAX_VALUE_BYTES = 1_000_000_000
+_FILES_PER_READ_TASK, _BYTES_PER_READ_TASK = 10_000, 128 * 1024 * 1024
+# Spark addresses a row, and Arrow a batch of strings, with 31 bits. The margin is for what travels with the text.
+_SPARK_VALUE_LIMIT = 2**31 - 2**21
+# Failures to list a directory that trying again would not mend. Any other fails the task, which is retried.
+_LASTING_ERRORS = {errno.EACCES, errno.EPERM, errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG, errno.ELOOP}
+_LISTED = "entry binary, is_dir boolean, is_pending boolean, n_bytes long, modified_at long, error string"
 
 
-def mounted_path(location: str) -> bytes:
+def mounted_path(spark: SparkSession, location: str) -> bytes:
     """The operating system's path for a Spark location. Paths are bytes so that no locale can alter them."""
-    scheme = urlparse(location).scheme
-    if scheme not in ("", "file"):
-        raise ValueError(f"source folders need a mounted file system, not {location}")
+    location = location if urlparse(location).scheme else qualified(spark, location)
+    if urlparse(location).scheme != "file":
+        raise ValueError(f"source folders need a mounted file system (file:), not {location}")
     return os.path.realpath(location.removeprefix("file:").encode())
 
 
+class _Mount(NamedTuple):
+    """A folder, and a path that the submitting process saw or made there and that every task must see too."""
+
+    base: bytes
+    witness: bytes
+
+    def check(self) -> None:
+        if not os.path.lexists(self.witness):
+            raise OSError(f"this executor does not share the folder {os.fsdecode(self.base)}")
+
+
 def folder_name(root_id: Column) -> Column:
     """A root's folder is named after it, unless that name would be unsafe; then it gets a digest."""
     is_plain = root_id.rlike(r"\A\w[\w .-]{0,200}\z")
@@ -43,124 +62,163 @@ def folder_name(root_id: Column) -> Column:
 
 
 def write_folders(entries: DataFrame, location: str) -> None:
-    """Write entries (root_id, path, is_dir, raw_bytes) with distinct, sound paths below ``location``.
+    """Write entries (root_id, path, is_dir, raw_bytes) with sound paths below ``location``, from where they are.
 
     Each file is written beside ``location`` and then renamed into place, so a repeated or stopped task never
     leaves half a file. A file without bytes becomes a link to itself, which is listed but cannot be opened.
     """
-    base = mounted_path(location)
+    base = mounted_path(entries.sparkSession, location)
     staging = base + b".staging"
     for folder in (base, staging):
         os.makedirs(folder, exist_ok=True)
     target = F.concat_ws("/", folder_name(F.col("root_id")), "path").alias("target")
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    rows = entries.select(target, "is_dir", "raw_bytes").repartition(cores, "target")
-    written = map_rows(rows, rows.columns, partial(_write_entry, base, staging), "is_written boolean")
-    written.write.format("noop").mode("overwrite").save()
-
-
-def _write_entry(base: bytes, staging: bytes, target: str, is_dir: bool, raw_bytes: bytes | None) -> tuple[bool]:
-    path = os.path.join(base, target.encode())
-    folder = path if is_dir else os.path.dirname(path)
-    if not path.startswith(base + b"/") or os.path.realpath(folder) != folder:
-        raise ValueError(f"refusing to write {target!r}, which does not lead straight into its folder")
-    os.makedirs(folder, exist_ok=True)
-    if not is_dir:
-        draft = os.path.join(staging, uuid.uuid4().hex.encode())
-        if raw_bytes is None:
-            os.symlink(os.path.basename(path), draft)
-        else:
-            with open(draft, "xb") as file:
-                file.write(raw_bytes)
-        os.replace(draft, path)
-    return (True,)
-
-
-def scan_folders(
-    spark: SparkSession, location: str, roots: DataFrame | None = None, scope: ScanScope = ScanScope()
-) -> DataFrame:
-    """List and read all below the folders in ``location``: root_id, path, is_dir, raw_bytes, read_error.
-
-    A folder's name is its root_id; for folders made by ``write_folders``, a table of ``roots`` restores the ids
-    that could not serve as names. Files are shared out evenly for reading, whatever the size of their root.
-    """
-    base = mounted_path(location)
-    if not os.path.isdir(base):
-        raise NotADirectoryError(location)
-    listing, n_entries = _list_folders(spark, base, scope)
-    name = F.split(F.make_valid_utf8(F.col("entry").cast("string")), "/", 2)
-    file = F.when(~F.col("is_dir"), F.col("entry")).alias("file")
-    entries = listing.filter(F.size(name) == 2).select(name[0].alias("root_id"), name[1].alias("path"), "is_dir", file)
-    if roots is not None:
-        entries = _with_original_ids(entries, roots)
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_entries // _FILES_PER_READ_TASK)
-    shared_out = entries.repartition(n_tasks, "root_id", "path")
-    return map_rows(shared_out, ["file"], partial(_read_file, base), "raw_bytes binary, read_error string")
-
-
-def _with_original_ids(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    names = roots.select(F.col("root_id").alias("original_id"), folder_name(F.col("root_id")).alias("root_id"))
-    named = lookup_join(entries, names.filter(F.col("root_id") != F.col("original_id")).distinct(), ["root_id"], "left")
-    return named.withColumn("root_id", F.coalesce("original_id", "root_id")).drop("original_id")
-
-
-def _list_folders(spark: SparkSession, base: bytes, scope: ScanScope) -> tuple[DataFrame, int]:
-    """Walk in waves. A task lists a bounded number of entries and leaves its other directories to the next wave."""
-    walk = partial(_walk, base, scope, LISTED_ENTRIES_PER_TASK.of(spark))
-    pending = spark.range(1, numPartitions=1).select(F.lit(b"").alias("entry"))
-    waves, n_entries = [], 0
-    while True:
-        wave = materialize(map_partitions(pending, walk, "entry binary, is_dir boolean, is_pending boolean"))
-        waves.append(wave.drop("is_pending"))
-        n_listed, n_pending = wave.agg(F.count("*"), F.count_if("is_pending")).first()
-        n_entries += n_listed
-        if not n_pending:
-            return union_all(waves), n_entries
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_pending // _DIRECTORIES_PER_LIST_TASK)
-        pending = wave.filter("is_pending").select("entry").repartition(n_tasks, "entry")
-
-
-def _walk(base: bytes, scope: ScanScope, budget: int, directories: Iterator[tuple[bytes]]) -> Iterator[tuple]:
+    rows = entries.select(target, "is_dir", "raw_bytes")
+    with NamedTemporaryFile(dir=staging) as marker:
+        write = partial(_write_entries, _Mount(base, marker.name), staging)
+        map_partitions(rows, write, "is_written boolean").write.format("noop").mode("overwrite").save()
+
+
+def _write_entries(mount: _Mount, staging: bytes, entries: Iterator[tuple]) -> Iterator[tuple[bool]]:
+    mount.check()
+    for target, is_dir, raw_bytes in entries:
+        path = os.path.join(mount.base, target.encode())
+        folder = path if is_dir else os.path.dirname(path)
+        if not path.startswith(mount.base + b"/") or os.path.realpath(folder) != folder:
+            raise ValueError(f"refusing to write {target!r}, which does not lead straight into its folder")
+        os.makedirs(folder, exist_ok=True)
+        if not is_dir:
+            draft = os.path.join(staging, uuid.uuid4().hex.encode())
+            if raw_bytes is None:
+                os.symlink(os.path.basename(path), draft)
+            else:
+                with open(draft, "xb") as file:
+                    file.write(raw_bytes)
+            os.replace(draft, path)
+    yield (True,)
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A stored list of all below the folders of a location. A folder's name is its root_id. No file is opened."""
+
+    mount: _Mount
+    rows: DataFrame
+    n_read_tasks: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, location: str, scope: ScanScope = ScanScope()) -> Self:
+        """Walk in waves. A task lists a bounded number of entries and leaves its other directories to the next."""
+        base, cores = mounted_path(spark, location), spark.sparkContext.defaultParallelism
+        with os.scandir(base) as children:
+            mount = _Mount(base, next((child.path for child in children), base))
+        walk = partial(_walk, mount, scope, LISTED_ENTRIES_PER_TASK.of(spark))
+        pending = spark.range(1, numPartitions=1).select(F.lit(b"").alias("entry"))
+        waves, load, n_pending = [], 0, 1
+        while n_pending:
+            wave = materialize(map_partitions(pending, walk, _LISTED))
+            waves.append(wave)
+            n_listed, n_bytes, n_pending = wave.agg(F.count("*"), F.sum("n_bytes"), F.count_if("is_pending")).first()
+            load += n_listed / _FILES_PER_READ_TASK + (n_bytes or 0) / _BYTES_PER_READ_TASK
+            n_tasks = max(cores, n_pending // _DIRECTORIES_PER_LIST_TASK)
+            pending = wave.filter("is_pending").select("entry").repartition(n_tasks, "entry")
+        name = F.split(F.make_valid_utf8(F.col("entry").cast("string")), "/", 2)
+        rows = union_all(waves).filter(~F.col("is_pending")).withColumns({"root_id": name[0], "path": F.get(name, 1)})
+        return cls(mount, rows, max(cores, int(load)))
+
+    def with_original_ids(self, roots: DataFrame) -> Self:
+        """For folders made by ``write_folders``: restore those ids among ``roots`` that could not serve as names."""
+        names = roots.select(F.col("root_id").alias("original_id"), folder_name(F.col("root_id")).alias("root_id"))
+        renamed = names.filter(F.col("root_id") != F.col("original_id")).distinct()
+        rows = lookup_join(self.rows, renamed, ["root_id"], "left")
+        return replace(self, rows=rows.withColumn("root_id", F.coalesce("original_id", "root_id")))
+
+    def entries(self) -> DataFrame:
+        """root_id, path, is_dir and n_bytes, which is null for a directory and for what is no regular file."""
+        return self.rows.filter(F.isnotnull("path")).select(*FILE, "is_dir", "n_bytes")
+
+    def unlisted_folders(self) -> DataFrame:
+        """The directories whose contents are missing: root_id, path (null for the root itself) and error."""
+        return self.rows.filter(F.col("is_dir") & F.isnotnull("error")).select(*FILE, "error")
+
+    def texts(self) -> DataFrame:
+        """The entries as a ``source_files`` table: strict UTF-8 with LF newlines, or else a read_error."""
+        return self._read(_text_of, "content")
+
+    def checksums(self) -> DataFrame:
+        """The entries with n_bytes, sha256 and read_error. Files of any size are hashed as streams."""
+        return self._read(_checksum_of, "sha256", "n_bytes")
+
+    def _read(self, read: Callable[[bytes], str], name: str, *kept: str) -> DataFrame:
+        """Files are shared out evenly by name before they are opened, so that their contents are never shuffled."""
+        kept = [*FILE, "is_dir", *kept]
+        file, error = (F.when(~F.col("is_dir"), F.col(column)).alias(column) for column in ("entry", "error"))
+        names = self.rows.filter(F.isnotnull("path")).select(*kept, file, error).repartition(self.n_read_tasks, *FILE)
+        return map_partitions(names, partial(_read_files, self.mount, read), f"{name} string, read_error string", kept)
+
+
+def _walk(mount: _Mount, scope: ScanScope, budget: int, directories: Iterator[tuple[bytes]]) -> Iterator[tuple]:
     """List the given directories, and then those found below them for as long as the budget lasts."""
+    mount.check()
     queue = deque((directory, False) for (directory,) in directories)
     while queue:
         directory, is_new = queue.popleft()
-        if is_new:
-            yield directory, True, budget <= 0
-            if budget <= 0:
-                continue
-        for child in _children(base, directory, scope):
-            budget -= 1
-            entry = os.path.join(directory, child.name)
-            if child.is_dir(follow_symlinks=False):
-                queue.append((entry, True))
-            else:
-                yield entry, child.is_symlink() and os.path.isdir(child.path), False
+        is_pending, problem = is_new and budget <= 0, None
+        try:
+            for child in () if is_pending else _children(mount.base, directory, scope):
+                budget -= 1
+                entry = os.path.join(directory, child.name)
+                if child.is_dir(follow_symlinks=False):
+                    queue.append((entry, True))
+                elif child.is_symlink() and os.path.isdir(child.path):
+                    yield entry, True, False, None, None, None
+                else:
+                    yield entry, False, False, *_status(child, os.path.join(mount.base, entry.partition(b"/")[0], b""))
+        except OSError as error:
+            if error.errno not in _LASTING_ERRORS or not directory:
+                raise
+            problem = error.strerror
+        yield directory, True, is_pending, None, None, problem
 
 
 def _children(base: bytes, directory: bytes, scope: ScanScope) -> Iterator[os.DirEntry]:
-    """A directory that is skipped, forbidden or gone counts as empty. Other errors fail the task, which is retried."""
     if os.fsdecode(os.path.basename(directory)) in scope.skip_dirs and b"/" in directory:
         return
     takes_all = directory or not scope.workspaces
-    with suppress(PermissionError, FileNotFoundError), os.scandir(os.path.join(base, directory)) as children:
+    with os.scandir(os.path.join(base, directory)) as children:
         yield from (child for child in children if takes_all or os.fsdecode(child.name) in scope.workspaces)
 
 
-def _read_file(base: bytes, entry: bytes | None) -> tuple[bytes | None, str | None]:
-    if entry is None:
-        return None, None
-    path = os.path.join(base, entry)
-    root = os.path.join(base, entry.partition(b"/")[0], b"")
+def _status(file: os.DirEntry, root: bytes) -> tuple[int | None, int | None, str | None]:
+    """A file's size and time of change, or why it is not to be opened."""
     try:
-        if os.path.islink(path) and not os.path.realpath(path).startswith(root):
-            return None, "the link leads out of its workspace"
-        status = os.stat(path)
-        if not stat.S_ISREG(status.st_mode):
-            return None, "not a regular file"
-        if status.st_size > _MAX_VALUE_BYTES:
-            return None, f"{status.st_size} bytes are too many for one value"
-        with open(path, "rb") as file:
-            return file.read(), None
+        if file.is_symlink() and not os.path.realpath(file.path).startswith(root):
+            return None, None, "the link leads out of its workspace"
+        status = file.stat()
     except OSError as error:
-        return None, f"could not be opened: {error.strerror}"
+        return None, None, f"could not be opened: {error.strerror}"
+    if not stat.S_ISREG(status.st_mode):
+        return None, None, "not a regular file"
+    return status.st_size, status.st_mtime_ns, None
+
+
+def _read_files(mount: _Mount, read: Callable[[bytes], str], rows: Iterator[tuple]) -> Iterator[tuple]:
+    mount.check()
+    for *kept, entry, problem in rows:
+        try:
+            yield *kept, read(os.path.join(mount.base, entry)) if entry and not problem else None, problem
+        except UnicodeDecodeError:
+            yield *kept, None, "not valid UTF-8"
+        except OSError as error:
+            yield *kept, None, f"could not be read: {error.strerror}"
+
+
+def _text_of(path: bytes) -> str:
+    with open(path, encoding="utf-8") as file:
+        if (n_bytes := os.fstat(file.fileno()).st_size) > _SPARK_VALUE_LIMIT:
+            raise OSError(errno.EFBIG, f"{n_bytes} bytes exceed Spark's limit of 2 GiB for a row")
+        return file.read()
+
+
+def _checksum_of(path: bytes) -> str:
+    with open(path, "rb") as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()

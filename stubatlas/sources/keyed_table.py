@@ -1,6 +1,7 @@
 """Upserts and deletes on plain Parquet."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ REWRITE_AT_SHARE = 0.25
 
 
 class _Write(NamedTuple):
-    """One folder of a table. Its kind is base, changes, or folded: all changes since the base in one."""
+    """One folder of a table: its origin, changes, all changes since the base folded into one, or a new base."""
 
-    sequence: str
+    sequence: int
     kind: str
     name: str
 
@@ -34,21 +35,38 @@ class KeyedTable:
     the one with the greatest ``version`` columns, and among equals the one written last. Rows with ``is_delete``
     are hidden but kept, so that an older version that arrives late cannot revive them.
 
-    One job writes a table at a time. Folders that have been compacted are no longer read, and are left in place.
+    One job writes a table at a time. Folders that have been compacted are left in place. All folders are listed once;
+    after that, only the numbers that follow the last finished write are looked at.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: list[str], version: Sequence[str] = ()):
         self.spark, self.location, self.keys, self.version = spark, location, keys, list(version)
-        self._schema = None
-        self._complete: set[str] = set()
-
-    def create(self, build: Callable[[], DataFrame]) -> None:
-        """Fill the table with its first rows, unless an earlier run did."""
-        if not self._writes():
-            self._write("base", "initial", build())
+        self._schema, self._next_sequence = None, None
+        # The finished writes since the table was last created: its origin, those still read, and all changes by name.
+        self._origin: _Write | None = None
+        self._live: list[_Write] = []
+        self._changes: dict[str, _Write] = {}
+        # A stream writes in one thread while its owner may read in another.
+        self._looking = Lock()
+
+    def create(self, build: Callable[[], DataFrame], origin: str = "initial") -> int:
+        """Fill the table with its first rows, unless it has that ``origin`` already. All earlier rows are then gone.
+
+        Returns a number that changes whenever the table starts over.
+        """
+        self._catch_up()
+        if self._origin is None or self._origin.name != origin:
+            self._write("origin", origin, build())
+        return self._origin.sequence
 
     def has(self, name: str) -> bool:
-        return any(write.name == name for write in self._writes())
+        self._catch_up()
+        return name in self._changes
+
+    def change_names(self) -> list[str]:
+        """The names of the changes applied since the table was created, oldest first."""
+        self._catch_up()
+        return list(self._changes)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Apply at most one row per key, unless changes of that name were applied before."""
@@ -60,8 +78,14 @@ class KeyedTable:
         """The current rows, or only those that match ``among``, a table of some key columns."""
         return _visible(self.read_with_deleted(among))
 
-    def read_as_created(self) -> DataFrame:
-        return _visible(self._scan(self._writes()[:1]).drop("_sequence"))
+    def read_as_created(self, among: DataFrame | None = None) -> DataFrame:
+        self._live_writes()
+        return _visible(self._scan([self._origin], among).drop("_sequence"))
+
+    def read_changes(self, names: list[str]) -> DataFrame:
+        """The rows, deletes included, that were applied under these names."""
+        self._catch_up()
+        return self._scan([self._changes[name] for name in names]).drop("_sequence")
 
     def read_with_deleted(self, among: DataFrame | None = None) -> DataFrame:
         base, changes = self._live_writes()
@@ -90,39 +114,52 @@ class KeyedTable:
         else:
             self._write("folded", "compacted", self._winners(self._scan(changes)))
 
-    def _folder(self, write: _Write) -> str:
-        return f"{self.location}/{'-'.join(write)}"
+    def _slot(self, sequence: int) -> str:
+        return f"{self.location}/{sequence:09d}"
 
-    def _writes(self) -> list[_Write]:
-        """The finished writes, oldest first."""
-        for folder in set(storage.child_names(self.spark, self.location)) - self._complete:
-            if storage.is_complete(self.spark, f"{self.location}/{folder}"):
-                self._complete.add(folder)
-        return sorted(_Write(*folder.split("-", 2)) for folder in self._complete)
+    def _folder(self, write: _Write) -> str:
+        return f"{self._slot(write.sequence)}/{write.kind}-{write.name}"
+
+    def _catch_up(self) -> None:
+        """Take note of the writes that have finished since the last look."""
+        with self._looking:
+            if self._next_sequence is None:
+                self._next_sequence = max(map(int, storage.child_names(self.spark, self.location)), default=0) + 1
+            while storage.exists(self.spark, self._slot(self._next_sequence)):
+                self._next_sequence += 1
+            for sequence in range(self._live[-1].sequence + 1 if self._live else 1, self._next_sequence):
+                for folder in storage.child_names(self.spark, self._slot(sequence)):
+                    write = _Write(sequence, *folder.split("-", 1))
+                    if storage.is_complete(self.spark, self._folder(write)):
+                        self._note(write)
+
+    def _note(self, write: _Write) -> None:
+        if write.kind == "origin":
+            self._origin, self._changes = write, {}
+        elif write.kind == "changes":
+            self._changes[write.name] = write
+        still_read = {"changes": self._live, "folded": self._live[:1]}.get(write.kind, [])
+        self._live = [*still_read, write]
 
     def _live_writes(self) -> tuple[_Write, list[_Write]]:
-        base, changes = None, []
-        for write in self._writes():
-            if write.kind == "base":
-                base, changes = write, []
-            else:
-                changes = [write] if write.kind == "folded" else [*changes, write]
-        if base is None:
+        self._catch_up()
+        if not self._live:
             raise FileNotFoundError(f"no table has been created at {self.location}")
+        base, *changes = self._live
         return base, changes
 
     def _write(self, kind: str, name: str, rows: DataFrame) -> None:
         rows = rows if "is_delete" in rows.columns else rows.withColumn("is_delete", F.lit(False))
         # Numbering past unfinished folders too means that nothing is ever overwritten.
-        taken = [int(folder.split("-")[0]) for folder in storage.child_names(self.spark, self.location)]
-        storage.marking_writer(rows).parquet(self._folder(_Write(f"{max(taken, default=0) + 1:09d}", kind, name)))
-        if kind == "base":
+        storage.marking_writer(rows).parquet(self._folder(_Write(self._next_sequence, kind, name)))
+        self._catch_up()
+        if kind in ("origin", "base"):
             self._schema = rows.schema
 
     def _scan(self, writes: list[_Write], among: DataFrame | None = None) -> DataFrame:
         folders = list(map(self._folder, writes))
         if self._schema is None:
             self._schema = self.spark.read.parquet(folders[0]).schema
-        sequence = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1)
+        sequence = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]*/[^/]*$", 1)
         rows = self.spark.read.schema(self._schema).parquet(*folders).withColumn("_sequence", sequence)
         return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)

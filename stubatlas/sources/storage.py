@@ -62,9 +62,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
-def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
-    (first_system, first_path), (second_system, second_path) = _resolve(spark, first), _resolve(spark, second)
-    return first_system.makeQualified(first_path).equals(second_system.makeQualified(second_path))
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with the scheme of the file system that Spark takes it to be on."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def _scratch_root(spark: SparkSession) -> str:

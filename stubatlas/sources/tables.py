@@ -1,11 +1,13 @@
 """Parquet tables in a folder, each stored as ``<name>.parquet``, and the declared schemas of the inputs."""
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stubatlas.frames import fingerprint, stored_files_stamp
 from stubatlas.sources import storage
 
 SCHEMAS = {
@@ -30,6 +32,9 @@ SCHEMAS = {
     "module_edges": "root_id string, path string, dep_path string",
 }
 
+# Takes a table's name and a function that builds it, and returns the stored table.
+Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
@@ -65,12 +70,12 @@ class Output:
     """The folder that receives a job's tables: the one given, or else a new scratch folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
+        self.spark, self.is_scratch = spark, not folder
         self.folder = folder or storage.scratch_folder(spark)
 
     def apart_from(self, data_dir: str) -> "Output":
         """For jobs that write a table named like their input: refuse a folder in which it would replace that."""
-        if storage.is_same_place(self.spark, self.folder, data_dir):
+        if storage.qualified(self.spark, self.folder) == storage.qualified(self.spark, data_dir):
             raise ValueError(f"{data_dir} holds the input of this job; choose another output folder")
         return self
 
@@ -94,6 +99,45 @@ class Output:
             return self.spark.read.parquet(location)
         return self.write(name, build())
 
+    def signature(self, tables: list[DataFrame], *arguments: object) -> str:
+        """A short name for the rows of some input tables and a job's arguments, to tell if stored work still holds.
+
+        A table is read for this only when its files are new to this folder. A scratch folder is never used again.
+        """
+        contents = [] if self.is_scratch else list(map(self._content_of, tables))
+        return hashlib.sha256(repr((contents, arguments)).encode()).hexdigest()[:16]
+
+    def _content_of(self, table: DataFrame) -> str:
+        known = self.location(f"progress/inputs/{stored_files_stamp(table)}")
+        if not storage.child_names(self.spark, known):
+            storage.make_folder(self.spark, f"{known}/{fingerprint(table, *table.columns)}")
+        return storage.child_names(self.spark, known)[0]
+
+    def stages(self, signature: str) -> Stage:
+        """Go on with the latest run in this folder if it had the same signature, and otherwise begin a new one."""
+        runs = storage.child_names(self.spark, self.location("progress/runs"))
+        run = runs[-1] if runs and runs[-1].endswith(signature) else f"{len(runs):09d}-{signature}"
+        finished = self.location(f"progress/runs/{run}")
+        storage.make_folder(self.spark, finished)
+
+        def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+            if storage.exists(self.spark, f"{finished}/{name}"):
+                return self.write_once(name, build)
+            rows = self.write(name, build())
+            storage.make_folder(self.spark, f"{finished}/{name}")
+            return rows
+
+        return stage
+
+    def publish(self, name: str, fill: Callable[[str], None]) -> str:
+        """Have a new folder filled, and only then give it ``name``. An earlier one is kept in ``<name>.previous``."""
+        token, location = uuid.uuid4().hex, self.location(name)
+        fill(f"{location}.incoming/{token}")
+        if storage.exists(self.spark, location):
+            storage.move(self.spark, location, f"{location}.previous/{token}")
+        storage.move(self.spark, f"{location}.incoming/{token}", location)
+        return location
+
     def add_missing(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Add the rows whose keys the stored table lacks as a new ``load`` partition, and return the whole table.
 

@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterator
 from types import EllipsisType
 from typing import Any, NamedTuple
 
-from stubatlas.syntax.trees import DEFS, after_docstring, descendants, is_constant, last_name
+from stubatlas.syntax.scopes import attributes_read, module_scope, names_assigned
+from stubatlas.syntax.trees import DEFS, after_docstring, descendants, is_constant, last_name, syntax_digest
 
 Parents = dict[ast.AST, ast.AST]
 
@@ -85,6 +86,16 @@ def _runs_on_load(statement: ast.stmt, parents: Parents) -> bool:
     )
 
 
+def _function_path(node: ast.AST, parents: Parents) -> list[ast.AST]:
+    """The classes around the outermost def that is or holds ``node``, from the outside in, and then that def."""
+    around = [child for child, _ in _enclosing(node, parents) if isinstance(child, (*DEFS, ast.ClassDef))][::-1]
+    return around[: 1 + next(at for at, each in enumerate(around) if isinstance(each, DEFS))]
+
+
+def _outermost_digest(node: ast.AST, parents: Parents) -> bytes | None:
+    return syntax_digest(node) if _function_path(node, parents)[-1] is node else None
+
+
 _FUNCTION_FIELDS = {
     "name": Field("string", lambda node, _: node.name),
     "line": Field("int", lambda node, _: node.lineno),
@@ -117,13 +128,17 @@ _IMPORT_FIELDS = {
     # False inside a def, and under "if TYPE_CHECKING".
     "runs_on_load": Field("boolean", lambda item, parents: _runs_on_load(item[0], parents), on_request=True),
 }
-_RECORD_LISTS = {
+_DEFINITION_FIELDS = {key: _FUNCTION_FIELDS[key] for key in ("name", "line", "is_async", "raised_calls")} | {
+    # The dotted name of the outermost def that is or holds this one. Only that def has a digest of its syntax.
+    "function": Field("string", lambda node, parents: ".".join(each.name for each in _function_path(node, parents))),
+    "digest": Field("binary", _outermost_digest),
+}
+_STORED_LISTS = {
     "functions": (lambda parents: _in_source_order(parents, *DEFS), _FUNCTION_FIELDS),
     "classes": (lambda parents: _in_source_order(parents, ast.ClassDef), _CLASS_FIELDS),
     "imports": (_single_imports, _IMPORT_FIELDS),
 }
-# Every part with all of its fields.
-ALL_PARTS = (*("+".join([name, *fields]) for name, (_, fields) in _RECORD_LISTS.items()), "refs")
+_RECORD_LISTS = _STORED_LISTS | {"definitions": (lambda parents: _in_source_order(parents, *DEFS), _DEFINITION_FIELDS)}
 
 
 def _refs(tree: ast.Module, _: Parents) -> list[str]:
@@ -131,15 +146,30 @@ def _refs(tree: ast.Module, _: Parents) -> list[str]:
     return _bare_names(_callees(nodes) + [node.value for node in nodes if type(node) is ast.Attribute])
 
 
+def _bindings(tree: ast.Module, _: Parents) -> list[str]:
+    return sorted({name for node in module_scope(tree) for name in names_assigned(node)} - {"*"})
+
+
+_SORTED_SETS = {
+    # The bare names that are called or have an attribute taken.
+    "refs": Field("array<string>", _refs),
+    # The names bound in the module's own scope.
+    "bindings": Field("array<string>", _bindings),
+    "attributes": Field("array<struct<owner:string, name:string>>", lambda tree, _: sorted({*attributes_read(tree)})),
+}
+# What a stored parse holds: every part that describes a single version of a file, with all of its fields.
+ALL_PARTS = (*("+".join([name, *fields]) for name, (_, fields) in _STORED_LISTS.items()), *_SORTED_SETS)
+
+
 def outline_column(part: str) -> tuple[str, Field]:
     """The name of an array column and how to fill it from a tree.
 
-    ``part`` is ``refs``, the sorted bare names that are called or have an attribute taken, or else ``functions``,
-    ``classes`` or ``imports`` followed by any fields on request, as in ``functions+owner+depth``.
+    ``part`` is ``refs``, ``bindings`` or ``attributes``, or else ``functions``, ``classes``, ``imports`` or
+    ``definitions`` followed by any fields on request, as in ``functions+owner+depth``.
     """
     name, *requested = part.split("+")
-    if name == "refs":
-        return name, Field("array<string>", _refs)
+    if name in _SORTED_SETS:
+        return name, _SORTED_SETS[name]
     find_items, available = _RECORD_LISTS[name]
     fields = {key: field for key, field in available.items() if not field.on_request}
     fields |= {key: available[key] for key in requested}

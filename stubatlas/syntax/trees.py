@@ -1,6 +1,7 @@
 """Parsing that survives any input, and tree walks that survive any depth."""
 
 import ast
+import hashlib
 import warnings
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -61,6 +62,22 @@ def descendants(roots: Iterable[ast.AST]) -> list:
     return nodes
 
 
+def syntax_digest(root: ast.AST) -> bytes:
+    """Equal for trees that differ at most in comments, layout and position."""
+    values, words = [root], []
+    for value in values:
+        if isinstance(value, ast.AST):
+            words.append(type(value).__name__)
+            values += (getattr(value, field, None) for field in value._fields)
+        elif isinstance(value, list):
+            words.append(f"[{len(value)}")
+            values += value
+        else:
+            # Python refuses to write a huge integer in decimal.
+            words.append(hex(value) if type(value) is int else ascii(value))
+    return hashlib.blake2b("\n".join(words).encode(), digest_size=16).digest()
+
+
 def last_name(node: ast.AST | None) -> str | None:
     """``B`` for the expressions ``B`` and ``anything.B``; otherwise None."""
     kind = type(node)

@@ -4,9 +4,10 @@ from tests.brute_force.edits import EditAnswers
 from tests.brute_force.graphs import GraphAnswers
 from tests.brute_force.logs import LogAnswers
 from tests.brute_force.plans import CorpusAnswers
+from tests.brute_force.review import ReviewAnswers
 from tests.brute_force.uploads import UploadAnswers
 
-_KINDS = (CorpusAnswers, UploadAnswers, GraphAnswers, LogAnswers, EditAnswers)
+_KINDS = (CorpusAnswers, UploadAnswers, GraphAnswers, LogAnswers, EditAnswers, ReviewAnswers)
 
 
 def has_answer(job: str) -> bool:
@@ -20,12 +21,14 @@ class Answers:
         self.corpus = CorpusAnswers(tables["source_files"], tables)
         self.graphs = GraphAnswers(tables["module_nodes"], tables["module_edges"])
         self.logs = LogAnswers(tables, self.corpus)
+        edits = EditAnswers(tables, self.corpus)
         self._all = (
             self.corpus,
             UploadAnswers(tables["tree_entries"]),
             self.graphs,
             self.logs,
-            EditAnswers(tables, self.corpus),
+            edits,
+            ReviewAnswers(edits, self.logs),
         )
 
     def of(self, job: str) -> list[tuple]:

@@ -92,6 +92,22 @@ class CorpusAnswers(CatalogAnswers):
             level, names = self.places[key][0], self.unfinished[key]
             yield root, step, n_steps, level, lib, inside(path, lib), names, deps, texts[key]
 
+    def analyze_with_rules(self):
+        kept = {row[:2] for row in self.apply_exclusion_rules() if row[3] is None} & self.text.keys()
+        texts = {key: self.text[key] for key in kept if self.containing(*key) and syntax.stubs(self.text[key])}
+        new = {
+            key: syntax.localized(text) if syntax.risky_modules(text) else (text, "unchanged")
+            for key, text in texts.items()
+        }
+        places = graphs.order(CorpusAnswers((*key, False, text, None) for key, (text, _) in new.items()).graph)
+        for key in texts | self.suite_files:
+            planned = (syntax.stubs(texts[key]), new[key][1], *places[key][1::-1]) if key in texts else [None] * 4
+            yield *key, self.containing(*key)[0], self.n_reported_tests(key), *planned
+
+    def n_reported_tests(self, key: tuple) -> int:
+        cases = syntax.testcases(self.text[key]) if key in self.suite_files else []
+        return len(self.suite_files.get(key, [])) + sum(len(syntax.tests_in(case.body)) for case in cases)
+
     def plan_waves(self):
         for root, plan in grouped(self.work_plan(), lambda row: row[0]).items():
             for level, wave in grouped(plan, lambda row: row[3]).items():

@@ -70,6 +70,36 @@ match x:
         def test_case(): pass
 """
 
+BINDING_FORMS = """\
+import os.path, sys as system
+from .chain import *
+a, (b, *c) = d = 1, (2, 3)
+declared: int
+typed: int = 0
+for step in [(walrus := hidden) for hidden in c]:
+    with open(step) as handle: pass
+try: _private = lambda argument: (inner := 1)
+except E as caught: pass
+match d:
+    case {"k": [first, *others], **rest}: pass
+type Alias[T] = list[T]
+class K:
+    member = 1
+def f(x=(default := 1)):
+    global late
+    late = 1
+"""
+_ASKED = (
+    "os, path, sys, system, a, b, c, d, declared, typed, step, walrus, hidden, handle, _private, argument, inner, "
+    "caught, first, others, rest, Alias, T, K, member, f, x, default, late, far, _far, dropped as kept"
+)
+VERSIONS = [
+    "class A:\n    def f(self):\n        def g(): raise NotImplementedError()\ndef h(): return 1\ndef h(): return 2\n",
+    "# moved\ndef h():\n    return (1)\ndef h(): return 2\nclass A:\n    def f(self):\n        def g(): pass\n",
+    "def h(): return 2\ndef h(): return 1\nclass A:\n    class B:\n        async def f(self): 'New.'\n",
+    "def h(): return 2\ndef h(): return True\nclass A:\n    class B:\n        async def f(self): 'Newer.'\n",
+]
+
 REWRITE_CASES = {
     "function": RISKY + USER,
     "method": RISKY + 'class A:\n    def f(self):\n        """Doc."""\n        # note\n        return x.Tensor\n',
@@ -167,6 +197,10 @@ SOURCE_FILES = [
     ("one", "a/bad/both.py", False, STUB, "a stale error"),
     *source_files("../two", {"a/tests/test_x.py": TEST_FORMS, "a/ring/a.py": _CODE["a/ring/a.py"]}),
     *source_files("../two", {"a/.hidden/_f.py": RISKY + USER + STUB, "numpy.py": ""}),
+    *source_files("done", {"lib/tests/test_a.py": f"from ..names import {_ASKED}\nfrom ..gone import *\n"}),
+    *source_files("done", {"lib/names.py": BINDING_FORMS, "lib/work.py": VERSIONS[0], "lib/gone.py": "dropped = 1"}),
+    *source_files("done", {"lib/chain.py": "from .names import *\nfrom .end import *\nfrom .gone import *\n"}),
+    *source_files("done", {"lib/end.py": "far = _far = 1"}),
     *source_files("", {"loose.py": "import numpy\n" + STUB}),
 ]
 
@@ -252,6 +286,7 @@ TEST_RUNS = [
     run(31, 30, 0, "1 passed in 3s", test=f"{_ONE_TEST}[a[0]]"),
     run(32, 30, 0, test=f"{_ONE_TEST}[a][b]"),
     run(33, 40_000, 1, test=""),
+    run(34, 94, 0, "1 passed in 1s", library="lib", root="done"),
 ]
 TEST_RUNS += TEST_RUNS[::4]
 
@@ -287,6 +322,11 @@ FILE_EDITS = [
     edit(14, 70, "a/folder.py", STUB),
     edit(15, 70, "new/tests/test_n.py", STUB, root="three"),
     edit(16, 80, "loose.py", "def broken(:\n"),
+    edit(17, 90, "lib/work.py", VERSIONS[1], attempt_id=50, root="done"),
+    edit(18, 91, "lib/work.py", "def broken(:\n", root="done"),
+    edit(19, 92, "lib/work.py", VERSIONS[2], attempt_id=51, root="done"),
+    edit(20, 93, "lib/work.py", VERSIONS[3], root="done"),
+    edit(21, 94, "lib/gone.py", None, is_delete=True, root="done"),
 ]
 FILE_EDITS += FILE_EDITS[::5]
 

@@ -1,13 +1,16 @@
 """Reading and writing real folders."""
 
+import hashlib
 import os
+from dataclasses import replace
 
 import pytest
 
 from stubatlas.plans import ingestion, rewriting
 from stubatlas.settings import ScanScope
-from stubatlas.sources.folders import mounted_path, scan_folders, write_folders
-from tests.support import arrow_table, assert_rows, rows_of
+from stubatlas.sources.folders import Listing, mounted_path, write_folders
+from tests.odd_rows import RISKY, STUB, USER
+from tests.support import arrow_table, assert_rows, rows_of, source_files
 
 
 def entries(spark, rows):
@@ -24,7 +27,9 @@ def test_hidden_and_empty_entries_survive_writing_and_scanning(spark, tmp_path):
     ]
     for _ in range(2):
         write_folders(entries(spark, rows), f"{tmp_path}/out")
-    assert_rows(scan_folders(spark, f"file:{tmp_path}/out", roots=entries(spark, rows)).drop("read_error"), rows)
+    found = Listing.of(spark, f"file:{tmp_path}/out").with_original_ids(entries(spark, rows)).checksums()
+    sums = [(None, None) if raw is None else (len(raw), hashlib.sha256(raw).hexdigest()) for *_, raw in rows]
+    assert_rows(found, [(*row[:3], *each, None) for row, each in zip(rows, sums)])
     assert sorted(os.listdir(tmp_path)) == ["out", "out.staging"] and not os.listdir(tmp_path / "out.staging")
 
 
@@ -66,13 +71,45 @@ def test_a_scan_can_be_limited_to_some_workspaces_and_skip_directories(spark, tm
     for path in ("mine/.git/objects/x", "mine/a.py", "other/b.py"):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).touch()
-    found = scan_folders(spark, str(tmp_path), scope=ScanScope(workspaces=("mine",), skip_dirs=(".git",)))
+    found = Listing.of(spark, str(tmp_path), ScanScope(workspaces=("mine",), skip_dirs=(".git",))).entries()
     assert_rows(found.select("root_id", "path"), [("mine", ".git"), ("mine", "a.py")])
 
 
-def test_folders_need_a_mounted_file_system():
+def test_a_file_of_any_size_is_listed_and_hashed_and_only_sparks_own_limit_keeps_its_text_out(spark, tmp_path):
+    (tmp_path / "r").mkdir()
+    with open(tmp_path / "r" / "sparse.py", "wb") as file:
+        file.truncate(2**31)
+    listing = Listing.of(spark, str(tmp_path))
+    assert "MapInArrow" not in listing.entries()._jdf.queryExecution().executedPlan().toString()
+    assert_rows(listing.entries(), [("r", "sparse.py", False, 2**31)])
+    assert_rows(listing.checksums().selectExpr("length(sha256)", "read_error"), [(64, None)])
+    assert "2 GiB" in listing.texts().first().read_error
+
+
+def test_a_directory_that_cannot_be_listed_is_recorded(spark, tmp_path, monkeypatch):
+    (tmp_path / "trees" / "r").mkdir(parents=True)
+    with monkeypatch.context() as patch:
+        # Built step by step, this path grows longer than the system accepts in one piece.
+        patch.chdir(tmp_path / "trees" / "r")
+        for _ in range(20):
+            os.mkdir("d" * 250)
+            os.chdir("d" * 250)
+    found = rows_of(ingestion.ingest_folders(spark, f"{tmp_path}/trees", f"{tmp_path}/out").select("root_id", "path"))
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/unlisted_folders.parquet"), [(*max(found), "File name too long")])
+
+
+def test_executors_that_do_not_share_the_folder_fail_the_job(spark, tmp_path):
+    (tmp_path / "r").mkdir()
+    (tmp_path / "r" / "a.py").touch()
+    listing = Listing.of(spark, str(tmp_path))
+    elsewhere = replace(listing, mount=listing.mount._replace(witness=os.fsencode(tmp_path / "only on one machine")))
+    with pytest.raises(Exception, match="does not share the folder"):
+        elsewhere.texts().collect()
+
+
+def test_folders_need_a_mounted_file_system(spark):
     with pytest.raises(ValueError, match="mounted"):
-        mounted_path("hdfs://cluster/trees")
+        mounted_path(spark, "hdfs://cluster/trees")
 
 
 def test_a_rerun_replaces_the_corpus_and_unsafe_uploads_are_quarantined(spark, make_dataset, tmp_path):
@@ -94,3 +131,10 @@ def test_writing_rewritten_files_again_gives_the_same_files(spark, odd, tmp_path
     assert_rows(rewriting.write_rewritten_files(spark, odd.folder, str(tmp_path)), first)
     skipped = spark.read.parquet(f"{tmp_path}/skipped_files.parquet").select("path")
     assert_rows(skipped, [("a/../up.py",), ("a/clash.py",)])
+
+
+def test_the_overlay_holds_no_file_of_an_earlier_corpus(spark, make_dataset, tmp_path):
+    for path in ("l/old.py", "l/new.py"):
+        corpus = make_dataset(source_files=source_files("r", {"l/tests/x": "", path: RISKY + USER + STUB}))
+        assert_rows(rewriting.write_rewritten_files(spark, corpus.folder, str(tmp_path)).select("path"), [(path,)])
+    assert os.listdir(tmp_path / "overlay" / "r" / "l") == ["new.py"]

@@ -1,6 +1,7 @@
 """Graph operators give the same answers whether a graph fits in one task or is cut into blocks."""
 
 import random
+from collections import Counter
 from contextlib import nullcontext
 from functools import partial
 from itertools import pairwise, product
@@ -8,15 +9,17 @@ from itertools import pairwise, product
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from stubatlas.graph import breaking, centrality, components, cuts, ordering, reach
+from stubatlas.graph import breaking, centrality, components, cuts, ordering, propagation, reach
 from stubatlas.graph.model import Graph
 from stubatlas.graph.propagation import FEWEST_HOPS, propagate
 from stubatlas.plans import graphs as graph_jobs
 from stubatlas.plans import impact
+from stubatlas.settings import SEARCH_STEPS_PER_TASK
 from tests.brute_force import graphs
-from tests.support import arrow_table, assert_rows, in_parallel, rows_of, tiny_tasks
+from tests.support import arrow_table, assert_rows, in_parallel, rows_of, settings, tiny_tasks
 
 EXACT_OPERATORS = {
     "dependency_cycles": components.cyclic_components,
@@ -119,6 +122,71 @@ def test_cuts_end_all_cycles_and_none_is_needless(on_mixed_graph, way):
     assert_minimal_cuts(rows_of(on_mixed_graph("cuts", way)), MIXED.graph)
 
 
+def test_cuts_are_the_same_however_the_work_is_split(on_mixed_graph):
+    assert_rows(on_mixed_graph("cuts", "in blocks"), rows_of(on_mixed_graph("cuts", "in one task")))
+
+
+def plain_cuts(edges: set[tuple], entries: set[str]) -> set[tuple]:
+    _, entry = max((sum(end == node for _, end in edges), node) for node in entries)
+    found = {edge for edge in edges if edge[1] == entry}
+    kept = [("r", *edge) for edge in edges - found]
+    tangles = graphs.tangles(graphs.build(nodes_of(kept), kept)).values()
+    for tangle in {frozenset(path for _, path in each) for each in tangles}:
+        inner = {edge for edge in edges if tangle.issuperset(edge)}
+        found |= plain_cuts(inner, {end for _, end in edges - inner} & tangle)
+    return found
+
+
+@given(st.sets(st.tuples(st.sampled_from("abcdefghij"), st.sampled_from("abcdefghij"))), st.permutations("abcdefghij"))
+def test_search_trees_give_the_cuts_of_searching_everything_again(pairs, ring):
+    edges = pairs | set(pairwise([*ring, ring[0]]))
+    found = {row[:2] for row in cuts.cuts_in_task((*edge, True) for edge in edges) if row[2]}
+    assert found == plain_cuts(edges, set(ring))
+
+
+def test_cutting_a_tangle_that_sheds_one_node_at_a_time_is_not_quadratic():
+    edges = named("r", [*pairwise(range(50_000)), *pairwise(reversed(range(50_000)))])
+    assert sum(cut for *_, cut in cuts.cuts_in_task((*edge[1:], True) for edge in edges)) == 49_999
+
+
+def funnels(n: int) -> tuple[list, list, list]:
+    """Edges, sources and targets: n sources reach one target through n modules, and one source reaches n targets."""
+    edges = [edge for at in range(n) for edge in pairwise([f"source {at}", "hub", f"module {at}", "target"])]
+    edges += [edge for at in range(n) for edge in pairwise(["source", f"part {at}", "base", f"target {at}"])]
+    edges = [("r", *edge) for edge in edges]
+    return edges, *([node for node in nodes_of(edges) if node[1].startswith(side)] for side in ("source", "target"))
+
+
+@pytest.mark.parametrize("way", WAYS)
+def test_many_searches_of_one_root_are_shared_among_tasks(spark, monkeypatch, tmp_path, way):
+    def noting_the_task(rule, successors, seeds):
+        if "hub" in successors:
+            (tmp_path / f"{TaskContext.get().stageId()} {TaskContext.get().partitionId()}").touch()
+        return search(rule, successors, seeds)
+
+    search, (edges, sources, targets) = propagation._smallest_first, funnels(40)
+    monkeypatch.setattr(propagation, "_smallest_first", noting_the_task)
+    with tiny_tasks(spark, 300 if way == "in blocks" else 10_000), settings(spark, {SEARCH_STEPS_PER_TASK.key: 100}):
+        ends = (spark.createDataFrame(side, ["root_id", "path"]) for side in (sources, targets))
+        found = rows_of(reach.hops_between(to_spark(spark, nodes_of(edges), edges), *ends))
+    pairs = [pair for at in range(40) for pair in [(f"source {at}", "target"), ("source", f"target {at}")]]
+    assert sorted(found) == sorted(("r", *pair, 3) for pair in pairs)
+    tasks_per_stage = Counter(note.name.split()[0] for note in tmp_path.iterdir())
+    assert max(tasks_per_stage.values()) >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_each_root_is_searched_from_its_smaller_side(spark, monkeypatch):
+    def watched(graph, seeds, rule, targets):
+        assert_rows(seeds.select("root_id", "path"), [("in", "z"), ("out", "z")])
+        return propagate(graph, seeds, rule, targets)
+
+    edges = [edge for name in "abc" for edge in [("in", name, "z"), ("out", "z", name)]]
+    graph = to_spark(spark, nodes_of(edges), edges)
+    ends = (graph.edges.select("root_id", F.col(end).alias("path")).distinct() for end in ("path", "dep_path"))
+    monkeypatch.setattr(reach, "propagate", watched)
+    assert_rows(reach.hops_between(graph, *ends), [(*edge, 1) for edge in edges])
+
+
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
 def test_cuts_do_not_depend_on_row_order(spark, request, make_dataset, tables):
     dataset = request.getfixturevalue(tables)

@@ -5,11 +5,12 @@ import re
 from contextlib import nullcontext
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stubatlas.jobs import JOBS
 from stubatlas.operators.attempts import judge_assignments
+from stubatlas.scaling import tasks
 from stubatlas.scaling.skew import lookup_join, split_by_size
 from stubatlas.scaling.windows import first_after, last_before, sum_before, with_running
 from stubatlas.sources.storage import materialize
@@ -53,7 +54,15 @@ def test_splitting_large_groups_changes_no_result(spark, sample, job):
 
 
 @pytest.mark.parametrize(
-    "job", ["work_plan", "relevant_tests", "change_impact", "blocked_functions", "inherited_testcases"]
+    "job",
+    [
+        "work_plan",
+        "relevant_tests",
+        "hidden_stub_dependencies",
+        "change_impact",
+        "blocked_functions",
+        "inherited_testcases",
+    ],
 )
 def test_splitting_the_largest_graphs_changes_no_result(spark, sample, job):
     with tiny_tasks(spark, graph_rows=90):
@@ -75,14 +84,14 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, how)
 
 
 def test_a_lookup_is_broadcast_by_its_own_size_and_many_unnested_rows_are_not(spark):
-    keys = materialize(spark.range(200_000).select(F.xxhash64("id").alias("key")))
+    keys = materialize(spark.range(200_000).withColumn("key", F.xxhash64("id")))
     rows = keys.select(F.explode(F.array_repeat("key", 3)).alias("key"))
 
     def plan_with(lookup: DataFrame) -> str:
         return final_plan(lookup_join(rows, lookup, ["key"]).groupBy().count())
 
     with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "100k"}):
-        assert re.search("BroadcastHashJoin.*BuildRight", plan_with(keys.filter("key % 1000 = 0")))
+        assert re.search("BroadcastHashJoin.*BuildRight", plan_with(keys.filter("id < 200")))
         assert "Broadcast" not in plan_with(keys)
 
 
@@ -122,3 +131,29 @@ def test_the_first_few_of_a_group_are_chosen_before_the_shuffle(spark, sample):
     judged = judge_assignments(read_table(spark, sample.folder, "fill_attempts"))
     for result in (judged, JOBS["top_blocking_stubs"](spark, sample.folder)):
         assert re.search("WindowGroupLimit.*Partial", final_plan(result))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "scan_tree",
+        "ingest_source_trees",
+        "validate_corpus",
+        "localize_import",
+        "write_sources",
+        "rewrite_risky_files",
+        "analyze_workspaces",
+    ],
+)
+def test_source_text_is_shuffled_and_sorted_at_most_once(spark, odd, monkeypatch, capsys, job):
+    def explaining(write):
+        return lambda writer, *location: writer._df.explain("formatted") or write(writer, *location)
+
+    # The text is treated as that of a large corpus, which is parsed where it is read.
+    monkeypatch.setattr(tasks, "_SMALL_SCAN_BYTES_PER_CORE", 0)
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
+    JOBS[job](spark, odd.folder)
+    steps = re.findall(r"\(\d+\) (Exchange|Sort)\nInput (.*[ \[](?:content|raw_bytes)#.*)", capsys.readouterr().out)
+    # Steps that carry problems see only the quarantined rows.
+    assert [step for step, columns in steps if "problems#" not in columns] == ["Exchange", "Sort"]

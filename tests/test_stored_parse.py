@@ -13,7 +13,7 @@ from tests.support import assert_rows, source_files, write_tables
 @pytest.fixture(scope="module")
 def parsed_folder(spark, tmp_path_factory) -> str:
     folder = write_tables(tmp_path_factory.mktemp("parsed"), **odd_rows.TABLES)
-    catalogs.parse_corpus(spark, folder, folder)
+    catalogs.source_facts(spark, folder, folder)
     return folder
 
 
@@ -29,6 +29,8 @@ def parsed_folder(spark, tmp_path_factory) -> str:
         "missed_dependencies",
         "blocked_functions",
         "work_plan",
+        "file_errors",
+        "source_facts",
     ],
 )
 def test_jobs_answer_from_the_stored_parse(spark, odd, parsed_folder, monkeypatch, job):

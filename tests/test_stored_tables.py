@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stubatlas.jobs import JOBS
-from stubatlas.plans import analysis, incremental, ingestion, logs
-from stubatlas.sources import keyed_table
+from stubatlas.plans import analysis, dependencies, graphs, incremental, ingestion, logs
+from stubatlas.settings import Exclusions
+from stubatlas.sources import keyed_table, storage
 from stubatlas.sources.keyed_table import KeyedTable
 from stubatlas.sources.tables import SchemaMismatch
-from tests.support import assert_rows
+from tests.brute_force.graphs import broken, tangles
+from tests.odd_rows import STUB, edit
+from tests.support import assert_rows, rows_of, source_files
 
 
 class Stopped(Exception):
@@ -92,8 +95,9 @@ def test_edits_can_be_merged_in_any_order_and_twice(spark, odd, make_dataset, tm
 def test_a_growing_log_keeps_the_stored_report_equal_to_a_fresh_one(spark, odd, make_dataset, tmp_path):
     edits = odd.tables["file_edits"]
     for delivery in (edits[:5], edits, edits):
-        folder = make_dataset(source_files=odd.tables["source_files"], file_edits=delivery).folder
-        incremental.refresh_stub_report(spark, folder, str(tmp_path))
+        dataset = make_dataset(source_files=odd.tables["source_files"], file_edits=delivery)
+        changes = incremental.refresh_stub_report(spark, dataset.folder, str(tmp_path))
+        assert_rows(changes, dataset.answers.of("refresh_stub_report"))
     merged = make_dataset(source_files=[row[:5] for row in odd.answers.of("merge_file_edits")])
     stored = KeyedTable(spark, f"{tmp_path}/current_stub_report", ["root_id", "library_path", "rel_path"])
     assert_rows(stored.read(), merged.answers.of("stub_report"))
@@ -116,3 +120,75 @@ def test_the_analysis_resumes_without_redoing_finished_stages(spark, odd, tmp_pa
     finished = {marker: marker.stat().st_mtime_ns for marker in tmp_path.glob("*.parquet/_SUCCESS")}
     assert_rows(analysis.analyze_workspaces(spark, odd.folder, str(tmp_path)), odd.answers.of("analyze_workspaces"))
     assert len(finished) == 8 and all(marker.stat().st_mtime_ns == time for marker, time in finished.items())
+
+
+def small_library(root: str, name: str) -> list[tuple]:
+    openings = {"l/tests/test_x.py": "def test_x(): pass\n", "l/a.py": "", f"l/{name}.py": "from .a import x\n"}
+    return source_files(root, {path: opening + STUB for path, opening in openings.items()})
+
+
+@pytest.mark.parametrize("job", ["merge_file_edits", "refresh_dependency_edges", "analyze_workspaces"])
+def test_another_snapshot_replaces_what_was_stored(spark, make_dataset, tmp_path, job):
+    for name in ("old", "new"):
+        files = small_library("one", name) + small_library(name, name)
+        dataset = make_dataset(
+            source_files=files,
+            tree_entries=[(*row[:3], row[3].encode()) for row in files],
+            file_edits=[edit(1, 0, "l/a.py", None, is_delete=True)],
+        )
+        assert_rows(JOBS[job](spark, dataset.folder, str(tmp_path)), dataset.answers.of(job))
+
+
+def test_other_rules_replace_the_stored_plan_and_leave_the_tests(spark, make_dataset, tmp_path):
+    for rules in ([], [(1, "standard", "glob", "test_*")]):
+        dataset = make_dataset(source_files=small_library("one", "b"), exclusion_rules=rules)
+        files = analysis.analyze_with_rules(spark, dataset.folder, str(tmp_path))
+        assert_rows(files, dataset.answers.of("analyze_with_rules"))
+    without_a = Exclusions(names=("a.py",))
+    files = analysis.analyze_with_rules(spark, dataset.folder, str(tmp_path), stub_exclusions=without_a)
+    assert_rows(files.select("path", "n_tests", "step"), [("l/tests/test_x.py", 1, None), ("l/b.py", 0, 1)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/stub_catalog.parquet").select("files"), [([("b.py", ["todo"])],)])
+
+
+def test_a_refresh_derives_only_the_roots_with_unapplied_edits(spark, make_dataset, tmp_path, monkeypatch):
+    def watched(modules):
+        derived.append({root for (root,) in rows_of(modules.select("root_id"))})
+        return derive(modules)
+
+    def delivery(n_edits: int):
+        edits = [edit(at, 0, "l/a.py", "from .b import x\n", root=root) for at, root in enumerate("pqr"[:n_edits])]
+        return make_dataset(source_files=[row for root in "pqrs" for row in small_library(root, "b")], file_edits=edits)
+
+    derive, derived = incremental.dependency_edges, []
+    monkeypatch.setattr(incremental, "dependency_edges", watched)
+    incremental.refresh_dependency_edges(spark, delivery(1).folder, str(tmp_path))
+    with stopping_at_write(2, tmp_path):
+        incremental.refresh_dependency_edges(spark, delivery(2).folder, str(tmp_path))
+    for last in [delivery(3)] * 2:
+        changes = incremental.refresh_dependency_edges(spark, last.folder, str(tmp_path))
+        assert_rows(changes, last.answers.of("refresh_dependency_edges"))
+    assert derived == [set("pqrs"), {"p"}, {"q"}, {"q", "r"}]
+
+
+def test_a_keyed_table_does_not_look_at_old_folders_again(spark, tmp_path, monkeypatch):
+    table, listed, child_names = KeyedTable(spark, str(tmp_path), ["id"]), [], storage.child_names
+    table.create(lambda: spark.range(1))
+    table.upsert("first", spark.range(2))
+    monkeypatch.setattr(storage, "child_names", lambda _, folder: listed.append(folder) or child_names(spark, folder))
+    table.upsert("second", spark.range(3))
+    assert table.read().count() == 3 and listed == [f"{tmp_path}/000000003"]
+
+
+def test_the_side_tables_hold_what_they_promise(spark, odd, tmp_path):
+    def stored(name: str):
+        return spark.read.parquet(f"{tmp_path}/{name}.parquet")
+
+    for job in (graphs.break_cycles, logs.attempt_outcomes, dependencies.dependency_order):
+        job(spark, odd.folder, str(tmp_path))
+    assert_rows(stored("kept_edges"), [row[:3] for row in odd.answers.of("break_cycles") if row[3] is None])
+    failed = [(*row[:4], *row[6:]) for row in odd.answers.of("attempt_outcomes") if row[4] == "failed"]
+    assert_rows(stored("failed_files"), failed)
+    members, (_, victims) = tangles(odd.answers.corpus.graph), broken(odd.answers.corpus.graph)
+    cycles = [(*file, tangle[0][1], len(tangle), victims.get(file)) for file, tangle in members.items()]
+    assert_rows(stored("import_cycles"), cycles)
+    assert failed and cycles

@@ -21,13 +21,32 @@ CIRCULAR_PACKAGE = {
     "pkg/vain.py": "from .vain import f\ndef f():\n    return f\n",
     "pkg/bystander.py": "from .base import Shape\ndef f():\n    return Shape\n",
 }
+# Made-up packages in which a careless move would change what runs: a.py, b.py, a program, and why a.py must stay.
+_HELPED = "from .b import helper\ndef use():\n    return helper()\n"
+_HELPER = "from . import a\nOWNER = a.__name__\ndef helper():\n    return 'helped'\n"
+_PLUGIN = "from .a import REG\nclass Plugin:\n    pass\nREG.append(Plugin)\n"
+_COUNT = "from pkg.a import REG\nprint(len(REG))"
+_MAKER = "from .b import B\ndef make():\n    return B()\nX = make()\nclass A:\n    pass\n"
+_MADE = "from .a import A\nclass B(A):\n    pass\n"
+TRAPS = {
+    "attribute": (_HELPED, _HELPER, "from pkg import a as m\nn = m\nprint(n.helper())", "as an attribute"),
+    "dotted attribute": (_HELPED, _HELPER, "import pkg.first\nprint(pkg.a.helper())", "as an attribute"),
+    "unread": ("REG = []\nfrom .b import Plugin\n", _PLUGIN, _COUNT, "only for its side"),
+    "registry": (
+        "REG = []\nfrom .b import Plugin\ndef default():\n    return Plugin\n",
+        _PLUGIN,
+        _COUNT,
+        "side effects on this file",
+    ),
+    "called on load": (_MAKER, _MADE, "import pkg.first", "while the module loads"),
+}
+SHAPES_PROGRAM = "import pkg.vain; from pkg.base import Shape; print(Shape().unit())"
 
 
-def try_package(folder, contents: dict[str, str]) -> subprocess.CompletedProcess:
+def try_package(folder, contents: dict[str, str], program: str = SHAPES_PROGRAM) -> subprocess.CompletedProcess:
     for path, content in contents.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_text(content)
-    program = "import pkg.vain; from pkg.base import Shape; print(Shape().unit())"
     return subprocess.run([sys.executable, "-c", program], cwd=folder, capture_output=True, text=True, timeout=60)
 
 
@@ -42,6 +61,24 @@ def test_a_package_that_could_not_load_works_afterwards(spark, make_dataset, tmp
     assert try_package(tmp_path / "after", rewritten).stdout == "square\n"
 
 
+def test_moves_that_would_change_what_runs_are_refused_with_a_reason(spark, make_dataset, tmp_path):
+    packages = {
+        name: {"pkg/__init__.py": "", "pkg/first.py": "import pkg.a", "pkg/a.py": a, "pkg/b.py": b, "main.py": program}
+        for name, (a, b, program, _) in TRAPS.items()
+    }
+    folder = make_dataset(source_files=[row for item in packages.items() for row in source_files(*item)]).folder
+    report = rewriting.untangle_import_cycles(spark, folder, f"{tmp_path}/out").filter("path = 'pkg/a.py'")
+    refused = report.filter("rewrite_status = 'refused' AND still_on_cycle")
+    refusals = dict(rows_of(refused.select("root_id", "refusal")))
+    stored = rows_of(spark.read.parquet(f"{tmp_path}/out/source_files.parquet"))
+    for name, (*_, program, reason) in TRAPS.items():
+        assert reason in refusals.get(name, ""), name
+        rewritten = {path: content for root, path, _, content, _ in stored if root == name}
+        before = try_package(tmp_path / name / "before", packages[name], program)
+        assert try_package(tmp_path / name / "after", rewritten, program).stdout == before.stdout
+        assert bool(before.stdout) == (name != "called on load")
+
+
 def without_imports(content: str) -> str:
     tree = ast.parse(content)
     for node in ast.walk(tree):
@@ -77,10 +114,20 @@ def test_only_imports_move_and_only_the_reported_cycles_remain(spark, request, t
         ("if a: from m import x\n", [], "inside a block"),
         ("from m import x\ndef f(): \\\n    return x\n", [], "line of its own"),
         ("import plugins\n", [], "side effects"),
+        ("from m import x\n", [], "side effects"),
+        ("from m import x\ndef f():\n    return x\ndef g():\n    return f()\ny = g()\n", [], "while the module loads"),
+        ("from m import x\nclass C:\n    def __init__(self):\n        x()\nc = C()\n", [], "while the module loads"),
+        ("from m import x\ndef mark(f):\n    return x(f)\n@mark\ndef g():\n    pass\n", [], "while the module loads"),
+        ("from m import x\ndef now(f):\n    return f()\n@now\ndef g():\n    return x\n", [], "while the module loads"),
         ("from m import *\n", [], "star import"),
         ("from m import x\n", ["x"], "other files import x"),
         ("from m import x\n", ["*"], "other files import x"),
     ],
 )
 def test_unsafe_moves_are_refused(content, exported, reason):
-    assert reason in MovableImports(content, exported).obstacle(1, binds_module=True)
+    assert reason in MovableImports(content, exported).obstacle(1)
+
+
+def test_a_def_that_only_runs_as_a_script_or_later_may_take_the_import():
+    content = "from m import x\n@cache\ndef main():\n    return x\nif __name__ == '__main__':\n    main()\n"
+    assert MovableImports(content).obstacle(1) is None
