@@ -24,6 +24,7 @@ from stubatlas.scaling.tasks import map_partitions, map_rows
 from stubatlas.sources.storage import materialize
 
 Example = tuple[np.ndarray, np.ndarray, int]
+_LARGEST_WEIGHT = 8.0
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,10 @@ class Training:
     buckets: int = 2**18
     dimensions: int = 8
     char_ngrams: tuple[int, ...] = (2, 3, 4)
-    learning_rate: float = 1.0
+    learning_rate: float = 2.0
     epochs: int = 5
     # A small sample is gone through more often, until this many steps are done.
-    min_steps: int = 30_000
+    min_steps: int = 20_000
     # The sample: labelled rows in the order of a hash of their ids, until either bound is reached. A document's
     # distinct features take 8 bytes each in the one task that fits the model.
     max_rows: int = 8_000
@@ -84,7 +85,8 @@ def descend(examples: list[Example], training: Training) -> tuple[np.ndarray, np
         error[label] -= 1
         error *= training.learning_rate * (1 - step / len(order))
         embeddings[buckets] = vectors - np.outer(shares, error @ output)
-        output -= np.outer(error, document)
+        # Without a bound, contradictory labels could make the two layers blow each other up.
+        np.clip(output - np.outer(error, document), -_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=output)
     return embeddings, output
 
 
@@ -134,8 +136,8 @@ def score_documents(
 ) -> DataFrame:
     """Each row's id and ``score``, the probability of label 1, which depends on nothing but the whole text.
 
-    A null text scores as the empty one. Every input row gives one row, also with a null or repeated id, and other
-    columns are ignored.
+    A null text scores as the empty one. Every input row gives one row, also with a null or repeated id; an empty
+    table gives none. Other columns are ignored.
     """
     return docs.select(id_col, classifier.score(docs.sparkSession, text_col).alias("score"))
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stubatlas.llm.quality import Training, train_classifier
+from stubatlas.llm.quality import Training, descend, train_classifier
 from stubatlas.llm.queries import quality_scores
 from stubatlas.llm.subwords import Subwords
 from tests.llm.support import ODD_DOCUMENTS, read_rows, read_texts, write_table
@@ -51,3 +51,9 @@ def test_a_text_has_its_words_their_pairs_and_their_framed_character_ngrams():
     features = Subwords.of(pa.array([" éa  b éa\n"]), (3,), 2**20)
     assert features.words.tolist() == [0, 1, 0, 2] and len(set(features.pair_buckets)) == 4
     assert np.bincount(features.owners).tolist() == [1 + 2, 1 + 1, 1 + 4]
+
+
+def test_contradictory_labels_leave_the_model_finite():
+    buckets, shares = Subwords.of(pa.array([""]), (), 16).shares()
+    layers = descend([(buckets, shares, 0), (buckets, shares, 1)], Training(buckets=16, min_steps=3000))
+    assert all(np.isfinite(layer).all() for layer in layers)
