@@ -86,12 +86,16 @@ def map_groups(
     A group goes to one task, so the caller must have bounded its size. Give ``n_tasks`` where little data means much
     work, which adaptive execution would merge into few tasks.
     """
+    partitioning = [n_tasks, *keys] if n_tasks else keys
+    return map_sorted_groups(rows.repartition(*partitioning).sortWithinPartitions(*keys, *order), keys, func, added)
+
+
+def map_sorted_groups(rows: DataFrame, keys: list[str], func: RecordFunction, added: str) -> DataFrame:
+    """``map_groups`` for rows that are already partitioned and sorted so that each group's stand together."""
     others = [name for name in rows.columns if name not in keys]
     key_of, rest_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
 
     def run(records: Iterator[tuple]) -> Iterator[tuple]:
         return (key + result for key, group in groupby(records, key_of) for result in func(map(rest_of, group)))
 
-    partitioning = [n_tasks, *keys] if n_tasks else keys
-    grouped = rows.select(*keys, *others).repartition(*partitioning).sortWithinPartitions(*keys, *order)
-    return map_partitions(grouped, run, added, keys)
+    return map_partitions(rows.select(*keys, *others), run, added, keys)
