@@ -9,6 +9,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +21,23 @@ from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.tasks import map_partitions
 from stubatlas.sources.storage import materialize
 
-# A slot belongs to the site, not to the page, if at least this share of its prose is found in other pages too.
-_ROTATING = 0.9
 # Blocks of one role are a menu if less than this share of their text is outside links.
 _MIN_PROSE = 0.25
 # The search for the article enters a child with this share of the prose, unless paragraphs beside it have that.
 _DOMINANT_CHILD, _LOOSE_PARAGRAPHS = 0.4, 0.2
-_DECLARED_WEIGHT, _TEMPLATE_WEIGHT = 10.0, 0.05
+# Prose counts this many times in an element that is declared as the article or holds the headline, and if it recurs.
+_DECLARED_WEIGHT, _HEADED_WEIGHT, _RECURRING_WEIGHT = 10.0, 3.0, 0.05
 _BROADCAST_TEMPLATE_BYTES = 32 * 1024 * 1024
 _DECLARED = frozenset({"article", "main"})
+# Repeated groups with one of these elements are sections, tables or figures rather than records.
 _ARTICLE_PARTS = HEADINGS | {"td", "th", "dt", "dd", "figcaption", "caption", "pre", "blockquote", "summary"}
 
 
+def _headed_by(headline: Element) -> Element:
+    """The element that a headline stands in, or that its header does."""
+    return headline.parent.parent if headline.parent.looks_like_furniture else headline.parent
+
+
 def _outside_furniture(page: Page) -> list[Block]:
     """The blocks outside menus and marked elements. A mark on a wrapper of the whole article does not count."""
     prose, role_prose, role_length, has_title = Counter(), Counter(), Counter(), set()
@@ -50,10 +56,13 @@ def _outside_furniture(page: Page) -> list[Block]:
             furniture.add(element)
 
     def is_kept(element: Element) -> bool:
-        if element.tag == "h1" and element.parent.parent and element.parent.parent.tag in _DECLARED:
-            return element.parent.parent not in furniture
         has_prose = role_prose[element.token] >= _MIN_PROSE * role_length[element.token]
-        return element not in furniture and has_prose
+        if element.tag != "h1":
+            return has_prose and element not in furniture
+        # An article may have a header of its own around its headline, and may link that to itself.
+        holder = _headed_by(element)
+        is_site_header = element in furniture and (holder.parent is None or holder in furniture)
+        return (has_prose or holder.tag in _DECLARED) and not is_site_header
 
     return [block for block in page.blocks if is_kept(block.element)]
 
@@ -73,18 +82,20 @@ def _outside_records(page: Page, blocks: list[Block], instances: list[Instance])
     return rest if any(block.element.tag not in HEADINGS for block in rest) else blocks
 
 
-def _weights(page: Page, blocks: list[Block], slots: dict[int, dict], constant: set[int]) -> Counter:
+def _weights(page: Page, blocks: list[Block], slots: dict[int, dict]) -> Counter:
     """The prose below each element. A slot weighs what it usually holds, however little that is in this page."""
-    in_page, declared, weights = Counter(), set(), Counter()
+    in_page, emphasis, weights = Counter(), {None: 1.0}, Counter()
     for block in blocks:
         in_page[block.element.token] += block.prose
+    headed = {_headed_by(block.element) for block in blocks if block.element.tag == "h1" and block.token not in slots}
     for element in page.elements:
-        if element.tag in _DECLARED or element.parent in declared:
-            declared.add(element)
+        own = _DECLARED_WEIGHT if element.tag in _DECLARED else _HEADED_WEIGHT if element in headed else 1.0
+        emphasis[element] = max(own, emphasis[element.parent])
     for block in blocks:
-        role, weight = block.element.token, block.prose * (_TEMPLATE_WEIGHT if block.start in constant else 1.0)
-        weight *= slots[role]["prose"] / in_page[role] if weight and role in slots else 1.0
-        weights[block.element] += weight * (_DECLARED_WEIGHT if block.element in declared else 1.0)
+        role, weight = block.element.token, 0 if block.element.tag in HEADINGS else block.prose
+        if weight and role in slots:
+            weight *= slots[role]["prose"] / in_page[role] * (1 - slots[role]["recurring"] * (1 - _RECURRING_WEIGHT))
+        weights[block.element] += weight * emphasis[block.element]
     for element in reversed(page.elements):
         weights[element.parent] += weights[element]
     return weights
@@ -109,6 +120,23 @@ def _body(page: Page, weights: Counter, slots: dict[int, dict]) -> Element:
     return element
 
 
+def _page_data(article: list[Block], slots: dict[int, dict]) -> list[Block]:
+    """Drop the template's fixed texts, and the slots whose texts recur far more than those of the main slot.
+
+    Where the main slot itself mostly recurs, the host's pages are copies of each other. A fixed heading stays if it
+    leads to something that does.
+    """
+    used = [slots[block.element.token] for block in article if block.element.token in slots]
+    copied = max(used, key=itemgetter("prose"))["recurring"] if used else 0.0
+    kept, leads_to_data = [], False
+    for block in reversed(article):
+        rotates = slots.get(block.element.token, {}).get("recurring", 0.0) > (1 + copied) / 2
+        is_template = copied < 0.5 and (rotates or block.token in slots)
+        if leads_to_data := not is_template or (leads_to_data and block.element.tag in HEADINGS):
+            kept.append(block)
+    return kept[::-1]
+
+
 def article_text(html: str, classes: list[dict]) -> str:
     """The blocks from the headline to the end of the article's body that the template did not write."""
     page = Page(html)
@@ -116,27 +144,11 @@ def article_text(html: str, classes: list[dict]) -> str:
     valid = {member.token for instance in instances for member in instance.members}
     slots = {member["token"]: member for each in classes for member in each["members"] if member["token"] in valid}
     blocks = _outside_records(page, _outside_furniture(page), instances)
-
-    def recurring(block: Block) -> float:
-        return slots.get(block.element.token, {}).get("recurring", 0.0)
-
-    constant = {block.start for block in blocks if block.token in valid or recurring(block) >= _ROTATING}
-    body = _body(page, _weights(page, blocks, slots, constant), slots)
-    article = [block for block in blocks if body.start < block.start < body.end]
-    headlines = [block.start for block in blocks if block.element.tag == "h1" and block.start < body.end]
-    if headlines and headlines[-1] < body.start and headlines[-1] not in constant:
-        article = [block for block in blocks if headlines[-1] <= block.start < body.end]
-
-    # Where most of the article's slots recur, the host's pages are copies of each other, and nothing is template.
-    used = [slots[role] for role in {block.element.token for block in article} & slots.keys()]
-    if sum(slot["prose"] * (slot["recurring"] - 0.5) for slot in used) > 0:
-        constant = set()
-    kept, leads_to_data = [], False
-    for block in reversed(article):
-        is_subheading = block.element.tag in HEADINGS and leads_to_data
-        if leads_to_data := is_subheading or block.start not in constant:
-            kept.append(block.text)
-    return "\n\n".join(reversed(kept))
+    body = _body(page, _weights(page, blocks, slots), slots)
+    titles = (block for block in blocks if block.element.tag == "h1" and block.token not in slots)
+    start = min(body.start, max((title.start for title in titles if title.start < body.end), default=body.start))
+    article = [block for block in blocks if start <= block.start < body.end]
+    return "\n\n".join(block.text for block in _page_data(article, slots))
 
 
 def extract_articles(
@@ -147,7 +159,7 @@ def extract_articles(
     Character references are decoded and white space inside a block becomes one space. Pages of any length are read
     whole; null or empty markup, or a page without an article, gives the empty text. A page without a host has no
     template. Of parts that tie, the first is the article. Every input row gives one row and counts towards its
-    host's template, also with a null or repeated id. Other columns are ignored.
+    host's template, also with a null or repeated id; an empty table gives none. Other columns are ignored.
 
     Templates of a few megabytes in all, as measured, are broadcast, so that no page is shuffled. Beyond that the
     pages are joined to them by host, and adaptive execution splits the large hosts.

@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
     | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*+>|\Z)
+    | (?P<blank_line>(?:<br\s*+/?>\s*+){2,}+)
     | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -101,6 +102,8 @@ class Page:
                 self._close(markup["tag"].lower())
             elif markup["tag"]:
                 self._start(markup["tag"].lower(), markup["attributes"])
+            elif markup["blank_line"]:
+                self._end_block()
         self._add_text(html[position:])
         self._end_block()
         for entry in self._open:

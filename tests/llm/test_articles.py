@@ -8,11 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stubatlas.llm import articles
 from stubatlas.llm.articles import article_text, extract_articles
 from stubatlas.llm.markup import Page
 from stubatlas.llm.page_templates import deduce_templates, nest_classes
 from stubatlas.llm.queries import page_articles
-from tests.llm.support import read_rows, write_table
+from tests.llm.support import plan_of, read_rows, write_table
+from tests.support import NO_BROADCASTS, settings
 
 # Only the first layout has names that tell what its parts are.
 LAYOUTS = {
@@ -25,6 +27,8 @@ LAYOUTS = {
         </div></div><div class=a7>{notice}</div>""",
     "apart": """<div>{menu}</div><div class=b1><h1>{title}</h1><div class=b2>{first}{rest}</div></div>
         <div class=b3>{comments}</div><div class=b4>{advert}</div>""",
+    "chatty": """<div class=c1><div class=post-header><h1>{title}</h1><p>By someone</div>{first}{rest}</div>
+        <div class=c2><p>{aside} {aside} {aside} {aside} {aside} {aside}<p>{aside} {aside} {aside} {aside} {aside}""",
     "grid": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td><div>{aside}</div><tr><td>{notice}</table>""",
 }
 
@@ -36,7 +40,7 @@ def made_up_site(layout: str, n_pages: int) -> list[tuple[str, str, str]]:
     def prose(n_words: int) -> str:
         return " ".join("".join(chance.choices("aeioulmnrst", k=6)) for _ in range(n_words)) + "."
 
-    notice, adverts, pages = prose(25), [prose(12) for _ in range(3)], []
+    notice, adverts, pages = prose(25), [prose(12) for _ in range(12)], []
     for number in range(n_pages):
         title, *paragraphs = prose(5), *(prose(chance.randint(3, 70)) for _ in range(chance.randint(1, 7)))
         remarks = (prose(chance.randint(5, 90)) for _ in range(chance.randint(0, 8)))
@@ -69,10 +73,15 @@ def test_the_sample_pages_give_their_articles(spark, sample, tmp_path):
     assert Counter(map(tuple, rows)) == Counter((*page[:2], article(page[2]), len(article(page[2]))) for page in pages)
 
 
-def test_templates_find_articles_that_no_name_gives_away(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_templates_find_articles_that_no_name_gives_away(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(articles, "_BROADCAST_TEMPLATE_BYTES", broadcast_bytes)
     pages = [page for layout in LAYOUTS for page in made_up_site(layout, 25)]
     rows = spark.createDataFrame(pages, "url string, html string, text string").withColumn("page_id", F.lit(0))
-    found = {row.url: row.text for row in extract_articles(rows).collect()}
+    with settings(spark, NO_BROADCASTS):
+        extracted = extract_articles(rows)
+        found = {row.url: row.text for row in extracted.collect()}
+    assert ("Broadcast" in plan_of(extracted)) == bool(broadcast_bytes)
     assert found == {url: article for url, _, article in pages}
     assert all(article_text(markup, []) != article for _, markup, article in made_up_site("nameless", 25))
 
@@ -110,6 +119,8 @@ def test_a_page_without_a_template_goes_by_the_names_of_its_parts():
         ("plain 1 < 2", "plain 1 < 2"),
         ("<P> a&amp;b&nbsp;\n&#233;&#x1F600; &amp;lt; <B>in</B>line<br>break", "a&b é😀 &lt; inline break"),
         ('<p title="a>b">x<script>"</p><p>no"</script><!-- <p>no --><style>p{}</style>y', "xy"),
+        ("<div>one<br />\n<BR>two</div>", "one\n\ntwo"),
+        ("<article><h1><a href=/>Linked title</a></h1>text</article>", "Linked title\n\ntext"),
         ("<ul><li>one<li>two <a href=/>link</a> more</ul>", "one\n\ntwo link more"),
         ("<p>kept<span hidden>no</span><span class=ad>no</span><svg/><p style='display: none'>no", "kept"),
         ("<pre><span class=comment># kept</span></pre>", "# kept"),
