@@ -76,21 +76,31 @@ def _class_uniformity(value: Column, alphabet: Column, n: Column, k: Column) ->
     return let(F.filter(F.array(*cells), lambda cell: cell.expected > 0.0), tail)
 
 
-def _lag_one(series: Column, n: Column) -> Column:
-    """Two-sided p-value of the products of neighbours in a series of mean 0 and variance 1."""
-    products = let(series, lambda items: F.transform(items, lambda item, at: item * F.get(items, at + 1)))
-    return _normal_tail(F.abs(total(F.array_compact(products))) / F.sqrt(n - 1.0)) * 2.0
+def _runs_and_serial_correlation(value: Column, alphabet: Column, n: Column, k: Column) -> Column:
+    """Both two-sided p-values, from the products of neighbouring symbols scaled to mean 0 and variance 1.
+
+    A product is negative where a run above or below the alphabet's median ends. One walk over the bytes adds up the
+    signs and the products, so that even a huge blob is never split into single characters.
+    """
+
+    def walk(symbols: Column) -> Column:
+        def step(sums: Column, at: Column) -> Column:
+            rank = F.instr(alphabet, F.substring(symbols, at, F.lit(1)).cast("string"))
+            item = (rank - (k + 1.0) / 2.0) / F.sqrt((k * k - 1.0) / 12.0)
+            product = sums.previous * item
+            return record(previous=item, signs=sums.signs + F.signum(product), products=sums.products + product)
+
+        start = record(previous=F.lit(0.0), signs=F.lit(0.0), products=F.lit(0.0))
+        places = F.sequence(F.lit(1), F.octet_length(symbols))
+        return F.aggregate(places, start, step, lambda sums: F.array(sums.signs, sums.products))
+
+    return F.transform(let(value.cast("binary"), walk), lambda each: _normal_tail(F.abs(each) / F.sqrt(n - 1.0)) * 2.0)
 
 
 def _battery(value: Column, alphabet: Column) -> Column:
-    n, k = (F.octet_length(text).cast("double") for text in (value, alphabet))
-    spread = F.sqrt((k * k - 1.0) / 12.0)
-    centred = F.transform(F.split(value, ""), lambda symbol: (F.instr(alphabet, symbol) - (k + 1.0) / 2.0) / spread)
-    # Each change of side about the alphabet's median ends a run and gives a product of -1.
-    runs = _lag_one(F.transform(centred, lambda item: F.signum(item)), n)
-    serial_correlation = _lag_one(centred, n)
-    uniformity = (test(value, alphabet, n, k) for test in (_symbol_uniformity, _class_uniformity))
-    return F.array(*uniformity, runs, serial_correlation)
+    sample = value, alphabet, *(F.octet_length(text).cast("double") for text in (value, alphabet))
+    uniformity = F.array(_symbol_uniformity(*sample), _class_uniformity(*sample))
+    return F.concat(uniformity, _runs_and_serial_correlation(*sample))
 
 
 def randomness(value: Column) -> Column:
