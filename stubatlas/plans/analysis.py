@@ -16,7 +16,7 @@ from stubatlas.frames import fingerprint
 from stubatlas.functions.paths import has_segment
 from stubatlas.keys import FILE, LIBRARY
 from stubatlas.operators import planning, rewriting, stubs, suites
-from stubatlas.operators.discovery import library_dirs, python_sources
+from stubatlas.operators.discovery import library_dirs
 from stubatlas.operators.exclusions import kept_by_rules, without_excluded
 from stubatlas.operators.facts import file_errors, parse_sources, summarize
 from stubatlas.operators.ingestion import distinct_files

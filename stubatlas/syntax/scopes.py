@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
-from stubatlas.syntax.trees import DEFS, descendants, last_name
+from stubatlas.syntax.trees import descendants, last_name
 
 
 def _evaluated_in_place(node: ast.AST) -> Iterable[ast.AST]:
