@@ -87,24 +87,33 @@ def _meetings(cells: np.ndarray, resides: np.ndarray, visits: np.ndarray) -> Ite
             yield visitors[start : start + step], residents
 
 
+def _joined(roots: np.ndarray, guests: np.ndarray, hosts: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Unite all that a matrix of links connects, taking only one link per row and column at a time."""
+    while (apart := linked & (roots[guests, None] != roots[hosts])).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        roots = unite(roots, guests[rows], hosts[apart.argmax(axis=1)[rows]])
+        roots = unite(roots, guests[apart.argmax(axis=0)[columns]], hosts[columns])
+    return roots
+
+
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, resides, visits = (tile[name].to_numpy() for name in ("node", "copies", "resides", "visits"))
-    vectors, cells = matrix_of(tile["vector"]).astype(np.float64), matrix_of(tile["cells"])
-    norms, roots, n_links = np.linalg.norm(vectors, axis=1), np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    itineraries = (roots[:, None] << 32 | np.sort(cells, axis=1)).ravel()
+    vectors, cells = matrix_of(tile["vector"]), matrix_of(tile["cells"])
+    roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for visitors, residents in _meetings(cells, resides, visits):
-        cosines = vectors[visitors] @ vectors[residents].T / np.outer(norms[visitors], norms[residents])
-        left, right = np.nonzero(cosines >= threshold)
-        guest, host = visitors[left], residents[right]
+        left, right = (vectors[rows].astype(np.float64) for rows in (visitors, residents))
+        cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+        linked = (cosines >= threshold) & (visitors[:, None] != residents)
+        rows, columns = linked.any(axis=1), linked.any(axis=0)
+        guests, hosts, linked = visitors[rows], residents[columns], linked[rows][:, columns]
         # Two vectors that visit each other's homes meet twice. The visit of the smaller one counts.
-        return_visit = host << 32 | cells[guest, 0]
-        is_mutual = itineraries.take(np.searchsorted(itineraries, return_visit), mode="clip") == return_visit
-        counts = (guest < host) | ~is_mutual
-        guest, host = guest[counts], host[counts]
-        np.add.at(n_links, guest, copies[host])
-        np.add.at(n_links, host, copies[guest])
-        roots = unite(roots, guest, host)
+        homes, home_of = np.unique(cells[guests, 0], return_inverse=True)
+        is_mutual = (homes[:, None, None] == cells[hosts]).any(axis=2)[home_of]
+        linked &= (guests[:, None] < hosts) | ~is_mutual
+        n_links[guests] += linked @ copies[hosts]
+        n_links[hosts] += copies[guests] @ linked
+        roots = _joined(roots, guests, hosts, linked)
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
@@ -149,17 +158,16 @@ def embedding_groups(
     """One row per integer id: ``n_links`` (other vectors linked directly) and ``component_id`` (smallest id reached).
 
     A link is a pair that the index brings together and whose cosine, in double precision, is at least ``threshold``.
-    Only ``usable_vectors`` of equal length link; any other id has no links and is its own component. Repeated rows
-    count once, rows with a null id are left out, and other columns are ignored.
+    Only vectors of equal length link. One that is null, empty or zero, or holds a null or non-finite component, has no
+    links and is its own component. A repeated id counts once, with one of its vectors chosen by their hashes. Rows
+    with a null id are left out, an empty table gives no rows, and other columns are ignored.
     """
     spark = rows.sparkSession
     digest = F.struct(F.xxhash64("vector").alias("forwards"), F.xxhash64(F.lit(1), F.reverse("vector")).alias("back"))
     vectors = usable_vectors(rows, id_col, vector_col).withColumn("digest", digest)
-    distinct = materialize(
-        vectors.groupBy("digest").agg(
-            F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-        )
-    )
+    digests = materialize(vectors.groupBy("id").agg(F.min("digest").alias("digest")))
+    copies = digests.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    distinct = materialize(vectors.drop("id").dropDuplicates(["digest"]).join(copies, "digest"))
     lengths = distinct.groupBy(F.size("vector")).count().filter(F.col("count") > 1).collect()
     searches = [_verified(distinct.filter(F.size("vector") == size), n, threshold, plan) for size, n in lengths]
     verified = materialize(union_all(searches)) if searches else spark.createDataFrame([], _VERIFIED)
@@ -167,7 +175,7 @@ def embedding_groups(
     stars = verified.filter(F.col("root") < F.col("node"))
     degrees = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = with_component(distinct.drop("vector"), stars).join(degrees, "node", "left")
-    members = lookup_join(vectors.drop("vector"), classes, ["digest"])
+    members = lookup_join(digests, classes, ["digest"])
     ids = rows.select(F.col(id_col).cast("long").alias("id")).dropna().distinct()
     return ids.join(members, "id", "left").select(
         F.col("id").alias(id_col),

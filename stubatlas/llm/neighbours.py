@@ -87,8 +87,9 @@ def _search_tile(queries: Tile, candidate_tiles: list[Tile], k: int, skip_own_id
 
 
 def _blocked(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each vector in one block of its own side, and offer it to every block of the other."""
-    return vectors.select(
+    """Put one vector per id in one block of its own side, and offer it to every block of the other."""
+    distinct = vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+    return distinct.select(
         "id",
         "vector",
         F.size("vector").alias("dimensions"),
@@ -108,9 +109,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates by Euclidean distance: query_id, rank (from 1), id and distance.
 
-    Ties go to the smaller id. Only ``usable_vectors`` take part, so repeated rows count once, and only vectors of
-    equal length are compared. A query with fewer candidates gets them all, so empty input gives no rows. Other
-    columns are ignored. A task holds about ``block_rows`` vectors of each side, whatever their values.
+    Ties go to the smaller id. Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a
+    null or non-finite component. Only vectors of equal length are compared. A repeated id counts once, with its
+    smallest vector. A query with fewer candidates gets them all, so an empty table gives no rows. Other columns are
+    ignored. A task holds about ``block_rows`` vectors of each side, whatever their values.
     """
     n_query_blocks = max(1, math.ceil(queries.count() / block_rows))
     cores = queries.sparkSession.sparkContext.defaultParallelism

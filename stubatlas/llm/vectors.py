@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """One (id, vector) per integer id, without vectors that are null or zero or hold a null or non-finite component.
-
-    Rows with a null id are left out. If usable rows share an id, the smallest vector stands for it.
-    """
+    """(id, vector) of the rows with an integer id and a vector that is not zero and has only finite components."""
     vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
-    usable = vectors.filter(F.isnotnull("id") & is_finite & F.exists("vector", lambda component: component != 0))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    return vectors.filter(F.isnotnull("id") & is_finite & F.exists("vector", lambda component: component != 0))
