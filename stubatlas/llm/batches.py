@@ -1,11 +1,11 @@
 """Moving Arrow batches of texts and vectors to NumPy and back without a Python object per value."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-
-_BYTES_PER_SLICE = 4 * 1024 * 1024
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -22,13 +22,28 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def slices_of(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts of a few megabytes, which bounds the working memory of whatever is computed from them."""
+def _slices_of(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     _, offsets = bytes_and_offsets(texts)
-    cuts = [0, *np.flatnonzero(np.diff(offsets[:-1] // _BYTES_PER_SLICE)) + 1, len(texts)]
+    cuts = [0, *np.flatnonzero(np.diff(offsets[:-1] // slice_bytes)) + 1, len(texts)]
     return (texts[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
+def map_slices(
+    text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = 2**21
+) -> Column:
+    """A column computed from runs of whole texts of about ``slice_bytes``, which bounds the working memory."""
+
+    @F.arrow_udf(result_type)
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in _slices_of(batch, slice_bytes):
+                yield compute(texts)
+                # Workers are reused, and Arrow would keep for itself what NumPy or a later stage needs.
+                pa.default_memory_pool().release_unused()
+
+    return by_slices(text)
+
+
 def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of one length, without nulls, as the rows of a matrix."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from stubatlas.llm.batches import binary_array, bytes_and_offsets, slices_of
+from stubatlas.llm.batches import binary_array, bytes_and_offsets, map_slices
 from stubatlas.llm.expressions import text_or_empty
 from stubatlas.llm.sharing import Shared
 from stubatlas.llm.wordwise import ID_BYTES, WordwiseEncoder
@@ -150,15 +150,12 @@ def encode_texts(docs: DataFrame, bpe: ByteLevelBpe, id_col: str = "doc_id", tex
     """Each row's id and token ``ids``. The string of a special token becomes its id, and no id is added.
 
     Texts of any length are encoded whole; a null or empty one has no ids. Of equal ranks the leftmost merges first.
-    Every input row gives one row, also with a null or repeated id, and other columns are ignored.
+    Every input row gives one row, also with a null or repeated id; an empty table gives none. Other columns are
+    ignored.
     """
     shared = Shared(docs.sparkSession, bpe)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
-
-    return docs.select(id_col, encode(text_or_empty(text_col)).alias("ids"))
+    ids = map_slices(text_or_empty(text_col), lambda texts: shared.value.encode(texts), "array<int>")
+    return docs.select(id_col, ids.alias("ids"))
 
 
 def decode_ids(rows: DataFrame, bpe: ByteLevelBpe, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -179,10 +176,9 @@ def round_trip(docs: DataFrame, bpe: ByteLevelBpe, id_col: str = "doc_id", text_
     """The ``ids`` of ``encode_texts`` and the text ``decoded`` from them, from one visit to Python."""
     shared = Shared(docs.sparkSession, bpe)
 
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def there_and_back(texts: pa.Array) -> pa.Array:
-        encoded = map(shared.value.encode, slices_of(texts))
-        parts = [pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"]) for ids in encoded]
-        return pa.concat_arrays(parts)
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
-    return docs.select(id_col, there_and_back(text_or_empty(text_col)).alias("trip")).select(id_col, "trip.*")
+    trip = map_slices(text_or_empty(text_col), there_and_back, "struct<ids: array<int>, decoded: string>")
+    return docs.select(id_col, trip.alias("trip")).select(id_col, "trip.*")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stubatlas.llm.batches import map_slices
 from stubatlas.llm.expressions import text_or_empty
 from stubatlas.llm.sharing import Shared
 from stubatlas.llm.wordwise import ID_BYTES, WordwiseEncoder
@@ -86,12 +87,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     if memoryview(encoder.encode(pa.array([_PROBE]))[0].as_py()).cast("I").tolist() != next(encode_words([_PROBE])):
         raise ValueError(f"{tokenizer_path} does not encode words independently of each other")
     shared = Shared(spark, encoder)
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts).cast(pa.binary())
-
-    return encode(text)
+    return map_slices(text, lambda texts: shared.value.encode(texts).cast(pa.binary()), "binary")
 
 
 def _take_filler(queue: list[Piece], gap: int) -> Piece | None:

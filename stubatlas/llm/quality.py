@@ -7,7 +7,7 @@ sample of the labelled rows, has a fixed size, and scores all rows in one pass w
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stubatlas.llm.batches import slices_of
+from stubatlas.llm.batches import bytes_and_offsets, map_slices
 from stubatlas.llm.expressions import text_or_empty
 from stubatlas.llm.sharing import Shared
 from stubatlas.llm.subwords import Subwords
-from stubatlas.scaling.tasks import map_partitions, map_rows
+from stubatlas.scaling.tasks import map_rows
 from stubatlas.sources.storage import materialize
 
 Example = tuple[np.ndarray, np.ndarray, int]
 _LARGEST_WEIGHT = 8.0
+# Texts are scored this many bytes at a time, since their features take some fifty times as much.
+_SCORED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -56,18 +58,14 @@ class Classifier:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability of class 1. The output layer is linear, so it is applied before the mean."""
-        logits = self.output @ self.embeddings.T
-        parts = (Subwords.of(part, self.char_ngrams, len(self.embeddings)) for part in slices_of(texts))
-        return np.hstack([_softmax(np.stack(list(map(part.means, logits))))[1] for part in parts])
+        features = Subwords.of(texts, self.char_ngrams, len(self.embeddings))
+        return _softmax(np.stack([features.means(logits) for logits in self.output @ self.embeddings.T]))[1]
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         shared = Shared(spark, self)
-
-        @F.arrow_udf("double")
-        def probability(texts: pa.Array) -> pa.Array:
-            return pa.array(shared.value.probabilities(texts))
-
-        return probability(text_or_empty(text))
+        return map_slices(
+            text_or_empty(text), lambda texts: pa.array(shared.value.probabilities(texts)), "double", _SCORED_BYTES
+        )
 
 
 def descend(examples: list[Example], training: Training) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +93,21 @@ def _bag(training: Training, text: str | None) -> tuple[bytes, bytes]:
     return buckets.tobytes(), shares.tobytes()
 
 
-def _fit(training: Training, records: Iterable[tuple]) -> Iterator[tuple[bytes]]:
+def _fit(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples are views of the batches as they arrived, so the sample is in memory only once."""
+
+    def views(column: pa.Array, kind: type) -> list[np.ndarray]:
+        data, offsets = bytes_and_offsets(column)
+        return [part.view(kind) for part in np.split(data, offsets[1:-1])]
+
     examples, n_features = [], 0
-    for label, buckets, shares in records:
-        if n_features < training.max_features:
-            examples.append((np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32), label))
-            n_features += len(examples[-1][0])
+    for labels, buckets, shares in (batch.columns for batch in batches):
+        for example in zip(views(buckets, np.int32), views(shares, np.float32), labels.to_pylist()):
+            if n_features < training.max_features:
+                examples.append(example)
+                n_features += len(example[0])
     if examples:
-        yield (pickle.dumps(descend(examples, training)),)
+        yield pa.record_batch({"weights": [pickle.dumps(descend(examples, training))]})
 
 
 def train_classifier(
@@ -127,7 +132,7 @@ def train_classifier(
     sample = sample.groupBy("id", "label").agg(F.min("text").alias("text"))
     bags = map_rows(sample, ["text"], partial(_bag, training), "buckets binary, shares binary")
     ordered = bags.repartition(1).sortWithinPartitions(*order).drop("id")
-    fitted = map_partitions(ordered, partial(_fit, training), "weights binary").collect()
+    fitted = ordered.mapInArrow(partial(_fit, training), "weights binary").collect()
     return Classifier(*(pickle.loads(fitted[0].weights) if fitted else descend([], training)), training.char_ngrams)
 
 

@@ -6,12 +6,14 @@ from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from stubatlas.llm.batches import binary_array, bytes_and_offsets, slices_of
+from stubatlas.llm.batches import binary_array, bytes_and_offsets
 
 ID_BYTES = 4
 
-_CACHED_WORDS, _CACHED_WORD_BYTES = 500_000, 48
+_CACHE_BYTES = 40 * 1024 * 1024
+_CACHE_SCHEMA = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 
 def _cut_table(added_tokens: Iterable[str]) -> np.ndarray:
@@ -29,38 +31,38 @@ def _cut_table(added_tokens: Iterable[str]) -> np.ndarray:
 class WordwiseEncoder:
     """Cuts texts before the last white space ahead of a word and before punctuation after it, and encodes the parts.
 
-    This gives the ids of the whole text for any tokenizer that never joins across such a cut. The cache is bounded
-    and lives as long as the object does, which for a broadcast value is the life of a Python worker.
+    This gives the ids of the whole text for any tokenizer that never joins across such a cut. The words seen first,
+    which include the frequent ones, stay in a bounded cache for as long as the object lives.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], added_tokens: Iterable[str]):
-        self._encode_words, self._cuts = encode_words, _cut_table(added_tokens)
-        self._cache: dict[bytes, bytes] = {}
+        self._encode_words, self._cut_table = encode_words, _cut_table(added_tokens)
+        self._cache = _CACHE_SCHEMA.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as one binary value of little-endian unsigned 32-bit integers. Null counts as empty."""
-        return pa.concat_arrays([self._encode_slice(part) for part in slices_of(texts)])
-
-    def _encode_slice(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_and_offsets(texts)
-        verdicts = self._cuts.take(data[1:].astype(np.uint16) << 8 | data[:-1])
+        cuts = self._cuts(data, offsets)
+        words = binary_array(data, cuts).dictionary_encode()
+        ids, word_offsets = bytes_and_offsets(self._look_up(words.dictionary.cast(pa.binary())).take(words.indices))
+        return binary_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        verdicts = self._cut_table[data[1:].astype(np.uint16) << 8 | data[:-1]]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = verdicts == 1
         # What follows the last byte of a text belongs to another text.
         is_cut[offsets - 1] = False
         is_cut[1:-1] |= verdicts == 2
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = bytes_and_offsets(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return binary_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
+        return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._cache.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(missing, self._encode_words([words[at].decode(errors="replace") for at in missing])):
-            encoded[at] = array("I", ids).tobytes()
-            if len(self._cache) < _CACHED_WORDS and len(words[at]) <= _CACHED_WORD_BYTES:
-                self._cache[words[at]] = encoded[at]
-        return encoded
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        known = self._cache.filter(pc.is_in(self._cache["word"], distinct))
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, known["word"].combine_chunks())))
+        encoded = self._encode_words([word.decode(errors="replace") for word in unknown.to_numpy(zero_copy_only=False)])
+        new = pa.table([unknown, [array("I", ids).tobytes() for ids in encoded]], schema=_CACHE_SCHEMA)
+        if len(new) and self._cache.nbytes + new.nbytes <= _CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, new])
+        words, ids = (column.combine_chunks() for column in pa.concat_tables([known, new]).columns)
+        return ids.take(pc.index_in(distinct, words))
