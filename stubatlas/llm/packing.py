@@ -11,7 +11,7 @@ from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, count
+from itertools import batched, count, takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -24,11 +24,14 @@ from stubatlas.llm.batches import map_slices
 from stubatlas.llm.expressions import text_or_empty
 from stubatlas.llm.sharing import Shared
 from stubatlas.llm.wordwise import ID_BYTES, WordwiseEncoder
-from stubatlas.scaling.tasks import map_groups
+from stubatlas.scaling.tasks import map_sorted_groups
 
 # What a piece weighs in a pool besides its text or ids, so that a pool of empty texts is bounded too.
 _OVERHEAD_BYTES = 256
 _IDS_PER_POOL = 2**32
+# Each pool is a task, up to this many; beyond that a task packs several in turn.
+_MOST_TASKS = 50_000
+_WORDS_PER_CALL = 256
 _PROBE = " It's 12 o'clock.\n\nTwo  spaces,\tand a\r\nbreak: é à "
 _length = attrgetter("length")
 
@@ -74,17 +77,31 @@ class Window(NamedTuple):
         return sum(piece.length**2 for piece in self.pieces)
 
 
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
+    """Each word's ids. Calls are costly, so many words share one where an added token can keep them apart."""
+    mark_id, mark = min(tokenizer.get_added_tokens_decoder().items(), default=(None, ""))
+    for group in batched(words, _WORDS_PER_CALL):
+        ids = _encode(tokenizer, str(mark).join([*group, ""])) if mark_id is not None else []
+        if ids.count(mark_id) == len(group):
+            stream = iter(ids)
+            yield from (list(takewhile(mark_id.__ne__, stream)) for _ in group)
+        else:
+            yield from (_encode(tokenizer, word) for word in group)
+
+
 def token_ids(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     """A text's ids by the ``tokenizers`` library, without added ones, as little-endian unsigned 32-bit integers."""
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        return (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
-
-    encoder = WordwiseEncoder(encode_words, map(str, tokenizer.get_added_tokens_decoder().values()))
-    if memoryview(encoder.encode(pa.array([_PROBE]))[0].as_py()).cast("I").tolist() != next(encode_words([_PROBE])):
+    added_tokens = map(str, tokenizer.get_added_tokens_decoder().values())
+    encoder = WordwiseEncoder(partial(_encode_words, tokenizer), added_tokens)
+    by_words = memoryview(encoder.encode(pa.array([_PROBE]))[0].as_py()).cast("I").tolist()
+    if by_words != _encode(tokenizer, _PROBE):
         raise ValueError(f"{tokenizer_path} does not encode words independently of each other")
     shared = Shared(spark, encoder)
     return map_slices(text, lambda texts: shared.value.encode(texts).cast(pa.binary()), "binary")
@@ -206,15 +223,16 @@ def pack_documents(
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _OVERHEAD_BYTES)).first()[0] or 1
     end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
     ids = F.concat(token_ids(docs.sparkSession, F.col("text"), tokenizer_path), end)
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(math.ceil(n_bytes / plan.pool_bytes)))
+    n_pools = math.ceil(n_bytes / plan.pool_bytes)
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools))
     pieces = _routed_pieces(texts.select("doc_id", ids.alias("ids")), plan).withColumn("pool", pool)
-    packed = map_groups(
-        pieces,
+    dealt = pieces.repartitionById(min(n_pools, _MOST_TASKS), F.col("pool").cast("int"))
+    packed = map_sorted_groups(
+        dealt.sortWithinPartitions("pool", "doc_id", "start", "ids"),
         ["pool"],
         partial(_pack_pool, plan),
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, window_size int, step_id long, device int, ids binary",
-        order=["doc_id", "start", "ids"],
     )
     unique = {name: F.col("pool") * _IDS_PER_POOL + F.col(name) for name in ("sequence_id", "step_id")}
     return packed.withColumns(unique).drop("pool").withColumnRenamed("doc_id", id_col)
