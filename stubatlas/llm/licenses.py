@@ -130,7 +130,8 @@ def scan_licenses(
 
     The score is the template's confidence times the IDF-weighted share of its words that were found. Matches are
     ordered by start, then as the templates are. Texts of any length are searched whole; a null or empty one has no
-    words. Every input row gives one row, also with a null or repeated id, and other columns are ignored.
+    words. Every input row gives one row, also with a null or repeated id; an empty table gives none. Other columns
+    are ignored.
     """
     text = text_or_empty(text_col)
     vocabulary = sorted({word for template in templates for word in _words(template.text)})

@@ -188,7 +188,8 @@ def find_personal_data(
     """Each row's id and its ``spans`` (see ``personal_data_spans``).
 
     Texts of any length are searched whole; a null or empty one has no spans. Every input row gives one row, also
-    with a null or repeated id, and other columns are ignored. Spans that start together are ordered by kind.
+    with a null or repeated id; an empty table gives none. Other columns are ignored. Spans that start together are
+    ordered by kind.
     """
     return docs.select(id_col, personal_data_spans(F.col(text_col), recognizers, min_score).alias("spans"))
 

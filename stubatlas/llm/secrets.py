@@ -104,7 +104,8 @@ def find_secrets(
 
     ``kind`` is that of a form, or "random" for a candidate that passed the tests and lies within no match of a form.
     Texts of any length are searched whole; a null or empty one has no spans. Every input row gives one row and counts
-    towards the thresholds, also with a null or repeated id. Other columns are ignored.
+    towards the thresholds, also with a null or repeated id; an empty table gives none. Other columns are ignored.
+    Spans that start together are ordered by kind.
     """
     return docs.select(id_col, _secret_spans(docs, text_col, forms, false_discovery_rate).alias("spans"))
 

@@ -135,7 +135,7 @@ def simhash_groups(
 
     No link is missed. Texts of any length are hashed whole; null and empty ones have fingerprint 0 and so form a
     group. A tied bit is 0. Every input row gives one row, repeated ones too; a row with a null id links with nothing
-    and has a null component. Other columns are ignored.
+    and has a null component. An empty table gives no rows, and other columns are ignored.
     """
     hashed = docs.select(F.col(id_col).alias("id"), fingerprint_of(F.col(text_col), settings).alias("fingerprint"))
     return group_fingerprints(materialize(hashed), settings).withColumnRenamed("id", id_col)
