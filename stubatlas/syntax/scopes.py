@@ -23,9 +23,11 @@ def _evaluated_in_place(node: ast.AST) -> Iterable[ast.AST]:
 
 
 def module_scope(tree: ast.Module) -> list[ast.AST]:
+    """The nodes that are evaluated in the module's own scope."""
     nodes = [tree]
     for node in nodes:
-        nodes += _evaluated_in_place(node)
+        if type(node) not in (ast.Name, ast.Constant, ast.Import, ast.ImportFrom):
+            nodes += _evaluated_in_place(node)
     return nodes
 
 
