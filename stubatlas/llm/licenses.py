@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from stubatlas.llm.expressions import let, record, text_or_empty, total
 from stubatlas.llm.license_templates import TEMPLATES, LicenseTemplate
 
-# After A-Z are lower-cased, a word is a run of digits, small letters and characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# After A-Z are lower-cased, a word is a run of small letters, digits and characters outside ASCII. Java matches this
+# class several times as fast as the negation of its complement.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 INDEXED_WORDS_PER_TEMPLATE = 3
 
 

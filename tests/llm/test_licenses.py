@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from stubatlas.llm.license_templates import TEMPLATES, mention, notice
-from stubatlas.llm.licenses import indexed_positions, scan_licenses
+from stubatlas.llm.licenses import indexed_positions, scan_licenses, words_of
 from stubatlas.llm.queries import license_report
 from tests.llm.support import ODD_DOCUMENTS, plan_of, read_texts, write_table
 
@@ -42,6 +42,13 @@ def test_core_phrases_equal_a_plain_search(spark, sample, tmp_path):
     assert not re.search("Python|Arrow", plan_of(report))
 
 
+def test_only_ascii_controls_spaces_and_punctuation_part_words(spark):
+    text = "x".join(map(chr, [*range(0x300), 0x2028, 0x212A, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF]))
+    docs = spark.createDataFrame([(text,)], "text string")
+    expected = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    assert docs.select(words_of(docs.text)).first()[0] == expected
+
+
 def test_notices_survive_edits_but_not_the_loss_of_a_key_phrase(spark):
     texts = {label: "/* " + text.upper().replace("\n", "\n * ") for label, text in NOTICES.items()}
     texts["edited"] = "Intro. " + NOTICES["mit"].replace("any person obtaining", "whoever at Example Ltd gets")
