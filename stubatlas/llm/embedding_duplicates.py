@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from stubatlas.frames import union_all
 from stubatlas.llm.batches import lists_of, matrix_of
 from stubatlas.llm.components import unite, with_component
+from stubatlas.llm.expressions import record
 from stubatlas.llm.multi_index import MultiIndex, unit_rows
+from stubatlas.llm.sampling import first_by_hash
 from stubatlas.llm.sharing import Shared
 from stubatlas.llm.vectors import usable_vectors
 from stubatlas.scaling.skew import lookup_join
@@ -117,24 +119,31 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def _index(distinct: DataFrame, n_vectors: int, threshold: float, plan: IndexPlan) -> DataFrame:
-    """Add ``cells``: those that each vector visits, its home first."""
-    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(plan.sample_rows).select("vector").toArrow()
-    sample = unit_rows(matrix_of(sample["vector"]))
+def _sample(vectors: DataFrame, nodes: DataFrame, n_vectors: int, plan: IndexPlan) -> np.ndarray:
+    """At most ``sample_rows`` distinct vectors at unit length, in an order that partitioning does not change."""
+    chosen = vectors.join(F.broadcast(first_by_hash(nodes, "node", plan.sample_rows, n_vectors)), "digest")
+    drawn = chosen.dropDuplicates(["node"]).select(F.xxhash64("node").alias("draw"), "vector").toArrow()
+    return unit_rows(matrix_of(drawn.sort_by("draw")["vector"]))
+
+
+def _index(vectors: DataFrame, nodes: DataFrame, n_vectors: int, threshold: float, plan: IndexPlan) -> DataFrame:
+    """Each of the ``nodes`` with its vector and the ``cells`` that it visits, its home first."""
+    sample = _sample(vectors, nodes, n_vectors, plan)
     index = MultiIndex.fit(sample, plan.centroids_for(n_vectors))
     depth = index.calibrated_depth(sample, threshold, plan.target_recall)
 
     @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return lists_of(index.nearest_cells(unit_rows(matrix_of(vectors)), depth))
+    def nearest_cells(batch: pa.Array) -> pa.Array:
+        return lists_of(index.nearest_cells(unit_rows(matrix_of(batch)), depth))
 
+    distinct = vectors.dropDuplicates(["digest"]).join(nodes, "digest")
     return distinct.select("node", "copies", "vector", nearest_cells("vector").alias("cells"))
 
 
-def _verified(distinct: DataFrame, n_vectors: int, threshold: float, plan: IndexPlan) -> DataFrame:
-    """For distinct vectors of one length, what each tile found: (node, root, n_links)."""
-    indexed = materialize(_index(distinct, n_vectors, threshold, plan))
-    layout = Shared(distinct.sparkSession, _Layout(indexed, n_vectors, plan))
+def _verified(vectors: DataFrame, nodes: DataFrame, n_vectors: int, threshold: float, plan: IndexPlan) -> DataFrame:
+    """For vectors of one length, and one node for each distinct one, what each tile found: (node, root, n_links)."""
+    indexed = materialize(_index(vectors, nodes, n_vectors, threshold, plan))
+    layout = Shared(nodes.sparkSession, _Layout(indexed, n_vectors, plan))
 
     @F.arrow_udf("array<struct<shard: int, tile: int, resides: boolean, visits: boolean>>")
     def routes(cells: pa.Array, resident_salts: pa.Array, visitor_salts: pa.Array) -> pa.Array:
@@ -163,18 +172,20 @@ def embedding_groups(
     with a null id are left out, an empty table gives no rows, and other columns are ignored.
     """
     spark = rows.sparkSession
-    digest = F.struct(F.xxhash64("vector").alias("forwards"), F.xxhash64(F.lit(1), F.reverse("vector")).alias("back"))
+    digest = record(forwards=F.xxhash64("vector"), back=F.xxhash64(F.lit(1), F.reverse("vector")), n=F.size("vector"))
     vectors = usable_vectors(rows, id_col, vector_col).withColumn("digest", digest)
     digests = materialize(vectors.groupBy("id").agg(F.min("digest").alias("digest")))
-    copies = digests.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    distinct = materialize(vectors.drop("id").dropDuplicates(["digest"]).join(copies, "digest"))
-    lengths = distinct.groupBy(F.size("vector")).count().filter(F.col("count") > 1).collect()
-    searches = [_verified(distinct.filter(F.size("vector") == size), n, threshold, plan) for size, n in lengths]
+    nodes = materialize(digests.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    length = F.col("digest.n")
+    searches = [
+        _verified(vectors.filter(length == size), nodes.filter(length == size), n_vectors, threshold, plan)
+        for size, n_vectors in nodes.groupBy(length).count().filter(F.col("count") > 1).collect()
+    ]
     verified = materialize(union_all(searches)) if searches else spark.createDataFrame([], _VERIFIED)
 
     stars = verified.filter(F.col("root") < F.col("node"))
     degrees = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    classes = with_component(distinct.drop("vector"), stars).join(degrees, "node", "left")
+    classes = with_component(nodes, stars).join(degrees, "node", "left")
     members = lookup_join(digests, classes, ["digest"])
     ids = rows.select(F.col(id_col).cast("long").alias("id")).dropna().distinct()
     return ids.join(members, "id", "left").select(
