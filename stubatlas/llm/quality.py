@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stubatlas.llm.batches import bytes_and_offsets, map_slices
 from stubatlas.llm.expressions import text_or_empty
+from stubatlas.llm.sampling import first_by_hash
 from stubatlas.llm.sharing import Shared
 from stubatlas.llm.subwords import Subwords
 from stubatlas.scaling.tasks import map_rows
@@ -72,6 +73,8 @@ def descend(examples: list[Example], training: Training) -> tuple[np.ndarray, np
     """Embeddings and output layer from one step per example (buckets, shares, label), at a falling learning rate."""
     random, width = np.random.default_rng(0), training.dimensions
     embeddings = random.uniform(-1 / width, 1 / width, (training.buckets, width)).astype(np.float32)
+    # NumPy scatters whole rows several times as fast if it sees each as one item.
+    rows = embeddings.view(f"V{embeddings.strides[0]}")
     output = np.zeros((2, width), np.float32)
     epochs = max(training.epochs, math.ceil(training.min_steps / len(examples))) if examples else 0
     order = [number for _ in range(epochs) for number in random.permutation(len(examples))]
@@ -82,7 +85,8 @@ def descend(examples: list[Example], training: Training) -> tuple[np.ndarray, np
         error = _softmax(output @ document)
         error[label] -= 1
         error *= training.learning_rate * (1 - step / len(order))
-        embeddings[buckets] = vectors - np.outer(shares, error @ output)
+        vectors -= np.dot(shares[:, None], (error @ output)[None])
+        rows.put(buckets, vectors.view(rows.dtype))
         # Without a bound, contradictory labels could make the two layers blow each other up.
         np.clip(output - np.outer(error, document), -_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=output)
     return embeddings, output
@@ -126,12 +130,12 @@ def train_classifier(
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = known.filter(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
-    order = [F.xxhash64("id"), "id"]
-    chosen = materialize(known.join(texts, "id", "left_semi").orderBy(*order).limit(training.max_rows))
+    labelled = materialize(known.join(texts, "id", "left_semi"))
+    chosen = first_by_hash(labelled, "id", training.max_rows, labelled.count())
     sample = texts.join(F.broadcast(chosen), "id").repartition(docs.sparkSession.sparkContext.defaultParallelism, "id")
     sample = sample.groupBy("id", "label").agg(F.min("text").alias("text"))
     bags = map_rows(sample, ["text"], partial(_bag, training), "buckets binary, shares binary")
-    ordered = bags.repartition(1).sortWithinPartitions(*order).drop("id")
+    ordered = bags.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id").drop("id")
     fitted = ordered.mapInArrow(partial(_fit, training), "weights binary").collect()
     return Classifier(*(pickle.loads(fitted[0].weights) if fitted else descend([], training)), training.char_ngrams)
 
