@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from stubatlas.functions.definitions import STUB_EXCEPTION, TEST_PREFIX
 from stubatlas.keys import FILE, LIBRARY, TEST
 from stubatlas.operators import discovery, progress, stubs, suites
-from stubatlas.operators.facts import select_parts
-from stubatlas.operators.ingestion import distinct_files
+from stubatlas.operators.facts import parse_sources, select_parts
 from stubatlas.plans.corpus import Corpus, parsed_table_name
 from stubatlas.settings import Exclusions
 from stubatlas.sources.tables import Output, read_table
@@ -22,7 +21,8 @@ def source_facts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     corpus = Corpus.read(spark, data_dir)
     parsed = Output(spark, output_dir).write_once(
-        parsed_table_name(corpus.files), lambda: distinct_files(corpus.facts(*ALL_PARTS, keep=[*FILE, "read_error"]))
+        parsed_table_name(corpus.files),
+        lambda: parse_sources(corpus.sources, *ALL_PARTS, keep=[*FILE, "read_error"], distinct=True),
     )
     return select_parts(parsed, "functions", "classes", "imports", "refs").drop("error")
 

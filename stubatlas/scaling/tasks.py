@@ -20,10 +20,16 @@ _SMALL_SCAN_BYTES_PER_CORE = 128 * 1024 * 1024
 RecordFunction = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small scan among all cores ahead of heavy per-row work. Large scans are not shuffled."""
+def spread(rows: DataFrame, distinct_by: Sequence[str] = ()) -> DataFrame:
+    """Share a small scan among all cores ahead of heavy per-row work.
+
+    A large scan is shuffled only to keep one row per ``distinct_by``. For a small one the same shuffle does both.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALL_SCAN_BYTES_PER_CORE else rows
+    n_tasks = [cores] if input_bytes(rows) < cores * _SMALL_SCAN_BYTES_PER_CORE else []
+    if distinct_by:
+        return rows.repartition(*n_tasks, *distinct_by).dropDuplicates(list(distinct_by))
+    return rows.repartition(*n_tasks) if n_tasks else rows
 
 
 def _values(column: pa.Array) -> list:

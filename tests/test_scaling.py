@@ -139,6 +139,7 @@ def test_the_first_few_of_a_group_are_chosen_before_the_shuffle(spark, sample):
         "scan_tree",
         "ingest_source_trees",
         "validate_corpus",
+        "source_facts",
         "localize_import",
         "write_sources",
         "rewrite_risky_files",
