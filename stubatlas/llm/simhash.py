@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stubatlas.llm.components import STARS, stars_of, with_component
-from stubatlas.llm.expressions import record, text_or_empty
+from stubatlas.llm.components import STARS, connected_components, stars_of
+from stubatlas.llm.expressions import text_or_empty
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.sources.storage import materialize
 
@@ -90,17 +90,17 @@ def _segments(distinct: DataFrame, settings: SimHash) -> DataFrame:
 
 def _contract_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes = batch["node"].take(pc.list_parent_indices(batch["matches"]))
-        yield stars_of(nodes.to_numpy(), batch["matches"].flatten().to_numpy())
+        probing = batch["fingerprint"].take(pc.list_parent_indices(batch["matches"]))
+        yield stars_of(probing.to_numpy(), batch["matches"].flatten().to_numpy())
 
 
 def _links(distinct: DataFrame, settings: SimHash) -> DataFrame:
-    """Stars that connect the ``node`` of every two distinct fingerprints within the distance."""
+    """Stars that connect every two distinct fingerprints within the distance."""
     entries = _segments(distinct, settings)
     # Balls are symmetric, so of two different keys only the greater needs to probe the other.
     probed = F.col("key").bitwiseXOR(F.col("mask"))
     probes = entries.withColumn("mask", F.explode(F.lit(settings.ball))).filter(probed <= F.col("key"))
-    probes = probes.select(probed.alias("key"), "fingerprint", "node")
+    probes = probes.select(probed.alias("key"), "fingerprint")
 
     sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / settings.page_size).alias("n_pages"))
     crowded, page_key = materialize(sizes.filter(F.col("n_pages") > 1)), ["key"]
@@ -109,23 +109,39 @@ def _links(distinct: DataFrame, settings: SimHash) -> DataFrame:
         entries, probes = (lookup_join(side, crowded, ["key"], "left") for side in (entries, probes))
         entries = entries.withColumn("page", F.pmod(F.xxhash64("fingerprint"), n_pages))
         probes = probes.withColumn("page", F.explode(F.sequence(F.lit(0), n_pages - 1)))
-    tables = entries.groupBy(*page_key).agg(
-        F.collect_list(record(bits=F.col("fingerprint"), node=F.col("node"))).alias("held")
-    )
+    tables = entries.groupBy(*page_key).agg(F.collect_list("fingerprint").alias("held"))
 
     def is_near(held: Column) -> Column:
-        return F.bit_count(held.bits.bitwiseXOR(F.col("fingerprint"))).between(1, settings.max_distance)
+        return F.bit_count(held.bitwiseXOR(F.col("fingerprint"))).between(1, settings.max_distance)
 
-    fetched = lookup_join(probes, tables, page_key).select("node", F.filter("held", is_near).node.alias("matches"))
+    fetched = lookup_join(probes, tables, page_key).select("fingerprint", F.filter("held", is_near).alias("matches"))
     return fetched.mapInArrow(_contract_matches, STARS)
 
 
+def _labelled(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
+    """Add each row's group, both as its smallest fingerprint, ``root``, and as its smallest id, ``component_id``.
+
+    Links join fingerprints, not ids, so that unrelated texts which share an id stay in groups of their own.
+    """
+    named = fingerprints.filter(F.isnotnull("id"))
+    distinct = materialize(named.groupBy("fingerprint").agg(F.min("id").cast("long").alias("first_id")))
+    stars = connected_components(_links(distinct.select("fingerprint"), settings))
+    rooted = distinct.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = lookup_join(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
+    return lookup_join(fingerprints, groups, ["fingerprint"], "left").select(
+        "id", "fingerprint", "root", F.when(F.isnotnull("id"), F.col("component_id")).alias("component_id")
+    )
+
+
 def group_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Add ``component_id`` to stored rows of (id, fingerprint): the smallest id that links lead to."""
-    named = fingerprints.filter(F.isnotnull("id"))
-    distinct = materialize(named.groupBy("fingerprint").agg(F.min("id").cast("long").alias("node")))
-    labelled = lookup_join(fingerprints, with_component(distinct, _links(distinct, settings)), ["fingerprint"], "left")
-    return labelled.select("id", "fingerprint", F.when(F.isnotnull("id"), F.col("component_id")).alias("component_id"))
+    return _labelled(fingerprints, settings).drop("root")
+
+
+def _stored_fingerprints(docs: DataFrame, settings: SimHash, id_col: str, text_col: str) -> DataFrame:
+    fingerprint = fingerprint_of(F.col(text_col), settings)
+    return materialize(docs.select(F.col(id_col).alias("id"), fingerprint.alias("fingerprint")))
 
 
 def simhash_groups(
@@ -134,21 +150,37 @@ def simhash_groups(
     """Each row's integer id, ``fingerprint`` and ``component_id``, the smallest id in its group of near duplicates.
 
     No link is missed. Texts of any length are hashed whole; null and empty ones have fingerprint 0 and so form a
-    group. A tied bit is 0. Every input row gives one row, repeated ones too; a row with a null id links with nothing
-    and has a null component. An empty table gives no rows, and other columns are ignored.
+    group. A tied bit is 0. Every input row gives one row, repeated ones too, and sharing an id is no link. A row with
+    a null id links with nothing and has a null component. An empty table gives no rows, and other columns are ignored.
     """
-    hashed = docs.select(F.col(id_col).alias("id"), fingerprint_of(F.col(text_col), settings).alias("fingerprint"))
-    return group_fingerprints(materialize(hashed), settings).withColumnRenamed("id", id_col)
+    fingerprints = _stored_fingerprints(docs, settings, id_col, text_col)
+    return group_fingerprints(fingerprints, settings).withColumnRenamed("id", id_col)
+
+
+def _one_row_each(rows: DataFrame, wanted: DataFrame, settings: SimHash) -> DataFrame:
+    """For each wanted (id, fingerprint), the first ``row`` by text. Only the texts with those ids are hashed again."""
+    rivals = rows.join(wanted, "id", "left_semi").withColumn("fingerprint", fingerprint_of(F.col("text"), settings))
+    copy = F.row_number().over(Window.partitionBy("id", "fingerprint").orderBy("text"))
+    firsts = materialize(rivals.withColumn("copy", copy).filter(F.col("copy") == 1).select("id", "fingerprint", "row"))
+    return firsts.join(wanted, ["id", "fingerprint"], "left_semi").select("row")
 
 
 def drop_near_duplicates(
     docs: DataFrame, settings: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The document with the smallest id of each of the ``simhash_groups``, with all its columns.
+    """Exactly one row of each of the ``simhash_groups``, that with the smallest id, with all its columns.
 
-    Rows with a null id go. Of rows that share an id, the first by text stays.
+    Rows with a null id go. Where rows of one group share that id, the first by fingerprint and then text stays; an
+    id that heads several groups stays once in each. The texts meet only the list of ids to take out, which is stored
+    so that Spark knows its size: they are not shuffled at all while it is small enough to broadcast.
     """
-    groups = simhash_groups(docs, settings, id_col, text_col)
-    kept = docs.join(groups.filter(F.col(id_col) == F.col("component_id")).select(id_col), id_col, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
-    return kept.select(F.struct("*").alias("row"), copy.alias("copy")).filter(F.col("copy") == 1).select("row.*")
+    labelled = materialize(_labelled(_stored_fingerprints(docs, settings, id_col, text_col), settings))
+    heads_group = F.col("id") == F.col("component_id")
+    fates = labelled.groupBy("id").agg(((F.count("*") == 1) & F.every(heads_group)).alias("is_sole_head"))
+    taken_out = materialize(fates.filter(~F.col("is_sole_head")).select("id"))
+    heads = labelled.filter(heads_group).join(taken_out, "id", "left_semi")
+    put_back = materialize(heads.groupBy("id", "root").agg(F.min("fingerprint").alias("fingerprint")).drop("root"))
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    kept = rows.filter(F.isnotnull("id")).join(taken_out, "id", "left_anti").select("row")
+    return (kept if put_back.isEmpty() else kept.union(_one_row_each(rows, put_back, settings))).select("row.*")

@@ -8,9 +8,9 @@ from xxhash import xxh64_intdigest
 
 from stubatlas.llm.components import connected_components
 from stubatlas.llm.queries import duplicate_documents
-from stubatlas.llm.simhash import SimHash, group_fingerprints
+from stubatlas.llm.simhash import SimHash, drop_near_duplicates, group_fingerprints
 from stubatlas.settings import GRAPH_ROWS_PER_TASK
-from tests.llm.support import ODD_DOCUMENTS, read_texts, smallest_reached, write_table
+from tests.llm.support import ODD_DOCUMENTS, plan_of, read_texts, smallest_reached, write_table
 
 
 def plain_fingerprint(text: str) -> int:
@@ -52,6 +52,26 @@ def test_no_link_is_missed_in_crowded_tables(spark, settings):
     assert dict(found) == plain_groups(dict(enumerate(values)), settings.max_distance)
 
 
+def test_a_repeated_id_does_not_bridge_unrelated_groups(spark):
+    near_zero, near_ones = [(5, 0), (7, 1)], [(5, -1), (2, -2)]
+    rows = spark.createDataFrame(near_zero + near_ones, "id long, fingerprint long")
+    assert sorted(group_fingerprints(rows).collect()) == [(2, -2, 2), (5, -1, 2), (5, 0, 5), (7, 1, 5)]
+
+
+def test_every_group_keeps_one_row_when_ids_repeat(spark, tmp_path):
+    kept = [(1, "shared text"), (2, "its own words"), (3, "ONE OF TWO"), (3, "the other"), (5, None), (8, "alone")]
+    dropped = [(2, "shared text"), (3, "one of two"), (3, "the other"), (4, "one of two"), (6, ""), (None, "no id")]
+    docs = spark.read.parquet(f"{write_table(tmp_path, 'documents', dropped + kept)}/documents.parquet")
+    distinct = drop_near_duplicates(docs)
+    assert distinct.schema == docs.schema
+    assert Counter((row.doc_id, row.text) for row in distinct.collect()) == Counter(kept)
+
+
+def test_dropping_a_few_copies_neither_shuffles_nor_sorts_the_texts(spark, sample):
+    plan = plan_of(drop_near_duplicates(spark.read.parquet(f"{sample.folder}/documents.parquet")))
+    assert "BroadcastHashJoin" in plan and "partitioning" not in plan and "Sort" not in plan
+
+
 def test_components_of_long_chains_and_hubs_that_span_many_tasks(spark):
     session, ids = spark.newSession(), random.Random(2).sample(range(-500, 500), 600)
     session.conf.set(GRAPH_ROWS_PER_TASK.key, "150")
