@@ -22,7 +22,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group whose fingerprints of 3-word shingles link within 3 bits.
 
-    Null and empty texts form one group. A repeated row stays once, and a row without an id goes.
+    Null and empty texts form one group. A repeated row stays once, unrelated texts that share an id are judged
+    apart, and a row without an id goes.
     """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=3))
 
