@@ -15,58 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stubatlas.llm.expressions import text_or_empty
+from stubatlas.llm.furniture import DECLARED, headed_by, outside_furniture
 from stubatlas.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
 from stubatlas.llm.page_templates import Instance, deduce_templates, host_of, nest_classes
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.tasks import map_partitions
 from stubatlas.sources.storage import materialize
 
-# Blocks of one role are a menu if less than this share of their text is outside links.
-_MIN_PROSE = 0.25
 # The search for the article enters a child with this share of the prose, unless paragraphs beside it have that.
 _DOMINANT_CHILD, _LOOSE_PARAGRAPHS = 0.4, 0.2
 # Prose counts this many times in an element that is declared as the article or holds the headline, and if it recurs.
 _DECLARED_WEIGHT, _HEADED_WEIGHT, _RECURRING_WEIGHT = 10.0, 3.0, 0.05
 _BROADCAST_TEMPLATE_BYTES = 32 * 1024 * 1024
-_DECLARED = frozenset({"article", "main"})
 # Repeated groups with one of these elements are sections, tables or figures rather than records.
 _ARTICLE_PARTS = HEADINGS | {"td", "th", "dt", "dd", "figcaption", "caption", "pre", "blockquote", "summary"}
 
 
-def _headed_by(headline: Element) -> Element:
-    """The element that a headline stands in, or that its header does."""
-    return headline.parent.parent if headline.parent.looks_like_furniture else headline.parent
-
-
-def _outside_furniture(page: Page) -> list[Block]:
-    """The blocks outside menus and marked elements. A mark on a wrapper of the whole article does not count."""
-    prose, role_prose, role_length, has_title = Counter(), Counter(), Counter(), set()
-    for block in page.blocks:
-        prose[block.element] += block.prose
-        role_prose[block.element.token] += block.prose
-        role_length[block.element.token] += len(block.text)
-    for element in reversed(page.elements):
-        prose[element.parent] += prose[element]
-        if element.tag in ("h1", "main") or element in has_title:
-            has_title.update((element, element.parent))
-    furniture = set()
-    for element in page.elements:
-        is_wrapper = element in has_title and element.tag in CONTAINERS and 2 * prose[element] >= prose[None]
-        if element.parent in furniture or (element.looks_like_furniture and not is_wrapper):
-            furniture.add(element)
-
-    def is_kept(element: Element) -> bool:
-        has_prose = role_prose[element.token] >= _MIN_PROSE * role_length[element.token]
-        if element.tag != "h1":
-            return has_prose and element not in furniture
-        # An article may have a header of its own around its headline, and may link that to itself.
-        holder = _headed_by(element)
-        is_site_header = element in furniture and (holder.parent is None or holder in furniture)
-        return (has_prose or holder.tag in _DECLARED) and not is_site_header
-
-    return [block for block in page.blocks if is_kept(block.element)]
-
-
 def _outside_records(page: Page, blocks: list[Block], instances: list[Instance]) -> list[Block]:
     """Drop repeated records of several fields, such as a name with a remark, if other prose is left."""
     fields, inside = {block.element for block in page.blocks}, set()
@@ -87,9 +51,9 @@ def _weights(page: Page, blocks: list[Block], slots: dict[int, dict]) -> Counter
     in_page, emphasis, weights = Counter(), {None: 1.0}, Counter()
     for block in blocks:
         in_page[block.element.token] += block.prose
-    headed = {_headed_by(block.element) for block in blocks if block.element.tag == "h1" and block.token not in slots}
+    headed = {headed_by(block.element) for block in blocks if block.element.tag == "h1" and block.token not in slots}
     for element in page.elements:
-        own = _DECLARED_WEIGHT if element.tag in _DECLARED else _HEADED_WEIGHT if element in headed else 1.0
+        own = _DECLARED_WEIGHT if element.tag in DECLARED else _HEADED_WEIGHT if element in headed else 1.0
         emphasis[element] = max(own, emphasis[element.parent])
     for block in blocks:
         role, weight = block.element.token, 0 if block.element.tag in HEADINGS else block.prose

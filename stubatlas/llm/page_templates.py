@@ -3,6 +3,9 @@
 A token is an element or a block of text in its role, and its occurrence vector says how often it stands in each of
 the host's pages. Tokens that one part of a template writes share that vector. Spark compares the vectors by their
 hashes, which it sums before the shuffle, so no task ever holds a host's pages.
+
+A text that only ever stands under one headline, or with one body, belongs to that article however often the article
+is copied. Only texts that different articles share can be part of a template.
 """
 
 from collections import defaultdict
@@ -12,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stubatlas.llm.markup import ROOT_TOKEN, Block, Element, Page
+from stubatlas.llm.furniture import outside_furniture
+from stubatlas.llm.markup import HEADINGS, Block, Element, Page
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.tasks import map_partitions
 from stubatlas.sources.storage import materialize
@@ -45,6 +49,18 @@ def _occurrences(page: Page) -> dict[int, list[Element | Block]]:
     return found
 
 
+def _headline_and_body(blocks: list[Block]) -> tuple[int | None, int]:
+    """Hashes of the headings of the highest rank, if there are any, and of the texts in the role with most prose."""
+    headings, roles = defaultdict(list), defaultdict(list)
+    for block in blocks:
+        if block.element.tag in HEADINGS:
+            headings[block.element.tag].append(block.token)
+        else:
+            roles[block.element.token].append(block)
+    body = max(roles.values(), key=lambda role: sum(block.prose for block in role), default=())
+    return hash(tuple(headings[min(headings)])) if headings else None, hash(tuple(block.token for block in body))
+
+
 def _count_tokens(pages: Iterator[tuple]) -> Iterator[tuple]:
     for host, page_hash, html in pages:
         page, prose = Page(html), defaultdict(int)
@@ -55,16 +71,45 @@ def _count_tokens(pages: Iterator[tuple]) -> Iterator[tuple]:
             (token, first.element.token if isinstance(first, Block) else None, 1 + len(more), first.start, prose[token])
             for token, (first, *more) in _occurrences(page).items()
         ]
-        yield host, page_hash, counts
+        blocks = outside_furniture(page)
+        yield host, page_hash, *_headline_and_body(blocks), list({block.token for block in blocks}), counts
+
 
+def _tokenized(pages: DataFrame) -> DataFrame:
+    """Each page's ``tokens``, its ``texts`` outside furniture, and hashes of its headline, body and both (``article``).
 
-def _occurrence_vectors(pages: DataFrame) -> DataFrame:
-    """One row per host and token that several pages have. ``slot`` is a text's element, and null for an element."""
+    A headline or body that nearly all of a host's articles have, such as the site's name, marks no copies. The hash
+    of both stands in for it.
+    """
     tokens = "tokens array<struct<token: long, slot: long, n: int, place: int, prose: long>>"
+    schema = f"headline long, body long, texts array<long>, {tokens}"
     hashed = pages.filter(F.isnotnull("host")).select("host", F.xxhash64("html").alias("page"), "html")
-    counted = map_partitions(hashed, _count_tokens, tokens, ["host", "page"]).select("host", "page", F.inline("tokens"))
+    counted = materialize(map_partitions(hashed, _count_tokens, schema, ["host", "page"]))
+    marks = counted.select("host", "headline", "body").distinct()
+    uses = marks.unpivot("host", ["headline", "body"], "part", "mark").groupBy("host", "part", "mark").count()
+    commonest = uses.groupBy("host", "part").agg(
+        F.max_by("mark", "count").alias("mark"), (F.max("count") / F.sum("count")).alias("share")
+    )
+    site_wide = materialize(commonest.filter(F.col("share") >= 1 - MIN_SUPPORT))
+    counted = counted.withColumn("article", F.xxhash64("headline", "body"))
+    for part in ("headline", "body"):
+        usual = site_wide.filter(F.col("part") == part).select("host", F.col("mark").alias("usual"))
+        mark = F.coalesce(F.nullif(F.col(part), F.col("usual")), "article")
+        counted = lookup_join(counted, usual, ["host"], "left").withColumn(part, mark).drop("usual")
+    return counted
+
+
+def _occurrence_vectors(tokenized: DataFrame) -> DataFrame:
+    """One row per host and token that several pages have. ``slot`` is a text's element, and null for an element.
+
+    ``articles`` counts the pages that have a text, all copies of an article as one.
+    """
+    counted = tokenized.select("host", "page", "headline", "body", "article", F.inline("tokens"))
+    is_shared = (F.min("headline") < F.max("headline")) & (F.min("body") < F.max("body"))
+    n_articles = F.count_distinct(F.when(F.isnotnull("slot"), F.col("article")))
     vectors = counted.groupBy("host", "token", "slot").agg(
         F.count("*").alias("pages"),
+        F.when(is_shared, n_articles).otherwise(1).alias("articles"),
         F.sum("n").alias("occurrences"),
         F.sum(F.hash("page", "n")).alias("vector"),
         F.avg("place").alias("place"),
@@ -74,27 +119,24 @@ def _occurrence_vectors(pages: DataFrame) -> DataFrame:
     return vectors.filter(F.col("pages") > 1)
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
-    """From (host, html), each host's large and frequent equivalence ``classes``. A host of one page has none.
-
-    A class has ``repeats`` and its ``members`` in their usual order. An element among them is also a slot, and has
-    its mean ``prose`` per page and the share of it that is ``recurring``, that is, found in other pages too.
-    """
-    vectors, is_text = materialize(_occurrence_vectors(pages)), F.isnotnull("slot")
-    hosts = vectors.filter(F.col("token") == ROOT_TOKEN).select("host", F.col("pages").alias("host_pages"))
-    shared = vectors.filter(is_text).groupBy("host", F.col("slot").alias("token")).agg(F.sum("prose").alias("shared"))
-    is_attested = F.col("pages") >= MIN_PAGES_FOR_TEXT
-    frequent = lookup_join(vectors.filter(is_attested | ~is_text), hosts, ["host"])
-    frequent = frequent.filter(F.col("pages") >= MIN_SUPPORT * F.col("host_pages"))
+def _templates(tokenized: DataFrame, vectors: DataFrame, slots: DataFrame) -> DataFrame:
+    hosts = tokenized.groupBy("host").agg(
+        F.count("*").alias("host_pages"), F.count_distinct("article").alias("host_articles")
+    )
+    is_text = F.isnotnull("slot")
+    support = F.when(is_text, F.col("articles") / F.col("host_articles"))
+    frequent = lookup_join(vectors.filter(~is_text | (F.col("articles") >= MIN_PAGES_FOR_TEXT)), hosts, ["host"])
+    frequent = frequent.filter(support.otherwise(F.col("pages") / F.col("host_pages")) >= MIN_SUPPORT)
     member = F.struct(
         "place",
         "token",
+        "pages",
         (F.col("prose") / F.col("pages")).alias("prose"),
-        F.coalesce(F.when(is_attested, F.try_divide("shared", "prose")), F.lit(0.0)).alias("recurring"),
-        (is_attested & F.col("is_steady")).alias("is_steady"),
+        F.coalesce("recurring", F.lit(0.0)).alias("recurring"),
+        ((F.col("pages") >= MIN_PAGES_FOR_TEXT) & F.col("is_steady")).alias("is_steady"),
     )
     classes = (
-        frequent.join(shared, ["host", "token"], "left")
+        frequent.join(slots, ["host", "token"], "left")
         .groupBy("host", "vector", "pages", "occurrences")
         .agg(F.sort_array(F.collect_list(member)).alias("members"), F.bool_or(~is_text).alias("has_markup"))
         # Texts that only keep each other's company are a copied article, not a part of the template.
@@ -104,6 +146,28 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     return classes.groupBy("host").agg(F.sort_array(F.collect_list("class")).alias("classes"))
 
 
+def _recurring_shares(vectors: DataFrame) -> DataFrame:
+    """The share of each attested slot's prose that different articles have, with copies counted once."""
+    once = F.col("prose") / F.col("pages") * F.col("articles")
+    texts = vectors.filter(F.isnotnull("slot")).groupBy("host", F.col("slot").alias("token"))
+    sums = texts.agg(
+        F.sum(F.when(F.col("articles") > 1, once)).alias("shared"), F.sum(F.col("prose") - once).alias("copied")
+    )
+    slots = vectors.filter(F.col("pages") >= MIN_PAGES_FOR_TEXT).join(sums, ["host", "token"])
+    return slots.select("host", "token", F.try_divide("shared", F.col("prose") - F.col("copied")).alias("recurring"))
+
+
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """From (host, html), each host's large and frequent equivalence ``classes``. A host of one page has none.
+
+    A class has ``repeats`` and its ``members`` in their usual order. An element among them is also a slot, and has
+    its ``pages``, its mean ``prose`` in them and the share of that which is ``recurring`` in other articles.
+    """
+    tokenized = _tokenized(pages)
+    vectors = materialize(_occurrence_vectors(tokenized))
+    return _templates(tokenized, vectors, _recurring_shares(vectors))
+
+
 def _in_order(tokens: list[int], occurrences: dict[int, list]) -> list[list]:
     """The occurrences of those tokens that keep the class's order in every round of it."""
     ordered = []

@@ -93,6 +93,34 @@ def test_copies_of_one_article_are_not_taken_for_the_template(spark):
     assert {row.text for row in found.collect()} == {"Title\n\nThe same long story.\n\nIts end."}
 
 
+def story(name: object, extra: str = "") -> str:
+    return f"<h1>Title {name}</h1><p>How the long story {name} began.</p>{extra}<p>How the long story {name} ended.</p>"
+
+
+def plain_text(markup: str) -> str:
+    return "\n\n".join(filter(None, re.split("<[^>]*>", markup)))
+
+
+def texts_of_one_host(spark, markups: list[str]) -> list[str]:
+    pages = [(at, "http://news.example.org/", markup) for at, markup in enumerate(markups)]
+    found = extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    return [row.text for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("edited", ["nothing", "Title", "ended"])
+def test_copies_with_an_element_of_their_own_keep_their_article(spark, edited):
+    copies = [story("x", "<blockquote>A quote.</blockquote>").replace(edited, f"{edited} {at}") for at in range(10)]
+    stories = copies + [story(at) for at in range(20)]
+    markups = [f"<div>Seen {at} times</div><article>{each}<p>Follow us.</article>" for at, each in enumerate(stories)]
+    assert texts_of_one_host(spark, markups) == list(map(plain_text, stories))
+
+
+def test_a_headline_on_every_page_does_not_make_them_copies(spark):
+    stories = [story(at).replace(f"Title {at}", "The site") for at in range(12)]
+    markups = [f"<article>{each}<p>Follow us.</article>" for each in stories]
+    assert texts_of_one_host(spark, markups) == list(map(plain_text, stories))
+
+
 def test_classes_group_equal_occurrence_vectors_and_nest(spark):
     def markup(n: int) -> str:
         reviews = "".join(f"<li><h3>name {n} {at}</h3><p>opinion {n} {at}</li>" for at in range(n))
