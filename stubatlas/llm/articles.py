@@ -7,7 +7,7 @@ host, the page's own text and the usual names of menus, footers and the like dec
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from operator import itemgetter
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stubatlas.llm.expressions import text_or_empty
 from stubatlas.llm.furniture import DECLARED, headed_by, outside_furniture
 from stubatlas.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
-from stubatlas.llm.page_templates import Instance, deduce_templates, host_of, nest_classes
+from stubatlas.llm.page_templates import Instance, compare_pages, host_of, nest_classes
 from stubatlas.scaling.skew import lookup_join
 from stubatlas.scaling.tasks import map_partitions
 from stubatlas.sources.storage import materialize
@@ -84,35 +84,57 @@ def _body(page: Page, weights: Counter, slots: dict[int, dict]) -> Element:
     return element
 
 
-def _page_data(article: list[Block], slots: dict[int, dict]) -> list[Block]:
-    """Drop the template's fixed texts, and the slots whose texts recur far more than those of the main slot.
+def _is_advert_box(element: Element, slot: dict, main: dict) -> bool:
+    """Whether a rotating slot is a bare box that the layout puts on every page, outside any declared article."""
+    if element.tag != "div" or not slot["is_steady"] or slot["pages"] < main["pages"]:
+        return False
+    while element and element.tag != "article":
+        element = element.parent
+    return element is None
 
-    Where the main slot itself mostly recurs, the host's pages are copies of each other. A fixed heading stays if it
-    leads to something that does.
+
+def _page_data(article: list[Block], slots: dict[int, dict], recurring: Container[int]) -> list[Block]:
+    """Drop the template's fixed texts, and the ``recurring`` texts of slots that recur far more than the main slot.
+
+    Any other text stays, unless it fills an advert box. Where the main slot itself mostly recurs, the host's pages
+    are versions of each other. A fixed heading stays if it leads to something that does.
     """
     used = [slots[block.element.token] for block in article if block.element.token in slots]
-    copied = max(used, key=itemgetter("prose"))["recurring"] if used else 0.0
+    main = max(used, key=itemgetter("prose"), default={})
+    copied = main.get("recurring", 0.0)
     kept, leads_to_data = [], False
     for block in reversed(article):
-        rotates = slots.get(block.element.token, {}).get("recurring", 0.0) > (1 + copied) / 2
-        is_template = copied < 0.5 and (rotates or block.token in slots)
+        slot = slots.get(block.element.token, {})
+        rotates = slot.get("recurring", 0.0) > (1 + copied) / 2
+        is_rotated = rotates and (block.token in recurring or _is_advert_box(block.element, slot, main))
+        is_template = copied < 0.5 and (is_rotated or block.token in slots)
         if leads_to_data := not is_template or (leads_to_data and block.element.tag in HEADINGS):
             kept.append(block)
     return kept[::-1]
 
 
-def article_text(html: str, classes: list[dict]) -> str:
-    """The blocks from the headline to the end of the article's body that the template did not write."""
+def article_text(html: str, classes: list[dict], recurring: Container[int] = ()) -> str:
+    """The blocks from the headline to the end of the article's body that the template did not write.
+
+    ``recurring`` has the tokens of the page's texts in rotating slots that other articles have too.
+    """
     page = Page(html)
     instances = nest_classes(page, classes)
     valid = {member.token for instance in instances for member in instance.members}
     slots = {member["token"]: member for each in classes for member in each["members"] if member["token"] in valid}
-    blocks = _outside_records(page, _outside_furniture(page), instances)
+    blocks = _outside_records(page, outside_furniture(page), instances)
     body = _body(page, _weights(page, blocks, slots), slots)
     titles = (block for block in blocks if block.element.tag == "h1" and block.token not in slots)
     start = min(body.start, max((title.start for title in titles if title.start < body.end), default=body.start))
     article = [block for block in blocks if start <= block.start < body.end]
-    return "\n\n".join(block.text for block in _page_data(article, slots))
+    return "\n\n".join(block.text for block in _page_data(article, slots, recurring))
+
+
+def _stored_lookup(rows: DataFrame) -> DataFrame:
+    """The rows stored, and marked for a broadcast if they are measured to be small enough."""
+    rows = materialize(rows)
+    n_bytes = rows.agg(F.sum(F.octet_length(F.concat_ws("", *rows.columns)))).first()[0] or 0
+    return F.broadcast(rows) if n_bytes <= _BROADCAST_TEMPLATE_BYTES else rows
 
 
 def extract_articles(
@@ -123,20 +145,23 @@ def extract_articles(
     Character references are decoded and white space inside a block becomes one space. Pages of any length are read
     whole; null or empty markup, or a page without an article, gives the empty text. A page without a host has no
     template. Of parts that tie, the first is the article. Every input row gives one row and counts towards its
-    host's template, also with a null or repeated id; an empty table gives none. Other columns are ignored.
+    host's layout, also with a null or repeated id, but copies of an article count once towards the template's texts.
+    An empty table gives no rows. Other columns are ignored.
 
-    Templates of a few megabytes in all, as measured, are broadcast, so that no page is shuffled. Beyond that the
-    pages are joined to them by host, and adaptive execution splits the large hosts.
+    Templates and lists of recurring texts of a few megabytes in all, as measured, are broadcast, so that no page is
+    shuffled. Beyond that the pages are joined to them, and adaptive execution splits large hosts and groups of copies.
     """
     identity = F.col(id_col).alias("id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host")
     hosted = pages.select(*identity, text_or_empty(html_col).alias("html"))
-    templates = materialize(deduce_templates(hosted).select("host", F.to_json("classes").alias("template")))
-    n_bytes = templates.agg(F.sum(F.octet_length(F.concat("host", "template")))).first()[0] or 0
-    templates = F.broadcast(templates) if n_bytes <= _BROADCAST_TEMPLATE_BYTES else templates
+    templates, recurring = compare_pages(hosted)
+    templates = _stored_lookup(templates.select("host", F.to_json("classes").alias("template")))
+    recurring = _stored_lookup(recurring.select("host", "page", F.to_json("texts").alias("texts")))
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
         parse = lru_cache(maxsize=256)(json.loads)
-        return ((page_id, url, article_text(html, parse(template or "[]"))) for page_id, url, html, template in rows)
+        for page_id, url, html, template, texts in rows:
+            yield page_id, url, article_text(html, parse(template or "[]"), set(json.loads(texts or "[]")))
 
-    joined = lookup_join(hosted, templates, ["host"], "left").select("id", "url", "html", "template")
+    joined = lookup_join(hosted.withColumn("page", F.xxhash64("html")), recurring, ["host", "page"], "left")
+    joined = lookup_join(joined, templates, ["host"], "left").select("id", "url", "html", "template", "texts")
     return map_partitions(joined, extract, "text string", ["id", "url"]).toDF(id_col, url_col, "text")

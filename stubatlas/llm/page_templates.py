@@ -25,6 +25,8 @@ from stubatlas.sources.storage import materialize
 MIN_SUPPORT = 0.1
 # Fewer pages than this may share a text by chance.
 MIN_PAGES_FOR_TEXT = 5
+# No slot rotates unless more than this share of its prose recurs.
+_MIN_ROTATING = 0.5
 
 
 class Instance(NamedTuple):
@@ -157,15 +159,29 @@ def _recurring_shares(vectors: DataFrame) -> DataFrame:
     return slots.select("host", "token", F.try_divide("shared", F.col("prose") - F.col("copied")).alias("recurring"))
 
 
+def compare_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From (host, html), the result of ``deduce_templates`` and the recurring texts of each page that has some.
+
+    Those are (host, page, texts): the hash of the markup, and its tokens in rotating slots that other articles have.
+    """
+    tokenized = _tokenized(pages)
+    vectors = materialize(_occurrence_vectors(tokenized))
+    slots = _recurring_shares(vectors)
+    rotating = slots.filter(F.col("recurring") > _MIN_ROTATING).select("host", F.col("token").alias("slot"))
+    shared = lookup_join(vectors.filter(F.col("articles") > 1), rotating, ["host", "slot"], "left_semi")
+    texts = tokenized.select("host", "page", F.explode("texts").alias("token"))
+    recurring = lookup_join(texts, shared.select("host", "token"), ["host", "token"], "left_semi")
+    by_page = recurring.groupBy("host", "page").agg(F.collect_set("token").alias("texts"))
+    return _templates(tokenized, vectors, slots), by_page
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """From (host, html), each host's large and frequent equivalence ``classes``. A host of one page has none.
 
     A class has ``repeats`` and its ``members`` in their usual order. An element among them is also a slot, and has
     its ``pages``, its mean ``prose`` in them and the share of that which is ``recurring`` in other articles.
     """
-    tokenized = _tokenized(pages)
-    vectors = materialize(_occurrence_vectors(tokenized))
-    return _templates(tokenized, vectors, _recurring_shares(vectors))
+    return compare_pages(pages)[0]
 
 
 def _in_order(tokens: list[int], occurrences: dict[int, list]) -> list[list]:

@@ -121,6 +121,20 @@ def test_a_headline_on_every_page_does_not_make_them_copies(spark):
     assert texts_of_one_host(spark, markups) == list(map(plain_text, stories))
 
 
+def test_the_lists_of_copied_and_of_other_articles_stay(spark):
+    listed = [story(name, f"<ul><li>Step one of {name}<li>Step two of {name}</ul>") for name in "x" * 10 + "abc"]
+    stories = listed + [story(at) for at in range(17)]
+    markups = [f"<article>{each}</article>" for each in stories]
+    assert texts_of_one_host(spark, markups) == list(map(plain_text, stories))
+
+
+@pytest.mark.parametrize(("wrapper", "tag"), [("article", "div"), ("div", "blockquote")])
+def test_a_rotating_slot_loses_only_the_texts_that_other_articles_have(spark, wrapper, tag):
+    inserts = [f"Buy product {at % 9}" for at in range(27)] + [f"Own remark {at}" for at in range(3)]
+    markups = [f"<{wrapper}>{story(at, f'<{tag}>{text}</{tag}>')}</{wrapper}>" for at, text in enumerate(inserts)]
+    assert texts_of_one_host(spark, markups) == [plain_text(re.sub(r"Buy product \d", "", each)) for each in markups]
+
+
 def test_classes_group_equal_occurrence_vectors_and_nest(spark):
     def markup(n: int) -> str:
         reviews = "".join(f"<li><h3>name {n} {at}</h3><p>opinion {n} {at}</li>" for at in range(n))
