@@ -5,6 +5,9 @@ corpus sets, for each encoding and band of lengths, the p-value up to which a ca
 ``false_discovery_rate`` bounds the expected share of real keys among the dismissed. So the bar is high where
 identifiers abound and low where keys do. A second pass reports the rest. Matches of a known form take the same
 tests, but are reported whatever the outcome. No text is shuffled.
+
+A run that no alphabet holds, such as a path with both "/" and "-", is tested in parts: its longest stretches in
+base62, in base64 and in base64url, so that a key with separators of its own stays whole.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stubatlas.llm.expressions import let, record, text_or_empty
 from stubatlas.llm.randomness import randomness, rejection_thresholds, stratum
-from stubatlas.llm.spans import add_uncovered, regex_spans, replace_spans
+from stubatlas.llm.spans import add_uncovered, outermost, regex_spans, replace_spans
 
 FALSE_DISCOVERY_RATE = 0.01
 
@@ -40,7 +43,10 @@ KNOWN_FORMS = (
     SecretForm("access", "AKIA[A-Z0-9]{14,}"),
     SecretForm("hex", "[0-9a-f]{16,}"),
 )
-CANDIDATE = SecretForm("random", "[A-Za-z0-9+/_-]{20,}={0,2}")
+CANDIDATE = SecretForm("random", "[A-Za-z0-9+/_-]{20,}={0,2}", min_length=20)
+_PARTS = [CANDIDATE.value.replace("+/_-", separators) for separators in ("", "+/", "_-")]
+# A piece of one or two characters may well begin a key, so it counts as a word only before a longer one.
+_LEADING_WORDS = r"\A(?:(?:[a-z0-9]{0,2}[+/_-])*+[a-z]{3,}+[+/_-])*+"
 
 
 def _matches(text: Column, form: SecretForm) -> Column:
@@ -52,7 +58,30 @@ def _matches(text: Column, form: SecretForm) -> Column:
     return F.filter(spans, lambda span: F.length(span.value) >= form.min_length)
 
 
-def _tested(text: Column, forms: Sequence[SecretForm]) -> Column:
+def _parts(run: Column) -> Column:
+    """The long stretches of a run that one alphabet holds, less the plain words of a path at either end."""
+
+    def trimmed(part: Column) -> Column:
+        lead, tail = (F.length(F.regexp_extract(end, _LEADING_WORDS, 0)) for end in (part.value, F.reverse(part.value)))
+        value = F.substr(part.value, lead + 1, F.length(part.value) - lead - tail)
+        return record(kind=run.kind, start=run.start + part.start + lead, end=run.start + part.end - tail, value=value)
+
+    parts = F.transform(F.concat(*(regex_spans(run.value, pattern) for pattern in _PARTS)), trimmed)
+    ordered = F.sort_array(F.filter(parts, lambda part: F.length(part.value) >= CANDIDATE.min_length))
+    # On structs, array_distinct takes quadratic time.
+    return let(ordered, lambda items: F.filter(items, lambda part, at: ~part.eqNullSafe(F.get(items, at - 1))))
+
+
+def _candidates(text: Column) -> Column:
+    def testable(run: Column) -> Column:
+        return F.when(run.value.rlike("[+/]") & run.value.rlike("[_-]"), _parts(run)).otherwise(F.array(run))
+
+    return F.flatten(F.transform(_matches(text, CANDIDATE), testable))
+
+
+def _tested(text: Column, forms: Sequence[SecretForm] = ()) -> Column:
+    """The matches of the forms and all candidates, with the outcome of their tests."""
+
     def described(span: Column, outcome: Column) -> Column:
         return record(
             kind=span.kind,
@@ -67,16 +96,16 @@ def _tested(text: Column, forms: Sequence[SecretForm]) -> Column:
         outcome = let(F.rtrim(span.value, F.lit("=")), randomness)
         return let(outcome, lambda bound: described(span, bound))
 
-    return F.transform(F.concat(*(_matches(text, form) for form in forms)), test)
+    return F.transform(F.concat(*(_matches(text, form) for form in forms), _candidates(text)), test)
 
 
 def _stratum(span: Column) -> Column:
     return stratum(span.encoding, span.end - span.value_start)
 
 
-def _secret_spans(docs: DataFrame, text_col: str, forms: Sequence[SecretForm], rate: float) -> Column:
+def _with_spans(docs: DataFrame, name: str, text_col: str, forms: Sequence[SecretForm], rate: float) -> DataFrame:
     text, candidate = text_or_empty(text_col), F.col("candidate")
-    candidates = docs.select(F.explode(_tested(text, [CANDIDATE])).alias("candidate"))
+    candidates = docs.select(F.explode(_tested(text)).alias("candidate"))
     tested = candidates.select(_stratum(candidate).alias("stratum"), candidate.p_value.alias("p_value")).dropna()
     thresholds = rejection_thresholds(tested, rate)
     bars = F.create_map(*(F.lit(item) for pair in thresholds.items() for item in pair)).cast("map<string, double>")
@@ -87,10 +116,11 @@ def _secret_spans(docs: DataFrame, text_col: str, forms: Sequence[SecretForm], r
     def reported(spans: Column) -> Column:
         return add_uncovered(
             F.filter(spans, lambda span: span.kind != CANDIDATE.kind),
-            F.filter(spans, lambda span: (span.kind == CANDIDATE.kind) & looks_random(span)),
+            outermost(F.filter(spans, lambda span: (span.kind == CANDIDATE.kind) & looks_random(span))),
         )
 
-    return let(_tested(text, [*forms, CANDIDATE]), reported)
+    # In separate steps, because Spark's analyser resolves only so many nested lambdas at once.
+    return docs.withColumn(name, _tested(text, forms)).withColumn(name, let(F.col(name), reported))
 
 
 def find_secrets(
@@ -102,12 +132,12 @@ def find_secrets(
 ) -> DataFrame:
     """Each row's id and its ``spans``, by start: (kind, start, end, value_start, encoding, p_value).
 
-    ``kind`` is that of a form, or "random" for a candidate that passed the tests and lies within no match of a form.
+    ``kind`` is that of a form, or "random" for a candidate that passed the tests and lies within no other span.
     Texts of any length are searched whole; a null or empty one has no spans. Every input row gives one row and counts
     towards the thresholds, also with a null or repeated id; an empty table gives none. Other columns are ignored.
     Spans that start together are ordered by kind.
     """
-    return docs.select(id_col, _secret_spans(docs, text_col, forms, false_discovery_rate).alias("spans"))
+    return _with_spans(docs, "spans", text_col, forms, false_discovery_rate).select(id_col, "spans")
 
 
 def redact_secrets(
@@ -118,6 +148,7 @@ def redact_secrets(
     text_col: str = "text",
 ) -> DataFrame:
     """All rows and columns, with the value of every span of ``find_secrets`` replaced. A null text stays null."""
-    spans = _secret_spans(docs, text_col, forms, false_discovery_rate)
-    values = F.transform(spans, lambda span: record(start=span.value_start, end=span.end))
-    return docs.withColumn(text_col, replace_spans(F.col(text_col), values, placeholder))
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    found = _with_spans(docs, unused_name, text_col, forms, false_discovery_rate)
+    values = F.transform(unused_name, lambda span: record(start=span.value_start, end=span.end))
+    return found.withColumn(text_col, replace_spans(F.col(text_col), values, placeholder)).drop(unused_name)

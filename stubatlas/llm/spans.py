@@ -36,6 +36,19 @@ def excerpt(pages: Column, start: Column, end: Column) -> Column:
     return F.substr(F.array_join(F.slice(pages, first + 1, last - first + 1), ""), start % _PAGE_CHARS + 1, end - start)
 
 
+def outermost(spans: Column) -> Column:
+    """Those of the spans that lie within no other, by start."""
+
+    def keep(items: Column) -> Column:
+        return let(
+            running(F.array_prepend(items.end, 0), F.greatest),
+            lambda covered: F.filter(items, lambda span, at: span.end > covered[at]),
+        )
+
+    ordered = F.sort_array(F.transform(spans, lambda span: record(start=span.start, back=-span.end, span=span))).span
+    return let(ordered, lambda items: F.when(F.size(items) > 1, keep(items)).otherwise(items))
+
+
 def add_uncovered(spans: Column, further: Column) -> Column:
     """All ``spans``, and those of ``further`` that lie within none of them, by start."""
 

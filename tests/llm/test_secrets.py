@@ -93,6 +93,23 @@ def test_keys_without_a_known_form_are_told_from_identifiers(spark):
     assert sum(bool(spans[at]) for at in range(len(keys), len(spans))) <= 0.02 * len(names)
 
 
+def test_keys_inside_paths_of_mixed_separators_are_found_whole(spark):
+    # The keys and addresses are made up for the test.
+    key = "".join(random.Random(5).choices(ALPHABETS["base62"], k=40))
+    cases = [
+        ("é https://example.com/my-team/hooks/", key, ""),
+        ("example.com/my-team/hooks/", f"{key[:13]}-{key[13:26]}_{key[26:]}", "/send now"),
+        ("my-team-", f"{key[:25]}/{key[25:]}==", " end"),
+        ("aA" * 20 + "_", key, "/" + "bB" * 20),
+    ]
+    plain = "example.com/my-team/request_handler_factory_index/user/account/table/reader"
+    docs = spark.createDataFrame(enumerate([*map("".join, cases), plain]), "doc_id long, text string")
+    found = [[span[:3] for span in row.spans] for row in sorted(find_secrets(docs).collect())]
+    assert found == [*([("random", len(before), len(before + value))] for before, value, _ in cases), []]
+    redacted = [row.text for row in sorted(redact_secrets(docs).collect())]
+    assert redacted == [*(f"{before}[REDACTED]{after}" for before, _, after in cases), plain]
+
+
 def test_redaction_replaces_only_the_values(spark):
     key = "".join(random.Random(5).choices(ALPHABETS["base62"], k=40))
     cases = {
