@@ -19,7 +19,7 @@ from stubatlas.frames import union_all
 from stubatlas.llm.batches import lists_of, matrix_of
 from stubatlas.llm.components import unite, with_component
 from stubatlas.llm.expressions import record
-from stubatlas.llm.multi_index import MultiIndex, unit_rows
+from stubatlas.llm.multi_index import CALIBRATION_ROWS, MultiIndex, unit_rows
 from stubatlas.llm.sampling import first_by_hash
 from stubatlas.llm.sharing import Shared
 from stubatlas.llm.vectors import usable_vectors
@@ -38,7 +38,7 @@ class IndexPlan:
     # The codebooks grow with the square root of the rows, for cells of about this size, up to ``max_centroids``.
     cell_rows: int = 256
     max_centroids: int = 1024
-    # The codebooks are fitted, and the depth is calibrated, on at most this many distinct vectors.
+    # The codebooks are fitted on at most this many distinct vectors. Further ones calibrate the depth.
     sample_rows: int = 16_384
     # One task verifies about this many residents against at most about this many visitors.
     shard_rows: int = 16_384
@@ -119,18 +119,30 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def _sample(vectors: DataFrame, nodes: DataFrame, n_vectors: int, plan: IndexPlan) -> np.ndarray:
-    """At most ``sample_rows`` distinct vectors at unit length, in an order that partitioning does not change."""
-    chosen = vectors.join(F.broadcast(first_by_hash(nodes, "node", plan.sample_rows, n_vectors)), "digest")
+def _sample(vectors: DataFrame, nodes: DataFrame, n_vectors: int, size: int) -> np.ndarray:
+    """At most ``size`` distinct vectors at unit length, in an order that partitioning does not change."""
+    chosen = vectors.join(F.broadcast(first_by_hash(nodes, "node", size, n_vectors)), "digest")
     drawn = chosen.dropDuplicates(["node"]).select(F.xxhash64("node").alias("draw"), "vector").toArrow()
     return unit_rows(matrix_of(drawn.sort_by("draw")["vector"]))
 
 
+def _fitting_and_calibration(sample: np.ndarray, plan: IndexPlan) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint parts of the sample, since vectors that shaped the codebooks need fewer visits than the others do.
+
+    A table that is fitted whole has no others, and calibrates on itself.
+    """
+    if len(sample) <= plan.sample_rows:
+        return sample, sample
+    n_fitted = min(plan.sample_rows, max(len(sample) - CALIBRATION_ROWS, len(sample) // 2))
+    return sample[:n_fitted], sample[n_fitted:]
+
+
 def _index(vectors: DataFrame, nodes: DataFrame, n_vectors: int, threshold: float, plan: IndexPlan) -> DataFrame:
     """Each of the ``nodes`` with its vector and the ``cells`` that it visits, its home first."""
-    sample = _sample(vectors, nodes, n_vectors, plan)
-    index = MultiIndex.fit(sample, plan.centroids_for(n_vectors))
-    depth = index.calibrated_depth(sample, threshold, plan.target_recall)
+    sample = _sample(vectors, nodes, n_vectors, plan.sample_rows + CALIBRATION_ROWS)
+    fitting, calibration = _fitting_and_calibration(sample, plan)
+    index = MultiIndex.fit(fitting, plan.centroids_for(n_vectors))
+    depth = index.calibrated_depth(calibration, threshold, plan.target_recall)
 
     @F.arrow_udf("array<int>")
     def nearest_cells(batch: pa.Array) -> pa.Array:

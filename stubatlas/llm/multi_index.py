@@ -11,7 +11,7 @@ from itertools import islice
 import numpy as np
 
 _KMEANS_ROUNDS = 10
-_CALIBRATION_ROWS = 2048
+CALIBRATION_ROWS = 2048
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ class MultiIndex:
 
     def calibrated_depth(self, sample: np.ndarray, threshold: float, recall: float) -> int:
         """The depth that reaches the recall both on the sample's hardest true links and on links at the threshold."""
-        sample = sample[:_CALIBRATION_ROWS]
+        sample = sample[:CALIBRATION_ROWS]
         pair_sets = (_weakest_links(sample, threshold), (sample, _turned(sample, threshold)))
         return max(self.depth_for(left, right, recall) for left, right in pair_sets)
 

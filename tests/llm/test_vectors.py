@@ -89,6 +89,16 @@ def test_recall_of_pairs_at_the_threshold_and_no_link_below_it(spark):
     assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum()
 
 
+def test_recall_holds_when_the_codebooks_are_large_for_their_sample(spark):
+    chance = np.random.default_rng(6)
+    origins, noise = unit_rows(chance.normal(size=(2000, 64))), chance.normal(size=(2000, 64))
+    across = unit_rows(noise - origins * (noise * origins).sum(axis=1, keepdims=True))
+    vectors = np.vstack([origins, 0.901 * origins + math.sqrt(1 - 0.901**2) * across])
+    groups = embedding_groups(frame_of(spark, vectors), plan=IndexPlan(cell_rows=1, sample_rows=256))
+    recall = sum(row.n_links for row in groups.collect()) / true_links(vectors).sum()
+    assert 0.98 <= recall <= 1
+
+
 def test_a_group_with_a_third_of_the_rows_is_split_and_counted_exactly(spark):
     chance = np.random.default_rng(4)
     crowd = 1 + 0.3 * chance.normal(size=(300, 16))
