@@ -109,7 +109,9 @@ def _links(distinct: DataFrame, settings: SimHash) -> DataFrame:
         entries, probes = (lookup_join(side, crowded, ["key"], "left") for side in (entries, probes))
         entries = entries.withColumn("page", F.pmod(F.xxhash64("fingerprint"), n_pages))
         probes = probes.withColumn("page", F.explode(F.sequence(F.lit(0), n_pages - 1)))
-    tables = entries.groupBy(*page_key).agg(F.collect_list("fingerprint").alias("held"))
+    # Spark sizes both sides by the stored fingerprints, overlooking the dozens of rows that each one explodes into.
+    # Without the hint it would gather a side on the driver to broadcast it.
+    tables = entries.groupBy(*page_key).agg(F.collect_list("fingerprint").alias("held")).hint("merge")
 
     def is_near(held: Column) -> Column:
         return F.bit_count(held.bitwiseXOR(F.col("fingerprint"))).between(1, settings.max_distance)

@@ -7,6 +7,7 @@ import corpus_pipeline
 from stubatlas.llm import queries
 from stubatlas.llm.simhash import simhash_groups
 from tests.llm.support import ODD_DOCUMENTS, SCHEMAS, read_rows, read_texts, write_table
+from tests.support import broadcast_explodes, written_plans
 
 QUERIES = [
     function
@@ -50,6 +51,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(pieces)
 
 
+def test_dropping_near_duplicates_gathers_no_probes_in_one_place(spark, tmp_path):
+    folder = write_table(tmp_path, "documents", [(number, f"text number {number % 50}") for number in range(60)])
+    with written_plans() as plans:
+        kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert plans and broadcast_explodes(plans) == []
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(50))
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     for name in SCHEMAS:

@@ -1,16 +1,19 @@
 """Building small tables and comparing results."""
 
+import re
 from collections import Counter, namedtuple
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stubatlas.settings import GRAPH_ROWS_PER_TASK, LISTED_ENTRIES_PER_TASK, WINDOW_ROWS_PER_TASK
 from stubatlas.sources.tables import SCHEMAS
@@ -101,6 +104,30 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of every table that is written meanwhile, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def broadcast_explodes(plans: Iterable[str]) -> list[str]:
+    """The explodes whose rows are to be broadcast on an estimate, which takes no account of them."""
+    steps = [re.match(r"(\W*)(.*)", line).groups() for plan in plans for line in plan.splitlines()]
+    found = []
+    for index, (indent, step) in enumerate(steps):
+        if step.startswith("BroadcastExchange"):
+            inputs = takewhile(lambda below: len(below[0]) > len(indent), steps[index + 1 :])
+            found += [text for _, text in inputs if text.startswith("Generate")]
+    return found
+
+
 def tiny_tasks(spark: SparkSession, graph_rows: int = 30):
     """Lower the limits so far that small test data takes the paths meant for huge groups."""
     limits = {GRAPH_ROWS_PER_TASK.key: graph_rows, WINDOW_ROWS_PER_TASK.key: 1, LISTED_ENTRIES_PER_TASK.key: 5}
