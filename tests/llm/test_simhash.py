@@ -11,6 +11,7 @@ from stubatlas.llm.queries import duplicate_documents
 from stubatlas.llm.simhash import SimHash, drop_near_duplicates, group_fingerprints
 from stubatlas.settings import GRAPH_ROWS_PER_TASK
 from tests.llm.support import ODD_DOCUMENTS, plan_of, read_texts, smallest_reached, write_table
+from tests.support import broadcast_explodes, written_plans
 
 
 def plain_fingerprint(text: str) -> int:
@@ -52,6 +53,15 @@ def test_no_link_is_missed_in_crowded_tables(spark, settings):
     assert dict(found) == plain_groups(dict(enumerate(values)), settings.max_distance)
 
 
+@pytest.mark.parametrize("settings", [SimHash(), SimHash(page_size=8)], ids=["sparse", "crowded"])
+def test_neither_probes_nor_tables_are_broadcast(spark, settings):
+    rows = spark.createDataFrame([(bit, 1 << bit) for bit in range(30)], "id long, fingerprint long")
+    with written_plans() as plans:
+        groups = group_fingerprints(rows, settings)
+    assert plans and broadcast_explodes(plans) == []
+    assert [row.component_id for row in groups.collect()] == [0] * 30
+
+
 def test_a_repeated_id_does_not_bridge_unrelated_groups(spark):
     near_zero, near_ones = [(5, 0), (7, 1)], [(5, -1), (2, -2)]
     rows = spark.createDataFrame(near_zero + near_ones, "id long, fingerprint long")
