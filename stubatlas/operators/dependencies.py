@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stubatlas.frames import union_all
 from stubatlas.functions.modules import dotted, imported_modules, module_name, resolve_relative, top_package
-from stubatlas.functions.paths import segments
+from stubatlas.functions.paths import base_name, segments
 from stubatlas.graph.model import with_both_ends
 from stubatlas.keys import DEPENDENCY, EDGE, FILE, LIBRARY, ROOT
 from stubatlas.operators.discovery import in_any_library, in_libraries
@@ -70,6 +70,16 @@ def external_packages(facts: DataFrame, files: DataFrame, libraries: DataFrame)
     return external.groupBy("package").agg(F.sum("count").alias("n_files"), F.count("*").alias("n_roots"))
 
 
+def _with_search_paths(files: DataFrame, libraries: DataFrame) -> DataFrame:
+    """Add ``search_paths``: each library that contains the file, and its ``src``, as prefixes of module names."""
+    files = files.withColumn("folder", F.left("path", F.length("path") - F.length(base_name("path"))))
+    folders = in_libraries(files.select("root_id", F.col("folder").alias("path")).distinct(), libraries.hint("merge"))
+    prefixes = F.array(*(F.concat(dotted("library_path"), F.lit(infix)) for infix in (".", ".src.")))
+    by_folder = folders.groupBy("root_id", F.col("path").alias("folder"))
+    listed = by_folder.agg(F.flatten(F.collect_list(prefixes)).alias("search_paths"))
+    return lookup_join(files, listed, ["root_id", "folder"], "left").drop("folder")
+
+
 def import_targets(facts: DataFrame, sources: DataFrame, libraries: DataFrame) -> DataFrame:
     """Every file that an import may load: root_id, path, ``import``, dep_path. ``facts`` is read twice.
 
@@ -80,18 +90,23 @@ def import_targets(facts: DataFrame, sources: DataFrame, libraries: DataFrame) -
     item = F.col("import")
     module = resolve_relative("path", item["module"], item["level"])
     submodules = F.transform(item["names"], lambda name: F.concat_ws(".", F.nullif("module", F.lit("")), name))
-    imports = facts.select(*FILE, F.explode("imports").alias("import")).withColumn("module", module)
+    # Libraries are joined while a file is still one row, so that its many candidate names are shuffled only once.
+    files = _with_search_paths(facts.select(*FILE, "imports"), libraries)
+    imports = files.withColumn("import", F.explode("imports")).withColumn("module", module)
+    searched = F.coalesce(F.when(item["level"] == 0, F.col("search_paths")), F.array())
     written = imports.filter(F.isnotnull("module")).select(
-        *FILE, "import", F.posexplode(F.array_prepend(submodules, F.col("module"))).alias("index", "name")
+        *FILE,
+        "import",
+        F.array_prepend(searched, "").alias("prefixes"),
+        F.posexplode(F.array_prepend(submodules, F.col("module"))).alias("index", "name"),
     )
     taken = F.when(F.col("index") == 0, item["names"]).otherwise(F.array())
-    written = written.select(*FILE, item.withField("names", taken).alias("import"), "name")
-    search_paths = F.array(*(F.concat(dotted("library_path"), F.lit(infix), "name") for infix in (".", ".src.")))
-    searched = in_libraries(written.filter(item["level"] == 0), libraries)
-    names = written.unionByName(searched.select(*FILE, "import", F.explode(search_paths).alias("name")))
+    written = written.withColumn("import", item.withField("names", taken)).withColumn("prefix", F.explode("prefixes"))
+    names = written.select(*FILE, "import", F.concat("prefix", "name").alias("name"))
     with_package_name = F.array_distinct(F.array("fqn", F.regexp_replace("fqn", r"\.__init__\z", "")))
     owners = _name_owners(sources).select(*DEPENDENCY, F.explode(with_package_name).alias("name"))
-    return lookup_join(names, owners, ["root_id", "name"]).select(*FILE, "import", "dep_path")
+    # Both sides are exploded, which Spark overlooks when it judges whether one is small enough to broadcast.
+    return lookup_join(names, owners.hint("merge"), ["root_id", "name"]).select(*FILE, "import", "dep_path")
 
 
 def missed_dependencies(targets: DataFrame, edges: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ UNTANGLING_PARTS = ("imports+names+line+runs_on_load", "attributes", "bindings")
 
 
 def untangle(sources: DataFrame, facts: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per file on a load-time cycle, given stored facts and ``import_targets``.
+    """One row per file on a load-time cycle, given stored facts and ``import_targets``, whose rows may repeat.
 
     ``rewrite_status`` is rewritten if imports were moved (``moved_lines`` are their lines in the old text, and
     ``new_content`` is the new one), refused if the file stays on a cycle without a change, and otherwise unchanged.
@@ -38,11 +38,11 @@ def untangle(sources: DataFrame, facts: DataFrame, targets: DataFrame) -> DataFr
     on_load = targets.filter(F.col("import.runs_on_load") & ~(from_itself & (base_name("path") == "__init__.py")))
     graph = Graph.from_edges(on_load.select(*EDGE).distinct())
     statements = on_load.select(*EDGE, "import.line", from_itself.alias("from_itself"))
-    statements = materialize(lookup_join(statements, cycle_edges(graph), EDGE))
-    files = spread(materialize(_files_on_cycles(statements, sources, _names_taken(statements, facts, targets))))
+    statements = materialize(lookup_join(statements, cycle_edges(graph).hint("merge"), EDGE))
+    files = materialize(_files_on_cycles(statements, sources, _names_taken(statements, facts, targets)))
 
     added = "obstacles array<struct<line:int, obstacle:string, acts:boolean>>"
-    obstacles = map_rows(files, ["content", "exported", "imports"], _find_obstacles, added)
+    obstacles = map_rows(spread(files), ["content", "exported", "imports"], _find_obstacles, added)
     edges = (
         statements.join(obstacles.select(*FILE, F.inline("obstacles")), [*FILE, "line"])
         .groupBy(*EDGE)
@@ -54,9 +54,9 @@ def untangle(sources: DataFrame, facts: DataFrame, targets: DataFrame) -> DataFr
     side_effect = F.when(is_acted_on, F.format_string("loading %s has side effects on this file", "dep_path"))
     edges = edges.withColumn("obstacle", F.coalesce("obstacle", side_effect))
     decided = files.select(*FILE, "component", "content").join(_decide(materialize(edges)), FILE)
-    return map_rows(
-        decided.withColumn("lines", F.col("moved_lines")), ["content", "lines"], _rewrite, "new_content string"
-    )
+    # The decisions are so small that adaptive execution would leave all the rewriting to a few tasks.
+    decided = spread(decided).withColumn("lines", F.col("moved_lines"))
+    return map_rows(decided, ["content", "lines"], _rewrite, "new_content string")
 
 
 def _names_taken(statements: DataFrame, facts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -71,14 +71,16 @@ def _names_taken(statements: DataFrame, facts: DataFrame, targets: DataFrame) ->
     attributes = facts.select(*FILE, F.inline("attributes"))
     holders = importers.filter(F.size("import.names") == 0).select(*EDGE).distinct()
     namesakes = tangled.withColumn("owner", F.substring_index(module_name("dep_path"), ".", -1))
+    # The hints keep Spark from broadcasting exploded facts, which it takes to be no larger than the stored ones.
     read = [
-        lookup_join(attributes, holders, FILE),
-        lookup_join(attributes.drop("path").distinct(), namesakes, ["root_id", "owner"]),
+        lookup_join(attributes, holders.hint("merge"), FILE),
+        lookup_join(attributes.drop("path").distinct(), namesakes.hint("merge"), ["root_id", "owner"]),
     ]
     taken = union_all([imported, *read]).select(*DEPENDENCY, "name").distinct().toDF(*FILE, "name")
     # Only what the file binds can be taken, so the list for a hub is no longer than the hub itself.
-    offered = facts.select(*FILE, F.explode(F.array_append("bindings", "*")).alias("name"))
-    return taken.join(offered, [*FILE, "name"], "left_semi")
+    on_cycles = facts.join(tangled.toDF(*FILE), FILE, "left_semi")
+    offered = on_cycles.select(*FILE, F.explode(F.array_append("bindings", "*")).alias("name"))
+    return taken.join(offered.hint("merge"), [*FILE, "name"], "left_semi")
 
 
 def _files_on_cycles(statements: DataFrame, sources: DataFrame, taken: DataFrame) -> DataFrame:

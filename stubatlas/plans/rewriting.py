@@ -135,7 +135,7 @@ def untangle_import_cycles(
     The result has one row per file that was on a cycle: what was moved, or why it is still on one, and its text.
     """
     corpus, output = Corpus.read(spark, data_dir, exclusions), Output(spark, output_dir).apart_from(data_dir)
-    parsed = materialize(corpus.facts(*UNTANGLING_PARTS, about="import").distinct())
+    parsed = materialize(corpus.facts(*UNTANGLING_PARTS, about="import"))
     targets = materialize(import_targets(parsed, corpus.sources, corpus.libraries))
     untangled = output.write("untangled_files", untangle(corpus.sources, parsed, targets))
     output.write("source_files", rewriting.rewritten_corpus(distinct_files(corpus.files), untangled))

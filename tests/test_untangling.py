@@ -9,7 +9,7 @@ import pytest
 from stubatlas.plans import rewriting
 from stubatlas.syntax.imports import MovableImports
 from tests.brute_force import syntax
-from tests.support import assert_rows, rows_of, source_files
+from tests.support import assert_rows, broadcast_explodes, rows_of, source_files, written_plans
 
 # A made-up package that cannot be imported: "base" needs "shapes" only in a function, but "shapes" extends "base".
 CIRCULAR_PACKAGE = {
@@ -79,6 +79,20 @@ def test_moves_that_would_change_what_runs_are_refused_with_a_reason(spark, make
         assert bool(before.stdout) == (name != "called on load")
 
 
+def test_facts_are_stored_where_they_are_parsed_and_never_broadcast_exploded(spark, make_dataset, tmp_path):
+    library = {f"outer/lib/src/{path}": content for path, content in CIRCULAR_PACKAGE.items()}
+    library |= {"outer/tests/test_a.py": "", "outer/lib/tests/test_b.py": ""}
+    folder = make_dataset(source_files=source_files("r", library) * 2).folder
+    with written_plans() as plans:
+        report = rewriting.untangle_import_cycles(spark, folder, str(tmp_path))
+    assert "MapInArrow" in plans[0] and "Exchange" not in plans[0].partition("MapInArrow")[0]
+    parts = ("imports", "attributes", "bindings")
+    assert [step for step in broadcast_explodes(plans) if any(part in step for part in parts)] == []
+    moved = {"base": [1], "shapes": [], "vain": [1]}
+    expected = [(f"outer/lib/src/pkg/{name}.py", lines) for name, lines in moved.items()]
+    assert_rows(report.select("path", "moved_lines"), expected)
+
+
 def without_imports(content: str) -> str:
     tree = ast.parse(content)
     for node in ast.walk(tree):
