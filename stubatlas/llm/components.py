@@ -58,7 +58,8 @@ def connected_components(stars: DataFrame) -> DataFrame:
         stars = materialize(links.distinct().repartition(n_tasks, "node").mapInArrow(_contract, STARS))
         if _is_settled(stars):
             return stars
-        above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
+        # This has a row for nearly every linked id, so a broadcast would gather the whole graph in one place.
+        above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above")).hint("merge")
         links = lookup_join(stars, above, ["root"], "left").select("node", F.coalesce("above", "root").alias("root"))
 
 

@@ -128,10 +128,13 @@ def _labelled(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     named = fingerprints.filter(F.isnotnull("id"))
     distinct = materialize(named.groupBy("fingerprint").agg(F.min("id").cast("long").alias("first_id")))
     stars = connected_components(_links(distinct.select("fingerprint"), settings))
-    rooted = distinct.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    # Each lookup has up to one row per distinct text. Such narrow rows look small enough to broadcast, but take
+    # several times their size as a hash table.
+    rooted = distinct.join(stars.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = lookup_join(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    return lookup_join(fingerprints, groups, ["fingerprint"], "left").select(
+    first_ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = lookup_join(rooted, first_ids.hint("merge"), ["root"])
+    return lookup_join(fingerprints, groups.hint("merge"), ["fingerprint"], "left").select(
         "id", "fingerprint", "root", F.when(F.isnotnull("id"), F.col("component_id")).alias("component_id")
     )
 

@@ -62,6 +62,16 @@ def test_neither_probes_nor_tables_are_broadcast(spark, settings):
     assert [row.component_id for row in groups.collect()] == [0] * 30
 
 
+def test_neither_links_nor_groups_are_broadcast(spark):
+    chain = [(1 << n_bits) - 1 for n_bits in range(60, -1, -3)]
+    fingerprints = dict(enumerate([*chain, *chain[:5], 0xFF00, 0xFF00, 0xFF0000]))
+    rows = spark.createDataFrame(fingerprints.items(), "id long, fingerprint long")
+    with written_plans() as plans:
+        groups = group_fingerprints(rows).select("id", "component_id")
+    assert sorted(groups.collect()) == sorted(plain_groups(fingerprints, 3).items())
+    assert plans and [plan for plan in [*plans, plan_of(groups)] if "BroadcastExchange" in plan] == []
+
+
 def test_a_repeated_id_does_not_bridge_unrelated_groups(spark):
     near_zero, near_ones = [(5, 0), (7, 1)], [(5, -1), (2, -2)]
     rows = spark.createDataFrame(near_zero + near_ones, "id long, fingerprint long")
@@ -90,3 +100,13 @@ def test_components_of_long_chains_and_hubs_that_span_many_tasks(spark):
     found = connected_components(session.createDataFrame(stars, "node long, root long"))
     expected = [(node, root) for node, root in smallest_reached(ids, links).items() if node != root]
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_components_that_span_tasks_are_joined_without_a_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(GRAPH_ROWS_PER_TASK.key, "8")
+    chain = session.createDataFrame([(node, node - 1) for node in range(1, 17)], "node long, root long")
+    with written_plans() as plans:
+        found = connected_components(chain)
+    assert sorted(found.collect()) == [(node, 0) for node in range(1, 17)]
+    assert any("Join" in plan for plan in plans) and [plan for plan in plans if "BroadcastExchange" in plan] == []
