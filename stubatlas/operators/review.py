broken_imports: look at each version of a file once

Symptom: broken_imports shuffled 751 MB to check 0.04 GB of sources and edits.
Evidence: Whole parsed files were shuffled three times (186 MB), edited workspaces were copied for the state before the edits, and every name that a module binds became a shuffled row, twice (199 MB).
Fix: Group the versions of files by module name once, note in which states each exists, and test imported names against the module's list in the join. Only unbound names are repeated per state, and only modules that are imported with * list their names. No broadcast is forced.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1651 -> 1199 s, shuffle 7.09 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.79 GB, longest task 62 -> 52 s, peak JVM execution memory of a task 244 -> 226 MB; at 6 GB of input CPU 6701 -> 5168 s, shuffle 43.19 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 13.04 -> 11.22 GB, longest task 121 -> 119 s, peak JVM execution memory of a task 353 -> 277 MB; with hot keys, at 1 GB of input CPU 1400 -> 1131 s, shuffle 7.10 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.80 GB, longest task 53 -> 43 s, peak JVM execution memory of a task 244 -> 226 MB.

@@ -1,14 +1,15 @@
 """Hold the work that was done against what was asked: changed functions, broken imports and finished libraries."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stubatlas.frames import union_all
 from stubatlas.functions.definitions import is_stub
-from stubatlas.functions.modules import resolve_relative
+from stubatlas.functions.modules import module_name, resolve_relative
 from stubatlas.functions.paths import is_python_path
 from stubatlas.graph.model import Graph
 from stubatlas.graph.propagation import SMALLEST, propagate
-from stubatlas.keys import DEPENDENCY, EDGE, FILE, LIBRARY, ROOT
+from stubatlas.keys import DEPENDENCY, EDGE, FILE, LIBRARY
 from stubatlas.operators.dependencies import module_index
 from stubatlas.operators.discovery import python_sources, under_each_ancestor
 from stubatlas.operators.edits import VERSION, edit_versions, latest_versions, snapshot_versions
@@ -21,6 +22,8 @@ from stubatlas.sources.storage import materialize
 IMPORT_CHECK_PARTS = ("imports+names", "bindings")
 _MODULE = ["root_id", "module"]
 _IMPORTED_NAME = [*FILE, "module", "name"]
+# The two states of the corpus: without the edits and with them.
+_BEFORE, _AFTER = "-", "+"
 
 
 def function_changes(files: DataFrame, edits: DataFrame) -> DataFrame:
@@ -73,49 +76,108 @@ def _star_provided(stars: DataFrame, bindings: DataFrame, wanted: DataFrame) ->
     return reached.select(*FILE, "channel").toDF(*DEPENDENCY, "name")
 
 
-def _failing_imports(facts: DataFrame, earlier_modules: DataFrame) -> DataFrame:
-    """Each imported name of the stored, distinct ``facts`` that has a ``problem``."""
-    owners = module_index(facts).join(facts.select(*FILE, "status"), FILE).select("root_id", "fqn", "path", "status")
-    owners = materialize(owners.toDF(*_MODULE, "dep_path", "status").join(earlier_modules, _MODULE, "full"))
-    statements = facts.select(*FILE, F.inline("imports")).filter("is_from")
+def _from_imports(versions: DataFrame) -> DataFrame:
+    """One row per from-import of each version of a file, with its absolute ``module`` and its ``names``."""
+    statements = versions.select(*FILE, "is_edit", F.inline("imports")).filter("is_from")
     module = resolve_relative("path", F.col("module"), F.col("level")).alias("module")
-    imports = lookup_join(statements.select(*FILE, module, F.explode("names").alias("name")), owners, _MODULE)
-    bindings = facts.select("root_id", F.col("path").alias("dep_path"), F.explode("bindings").alias("name"))
-    provision, is_star, is_sound = [*DEPENDENCY, "name"], F.col("name") == "*", F.col("status") == "ok"
-    unbound = materialize(lookup_join(imports, bindings, provision, "left_anti").distinct())
-    provided = _star_provided(unbound.filter(is_sound & is_star), bindings, unbound.filter(is_sound & ~is_star))
+    return statements.select(*FILE, "is_edit", module, "names")
+
+
+def _module_files(versions: DataFrame) -> DataFrame:
+    """Each distinct version of a file with what it offers to importers, and the ``states`` of the corpus that hold it.
+
+    Its module name ``is_contested`` if several paths share it, ``is_gone`` if no file has it after the edits, and
+    ``is_starred`` if some file imports ``*`` from it. All of this follows from one shuffle by module name.
+    """
+    is_edit, is_ok = F.col("is_edit"), F.col("status") == "ok"
+    has_stars = F.array_contains(F.flatten("imports.names"), "*").alias("has_stars")
+    offers = versions.select(*FILE, "is_edit", "is_delete", is_ok.alias("is_ok"), "bindings", has_stars)
+    by_name = offers.withColumn("module", module_name("path")).repartition(*_MODULE)
+    files = by_name.groupBy(*_MODULE, "path", "is_edit", "is_delete").agg(
+        F.flatten(F.collect_set("bindings")).alias("bindings"),
+        F.bool_or("has_stars").alias("has_stars"),
+        F.bool_or("is_ok").alias("is_sound"),
+        F.bool_or(~F.col("is_ok")).alias("is_broken"),
+    )
+    same_name, same_file = Window.partitionBy(*_MODULE), Window.partitionBy(*_MODULE, "path")
+    is_current = F.when(is_edit, ~F.col("is_delete")).otherwise(~F.bool_or(is_edit).over(same_file))
+    files = files.withColumn("is_current", is_current).withColumns({
+        "states": F.array_compact(F.array(F.when(~is_edit, _BEFORE), F.when(F.col("is_current"), _AFTER))),
+        "is_contested": F.min("path").over(same_name) != F.max("path").over(same_name),
+        "is_gone": ~F.bool_or("is_current").over(same_name),
+    })
+    stars = _from_imports(versions).filter(F.array_contains("names", "*"))
+    starred = stars.select(*_MODULE, F.lit(True).alias("is_starred")).distinct()
+    return files.filter(F.size("states") > 0).join(starred.hint("merge"), _MODULE, "left")
+
+
+def _module_owners(files: DataFrame) -> DataFrame:
+    """The file ``dep_path`` that each module name means in the given ``states``; null where the module is gone."""
+    owners = [files.filter(~F.col("is_contested"))]
+    for state in (_BEFORE, _AFTER):
+        rivals = files.filter(F.col("is_contested") & F.array_contains("states", state))
+        owners.append(rivals.join(module_index(rivals), FILE, "left_semi").withColumn("states", F.lit([state])))
+    gone = files.filter("is_gone").select(*_MODULE, F.lit([_AFTER]).alias("states"), F.array().alias("bindings"))
+    owners = union_all([*owners, gone]).withColumnRenamed("path", "dep_path")
+    return owners.select(*_MODULE, "dep_path", "states", "bindings", "has_stars", "is_sound", "is_broken")
+
+
+def _in_each_state(rows: DataFrame) -> DataFrame:
+    """Repeat each row for its ``states``, whose mark goes before the root, so that they stay apart like roots."""
+    rows = rows.withColumn("state", F.explode("states")).drop("states")
+    return rows.withColumn("root_id", F.concat("state", "root_id"))
+
+
+def _unbound_imports(versions: DataFrame, owners: DataFrame) -> DataFrame:
+    """The imported names, stars included, that their module does not bind itself, in each state where that is so."""
+    # The hint keeps Spark from broadcasting the exploded imports, which it takes to be no larger than the stored ones.
+    imports = lookup_join(_from_imports(versions), owners.hint("merge"), _MODULE).withColumn("name", F.explode("names"))
+    unbound = imports.filter(~F.array_contains("bindings", F.col("name"))).drop("bindings", "names")
+    edited = versions.filter("is_edit").select(*FILE, F.lit(True).alias("is_edited"))
+    is_edit = F.col("is_edit")
+    holds_importer = F.when(F.col("state") == _BEFORE, ~is_edit).otherwise(is_edit | F.isnull("is_edited"))
+    return _in_each_state(unbound.join(edited, FILE, "left")).filter(holds_importer).drop("is_edit", "is_edited")
+
+
+def _failing_imports(versions: DataFrame) -> DataFrame:
+    """Each imported name of the stored ``versions`` that has a ``problem``, with the ``state`` in which it has."""
+    files = materialize(_module_files(versions))
+    unbound = materialize(_unbound_imports(versions, _module_owners(files)))
+    bindings = _in_each_state(files.filter("is_starred")).select(*FILE, F.explode("bindings"))
+    is_star, is_sound = F.col("name") == "*", F.col("is_sound")
+    may_inherit = F.equal_null(F.col("has_stars") & ~is_star, F.lit(True))
+    wanted = unbound.filter(may_inherit)
+    provided = _star_provided(unbound.filter(is_sound & is_star), bindings, wanted)
+    failing = unbound.filter(~may_inherit).unionByName(
+        lookup_join(wanted, provided, [*DEPENDENCY, "name"], "left_anti")
+    )
     problem = (
-        F.when(F.isnull("dep_path"), "module_gone").when(~is_sound, "module_broken").when(~is_star, "name_missing")
+        F.when(F.isnull("dep_path"), "module_gone")
+        .when(is_sound & ~is_star, "name_missing")
+        .when(F.col("is_broken"), "module_broken")
     )
-    failing = lookup_join(unbound, provided, provision, "left_anti").select(*_IMPORTED_NAME, problem.alias("problem"))
-    return failing.filter(F.isnotnull("problem"))
+    return failing.select(*_IMPORTED_NAME, "state", problem.alias("problem")).filter(F.isnotnull("problem"))
 
 
 def broken_imports(snapshot: DataFrame, edits: DataFrame) -> DataFrame:
     """The from-imports that fail after the edits, each with its ``problem`` and whether it ``is_new``.
 
-    ``snapshot`` has the ``IMPORT_CHECK_PARTS`` of all Python files. The problem is module_gone, module_broken or
-    name_missing. An edited root is checked twice in one go: as itself, marked "+", and as it was, marked "-".
+    ``snapshot`` has the ``IMPORT_CHECK_PARTS`` of all Python files; its rows may repeat. The problem is module_gone,
+    module_broken or name_missing. The corpus is checked before and after the edits in one go: each version of a file
+    is looked at once, and only the names that their module does not bind are followed up in both states.
     """
-
-    def marked(rows: DataFrame, mark: str) -> DataFrame:
-        return rows.withColumn("root_id", F.concat(F.lit(mark), "root_id"))
-
-    snapshot, edits = materialize(snapshot.drop("error").distinct()), edits.filter(is_python_path("path"))
-    saved = latest_versions(edit_versions(edits)).filter(~F.col("is_delete"))
-    untouched = snapshot.join(edits.select(*FILE).distinct(), FILE, "left_anti")
-    current = untouched.unionByName(parse_sources(saved, *IMPORT_CHECK_PARTS).drop("error"))
-    edited_roots = edits.select(*ROOT, F.lit(True).alias("is_edited")).distinct()
-    former = lookup_join(snapshot, edited_roots, ROOT, "left_semi")
-    earlier_modules = marked(module_index(snapshot).select("root_id", "fqn").toDF(*_MODULE), "+")
-    failing = _failing_imports(materialize(marked(current, "+").unionByName(marked(former, "-"))), earlier_modules)
-
-    is_current = F.col("root_id").startswith("+")
+    latest = latest_versions(edit_versions(edits.filter(is_python_path("path"))))
+    is_delete = F.coalesce("is_delete", F.lit(True))
+    latest = latest.withColumns({"is_delete": is_delete, "content": F.when(~is_delete, F.col("content"))})
+    edited = parse_sources(latest, *IMPORT_CHECK_PARTS, keep=[*FILE, "is_delete"]).withColumn("is_edit", F.lit(True))
+    unedited = snapshot.withColumns({"is_delete": F.lit(False), "is_edit": F.lit(False)})
+    failing = _failing_imports(materialize(unedited.unionByName(edited).drop("error")))
+
+    is_current = F.col("state") == _AFTER
     merged = failing.groupBy(F.substr("root_id", F.lit(2)).alias("root_id"), "path", "module", "name").agg(
         F.max(F.when(is_current, F.col("problem"))).alias("problem"), F.bool_and(is_current).alias("is_new")
     )
-    merged = lookup_join(merged.filter(F.isnotnull("problem")), edited_roots, ROOT, "left")
-    return merged.select(*_IMPORTED_NAME, "problem", (F.col("is_new") & F.isnotnull("is_edited")).alias("is_new"))
+    return merged.filter(F.isnotnull("problem"))
 
 
 def planned_file_states(stub_files: DataFrame, edits: DataFrame, tried: DataFrame) -> DataFrame:
