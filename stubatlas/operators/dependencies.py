missed_dependencies: look up only names that can reveal a miss

Symptom: missed_dependencies shuffled 409 MB to read 0.034 GB of sources.
Evidence: Every absolute import was tried under every search path (2.2 million names, 95 MB, after 41 MB to attach the paths), all dependency edges were built only to cancel pairs (103 MB), and whole parsed files were shuffled to drop repeats that the result drops anyway (49 MB).
Fix: Add search paths only to imports whose first name occurs inside a module name of the workspace, drop exact matches as soon as they are found, and resolve dependency names only for the pairs that remain. untangle_import_cycles shares the first step; its cost was not measured. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1370 -> 1045 s, shuffle 4.56 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.75 GB, longest task 68 -> 54 s, peak JVM execution memory of a task 247 -> 243 MB; at 6 GB of input CPU 5875 -> 5174 s, shuffle 23.40 -> 10.88 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.52 GB, longest task 145 -> 140 s, peak JVM execution memory of a task 357 -> 319 MB; with hot keys, at 1 GB of input CPU 1279 -> 1272 s, shuffle 4.56 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.75 GB, longest task 61 -> 77 s, peak JVM execution memory of a task 247 -> 243 MB.

@@ -10,6 +10,7 @@ from stubatlas.graph.model import with_both_ends
 from stubatlas.keys import DEPENDENCY, EDGE, FILE, LIBRARY, ROOT
 from stubatlas.operators.discovery import in_any_library, in_libraries
 from stubatlas.scaling.skew import lookup_join
+from stubatlas.sources.storage import materialize
 
 _MODULE = ["root_id", "fqn"]
 # 2**14 registers give a standard error below 1%.
@@ -80,33 +81,55 @@ def _with_search_paths(files: DataFrame, libraries: DataFrame) -> DataFrame:
     return lookup_join(files, listed, ["root_id", "folder"], "left").drop("folder")
 
 
+def _may_need_search_path(imports: DataFrame, sources: DataFrame) -> DataFrame:
+    """The absolute imports whose first name also follows a dot in some module name of their root.
+
+    No search path can turn any other import, such as one of the standard library, into the name of a module.
+    """
+    parts = F.split(module_name("path"), r"\.")
+    nested = sources.select(*ROOT, F.explode(F.slice(parts, 2, F.size(parts))).alias("package")).distinct()
+    absolute = imports.filter(F.col("import.level") == 0).withColumn("package", top_package("import.module"))
+    return lookup_join(absolute, nested.hint("merge"), [*ROOT, "package"], "left_semi").select(*imports.columns)
+
+
 def import_targets(facts: DataFrame, sources: DataFrame, libraries: DataFrame) -> DataFrame:
-    """Every file that an import may load: root_id, path, ``import``, dep_path. ``facts`` is read twice.
+    """Every file that an import may load: root_id, path, ``import``, dep_path, is_exact. ``facts`` is read twice.
 
     This is wider than ``dependency_edges``. It also tries the whole name of a plain import, imported names as
     submodules, packages' ``__init__`` files, and each containing library and its ``src`` as the search path.
+    A target ``is_exact`` if it took none of these, so that ``dependency_edges`` finds it too.
     The import's ``names`` are those that it takes from that file, so none if it binds the file as a module.
     """
     item = F.col("import")
     module = resolve_relative("path", item["module"], item["level"])
     submodules = F.transform(item["names"], lambda name: F.concat_ws(".", F.nullif("module", F.lit("")), name))
-    # Libraries are joined while a file is still one row, so that its many candidate names are shuffled only once.
-    files = _with_search_paths(facts.select(*FILE, "imports"), libraries)
-    imports = files.withColumn("import", F.explode("imports")).withColumn("module", module)
-    searched = F.coalesce(F.when(item["level"] == 0, F.col("search_paths")), F.array())
-    written = imports.filter(F.isnotnull("module")).select(
+    imports = facts.select(*FILE, F.explode("imports").alias("import"))
+    searching = _with_search_paths(materialize(_may_need_search_path(imports, sources)), libraries)
+    prefixed = searching.select(*FILE, "import", F.explode("search_paths").alias("prefix"))
+    tried = imports.withColumn("prefix", F.lit("")).unionByName(prefixed).withColumn("module", module)
+    written = tried.filter(F.isnotnull("module")).select(
+        *FILE, "import", "prefix", F.posexplode(F.array_prepend(submodules, F.col("module"))).alias("index", "name")
+    )
+    is_module = F.col("index") == 0
+    names = written.select(
         *FILE,
-        "import",
-        F.array_prepend(searched, "").alias("prefixes"),
-        F.posexplode(F.array_prepend(submodules, F.col("module"))).alias("index", "name"),
+        item.withField("names", F.when(is_module, item["names"]).otherwise(F.array())).alias("import"),
+        F.concat("prefix", "name").alias("name"),
+        (is_module & (F.col("prefix") == "") & (item["is_from"] | ~F.col("name").contains("."))).alias("is_exact"),
     )
-    taken = F.when(F.col("index") == 0, item["names"]).otherwise(F.array())
-    written = written.withColumn("import", item.withField("names", taken)).withColumn("prefix", F.explode("prefixes"))
-    names = written.select(*FILE, "import", F.concat("prefix", "name").alias("name"))
     with_package_name = F.array_distinct(F.array("fqn", F.regexp_replace("fqn", r"\.__init__\z", "")))
     owners = _name_owners(sources).select(*DEPENDENCY, F.explode(with_package_name).alias("name"))
     # Both sides are exploded, which Spark overlooks when it judges whether one is small enough to broadcast.
-    return lookup_join(names, owners.hint("merge"), ["root_id", "name"]).select(*FILE, "import", "dep_path")
+    targets = lookup_join(names, owners.hint("merge"), ["root_id", "name"])
+    is_exact = F.col("is_exact") & (F.col("name") == module_name("dep_path"))
+    return targets.select(*FILE, "import", "dep_path", is_exact.alias("is_exact"))
+
+
+def edges_among(targets: DataFrame, modules: DataFrame) -> DataFrame:
+    """Those stored ``import_targets`` that are ``dependency_edges`` of ``modules``. No other name is resolved."""
+    wanted = targets.groupBy(*FILE).agg(F.collect_set(module_name("dep_path")).alias("wanted"))
+    importers = modules.join(wanted.hint("merge"), FILE).withColumn("names", F.array_intersect("names", "wanted"))
+    return dependency_edges(importers, targets.select(*DEPENDENCY).toDF(*FILE))
 
 
 def missed_dependencies(targets: DataFrame, edges: DataFrame) -> DataFrame:

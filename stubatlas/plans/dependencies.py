@@ -89,6 +89,7 @@ def external_packages(spark: SparkSession, data_dir: str, *, exclusions: Exclusi
 def missed_dependencies(spark: SparkSession, data_dir: str, *, exclusions: Exclusions = Exclusions()) -> DataFrame:
     """The imports between files that matching by exact module name does not see."""
     corpus = Corpus.read(spark, data_dir, exclusions)
-    facts = materialize(corpus.facts("imports+names", "refs", about="import").distinct())
+    facts = materialize(corpus.facts("imports+names", "refs", about="import"))
     targets = dependencies.import_targets(facts, corpus.sources, corpus.libraries)
-    return dependencies.missed_dependencies(targets, dependencies.dependency_edges(summarize(facts), corpus.sources))
+    inexact = materialize(targets.filter(~F.col("is_exact")).select(*EDGE))
+    return dependencies.missed_dependencies(inexact, dependencies.edges_among(inexact, summarize(facts)))
