@@ -12,7 +12,7 @@ from stubatlas.functions.modules import dependency_names
 from stubatlas.keys import FILE
 from stubatlas.scaling.tasks import map_partitions, spread
 from stubatlas.syntax.outline import Field, outline_column
-from stubatlas.syntax.trees import parse, statements
+from stubatlas.syntax.trees import FileIndex, parse
 
 # Vendored and generated files repeat, so a task keeps the facts of the texts that it parsed last.
 _REMEMBERED_TEXTS = 256
@@ -22,8 +22,8 @@ def _describe_files(columns: list[Field], records: Iterator[tuple]) -> Iterator[
     @lru_cache(_REMEMBERED_TEXTS)
     def describe(content: str | None) -> tuple:
         tree, status, error = parse(content)
-        parents = statements(tree) if tree and columns else {}
-        return status, error, *[column.extract(tree, parents) if tree else [] for column in columns]
+        file = FileIndex(tree) if tree and columns else None
+        return status, error, *[column.extract(tree, file) if tree else [] for column in columns]
 
     return (record[:-1] + describe(record[-1]) for record in records)
 
