missed_dependencies: parse evenly stored text where it is read

Symptom: missed_dependencies still shuffled 258 MB to read 0.034 GB, as every corpus below 128 MB per core had its text dealt out before the parse.
Evidence: That shuffle was 64 MB although the table's eight even files already gave every core work, and it mixed the workspaces, so later shuffles compressed worse.
Fix: For a small corpus with at least one file per core, count the rows per scan task from the paths and skip the shuffle unless a task has over 1.5 times a core's share. broken_imports and the other jobs that parse the corpus share this step; their gain was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1370 -> 1045 s, shuffle 4.56 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.75 GB, longest task 68 -> 54 s, peak JVM execution memory of a task 247 -> 243 MB; at 6 GB of input CPU 5875 -> 5174 s, shuffle 23.40 -> 10.88 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.52 GB, longest task 145 -> 140 s, peak JVM execution memory of a task 357 -> 319 MB; with hot keys, at 1 GB of input CPU 1279 -> 1272 s, shuffle 4.56 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.75 GB, longest task 61 -> 77 s, peak JVM execution memory of a task 247 -> 243 MB.

@@ -28,17 +28,20 @@ def _describe_files(columns: list[Field], records: Iterator[tuple]) -> Iterator[
     return (record[:-1] + describe(record[-1]) for record in records)
 
 
-def parse_sources(files: DataFrame, *parts: str, keep: list[str] = FILE, distinct: bool = False) -> DataFrame:
+def parse_sources(
+    files: DataFrame, *parts: str, keep: list[str] = FILE, distinct: bool = False, scan: DataFrame | None = None
+) -> DataFrame:
     """Parse ``content``, giving the columns ``keep``, status, error and one array for each of ``parts``.
 
     ``status`` is ok, read_error, syntax_error or too_complex; unless it is ok, the arrays are empty. The parts
     are described in ``syntax.outline``. Spark cannot push filters or pruning through this step, so pass only
     the rows and parts that are needed. The text is parsed where it is read and never leaves that task, unless
     ``distinct`` files are asked for. Dropping repeated rows first pays where the facts are larger than the text.
+    A small table is first ``spread`` over the cores, unless the ``scan`` that it is selected from does so already.
     """
     columns = dict(map(outline_column, parts))
     added = ["status string", "error string", *(f"{name} {column.spark_type}" for name, column in columns.items())]
-    texts = spread(files.select(*keep, "content"), FILE if distinct else ())
+    texts = spread(files.select(*keep, "content"), FILE if distinct else (), scan)
     texts = texts.withColumn("content", F.try_validate_utf8("content"))
     return map_partitions(texts, partial(_describe_files, list(columns.values())), ", ".join(added), kept=keep)
 

@@ -89,7 +89,8 @@ class Corpus:
         if self.parsed is not None:
             return select_parts(only(self.parsed), *parts, keep=keep)
         texts = only(self.sources)
-        return parse_sources(texts.filter(may_mention(F.col("content"), about)) if about else texts, *parts, keep=keep)
+        texts = texts.filter(may_mention(F.col("content"), about)) if about else texts
+        return parse_sources(texts, *parts, keep=keep, scan=self.sources)
 
     def collected_tests(self) -> DataFrame:
         return suites.collect_tests(self.facts(suites.TEST_PART, only=self.named_like_tests), self.libraries)

@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,17 +17,29 @@ from stubatlas.sources.storage import input_bytes
 _BYTES_PER_BATCH = 1024 * 1024
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
 _SMALL_SCAN_BYTES_PER_CORE = 128 * 1024 * 1024
+# A scan is even enough while no task reads more than this many times one core's share of the rows.
+_MOST_SHARES_PER_TASK = 1.5
 
 RecordFunction = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 
-def spread(rows: DataFrame, distinct_by: Sequence[str] = ()) -> DataFrame:
+def _is_even(scan: DataFrame, cores: int) -> bool:
+    """Whether a scan's own tasks share its rows among all cores. One of fewer files than cores is not even counted."""
+    if len(scan.inputFiles()) < cores:
+        return False
+    largest, total = scan.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return total is None or largest <= _MOST_SHARES_PER_TASK * total / cores
+
+
+def spread(rows: DataFrame, distinct_by: Sequence[str] = (), scan: DataFrame | None = None) -> DataFrame:
     """Share a small scan among all cores ahead of heavy per-row work.
 
     A large scan is shuffled only to keep one row per ``distinct_by``. For a small one the same shuffle does both.
+    Give the ``scan`` of which ``rows`` are a selection, and it counts as large if its files already share it evenly.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = [cores] if input_bytes(rows) < cores * _SMALL_SCAN_BYTES_PER_CORE else []
+    is_small = input_bytes(rows) < cores * _SMALL_SCAN_BYTES_PER_CORE
+    n_tasks = [cores] if is_small and (scan is None or not _is_even(scan, cores)) else []
     if distinct_by:
         return rows.repartition(*n_tasks, *distinct_by).dropDuplicates(list(distinct_by))
     return rows.repartition(*n_tasks) if n_tasks else rows

@@ -4,6 +4,7 @@ import random
 import re
 from contextlib import nullcontext
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from stubatlas.scaling.windows import first_after, last_before, sum_before, with
 from stubatlas.sources.storage import materialize
 from stubatlas.sources.tables import read_table
 from tests.brute_force.common import grouped
-from tests.support import NO_BROADCASTS, assert_rows, settings, tiny_tasks
+from tests.support import NO_BROADCASTS, arrow_table, assert_rows, settings, source_files, tiny_tasks
 
 
 def final_plan(result: DataFrame) -> str:
@@ -127,6 +128,21 @@ def test_text_is_parsed_once_and_never_shuffled_by_key(spark, sample, job):
     assert not re.search("content|CartesianProduct|NestedLoop", plan.partition("MapInArrow")[0])
 
 
+@pytest.mark.parametrize(("n_first", "n_other", "is_shuffled"), [(3, 3, False), (300, 3, True), (0, 0, False)])
+def test_text_is_spread_only_if_its_files_are_uneven(spark, tmp_path, n_first, n_other, is_shuffled):
+    table, expected = tmp_path / "source_files.parquet", []
+    table.mkdir()
+    for part in range(spark.sparkContext.defaultParallelism):
+        texts = {f"m{index}.py": "f()" for index in range(n_other if part else n_first)}
+        odd_texts = {"unread.py": None, "empty.py": "", None: "g()"} if texts else {}
+        rows = source_files(f"r{part}", texts | odd_texts) * 2
+        pq.write_table(arrow_table("source_files", rows), table / f"part-{part}.parquet")
+        expected += [(f"r{part}", path, "f") for path in texts]
+    result = JOBS["name_references"](spark, str(tmp_path))
+    assert_rows(result, expected)
+    assert ("RoundRobin" in result._jdf.queryExecution().sparkPlan().toString()) == is_shuffled
+
+
 def test_the_first_few_of_a_group_are_chosen_before_the_shuffle(spark, sample):
     judged = judge_assignments(read_table(spark, sample.folder, "fill_attempts"))
     for result in (judged, JOBS["top_blocking_stubs"](spark, sample.folder)):
